@@ -42,3 +42,9 @@ def local_frame(spark: SparkSession, columns: Mapping[str, Sequence], ddl: str)
     """Turn values already in memory, such as settings or model weights, into a DataFrame."""
     schema = StructType.fromDDL(ddl)
     return spark.createDataFrame(pa.table(dict(columns), to_arrow_schema(schema)), schema)
+
+
+def empty_frame(spark: SparkSession, ddl: str) -> DataFrame:
+    """A table without rows that Spark knows to be empty, and so prunes from plans."""
+    schema = StructType.fromDDL(ddl)
+    return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)

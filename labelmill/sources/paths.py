@@ -2,11 +2,12 @@
 
 import posixpath
 import re
-from urllib.parse import urlsplit
+from fnmatch import fnmatchcase
 
 # The characters that Spark percent-encodes in the name of a partition folder.
 _UNSAFE_IN_NAME = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 _HIDDEN_PREFIX = re.compile(r"^[._]")
+_HOST_AND_PATH = re.compile(r"(?:[a-zA-Z][\w+.-]*:(?://([^/]*))?)?(.*)", re.DOTALL)
 
 
 def _percent_encoded(match: re.Match) -> str:
@@ -42,7 +43,8 @@ def require_apart(input_path: str, output_path: str) -> None:
     """Refuse an output that is, holds or lies in the input, since writing would destroy data."""
     (input_host, source), (output_host, target) = _locate(input_path), _locate(output_path)
     same_store = not input_host or not output_host or input_host == output_host
-    if same_store and posixpath.commonpath([source, target]) in (source, target):
+    nested = posixpath.commonpath([source, target]) in (source, target)
+    if same_store and (nested or fnmatchcase(target, source)):
         raise ValueError(f"The output {output_path} overlaps the input {input_path}")
 
 
@@ -51,5 +53,5 @@ def _suffix(path: str) -> str:
 
 
 def _locate(path: str) -> tuple[str, str]:
-    parts = urlsplit(path, allow_fragments=False)
-    return parts.netloc, posixpath.abspath(parts.path or "/")
+    host, local_path = _HOST_AND_PATH.fullmatch(path).groups("")
+    return host, posixpath.abspath(local_path or "/")
