@@ -1,18 +1,17 @@
 """Clean CSV files into CSV files."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmill.bounded import collect_bounded
 from labelmill.names import SPLIT, TEXT
 from labelmill.operators.cleaning import OK, Cleaner
 from labelmill.runtime import cached, map_concurrently
 from labelmill.sources.csv_delivery import (
     column_value,
     is_loadable,
+    loaded_table,
     parse_files,
     quarantined,
     read_csv_files,
@@ -21,8 +20,6 @@ from labelmill.sources.csv_export import read_export, split_names, write_csv
 from labelmill.sources.datasets import store
 from labelmill.sources.paths import beside, cleaned_csv_path, require_apart, split_csv_path
 
-MAX_COLUMNS = 10_000
-
 
 @dataclass(frozen=True)
 class CleanedCsv:
@@ -72,9 +69,7 @@ def _clean_records(records: DataFrame, target: str, cleaner: Cleaner) -> Cleaned
         .drop(TEXT, "clean_length", "status")
     )
     with cached(judged):
-        names = _column_names(judged)
-        values = [F.col("clean_text") if name == TEXT else column_value(name) for name in names]
-        survivors = judged.where(is_loadable()).select(*values).toDF(*_distinct_ignoring_case(names))
+        survivors = loaded_table(judged, text=F.col("clean_text"))
         write_csv(survivors, target)
         set_aside = store(quarantined(judged), _set_aside_path(target))
     return CleanedCsv(target, read_export(records.sparkSession, target, survivors.schema), set_aside)
@@ -82,26 +77,3 @@ def _clean_records(records: DataFrame, target: str, cleaner: Cleaner) -> Cleaned
 
 def _set_aside_path(target: str) -> str:
     return beside(target, "_set_aside")
-
-
-def _column_names(records: DataFrame) -> list[str]:
-    """All names in the accepted files' headers, ordered by their usual place there."""
-    places = (
-        records.where(F.col("is_header") & F.col("problem").isNull())
-        .select(F.posexplode("header").alias("place", "name"))
-        .groupBy("name")
-        .agg(F.avg("place").alias("place"))
-    )
-    rows = collect_bounded(places.select("place", "name"), MAX_COLUMNS, "different column names")
-    return [row.name for row in sorted(rows)] or [TEXT]
-
-
-def _distinct_ignoring_case(names: Sequence[str]) -> list[str]:
-    """Spark cannot write both ``text`` and ``Text``, so the latter is written as ``Text_``."""
-    renamed = {}
-    for name in sorted(names, key=lambda name: name != name.lower()):
-        candidate = name
-        while candidate.lower() in map(str.lower, renamed.values()):
-            candidate += "_"
-        renamed[name] = candidate
-    return [renamed[name] for name in names]

@@ -7,20 +7,16 @@ from pyspark.sql import functions as F
 
 from labelmill.functions import contractions, text
 from labelmill.names import KEY, LABEL, SPLIT, TEXT, TRAIN
-from labelmill.operators import cleaning, filters, lexicon, rules
+from labelmill.operators import cleaning, filters, rules
+from labelmill.plans.side_tables import (
+    stored_cleaner,
+    stored_contractions,
+    stored_masks,
+    stored_typos,
+)
 from labelmill.sources.tables import read_table, read_texts
 
 
-def stored_contractions(spark: SparkSession, sf_dir: str) -> lexicon.Lexicon:
-    """The folder's own contraction lexicon."""
-    return lexicon.contraction_lexicon(read_table(spark, sf_dir, "contraction_forms"))
-
-
-def stored_cleaner(spark: SparkSession, sf_dir: str) -> cleaning.Cleaner:
-    """The default cleaner with the folder's own contraction lexicon."""
-    return cleaning.Cleaner(stored_contractions(spark, sf_dir))
-
-
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_texts(spark, sf_dir, "examples").select(KEY, TEXT)
 
@@ -109,14 +105,12 @@ def strip_punctuation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fix_typos(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Correct the known misspellings of each text and count them."""
-    typos = lexicon.typo_lexicon(read_table(spark, sf_dir, "typo_fixes"))
-    return typos.replace(_texts(spark, sf_dir), F.col(TEXT), TEXT, "n_fixed")
+    return stored_typos(spark, sf_dir).replace(_texts(spark, sf_dir), F.col(TEXT), TEXT, "n_fixed")
 
 
 def mask_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mask the listed swear words of each text and count them."""
-    masks = lexicon.mask_lexicon(read_table(spark, sf_dir, "masked_terms"))
-    return masks.replace(_texts(spark, sf_dir), F.col(TEXT), TEXT, "n_masked")
+    return stored_masks(spark, sf_dir).replace(_texts(spark, sf_dir), F.col(TEXT), TEXT, "n_masked")
 
 
 def add_terminator(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -154,8 +148,8 @@ def clean_extended(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean the examples with typo correction, masking and a closing period as well."""
     return stored_cleaner(spark, sf_dir).clean_extended(
         read_texts(spark, sf_dir, "examples").select(KEY, SPLIT, TEXT, LABEL),
-        typos=lexicon.typo_lexicon(read_table(spark, sf_dir, "typo_fixes")),
-        masks=lexicon.mask_lexicon(read_table(spark, sf_dir, "masked_terms")),
+        typos=stored_typos(spark, sf_dir),
+        masks=stored_masks(spark, sf_dir),
     )
 
 

@@ -6,17 +6,11 @@ from labelmill.jobs import transformers
 from labelmill.names import KEY, TRAIN
 from labelmill.operators import sketches, vocabulary
 from labelmill.operators.filters import in_splits
-from labelmill.operators.subwords import SubwordEncoder
-from labelmill.plans.cleaning import stored_cleaner
+from labelmill.plans.side_tables import stored_cleaner, stored_encoder
 from labelmill.runtime import new_folder
 from labelmill.sources.tables import read_table, read_texts
 
 
-def stored_encoder(spark: SparkSession, sf_dir: str) -> SubwordEncoder:
-    """An encoder for the folder's own subword vocabulary."""
-    return SubwordEncoder.load(read_table(spark, sf_dir, "subword_vocab"))
-
-
 def _train(spark: SparkSession, sf_dir: str) -> DataFrame:
     return in_splits(read_texts(spark, sf_dir, "examples"), TRAIN)
 

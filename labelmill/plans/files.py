@@ -13,7 +13,7 @@ from labelmill.jobs import clean_files, explore, ingest, prepare
 from labelmill.names import LABEL, SPLIT, TEXT, VALIDATION
 from labelmill.operators import deliveries, labels
 from labelmill.operators.filters import in_splits
-from labelmill.plans.cleaning import stored_cleaner
+from labelmill.plans.side_tables import stored_cleaner
 from labelmill.runtime import new_folder
 from labelmill.sources import csv_export
 from labelmill.sources.csv_delivery import parse_files

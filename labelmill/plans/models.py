@@ -14,7 +14,7 @@ from labelmill.operators.linear_model import LinearModel, TextClassifier
 from labelmill.operators.naive_bayes import fit_naive_bayes
 from labelmill.operators.training import COEFFICIENT_TOLERANCE, TrainingSet
 from labelmill.operators.vocabulary import Vocabulary
-from labelmill.plans.cleaning import stored_cleaner
+from labelmill.plans.side_tables import stored_cleaner
 from labelmill.runtime import new_folder
 from labelmill.sources.tables import read_texts
 

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from labelmill.names import LABEL, SPLIT, TRAIN
 from labelmill.operators import cleaning_audit, lengths, profiling
 from labelmill.operators.filters import in_splits, labelled, training_rows
-from labelmill.operators.lexicon import mask_lexicon
-from labelmill.plans.cleaning import stored_cleaner
+from labelmill.plans.side_tables import stored_cleaner, stored_masks
 from labelmill.sources.tables import read_table, read_texts
 
 
@@ -77,8 +76,8 @@ def source_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def profanity_by_class(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compare the rate of swear words across the training emotions: noise or signal?"""
-    masks = mask_lexicon(read_table(spark, sf_dir, "masked_terms"))
-    return profiling.profanity_by_class(training_rows(read_texts(spark, sf_dir, "examples")), masks)
+    train = training_rows(read_texts(spark, sf_dir, "examples"))
+    return profiling.profanity_by_class(train, stored_masks(spark, sf_dir))
 
 
 def split_similarity(spark: SparkSession, sf_dir: str) -> DataFrame:

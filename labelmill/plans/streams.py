@@ -6,7 +6,7 @@ Called again with the same ``output``, each takes in only the files that have ar
 from pyspark.sql import DataFrame, SparkSession
 
 from labelmill.jobs.inference import publish_naive_bayes
-from labelmill.plans.cleaning import stored_cleaner
+from labelmill.plans.side_tables import stored_cleaner
 from labelmill.runtime import new_folder
 from labelmill.sources.model_store import load_classifier
 from labelmill.sources.tables import read_table, read_texts, stream_table

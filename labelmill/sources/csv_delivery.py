@@ -15,22 +15,23 @@ problem     null, ``no_text_column`` on all rows of such a file, or ``too_many_f
 ==========  ===================================================================================
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from labelmill.bounded import broadcast_if_small
+from labelmill.bounded import broadcast_if_small, collect_bounded
 from labelmill.functions import csv_syntax
-from labelmill.functions.expressions import evaluate_once
+from labelmill.functions.expressions import column_named, evaluate_once
 from labelmill.names import LABEL, SPLIT, TEXT
 from labelmill.runtime import cut_lineage
 
 NO_TEXT_COLUMN = "no_text_column"
 TOO_MANY_FIELDS = "too_many_fields"
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
+MAX_COLUMNS = 10_000
 
 _FILE = ["file_id", SPLIT]
 
@@ -59,6 +60,20 @@ def read_csv_files(
     return records if lines.isEmpty() else records.unionByName(_parse_lines(lines))
 
 
+def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
+    """Read the CSV files at one location as a table of all their columns, with or without text.
+
+    Values are strings. With ``infer_types``, an extra pass finds the columns that hold only whole
+    or only decimal numbers. A record with too many fields fails the read.
+    """
+    records = read_csv_files(spark, {"": path})
+    fits = F.size("fields") <= F.size("header")
+    complaint = F.format_string("Too many fields in %s: %s", "file_id", "record")
+    checked = records.where(F.when(F.col("is_header") | fits, True).otherwise(F.raise_error(complaint)))
+    table = loaded_table(checked.withColumn("problem", F.lit(None)))
+    return _with_inferred_types(table) if infer_types else table
+
+
 def watch_csv_files(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
     """Stream the files that arrive in each split's folder, whole, for ``parse_files``."""
     reader = spark.readStream.option("maxFilesPerTrigger", 100_000)
@@ -81,6 +96,23 @@ def loaded_examples(records: DataFrame) -> DataFrame:
     return records.where(is_loadable()).select(*_FILE, "position", *values)
 
 
+def loaded_table(records: DataFrame, **replacements: Column) -> DataFrame:
+    """Give the loadable records with every column that an accepted file has, in header order.
+
+    ``replacements`` supplies other values for the named columns.
+    """
+    places = (
+        records.where(F.col("is_header") & F.col("problem").isNull())
+        .select(F.posexplode("header").alias("place", "name"))
+        .groupBy("name")
+        .agg(F.avg("place").alias("place"))
+    )
+    rows = collect_bounded(places.select("place", "name"), MAX_COLUMNS, "different column names")
+    names = [row.name for row in sorted(rows)] or [TEXT]
+    values = [replacements.get(name, column_value(name)) for name in names]
+    return records.where(is_loadable()).select(*values).toDF(*_distinct_ignoring_case(names))
+
+
 def quarantined(records: DataFrame) -> DataFrame:
     """Give every row with a problem as it was delivered, so that it can be mended and resent."""
     return records.where(F.col("problem").isNotNull()).select(
@@ -94,6 +126,29 @@ def rejected_files(records: DataFrame) -> DataFrame:
     return records.where(rejected).select(*_FILE, "header")
 
 
+def _distinct_ignoring_case(names: Sequence[str]) -> list[str]:
+    """Spark cannot hold both ``text`` and ``Text``, so the latter becomes ``Text_``."""
+    renamed, taken = {}, set()
+    for name in sorted(names, key=lambda name: name != name.lower()):
+        renamed[name] = name
+        while renamed[name].lower() in taken:
+            renamed[name] += "_"
+        taken.add(renamed[name].lower())
+    return [renamed[name] for name in names]
+
+
+def _with_inferred_types(table: DataFrame) -> DataFrame:
+    def narrowest_type(value: Column) -> Column:
+        def always(number_type: str) -> Column:
+            return (F.count(value) > 0) & (F.count(value.try_cast(number_type)) == F.count(value))
+
+        return F.when(always("long"), "long").when(always("double"), "double").otherwise("string")
+
+    values = [column_named(name) for name in table.columns]
+    types = table.agg(*map(narrowest_type, values)).first()
+    return table.select(*[value.cast(found) for value, found in zip(values, types)])
+
+
 def _scan(
     reader: DataFrameReader | DataStreamReader, locations: Mapping[str, str], keep: Column, **options
 ) -> DataFrame:
