@@ -59,6 +59,8 @@ def approx_top_terms(
         .select("merge_group", F.explode(terms(F.col(text_col))).alias("term"))
         .groupBy("merge_group")
         .agg(F.count("*").alias("n"), sketch.alias("sketch"))
+        # Without a key, an empty partition would emit an untyped sketch that Spark cannot merge.
+        .groupBy(F.lit(True).alias("whole"))
         .agg(F.sum("n").alias("total_terms"), merged.alias("sketch"))
         .select("total_terms", F.posexplode(F.slice(ranked, 1, size)).alias("position", "entry"))
         .select(

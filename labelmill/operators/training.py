@@ -22,7 +22,8 @@ BLOCK_MEGABYTES = 8.0
 
 # Predictions settle long before the coefficients do.
 PREDICTION_TOLERANCE = 1e-2
-COEFFICIENT_TOLERANCE = 2e-4
+COEFFICIENT_TOLERANCE = 1e-3
+TUNING_TOLERANCE = 5e-4
 MAX_ITERATIONS = 1_000
 SVM_ITERATIONS = 12
 

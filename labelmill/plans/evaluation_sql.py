@@ -38,7 +38,8 @@ FROM model_runs LEFT JOIN (FROM ({OVERALL_METRICS}) WHERE split = 'test') AS tes
 CONFIDENT_ERRORS = f"""{_JUDGED}
 SELECT run_id, emotion,
     row_number() OVER (PARTITION BY run_id, emotion
-        ORDER BY nullif(confidence, 'NaN') DESC NULLS LAST, example_id) AS error_rank,
+        ORDER BY CASE WHEN confidence::VARCHAR NOT LIKE '%nan' THEN confidence END DESC NULLS LAST,
+            example_id) AS error_rank,
     example_id, predicted, confidence, text
 FROM judged WHERE split = 'test' AND NOT is_right QUALIFY error_rank <= 10"""
 

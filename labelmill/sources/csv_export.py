@@ -43,7 +43,9 @@ def write_csv(df: DataFrame, path: str) -> int:
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read an export with its types. Only the empty field is null; words such as NA are text."""
-    return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path, schema)
+    # Left at its default, the last option makes the parser drop NUL characters in quoted fields.
+    options = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
+    return spark.read.options(**options).csv(path, schema)
 
 
 def split_names(df: DataFrame) -> list[str]:

@@ -49,9 +49,11 @@ class BatchedTable:
         """All rows, each with its ``batch_id``."""
         return read_or_empty(spark, self.path, f"{self.schema}, {BATCH} long")
 
-    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return read_or_empty(spark, f"{self.path}/{BATCH}={batch_id}", self.schema)
+    def previous_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of the batch before this one, which must exist unless this is the first."""
+        if batch_id == 0:
+            return empty_frame(spark, self.schema)
+        return spark.read.schema(self.schema).parquet(f"{self.path}/{BATCH}={batch_id - 1}")
 
     def earlier_rows(self, keys: DataFrame, batch_id: int) -> DataFrame:
         """The rows of earlier batches that have one of ``keys``.

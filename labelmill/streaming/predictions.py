@@ -42,7 +42,7 @@ class TrackMetrics(StreamJob):
                 {"predicted": F.col("replaced"), "n_rows": -1},
             ]
         )
-        before = self.confusion.read_batch(batch.sparkSession, batch_id - 1)
+        before = self.confusion.previous_batch(batch.sparkSession, batch_id)
         counts = (
             evaluation.with_truth(upserts.select(RUN, KEY, moves), self._examples)
             .drop(KEY)

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from labelmill.session import build_session
+from tests.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +27,10 @@ def small_tables():
 @pytest.fixture(scope="session")
 def tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(spark, small_tables, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder, small_tables)
+    return str(folder)
