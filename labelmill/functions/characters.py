@@ -19,5 +19,7 @@ CURLY_APOSTROPHE = "\N{RIGHT SINGLE QUOTATION MARK}"
 APOSTROPHE = f"['{CURLY_APOSTROPHE}]"
 
 # The punctuation marks that cleaning collapses and spaces.
-MARK = "[.!?;,]"
+_MARK_MEMBERS = ".!?;,"
+MARK = f"[{_MARK_MEMBERS}]"
+MARK_OR_SPACE = f"[{_MARK_MEMBERS}{_SPACE_MEMBERS}]"
 SENTENCE_ENDS = (".", "!", "?")

@@ -3,7 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from labelmill.functions.characters import MARK, NON_SPACE, SENTENCE_ENDS, SPACE, SPACE_CHARACTERS
+from labelmill.functions.characters import (
+    MARK,
+    MARK_OR_SPACE,
+    NON_SPACE,
+    SENTENCE_ENDS,
+    SPACE,
+    SPACE_CHARACTERS,
+)
+
+# A plain space before printable ASCII is already right, and is by far the commonest case.
+_UNLESS_LONE_SPACE = "(?!(?<= )[!-~])"
 
 
 def text_length(text: Column) -> Column:
@@ -26,8 +36,7 @@ def lowercase(text: Column) -> Column:
 
 def squeeze_whitespace(text: Column) -> Column:
     """Collapse each run of white space to one space and trim both ends."""
-    # A plain space before printable ASCII is already right, and is by far the commonest case.
-    return F.trim(F.regexp_replace(text, f"{SPACE}(?!(?<= )[!-~]){SPACE}*+", " "))
+    return F.trim(F.regexp_replace(text, f"{SPACE}{_UNLESS_LONE_SPACE}{SPACE}*+", " "))
 
 
 def tidy_punctuation(text: Column) -> Column:
@@ -37,11 +46,13 @@ def tidy_punctuation(text: Column) -> Column:
 
 
 def squeeze_and_tidy(text: Column) -> Column:
-    """Give ``tidy_punctuation(squeeze_whitespace(text))`` in two passes instead of three.
+    """Give ``tidy_punctuation(squeeze_whitespace(text))`` in one pass instead of three.
 
-    Every run of marks gets a space after it, and squeezing then takes back the ones not needed.
+    Any run of marks and the white space after it become the last mark, if any, and one space.
     """
-    return squeeze_whitespace(F.regexp_replace(text, f"{MARK}{MARK}*+(?<=({MARK}))", "$1 "))
+    rest_of_marks = f"(?:(?<={MARK}){MARK}*+(?<=({MARK})))?+"
+    run = f"{MARK_OR_SPACE}{_UNLESS_LONE_SPACE}{rest_of_marks}{SPACE}*+"
+    return F.trim(F.regexp_replace(text, run, "$1 "))
 
 
 def remove_punctuation(text: Column) -> Column:

@@ -10,7 +10,7 @@ from labelmill.names import KEY, LABEL, TEST, TEXT, TRAIN, VALIDATION
 from labelmill.operators import evaluation, rebalancing
 from labelmill.operators.filters import in_splits, labelled, training_rows
 from labelmill.operators.linear_model import LinearModel, predict_each
-from labelmill.operators.training import TUNING_TOLERANCE, TrainingSet
+from labelmill.operators.training import TrainingSet
 from labelmill.operators.vocabulary import Vocabulary
 from labelmill.runtime import map_concurrently
 from labelmill.sources.datasets import store
@@ -38,7 +38,7 @@ def tune_on_validation(examples: DataFrame, penalties: Sequence[float] = PENALTI
     penalty_of = dict(enumerate(penalties, start=1))
 
     def fit(penalty: float) -> LinearModel:
-        return training.logistic_regression(penalty, tolerance=TUNING_TOLERANCE)
+        return training.logistic_regression(penalty, converge=True)
 
     def metrics(split: str, candidates: dict[int, LinearModel]) -> DataFrame:
         rows = vocabulary.vectorize(labelled(in_splits(examples, split)))

@@ -18,6 +18,8 @@ from labelmill.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+MAX_RUNS_PER_PRODUCT = 256
+
 _COUNTS = ("n_common", "a_right", "b_right", "both_right", "same")
 
 
@@ -51,7 +53,17 @@ def model_agreement(judged: DataFrame) -> DataFrame:
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (_count_batch(batch) for batch in batches if batch.num_rows)
+    return (_count_batch(part) for batch in batches if batch.num_rows for part in _dense_parts(batch))
+
+
+def _dense_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Halve a batch while it spans many runs that rarely meet, so that its matrices stay small."""
+    runs = batch["answers"].flatten().field(RUN)
+    if len(runs.unique()) <= max(MAX_RUNS_PER_PRODUCT, 4 * len(runs) // batch.num_rows):
+        yield batch
+    else:
+        yield from _dense_parts(batch[: batch.num_rows // 2])
+        yield from _dense_parts(batch[batch.num_rows // 2 :])
 
 
 def _count_batch(batch: pa.RecordBatch) -> pa.RecordBatch:

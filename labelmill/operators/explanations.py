@@ -63,10 +63,9 @@ def attributions(
     ).withColumnRenamed(LABEL, "predicted")
     table = F.broadcast(table) if coefficients.size <= MAX_BROADCAST_ROWS else table.hint("merge")
     entries = (
-        classifier.vocabulary.vectorize(df, text_col)
-        .withColumn("predicted", classifier.model.answer()["predicted"])
+        classifier.model.predict(classifier.vocabulary.vectorize(df, text_col))
         .select(key_col, "predicted", F.inline(vector_entries()))
-        .join(table, ["predicted", "term_index"], "left")
+        .join(table, ["predicted", "term_index"])
         .withColumn("contribution", F.col("coefficient") * (F.col("weight") - F.col("baseline")))
     )
     return _leading(entries, key_col, F.col("contribution"), top).select(

@@ -36,14 +36,35 @@ def mean_length() -> Column:
     return F.try_divide(F.sum(F.col("length") * F.col("n")), text_count())
 
 
+def with_ranks(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the 0-based rank at which each row's texts start in their group, and the group's last."""
+    n_texts = F.when(F.col("length").isNotNull(), F.col("n"))
+    by_length = Window.partitionBy(*by).orderBy("length")
+    so_far = by_length.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = by_length.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.withColumns(
+        {"rank": F.sum(n_texts).over(so_far) - n_texts, "last_rank": F.sum(n_texts).over(whole) - 1}
+    )
+
+
 def length_quantiles(*fractions: float) -> list[Column]:
-    """Aggregates over length counts: exact, linearly interpolated quantiles."""
-    values = F.percentile("length", list(fractions), F.col("n"))
-    return [values[position] for position in range(len(fractions))]
+    """Aggregates over length counts ``with_ranks``: exact, linearly interpolated quantiles.
+
+    Unlike ``percentile``, they keep no buffer per group, which matters with millions of groups.
+    """
+
+    def length_at(rank: Column) -> Column:
+        return F.max(F.when(F.col("rank") <= rank, F.col("length")))
+
+    def quantile(position: Column) -> Column:
+        below, above = length_at(F.floor(position)), length_at(F.ceil(position))
+        return below + (above - below) * F.max(position - F.floor(position))
+
+    return [quantile(fraction * F.col("last_rank")) for fraction in fractions]
 
 
 def length_summary() -> list[Column]:
-    """Aggregates over length counts: ``mean_len``, ``q1_len``, ``median_len`` and ``q3_len``."""
+    """Aggregates over length counts ``with_ranks``: the mean and the three quartiles."""
     values = [mean_length(), *length_quantiles(0.25, 0.5, 0.75)]
     names = ("mean_len", "q1_len", "median_len", "q3_len")
     return [value.alias(name) for value, name in zip(values, names)]
@@ -51,7 +72,7 @@ def length_summary() -> list[Column]:
 
 def length_stats(counts: DataFrame, by: Sequence[str] = (SPLIT,)) -> DataFrame:
     """Give each group's number of texts, mean length and quartiles."""
-    return counts.groupBy(*by).agg(text_count().alias("n_texts"), *length_summary())
+    return with_ranks(counts, by).groupBy(*by).agg(text_count().alias("n_texts"), *length_summary())
 
 
 def length_spread(counts: DataFrame, by: str = SPLIT, baseline: str = TRAIN) -> DataFrame:
@@ -60,7 +81,7 @@ def length_spread(counts: DataFrame, by: str = SPLIT, baseline: str = TRAIN) ->
     second, third = (F.sum(F.col("n") * deviation**power) / F.sum("n") for power in (2, 3))
     q1, median, q3 = length_quantiles(0.25, 0.5, 0.75)
     shapes = (
-        _with_group_moments(counts, [by])
+        with_ranks(_with_group_moments(counts, [by]), [by])
         .groupBy(by)
         .agg(
             (q3 - q1).alias("iqr"),

@@ -50,8 +50,8 @@ class LinearModel:
         return best_class(vector["indices"], vector["values"])
 
     def predict(self, df: DataFrame) -> DataFrame:
-        """Replace ``features`` by ``predicted`` and ``probability``."""
-        return df.select("*", F.inline(F.array(self.answer()))).drop(FEATURES)
+        """Add ``predicted`` and ``probability`` to rows with ``features``."""
+        return df.select("*", F.inline(F.array(self.answer())))
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ class TextClassifier:
 
     def predict(self, df: DataFrame, text_col: str = TEXT) -> DataFrame:
         """Add ``predicted`` and ``probability`` to each row."""
-        return self.model.predict(self.vocabulary.vectorize(df, text_col))
+        return self.model.predict(self.vocabulary.vectorize(df, text_col)).drop(FEATURES)
 
 
 def predict_each(df: DataFrame, models: Mapping[str | int, LinearModel], name_col: str) -> DataFrame:

@@ -15,7 +15,7 @@ from labelmill.functions.expressions import column_named
 from labelmill.functions.text import is_blank, squeeze_whitespace
 from labelmill.names import LABEL, SPLIT, TEXT, TRAIN
 from labelmill.operators.filters import labelled
-from labelmill.operators.lengths import length_counts, length_summary
+from labelmill.operators.lengths import length_counts, length_summary, with_ranks
 from labelmill.operators.lexicon import Lexicon
 from labelmill.runtime import cut_lineage
 
@@ -80,21 +80,20 @@ def group_profile(
     There may be any number of groups of any size. Ties between classes go to the first name.
     """
     label, n = F.col(label_col), F.col("n")
-    class_size = F.when(label.isNotNull(), F.sum(n).over(Window.partitionBy(*by, label_col)))
+    in_class = Window.partitionBy(*by, label_col).orderBy(label_col)
     gaps = F.col("length").isNull().cast("long") + label.isNull().cast("long")
 
     def first_class_by(order: Column) -> Column:
         return F.min_by(label, F.when(label.isNotNull(), F.struct(order, label)))
 
     return (
-        length_counts(df, [*by, label_col], text_col)
-        .repartition(*by)
-        .withColumn("class_size", class_size)
+        with_ranks(length_counts(df, [*by, label_col], text_col), by)
+        .withColumns({"class_size": F.sum(n).over(in_class), "nth": F.row_number().over(in_class)})
         .groupBy(*by)
         .agg(
             F.sum(n).alias("n_rows"),
             F.sum(n * gaps).alias("missing_cells"),
-            F.size(F.collect_set(label)).cast("long").alias("n_classes"),
+            F.count(F.when(F.col("nth") == 1, label)).alias("n_classes"),
             first_class_by(-F.col("class_size")).alias("largest_class"),
             first_class_by(F.col("class_size")).alias("smallest_class"),
             *length_summary(),

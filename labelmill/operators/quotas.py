@@ -29,7 +29,7 @@ def with_segment(df: DataFrame, quotas: DataFrame, position: Column, label_col:
     """
     quotas = broadcast_if_small(quotas)
     last_rows = _last_rows(df.select(label_col, position.alias("position")), quotas, label_col)
-    limits = broadcast_if_small(last_rows.join(quotas.select("*"), label_col, "right"))
+    limits = broadcast_if_small(last_rows.join(quotas, label_col, "right"))
     cuts_ahead = F.array_size(F.filter("_last_rows", lambda last: position <= last))
     segment = F.size("cuts") - F.coalesce(cuts_ahead, F.lit(0))
     carried = [name for name in quotas.columns if name not in (label_col, "cuts")]

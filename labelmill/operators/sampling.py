@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelmill.functions.draws import SEED, shuffled_position, uniform
+from labelmill.functions.draws import SEED, draw, shuffled_position, uniform
 from labelmill.functions.expressions import whole_quotient
 from labelmill.names import KEY, LABEL, TEST, TRAIN, VALIDATION
 from labelmill.operators.filters import labelled
@@ -30,7 +30,7 @@ def sample_per_class(
 
     Spark applies the limit within each task, so only ``size`` rows per class and task are shuffled.
     """
-    order = Window.partitionBy(label_col).orderBy(shuffled_position(key_cols, seed, "sample"))
+    order = Window.partitionBy(label_col).orderBy(draw(key_cols, seed, "sample"), *key_cols)
     heading = F.upper(F.collate(label_col, "UNICODE")).cast("string")
     return (
         labelled(df, label_col)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from labelmill.functions.expressions import rows_from
 from labelmill.functions.terms import bigrams, terms, unigrams
 from labelmill.names import SPLIT, TEXT
+from labelmill.operators.vocabulary import top_terms
+from labelmill.runtime import cut_lineage
 
 # Sketches are merged in this many groups first, so that no task has to merge those of all tasks.
 MERGE_GROUPS = 512
@@ -44,15 +46,35 @@ def approx_distinct_terms(
 def approx_top_terms(
     df: DataFrame, size: int = 1_000, error: float = 1e-5, text_col: str = TEXT
 ) -> DataFrame:
-    """Rank the ``size`` most frequent terms; counts are off by at most ``error`` of the total."""
-    slots = 2 ** math.ceil(math.log2(max(_ERROR_TIMES_SLOTS / error, 4 * size / _LOAD_FACTOR)))
-    tracked = int(slots * _LOAD_FACTOR)
-    sketch = F.call_function("approx_top_k_accumulate", F.col("term"), F.lit(tracked))
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
-    # Asking for spare candidates lets ties at the cut go by term.
-    candidates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(4 * size))
-    ranked = F.sort_array(
-        F.transform(candidates, lambda it: F.struct((-it["count"]).alias("minus"), it["item"].alias("term")))
+    """Rank the ``size`` most frequent terms; counts are off by at most ``error`` of the total.
+
+    The sketch reports only terms that stand out from its error. Should there be too few of those,
+    the terms are counted exactly instead.
+    """
+    summary = cut_lineage(_frequent_terms(df, size, error, text_col))
+    total_terms = summary.select("total_terms").scalar().alias("total_terms")
+    if summary.where(F.size("leaders") == size).isEmpty():
+        count = F.col("term_count").alias("approx_count")
+        return top_terms(df, text_col, size).select("term_rank", "term", count, total_terms)
+    return summary.select("total_terms", F.posexplode("leaders").alias("position", "entry")).select(
+        (F.col("position") + 1).cast("long").alias("term_rank"),
+        "entry.term",
+        (-F.col("entry.minus_count")).alias("approx_count"),
+        "total_terms",
+    )
+
+
+def _frequent_terms(df: DataFrame, size: int, error: float, text_col: str) -> DataFrame:
+    """One row, unless there is no term at all: ``total_terms`` and up to ``size`` ``leaders``."""
+    # Spare candidates let ties at the cut go by term.
+    n_candidates = 4 * size
+    slots = 2 ** math.ceil(math.log2(max(_ERROR_TIMES_SLOTS / error, n_candidates / _LOAD_FACTOR)))
+    tracked = F.lit(int(slots * _LOAD_FACTOR))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("term"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    candidates = F.transform(
+        F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(n_candidates)),
+        lambda found: F.struct((-found["count"]).alias("minus_count"), found["item"].alias("term")),
     )
     return (
         _with_merge_group(df)
@@ -62,13 +84,7 @@ def approx_top_terms(
         # Without a key, an empty partition would emit an untyped sketch that Spark cannot merge.
         .groupBy(F.lit(True).alias("whole"))
         .agg(F.sum("n").alias("total_terms"), merged.alias("sketch"))
-        .select("total_terms", F.posexplode(F.slice(ranked, 1, size)).alias("position", "entry"))
-        .select(
-            (F.col("position") + 1).cast("long").alias("term_rank"),
-            "entry.term",
-            (-F.col("entry.minus")).alias("approx_count"),
-            "total_terms",
-        )
+        .select("total_terms", F.slice(F.sort_array(candidates), 1, size).alias("leaders"))
     )
 
 

@@ -74,7 +74,8 @@ class SubwordEncoder:
         )
         median, p95, p99 = lengths.length_quantiles(0.5, 0.95, 0.99)
         n_pieces = F.sum((F.col("length") - N_FRAME_TOKENS) * F.col("n"))
-        return counts.groupBy(by).agg(
+        ranked = lengths.with_ranks(counts, [by])
+        return ranked.groupBy(by).agg(
             lengths.text_count().alias("n_texts"),
             lengths.mean_length().alias("mean_tokens"),
             median.alias("median_tokens"),

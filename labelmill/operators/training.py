@@ -20,12 +20,11 @@ MIN_ROWS_PER_TASK = 12_000
 GRADIENTS_PER_MERGE = 100
 BLOCK_MEGABYTES = 8.0
 
-# Predictions settle long before the coefficients do.
-PREDICTION_TOLERANCE = 1e-2
-COEFFICIENT_TOLERANCE = 1e-3
-TUNING_TOLERANCE = 5e-4
-MAX_ITERATIONS = 1_000
+# Predictions settle long before the coefficients do, so a fit stops early unless told to converge.
+LOGISTIC_ITERATIONS = 20
 SVM_ITERATIONS = 12
+MAX_ITERATIONS = 2_000
+TOLERANCE = 4e-4
 
 
 class TrainingSet:
@@ -71,10 +70,7 @@ class TrainingSet:
         return ClassTermTotals.of(self._rows, self._n_terms, self._label_col).naive_bayes()
 
     def logistic_regression(
-        self,
-        penalty: float = 1.0,
-        weight_col: str | None = None,
-        tolerance: float = PREDICTION_TOLERANCE,
+        self, penalty: float = 1.0, weight_col: str | None = None, converge: bool = False
     ) -> LinearModel:
         """Minimise the summed log loss plus ``penalty`` times half the squared coefficients."""
         if self._is_trivial():
@@ -88,8 +84,8 @@ class TrainingSet:
             weightCol="_weight",
             # MLlib averages the loss over the rows, so the penalty is averaged too.
             regParam=penalty / sum(self.class_totals(weight_col)),
-            tol=tolerance,
-            maxIter=MAX_ITERATIONS,
+            tol=TOLERANCE,
+            maxIter=MAX_ITERATIONS if converge else LOGISTIC_ITERATIONS,
         ).fit(rows.where(F.col("_weight") > 0))
         coefficients, intercepts = fitted.coefficientMatrix, fitted.interceptVector
         return LinearModel(self.classes, coefficients.toArray(), intercepts.toArray())

@@ -12,7 +12,7 @@ from labelmill.operators import explanations
 from labelmill.operators.filters import in_splits, training_rows
 from labelmill.operators.linear_model import LinearModel, TextClassifier
 from labelmill.operators.naive_bayes import fit_naive_bayes
-from labelmill.operators.training import COEFFICIENT_TOLERANCE, TrainingSet
+from labelmill.operators.training import TrainingSet
 from labelmill.operators.vocabulary import Vocabulary
 from labelmill.plans.side_tables import stored_cleaner
 from labelmill.runtime import new_folder
@@ -55,7 +55,7 @@ def naive_bayes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit the logistic regression to convergence and list its coefficients and intercepts."""
-    to_convergence = partial(TrainingSet.logistic_regression, tolerance=COEFFICIENT_TOLERANCE)
+    to_convergence = partial(TrainingSet.logistic_regression, converge=True)
     classifier = _fit(read_texts(spark, sf_dir, "examples"), to_convergence)
     return explanations.coefficient_table(spark, classifier)
 

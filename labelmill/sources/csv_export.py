@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from labelmill.bounded import collect_bounded, empty_frame
 from labelmill.names import SPLIT
 from labelmill.runtime import map_concurrently
-from labelmill.sources.paths import split_csv_path
+from labelmill.sources.paths import require_replaceable, split_csv_path
 
 logger = logging.getLogger(__name__)
 
@@ -28,6 +28,7 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
 def write_csv(df: DataFrame, path: str) -> int:
     """Replace ``path`` by an export of ``df``, creating missing folders. Returns the row count."""
+    require_replaceable(df.sparkSession, path)
     written = Observation()
     df.observe(written, F.count("*").alias("n_rows")).write.options(
         **_DIALECT,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from labelmill.names import SPLIT
 from labelmill.runtime import map_concurrently
-from labelmill.sources.paths import partition_path
+from labelmill.sources.paths import partition_path, require_replaceable
 
 
 def read_splits(
@@ -30,9 +30,9 @@ def read_splits(
 
 def store(df: DataFrame, path: str, *partition_cols: str) -> DataFrame:
     """Replace the Parquet table at ``path`` by ``df`` and return the stored rows."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        path, partitionBy=list(partition_cols)
-    )
+    require_replaceable(df.sparkSession, path)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=list(partition_cols))
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
@@ -49,4 +49,4 @@ def replace_split(df: DataFrame, path: str, split: str) -> None:
     Dynamic partition overwrite would keep the old rows when ``df`` is empty, so the split's own
     folder is written instead.
     """
-    df.drop(SPLIT).write.mode("overwrite").parquet(partition_path(path, SPLIT, split))
+    store(df.drop(SPLIT), partition_path(path, SPLIT, split))

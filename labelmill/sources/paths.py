@@ -1,12 +1,17 @@
-"""Output naming rules. Paths are strings, so that URIs of any Hadoop file system pass through."""
+"""Where output may go. Paths are strings, so that URIs of any Hadoop file system pass through."""
 
 import posixpath
 import re
 from fnmatch import fnmatchcase
 
+from pyspark.sql import SparkSession
+
 # The characters that Spark percent-encodes in the name of a partition folder.
 _UNSAFE_IN_NAME = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 _HIDDEN_PREFIX = re.compile(r"^[._]")
+# What Spark leaves in an output folder, whether or not the write finished.
+_SPARK_OUTPUT = re.compile(r"\.?(part-\d+-.+|_SUCCESS.*|_temporary|spark-staging-.+)|\w+=.*")
+_ENTRIES_INSPECTED = 50
 _HOST_AND_PATH = re.compile(r"(?:[a-zA-Z][\w+.-]*:(?://([^/]*))?)?(.*)", re.DOTALL)
 
 
@@ -48,6 +53,21 @@ def require_apart(input_path: str, output_path: str) -> None:
         raise ValueError(f"The output {output_path} overlaps the input {input_path}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to write over anything but earlier Spark output, so a mistyped path costs nothing."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not file_system.exists(target):
+        return
+    entries = file_system.listStatusIterator(target)
+    for _ in range(_ENTRIES_INSPECTED):
+        if not entries.hasNext():
+            return
+        name = entries.next().getPath().getName()
+        if not _SPARK_OUTPUT.fullmatch(name):
+            raise ValueError(f"Will not replace {path}: {name} is not the output of an earlier run")
+
+
 def _suffix(path: str) -> str:
     return posixpath.splitext(path.rstrip("/"))[1]
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Timestamps have no zone and mean UTC. The first column of a large table identifies its rows.
+# Timestamps have no zone and mean UTC.
 SCHEMAS = {
     "examples": "example_id bigint, split string, source_id bigint, text string, emotion string",
     "coded_examples": "row_id bigint, split string, text string, label bigint",
@@ -26,6 +26,7 @@ SCHEMAS = {
     "masked_terms": "term string",
     "subword_vocab": "token_id bigint, piece string",
 }
+_UNIQUE_KEYS = {"examples": ["example_id"], "coded_examples": ["row_id"], "csv_files": ["file_id"]}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,7 +40,7 @@ def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Only a table with fewer file splits than there are cores is shuffled, so a large one never is.
     """
     table = read_table(spark, folder, name)
-    return _spread(table) if _leaves_cores_idle(table) else table
+    return _spread(table, name) if _leaves_cores_idle(table) else table
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,12 +51,15 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         # A file stream takes a single file only through a pattern, and a folder either way.
         .parquet(f"{folder}/{{{name}}}.parquet")
     )
-    return _spread(stream) if _leaves_cores_idle(read_table(spark, folder, name)) else stream
+    is_small = _leaves_cores_idle(read_table(spark, folder, name))
+    return _spread(stream, name) if is_small else stream
 
 
 def _leaves_cores_idle(scan: DataFrame) -> bool:
     return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, df.columns[0])
+def _spread(df: DataFrame, name: str) -> DataFrame:
+    """Deal the rows out evenly: by a unique key, which needs no sort, or else in turn."""
+    n_cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n_cores, *_UNIQUE_KEYS.get(name, []))

@@ -5,8 +5,7 @@ write of a batch replaces what an earlier attempt at that batch left, so each ro
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -19,9 +18,6 @@ from labelmill.sources.datasets import store
 
 BATCH = "batch_id"
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet table that no batch may have written yet."""
@@ -56,13 +52,13 @@ class BatchedTable:
         return spark.read.schema(self.schema).parquet(f"{self.path}/{BATCH}={batch_id - 1}")
 
     def earlier_rows(self, keys: DataFrame, batch_id: int) -> DataFrame:
-        """The rows of earlier batches that have one of ``keys``.
+        """The rows of earlier batches that have one of ``keys``, each with its ``batch_id``.
 
         The range of each key column is pushed into the scan, which skips row groups outside it.
         """
         if batch_id == 0:
-            return empty_frame(keys.sparkSession, self.schema)
-        rows = self.read(keys.sparkSession).where(F.col(BATCH) < batch_id).drop(BATCH)
+            return empty_frame(keys.sparkSession, f"{self.schema}, {BATCH} long")
+        rows = self.read(keys.sparkSession).where(F.col(BATCH) < batch_id)
         ranges = keys.agg(*[F.struct(F.min(name), F.max(name)) for name in keys.columns]).first()
         for name, (low, high) in zip(keys.columns, ranges):
             rows = rows.where(F.col(name).between(low, high))
@@ -73,7 +69,6 @@ class StreamJob(ABC):
     """A streaming job whose tables and checkpoint all lie in ``folder``."""
 
     output_mode = "append"
-    has_large_state = False
 
     def __init__(self, folder: str):
         self.folder = folder
@@ -93,30 +88,16 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Poll at ``interval``, or without one stop when the input is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
+        return (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.write_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
+            .start()
         )
-        if not self.has_large_state:
-            return writer.start()
-        with _state_on_disk(stream.sparkSession):
-            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that has arrived since the last run, and return the stored result."""
         self.start(stream).awaitTermination()
         return self.result(stream.sparkSession)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries started inside the block keep their state in RocksDB rather than on the heap."""
-    previous = spark.conf.get(_STATE_STORE_SETTING)
-    spark.conf.set(_STATE_STORE_SETTING, _DISK_STATE_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.set(_STATE_STORE_SETTING, previous)

@@ -37,41 +37,42 @@ class ValidateRequests(StreamJob):
 class CountRejections(StreamJob):
     """Count distinct requests per hour of sending and status in the table ``hours``.
 
-    There is no watermark, because a request or its repeat may come any time and must still count
-    exactly once. The state is therefore one id per request, spread over the cluster in RocksDB.
-    Each batch stores the new totals of just the hours that it changed.
+    A request or its repeat may come any time, so no watermark could ever expire streaming state.
+    The table ``requests`` remembers what was counted instead. Each batch stores the new totals of
+    just the hours that it changed.
     """
 
-    output_mode = "update"
-    has_large_state = True
-    _KEY = ("event_date", "event_hour", "status")
+    _HOUR = ("event_date", "event_hour", "status")
 
     def __init__(self, folder: str, cleaner: Cleaner = Cleaner()):
         super().__init__(folder)
-        schema = "event_date date, event_hour long, status string, n_requests long, n_late long"
-        self.hours = BatchedTable(f"{folder}/hours", schema)
+        hour = "event_date date, event_hour long, status string"
+        self.requests = BatchedTable(f"{folder}/requests", f"{REQUEST} long, {hour}, late boolean")
+        self.hours = BatchedTable(f"{folder}/hours", f"{hour}, n_requests long, n_late long")
         self._cleaner = cleaner
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         sent = F.coalesce("sent_at", "received_at")
-        events = self._cleaner.validate(stream).select(
+        events = self._cleaner.validate(batch).select(
             REQUEST,
             sent.cast("date").alias("event_date"),
             F.hour(sent).cast("long").alias("event_hour"),
             "status",
-            (F.col("received_at") > F.col("sent_at") + F.expr(LATE_AFTER)).alias("is_late"),
+            (F.col("received_at") > F.col("sent_at") + F.expr(LATE_AFTER)).alias("late"),
         )
-        return (
-            events.dropDuplicates([REQUEST])
-            .groupBy(*self._KEY)
-            .agg(F.count("*").alias("n_requests"), F.count_if("is_late").alias("n_late"))
+        new = self.requests.write(_first_arrivals(events, batch, self.requests, batch_id), batch_id)
+        added = new.groupBy(*self._HOUR).agg(
+            F.count("*").alias("n_requests"), F.count_if("late").alias("n_late")
         )
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.hours.write(batch, batch_id)
+        before = self._current(self.hours.earlier_rows(added.select(*self._HOUR), batch_id))
+        totals = [F.sum(name).alias(name) for name in ("n_requests", "n_late")]
+        self.hours.write(added.unionByName(before).groupBy(*self._HOUR).agg(*totals), batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return latest_rows(self.hours.read(spark), self._KEY, [BATCH]).drop(BATCH)
+        return self._current(self.hours.read(spark))
+
+    def _current(self, hours: DataFrame) -> DataFrame:
+        return latest_rows(hours, self._HOUR, [BATCH]).drop(BATCH)
 
 
 class ClassifyRequests(StreamJob):
@@ -89,11 +90,21 @@ class ClassifyRequests(StreamJob):
         self._cleaner = cleaner
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        requests = batch.select(REQUEST, "source_id", TEXT)
-        answered = self.answers.earlier_rows(requests.select(REQUEST).distinct(), batch_id)
-        usable = self._cleaner.clean(requests).dropDuplicates([REQUEST])
-        new = usable.join(answered, REQUEST, "left_anti")
+        usable = self._cleaner.clean(batch.select(REQUEST, "source_id", TEXT))
+        new = _first_arrivals(usable, batch, self.answers, batch_id)
         self.answers.write(self._classifier.predict(new).drop(TEXT), batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.answers.read(spark).drop(BATCH)
+
+
+def _first_arrivals(
+    rows: DataFrame, batch: DataFrame, table: BatchedTable, batch_id: int
+) -> DataFrame:
+    """Of ``rows``, derived from ``batch``, keep one per request that ``table`` does not hold yet.
+
+    Unlike streaming deduplication, this drops repeats within each task first, so a flood of copies
+    of one request does not pile up on one reducer.
+    """
+    known = table.earlier_rows(batch.select(REQUEST).distinct(), batch_id)
+    return rows.dropDuplicates([REQUEST]).join(known, REQUEST, "left_anti")

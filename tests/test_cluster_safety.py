@@ -5,6 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from labelmill import bounded, runtime
+from labelmill.sources.csv_export import write_csv
+from labelmill.sources.datasets import store
 from labelmill.sources.tables import SCHEMAS, read_texts
 from tests.support import frame, physical_plan
 
@@ -42,3 +44,12 @@ def test_a_table_that_fills_the_cores_is_not_shuffled(spark, tmp_path, capsys):
     rows = frame(spark, [(1, "train", "text")] * n_files, SCHEMAS["csv_files"])
     rows.write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/csv_files.parquet")
     assert "Exchange" not in physical_plan(read_texts(spark, str(tmp_path), "csv_files"), capsys)
+
+
+@pytest.mark.parametrize("write", [store, write_csv])
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(ValueError, match="Will not replace"):
+            write(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"

@@ -56,3 +56,10 @@ def test_agreement_covers_common_examples_without_a_join(spark, capsys):
         (20, 40, 1, 1, 0, 0, 0, 1.0),
         (30, 40, 1, 1, 0, 0, 0, 1.0),
     ]
+
+
+def test_agreement_copes_with_many_runs_that_rarely_meet(spark):
+    rows = [(key + step, key, "a", "a") for key in range(3_000) for step in (0, 1)]
+    judged = frame(spark, rows, "run_id long, example_id long, emotion string, predicted string")
+    neighbours = [(run, run + 1, 1, 1, 0, 0, 0, 1.0) for run in range(3_000)]
+    assert sorted(model_agreement(judged).collect()) == neighbours

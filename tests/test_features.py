@@ -69,6 +69,15 @@ def test_top_terms_stay_within_the_stated_error(spark, tables, size, error):
     assert max(exact.values()) <= least_returned + 2 * allowed
 
 
+def test_top_terms_are_counted_exactly_when_too_few_stand_out(spark):
+    rows = texts(spark, ["common"] * 5_000 + [f"rare{number:04}" for number in range(5_000)])
+    assert tuples(sketches.approx_top_terms(rows, size=3, error=0.1)) == [
+        (1, "common", 5_000, 10_000),
+        (2, "rare0000", 1, 10_000),
+        (3, "rare0001", 1, 10_000),
+    ]
+
+
 def test_sketches_of_texts_without_terms_are_empty(spark):
     rows = frame(spark, [("train", None), ("train", "a !")], "split string, text string")
     assert tuples(sketches.approx_distinct_terms(rows)) == [("train", 1, 0, 0), ("train", 2, 0, 0)]

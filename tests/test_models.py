@@ -9,7 +9,7 @@ from labelmill.cli import main
 from labelmill.operators import explanations
 from labelmill.operators.filters import training_rows
 from labelmill.operators.linear_model import LinearModel, TextClassifier
-from labelmill.operators.training import COEFFICIENT_TOLERANCE, TUNING_TOLERANCE, TrainingSet
+from labelmill.operators.training import TrainingSet
 from labelmill.operators.vocabulary import Vocabulary
 from labelmill.plans import models
 from labelmill.sources.model_store import load_classifier, save_classifier
@@ -29,13 +29,10 @@ def fitted(spark, tables):
     return vocabulary, TrainingSet(training_rows(examples), vocabulary)
 
 
-@pytest.mark.parametrize(
-    ("penalty", "tolerance", "allowed_excess"),
-    [(1.0, COEFFICIENT_TOLERANCE, 0.001), (0.01, TUNING_TOLERANCE, 0.01)],
-)
-def test_exported_coefficients_minimise_the_loss(spark, tables, fitted, penalty, tolerance, allowed_excess):
+@pytest.mark.parametrize(("penalty", "allowed_excess"), [(1.0, 0.001), (0.01, 0.01)])
+def test_exported_coefficients_minimise_the_loss(spark, tables, fitted, penalty, allowed_excess):
     vocabulary, training = fitted
-    model = training.logistic_regression(penalty, tolerance=tolerance)
+    model = training.logistic_regression(penalty, converge=True)
     table = explanations.coefficient_table(spark, TextClassifier(vocabulary, model)).collect()
     exported = {(label, term): value for label, term, value in table}
     terms = [*vocabulary.terms, "<intercept>"]

@@ -101,7 +101,8 @@ def test_synthetic_texts_balance_the_classes_and_are_spliced_within_them(spark,
         own, other = parent.text.split(), partner.text.split()
         assert parent.emotion == partner.emotion == row.emotion
         assert row.text not in (parent.text, partner.text)
-        assert row.text.split() in [own[:i] + other[-j:] for i in (3, 4, 5) for j in (3, 4, 5)]
+        half_to_all = range(len(own) // 2, len(own) + 1)
+        assert row.text.split() in [own[:i] + other[-j:] for i in half_to_all for j in half_to_all]
     again = synthesis.with_synthetic_rows(blanks.union(examples).repartition(3)).collect()
     assert set(again) == set(rows)
 
