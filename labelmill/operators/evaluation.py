@@ -31,9 +31,9 @@ def latest_predictions(log: DataFrame) -> DataFrame:
     return latest_rows(log, (RUN, KEY), RECENCY)
 
 
-def with_truth(predictions: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add the split and true class, dropping failed predictions and those that cannot be judged."""
-    truth = labelled(examples).select(KEY, SPLIT, LABEL)
+def with_truth(predictions: DataFrame, examples: DataFrame, *extras: Column) -> DataFrame:
+    """Add the example's split, true class and ``extras``, dropping what cannot be judged."""
+    truth = labelled(examples).select(KEY, SPLIT, LABEL, *extras)
     return predictions.where(F.col("predicted").isNotNull()).join(truth, KEY)
 
 
@@ -107,6 +107,17 @@ def compare_runs(runs: DataFrame, log: DataFrame, examples: DataFrame) -> DataFr
     )
 
 
+def metrics_by_length(
+    log: DataFrame, examples: DataFrame, band_starts: Sequence[int] = (0, 15, 50, 100, 150, 200, 301)
+) -> DataFrame:
+    """Give each run's metrics per band of text length, named by its start ``from_len``."""
+    length = F.length(F.coalesce(TEXT, F.lit("")))
+    band = F.array_max(F.array(*[F.when(length >= start, start) for start in band_starts]))
+    judged = with_truth(latest_predictions(log), examples, band.cast("long").alias("from_len"))
+    by = [RUN, "from_len"]
+    return overall_metrics(confusion_counts(judged, by), by)
+
+
 def confident_errors(log: DataFrame, examples: DataFrame, top: int = 10) -> DataFrame:
     """List each run's most confident mistakes per true class.
 

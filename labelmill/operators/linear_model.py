@@ -24,7 +24,7 @@ MAX_COEFFICIENTS = 10_000_000
 TIE_TOLERANCE = 1e-9
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class LinearModel:
     """One row of term coefficients and one intercept per class, in code point order of class."""
 

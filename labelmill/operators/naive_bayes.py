@@ -18,7 +18,7 @@ from labelmill.operators.linear_model import MAX_COEFFICIENTS, LinearModel, Text
 from labelmill.operators.vocabulary import Vocabulary, vector_entries
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class ClassTermTotals:
     """Per class its number of rows, and per class and term the summed weight and row count."""
 

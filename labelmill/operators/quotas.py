@@ -29,11 +29,11 @@ def with_segment(df: DataFrame, quotas: DataFrame, position: Column, label_col:
     """
     quotas = broadcast_if_small(quotas)
     last_rows = _last_rows(df.select(label_col, position.alias("position")), quotas, label_col)
-    limits = broadcast_if_small(last_rows.join(quotas, label_col, "right"))
+    rows = df.join(quotas, label_col).join(broadcast_if_small(last_rows), label_col, "left")
     cuts_ahead = F.array_size(F.filter("_last_rows", lambda last: position <= last))
     segment = F.size("cuts") - F.coalesce(cuts_ahead, F.lit(0))
     carried = [name for name in quotas.columns if name not in (label_col, "cuts")]
-    return df.join(limits, label_col).select(*df.columns, *carried, segment.alias("segment"))
+    return rows.select(*df.columns, *carried, segment.alias("segment"))
 
 
 def _last_rows(rows: DataFrame, quotas: DataFrame, label_col: str) -> DataFrame:

@@ -87,18 +87,17 @@ def repeat_rows(df: DataFrame, key_cols: Sequence[str] = (KEY,)) -> DataFrame:
     spread over the cluster; all others are repeated where they are.
     """
     copies, first = F.col("copies"), F.col("_first")
-    few = df.where(copies.between(1, COPIES_PER_CHUNK)).withColumns(
+    chunks = df.where(copies.between(1, COPIES_PER_CHUNK)).withColumns(
         {"_first": F.lit(1).cast("long"), "_last": copies}
     )
-    step = F.greatest(F.ceil(F.sqrt(copies)), F.lit(COPIES_PER_CHUNK))
-    many = (
-        df.where(copies > COPIES_PER_CHUNK)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, step)))
-        .withColumn("_last", F.least(first + step - 1, copies))
-        .repartition(df.sparkSession.sparkContext.defaultParallelism, *key_cols, "_first")
-    )
-    return (
-        few.unionByName(many)
-        .withColumn("copy_no", F.explode(F.sequence("_first", "_last")))
-        .drop("copies", "_first", "_last")
-    )
+    # Asking first reads no texts, and usually spares the second scan that does.
+    oversized = df.where(copies > COPIES_PER_CHUNK)
+    if oversized.count():
+        step = F.greatest(F.ceil(F.sqrt(copies)), F.lit(COPIES_PER_CHUNK))
+        chunks = chunks.unionByName(
+            oversized.withColumn("_first", F.explode(F.sequence(F.lit(1), copies, step)))
+            .withColumn("_last", F.least(first + step - 1, copies))
+            .repartition(df.sparkSession.sparkContext.defaultParallelism, *key_cols, "_first")
+        )
+    numbered = chunks.withColumn("copy_no", F.explode(F.sequence("_first", "_last")))
+    return numbered.drop("copies", "_first", "_last")

@@ -27,22 +27,29 @@ FEATURES = "features"
 _NO_TERM = ""
 
 
+def term_occurrences(df: DataFrame, terms_of_row: Column) -> DataFrame:
+    """Give a row per occurrence of a ``term``, flagging one of each in a text ``once_per_text``.
+
+    Sorting a text's terms puts repeats side by side, so texts can be counted without a distinct.
+    """
+    neighbours = F.arrays_zip("term", successors(F.col("term")).alias("next"))
+    return (
+        df.select(F.sort_array(terms_of_row).alias("term"))
+        .select(F.inline(neighbours))
+        .select("term", (~F.col("term").eqNullSafe(F.col("next"))).alias("once_per_text"))
+    )
+
+
 def top_terms(train: DataFrame, text_col: str = TEXT, size: int = VOCABULARY_SIZE) -> DataFrame:
     """Rank the ``size`` most frequent terms, with their counts and smoothed idf. Ties go by term."""
     if not 0 < size <= MAX_VOCABULARY_SIZE:
         raise ValueError(f"A vocabulary holds from 1 to {MAX_VOCABULARY_SIZE} terms, not {size}")
-    # Sorting a text's terms puts repeats side by side, so one pass counts occurrences and texts.
-    ordered = F.sort_array(F.array_append(terms(F.col(text_col)), _NO_TERM))
-    neighbours = F.arrays_zip("term", successors(F.col("term")).alias("next"))
     counts = (
-        train.select(ordered.alias("term"))
-        .select(F.inline(neighbours))
+        term_occurrences(train, F.array_append(terms(F.col(text_col)), _NO_TERM))
         .groupBy("term")
-        .agg(
-            F.count("*").alias("term_count"),
-            F.count_if(~F.col("term").eqNullSafe(F.col("next"))).alias("doc_freq"),
-        )
+        .agg(F.count("*").alias("term_count"), F.count_if("once_per_text").alias("doc_freq"))
     )
+    # The count of texts goes first, ahead of the terms, so that it survives the limit.
     order = [F.col("term") != _NO_TERM, -F.col("term_count"), F.col("term")]
     leaders = F.sort_array(F.collect_list(F.struct(*order, "term_count", "doc_freq")))
     return (
@@ -62,7 +69,7 @@ def top_terms(train: DataFrame, text_col: str = TEXT, size: int = VOCABULARY_SIZ
     )
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Vocabulary:
     """Fitted terms and their idf. A term's position is its index in a feature vector."""
 

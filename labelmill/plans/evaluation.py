@@ -52,6 +52,11 @@ def compare_models(spark: SparkSession, sf_dir: str, output: str | None = None)
     return store(table, output or new_folder(spark, "model-comparison"))
 
 
+def metrics_by_length(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show each run's test metrics by text length, to see if fragments or long texts do harm."""
+    return evaluation.metrics_by_length(_answers(spark, sf_dir), _test_examples(spark, sf_dir))
+
+
 def confident_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List each run's ten most confident test mistakes per emotion, with their texts."""
     log = read_table(spark, sf_dir, "predictions")

@@ -52,3 +52,17 @@ SELECT a.run_id AS run_a, b.run_id AS run_b, count(*) AS n_common,
     avg((a.predicted = b.predicted)::INT) AS agreement
 FROM judged AS a JOIN judged AS b ON a.example_id = b.example_id AND a.run_id < b.run_id
 WHERE a.split = 'test' GROUP BY ALL"""
+
+METRICS_BY_LENGTH = f"""{_JUDGED},
+banded AS (
+    SELECT *, list_max([edge FOR edge IN [0, 15, 50, 100, 150, 200, 301]
+        IF edge <= length(coalesce(text, ''))])::BIGINT AS from_len
+    FROM judged WHERE split = 'test'),
+classes AS (
+    SELECT run_id, from_len, count(*) FILTER (emotion = name) AS n_true,
+        count(*) FILTER (predicted = name) AS n_guessed, count(*) FILTER (is_right) AS n_right
+    FROM (SELECT *, unnest(list_distinct([emotion, predicted])) AS name FROM banded)
+    GROUP BY run_id, from_len, name)
+SELECT run_id, from_len, sum(n_true)::BIGINT AS n_scored, sum(n_right) / n_scored AS accuracy,
+    avg(2 * n_right / (n_true + n_guessed)) AS macro_f1
+FROM classes GROUP BY run_id, from_len"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from labelmill.names import LABEL, SPLIT, TRAIN
-from labelmill.operators import cleaning_audit, lengths, profiling
+from labelmill.operators import cleaning_audit, lengths, profiling, spelling
 from labelmill.operators.filters import in_splits, labelled, training_rows
 from labelmill.plans.side_tables import stored_cleaner, stored_masks
 from labelmill.sources.tables import read_table, read_texts
@@ -124,3 +124,17 @@ def sparsity_by_step(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure how much each cleaning step shrinks the set of distinct training words."""
     train = in_splits(read_texts(spark, sf_dir, "examples"), TRAIN)
     return cleaning_audit.sparsity_by_step(train, stored_cleaner(spark, sf_dir))
+
+
+def missed_contractions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count the contractions that the default repairs leave without an apostrophe."""
+    return spelling.missed_contractions(
+        read_texts(spark, sf_dir, "examples"),
+        read_table(spark, sf_dir, "contraction_forms"),
+        stored_cleaner(spark, sf_dir),
+    )
+
+
+def suggest_typo_fixes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Propose entries for the typo lexicon: rare training words one slip away from common ones."""
+    return spelling.suggest_typo_fixes(in_splits(read_texts(spark, sf_dir, "examples"), TRAIN))

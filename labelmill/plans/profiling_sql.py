@@ -153,7 +153,8 @@ def _traced(source: str) -> str:
 
 
 _TEXT_STEP_ROWS = " UNION ALL ".join(
-    f"SELECT split, {number}, '{name}', true, stage_{number} <> stage_{number - 1}, stage_{number} FROM traced"
+    f"SELECT split, {number}, '{name}', true, stage_{number} <> stage_{number - 1}, "
+    f"stage_{number} FROM traced"
     for number, name in enumerate(TEXT_STEPS, start=1)
 )
 
@@ -196,3 +197,33 @@ counts AS (SELECT step_no, count(*) AS n FROM words GROUP BY step_no, word)
 SELECT step_no, coalesce(sum(n), 0)::BIGINT AS n_words, count(n) AS n_distinct,
     count(*) FILTER (n = 1) AS n_single
 FROM range(6) AS steps(step_no) LEFT JOIN counts USING (step_no) GROUP BY step_no"""
+
+
+def _words_and_pairs(source: str) -> str:
+    return f"""(
+    SELECT example_id,
+        unnest(words || [words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))]) AS term
+    FROM (SELECT *, regexp_extract_all(text, '{sql.JOINED_WORD}') AS words FROM {source}))"""
+
+
+MISSED_CONTRACTIONS = f"""
+SELECT term AS spelling, contraction, count(*) AS n_matches, count(DISTINCT example_id) AS n_rows
+FROM {_words_and_pairs(sql.normalized("examples"))}
+JOIN (SELECT contraction, unnest([replace(contraction, '''', gap) FOR gap IN ['', ' ']]) AS term
+    FROM contraction_forms WHERE contains(contraction, '''')) USING (term)
+GROUP BY term, contraction"""
+
+SUGGEST_TYPO_FIXES = rf"""
+WITH counts AS (SELECT term, count(*) AS n FROM {_words_and_pairs(sql.lowered(sql.TRAIN))} GROUP BY term),
+slips AS (
+    SELECT term, n, unnest(flatten([
+        [term[:i] || term[i + 2:], term[:i + 1] || term[i + 1:],
+            term[:i] || term[i + 2] || term[i + 1] || term[i + 3:]]
+        FOR i IN range(length(term))])) AS misspelling
+    FROM counts WHERE regexp_full_match(term, '\p{{L}}+') AND length(term) BETWEEN 4 AND 40
+    UNION ALL
+    SELECT term, n, replace(term, ' ', '') FROM counts WHERE regexp_full_match(term, '\p{{L}}+ \p{{L}}+'))
+SELECT DISTINCT ON (misspelling)
+    misspelling, slips.term AS correction, slips.n AS n_correct, counts.n AS n_misspelt
+FROM slips JOIN counts ON counts.term = misspelling AND slips.n >= 20 * counts.n
+ORDER BY misspelling, n_correct DESC, correction"""

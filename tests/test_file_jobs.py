@@ -107,7 +107,7 @@ def test_a_refresh_replaces_only_the_delivered_splits(spark, published, tmp_path
 def delivery(tmp_path):
     """Command-line arguments for delivered CSV files."""
     (tmp_path / "train").mkdir()
-    (tmp_path / "train/a.csv").write_text("text,emotion\n" + "".join(f"{'x' * n},joy\n" for n in (1, 2, 3, 4)))
+    (tmp_path / "train/a.csv").write_text("text,emotion\nx,joy\nxx,joy\nxxx,joy\nxxxx,joy\n")
     (tmp_path / "train/b.csv").write_text("sentence\nlost\n")
     (tmp_path / "test.csv").write_text("emotion,text\nfear,\n")
     return [f"--split=train={tmp_path}/train", f"--split=test={tmp_path}/test.csv"]

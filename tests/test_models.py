@@ -22,6 +22,10 @@ def labelled_rows(folder, split):
     return [row for row in stored_rows(folder, "examples") if row["split"] == split and row["emotion"]]
 
 
+def class_sizes(folder, split):
+    return Counter(row["emotion"] for row in labelled_rows(folder, split))
+
+
 @pytest.fixture(scope="module")
 def fitted(spark, tables):
     examples = read_texts(spark, tables, "examples")
@@ -72,7 +76,7 @@ def test_baselines_learn_and_their_saved_copies_answer_alike(spark, tables, tmp_
 @pytest.mark.parametrize("plan", [models.logistic_regression, models.linear_svm, models.tfidf_baseline])
 def test_a_small_training_set_still_beats_naming_the_largest_class(spark, small_tables, plan):
     rows = plan(spark, small_tables).collect()
-    ((largest, _),) = Counter(row["emotion"] for row in labelled_rows(small_tables, "train")).most_common(1)
+    ((largest, _),) = class_sizes(small_tables, "train").most_common(1)
     test = [row for row in rows if row.split == "test"]
     assert {row.split for row in rows} == {"validation", "test"}
     assert all(row.predicted for row in rows)
@@ -89,7 +93,7 @@ def test_only_the_best_candidate_on_validation_is_tested(spark, small_tables):
 
 
 def test_imbalance_strategies_resample_train_but_never_test(spark, small_tables, tmp_path):
-    train, test = (Counter(row["emotion"] for row in labelled_rows(small_tables, split)) for split in ("train", "test"))
+    train, test = class_sizes(small_tables, "train"), class_sizes(small_tables, "test")
     resampled = {"oversample": max(train.values()), "undersample": min(train.values())}
     rows = models.compare_imbalance_strategies(spark, small_tables, str(tmp_path)).collect()
     predictions = spark.read.parquet(f"{tmp_path}/predictions").dropna().collect()

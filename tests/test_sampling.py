@@ -80,7 +80,8 @@ def test_undersampling_keeps_the_size_of_the_smallest_class(examples):
     two_classes = examples.where("emotion IN ('large', 'medium')")
     exact = rebalancing.undersample(two_classes).groupBy("emotion", "kept").count()
     assert tuples(exact) == [("large", False, 2_002), ("large", True, 999), ("medium", True, 999)]
-    rough = dict(rebalancing.approx_undersample(two_classes).where("kept").groupBy("emotion").count().collect())
+    thinned = rebalancing.approx_undersample(two_classes).where("kept")
+    rough = dict(thinned.groupBy("emotion").count().collect())
     assert rough["medium"] == 999 and abs(rough["large"] - 999) <= 5 * 999**0.5
 
 
