@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import StorageLevel, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -47,7 +47,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` cached for the actions inside the block. Lost blocks are recomputed."""
+    """Cache ``df`` for the actions inside the block, leaving alone a cache of the caller's."""
+    if df.storageLevel != StorageLevel.NONE:
+        yield df
+        return
     df.persist()
     try:
         yield df

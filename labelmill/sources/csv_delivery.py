@@ -31,6 +31,7 @@ from labelmill.runtime import cut_lineage
 NO_TEXT_COLUMN = "no_text_column"
 TOO_MANY_FIELDS = "too_many_fields"
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
+MAX_RECORD_BYTES = 512 * 1024 * 1024
 MAX_COLUMNS = 10_000
 
 _FILE = ["file_id", SPLIT]
@@ -51,8 +52,9 @@ def read_csv_files(
 ) -> DataFrame:
     """Read the file, folder or pattern given for each split as records.
 
-    A file larger than ``whole_file_bytes`` is shared among tasks, quoted line breaks and all.
-    Spark does not list files of zero bytes, so those are not reported.
+    A file larger than ``whole_file_bytes`` is shared among tasks, quoted line breaks and all; an
+    unclosed quote in it fails the read. Spark does not list files of zero bytes, so those are not
+    reported.
     """
     size = F.col("_metadata.file_size")
     records = parse_files(_scan(spark.read, locations, size <= whole_file_bytes, wholetext=True))
@@ -196,13 +198,11 @@ def _count_open_quotes(lines: DataFrame) -> DataFrame:
     """
     unquoted = F.replace("csv_text", F.lit('"'))
     lines = lines.withColumn("odd", (F.octet_length("csv_text") - F.octet_length(unquoted)) % 2)
-    through_block = F.sum(F.sum("odd")).over(Window.partitionBy(*_FILE).orderBy("block"))
-    blocks = lines.groupBy(*_FILE, "block").agg((through_block - F.sum("odd")).alias("carried"))
     # The generated id only orders the lines of one block, which a retried task reads alike.
     in_block = Window.partitionBy(*_FILE, "block").orderBy("line_id")
     return (
         lines.withColumn("line_id", F.monotonically_increasing_id())
-        .join(blocks, [*_FILE, "block"])
+        .join(_carried_into_blocks(lines), [*_FILE, "block"])
         .select(
             *_FILE,
             "odd",
@@ -213,6 +213,22 @@ def _count_open_quotes(lines: DataFrame) -> DataFrame:
     )
 
 
+def _carried_into_blocks(lines: DataFrame) -> DataFrame:
+    """Count the odd lines before each block.
+
+    A quote that never closes would gather the rest of its file into one record, so it fails here.
+    """
+    file = Window.partitionBy(*_FILE)
+    earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum("odd").over(earlier), F.lit(0))
+    open_for = F.col("block") - F.max(F.when(F.col("odd") > 0, F.col("block"))).over(earlier)
+    unclosed = (F.sum("odd").over(file) % 2 == 1) | ((carried % 2 == 1) & (open_for > MAX_RECORD_BYTES))
+    complaint = F.format_string("A quote is not closed in %s", "file_id")
+    checked = F.when(unclosed, F.raise_error(complaint)).otherwise(carried)
+    blocks = lines.groupBy(*_FILE, "block").agg(F.sum("odd").alias("odd"))
+    return blocks.select(*_FILE, "block", checked.alias("carried"))
+
+
 def _join_broken_lines(lines: DataFrame) -> DataFrame:
     """Rebuild each record that spans lines: it runs from one odd line to the next."""
     whole = (F.col("odd") == 0) & (F.col("odd_before") % 2 == 0)

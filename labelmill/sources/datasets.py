@@ -31,7 +31,7 @@ def read_splits(
 def store(df: DataFrame, path: str, *partition_cols: str) -> DataFrame:
     """Replace the Parquet table at ``path`` by ``df`` and return the stored rows."""
     require_replaceable(df.sparkSession, path)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
     writer.parquet(path, partitionBy=list(partition_cols))
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 

@@ -79,6 +79,14 @@ def test_files_parse_like_the_csv_module(spark, tmp_path, tiny_blocks, whole_fil
     assert all(row.header == rows[0] and row.problem is None for row in found)
 
 
+@pytest.mark.parametrize("n_strays", [1, 2])
+def test_a_stray_quote_cannot_swallow_a_large_file(spark, tmp_path, tiny_blocks, monkeypatch, n_strays):
+    monkeypatch.setattr(csv_delivery, "MAX_RECORD_BYTES", 4_000)
+    (tmp_path / "a.csv").write_text("text\n" + ('5" disk\n' + "a plain line\n" * 1_000) * n_strays)
+    with pytest.raises(PySparkException, match="quote is not closed"):
+        csv_delivery.read_csv_files(spark, {"train": str(tmp_path)}, whole_file_bytes=100).collect()
+
+
 def test_a_table_is_read_with_all_columns_and_inferred_types(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n,x,Name,name\n1,1.5,a,NA\n")
     (tmp_path / "b.csv").write_text("n,x\nNULL,2\n")
