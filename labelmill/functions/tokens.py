@@ -24,53 +24,35 @@ class TokenKind:
     fold: Callable[[Column], Column]
     may_occur: Callable[[Column], Column] | None = None
 
-    def _pieces(self, text: Column) -> Column:
-        """Cut a space and the text into gaps and tokens in turn, so tokens have odd positions."""
-        pattern = F.lit(f"{self.token}|{self.gap}")
-        return F.regexp_extract_all(F.concat(F.lit(" "), text), pattern, 0)
-
     def keys(self, text: Column) -> Column:
         """List the folded tokens of a text in order."""
-        tokens = F.filter(self._pieces(text), lambda _, position: position % 2 == 1)
-        return F.transform(tokens, lambda token: self.fold(token))
+        tokens = F.regexp_extract_all(_after_a_gap(text), F.lit(rf"\G{self.gap}({self.token})"), 1)
+        return F.transform(tokens, self.fold)
 
     def replace(self, text: Column, lookup: Lookup) -> Column:
         """Replace each token that ``lookup`` knows. Replacements are not looked up again."""
 
+        def replace_piece(piece: Column, position: Column) -> Column:
+            is_token = position % 2 == 1
+            return F.coalesce(F.when(is_token, lookup(self.fold(piece))), piece)
+
         def rewrite(value: Column) -> Column:
-            return _rejoin(
-                F.transform(
-                    self._pieces(value),
-                    lambda piece, position: F.coalesce(self._hit(piece, position, lookup), piece),
-                )
-            )
+            pieces = F.regexp_extract_all(_after_a_gap(value), F.lit(f"{self.token}|{self.gap}"), 0)
+            return F.substr(F.array_join(F.transform(pieces, replace_piece), ""), F.lit(2))
 
         if self.may_occur is None:
             return rewrite(text)
         return let(text, lambda it: F.when(self.may_occur(it), rewrite(it)).otherwise(it))
 
-    def replace_and_count(self, text: Column, lookup: Lookup) -> Column:
-        """Like ``replace``, giving a struct of the new ``text`` and ``n_replaced``."""
-
-        def outcome(pieces: Column, hits: Column) -> Column:
-            n_replaced = F.coalesce(F.array_size(F.array_compact(hits)), F.lit(0))
-            merged = F.zip_with(hits, pieces, lambda hit, piece: F.coalesce(hit, piece))
-            return F.struct(
-                _rejoin(merged).alias("text"), n_replaced.cast("long").alias("n_replaced")
-            )
-
-        def look_up(pieces: Column) -> Column:
-            hits = F.transform(pieces, lambda piece, position: self._hit(piece, position, lookup))
-            return let(hits, lambda found: outcome(pieces, found))
-
-        return let(self._pieces(text), look_up)
-
-    def _hit(self, piece: Column, position: Column, lookup: Lookup) -> Column:
-        return F.when(position % 2 == 1, lookup(self.fold(piece)))
+    def count_known(self, text: Column, lookup: Lookup) -> Column:
+        """Count the tokens that ``replace`` would replace. A null text has none."""
+        known = F.filter(self.keys(text), lambda key: lookup(key).isNotNull())
+        return F.coalesce(F.array_size(known), F.lit(0)).cast("long")
 
 
-def _rejoin(pieces: Column) -> Column:
-    return F.substr(F.array_join(pieces, ""), F.lit(2))
+def _after_a_gap(text: Column) -> Column:
+    """Put a space in front, so that every text is a gap and a token in turn."""
+    return F.concat(F.lit(" "), text)
 
 
 def _fold_case_and_apostrophes(token: Column) -> Column:

@@ -35,13 +35,13 @@ class Lexicon(ABC):
         """Rewrite ``text`` into ``output_col``; count the replaced tokens in ``count_col``."""
         df, text, lookup = self._attach(df, text)
         if count_col is None:
-            df = df.withColumn(output_col, self.kind.replace(text, lookup))
+            rewritten = self.kind.replace(text, lookup)
         else:
-            outcome = evaluate_once(self.kind.replace_and_count(text, lookup))
-            df = df.withColumn("_outcome", outcome).withColumns(
-                {output_col: F.col("_outcome.text"), count_col: F.col("_outcome.n_replaced")}
-            )
-        return df.drop("_outcome", "_source", "_digest", "_entries")
+            # Counting is cheaper than rewriting, and shows that most texts need no rewriting.
+            df, text = df.withColumn("_source", text), F.col("_source")
+            df = df.withColumn(count_col, evaluate_once(self.kind.count_known(text, lookup)))
+            rewritten = F.when(F.col(count_col) > 0, self.kind.replace(text, lookup)).otherwise(text)
+        return df.withColumn(output_col, rewritten).drop("_source", "_digest", "_entries")
 
     @abstractmethod
     def _attach(self, df: DataFrame, text: Column) -> tuple[DataFrame, Column, Lookup]:
