@@ -16,7 +16,7 @@ from labelmill.operators.vocabulary import FEATURES, Vocabulary
 from labelmill.runtime import cut_lineage, map_concurrently
 
 # Every task returns a whole gradient in every iteration, which only pays off for enough rows.
-MIN_ROWS_PER_TASK = 12_000
+MIN_ROWS_PER_TASK = 20_000
 GRADIENTS_PER_MERGE = 100
 BLOCK_MEGABYTES = 8.0
 
@@ -95,8 +95,12 @@ class TrainingSet:
         if self._is_trivial():
             return self._priors()
 
+        # A binary fit does a class's share of the work per row, so its tasks take more rows.
+        n_tasks = math.ceil(self.n_rows / (MIN_ROWS_PER_TASK * len(self.classes)))
+        packed = self._rows.coalesce(n_tasks)
+
         def against_the_rest(name: str) -> tuple[np.ndarray, float]:
-            rows = self._rows.withColumn("_target", (F.col(self._label_col) == name).cast("int"))
+            rows = packed.withColumn("_target", (F.col(self._label_col) == name).cast("int"))
             fitted = LinearSVC(
                 **self._solver_settings, regParam=penalty / self.n_rows, maxIter=iterations
             ).fit(rows)

@@ -122,14 +122,28 @@ def add_terminator(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def clean_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+def clean_table(
+    spark: SparkSession,
+    sf_dir: str,
+    text_col: str = TEXT,
+    min_len: int = filters.MIN_LENGTH,
+    max_len: int = filters.MAX_LENGTH,
+) -> DataFrame:
     """Clean the examples and drop those that end up blank, too short or too long."""
-    return stored_cleaner(spark, sf_dir).clean(read_texts(spark, sf_dir, "examples"))
+    cleaner = cleaning.Cleaner(stored_contractions(spark, sf_dir), min_len=min_len, max_len=max_len)
+    return cleaner.clean(read_texts(spark, sf_dir, "examples"), text_col)
 
 
-def validate_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+def validate_text(
+    spark: SparkSession,
+    sf_dir: str,
+    min_len: int = filters.MIN_LENGTH,
+    max_len: int = filters.MAX_LENGTH,
+    strict: bool = False,
+) -> DataFrame:
     """Clean each text sent in for inference and say whether it is usable, or why not."""
-    judged = stored_cleaner(spark, sf_dir).validate(read_texts(spark, sf_dir, "text_requests"))
+    cleaner = cleaning.Cleaner(stored_contractions(spark, sf_dir), min_len=min_len, max_len=max_len)
+    judged = cleaner.validate(read_texts(spark, sf_dir, "text_requests"), strict=strict)
     return judged.select("request_id", "clean_text", "clean_length", "status")
 
 

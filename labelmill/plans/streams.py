@@ -11,6 +11,7 @@ from labelmill.runtime import new_folder
 from labelmill.sources.model_store import load_classifier
 from labelmill.sources.tables import read_table, read_texts, stream_table
 from labelmill.streaming.examples import CleanArrivingFiles, ProfileClasses
+from labelmill.streaming.job import has_started
 from labelmill.streaming.predictions import TrackMetrics
 from labelmill.streaming.requests import ClassifyRequests, CountRejections, ValidateRequests
 
@@ -42,13 +43,11 @@ def stream_rejection_counts(
     return job.catch_up(stream_table(spark, sf_dir, "text_requests"))
 
 
-def stream_classify(
-    spark: SparkSession, sf_dir: str, output: str | None = None, model: str | None = None
-) -> DataFrame:
-    """Answer each usable request once, with the saved ``model`` or a newly saved naive Bayes."""
+def stream_classify(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Answer each usable request once, with a naive Bayes model saved before the first start."""
     folder, cleaner = output or new_folder(spark, "answers"), stored_cleaner(spark, sf_dir)
-    if model is None:
-        model = f"{folder}/model"
+    model = f"{folder}/model"
+    if not has_started(spark, folder):
         publish_naive_bayes(read_texts(spark, sf_dir, "examples"), model, cleaner)
     job = ClassifyRequests(folder, load_classifier(spark, model), cleaner)
     return job.catch_up(stream_table(spark, sf_dir, "text_requests"))

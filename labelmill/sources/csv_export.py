@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from labelmill.bounded import collect_bounded, empty_frame
+from labelmill.functions.expressions import column_named
 from labelmill.names import SPLIT
 from labelmill.runtime import map_concurrently
 from labelmill.sources.paths import require_replaceable, split_csv_path
@@ -29,10 +30,14 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 def write_csv(df: DataFrame, path: str) -> int:
     """Replace ``path`` by an export of ``df``, creating missing folders. Returns the row count."""
     require_replaceable(df.sparkSession, path)
+    # A lone empty field would be an empty line, which readers skip, so it is written in quotes.
+    is_one_column = len(df.columns) == 1
+    if is_one_column:
+        df = df.select(F.coalesce(column_named(*df.columns).cast("string"), F.lit(""))).toDF(*df.columns)
     written = Observation()
     df.observe(written, F.count("*").alias("n_rows")).write.options(
         **_DIALECT,
-        emptyValue="",
+        emptyValue='""' if is_one_column else "",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=RECORDS_PER_FILE,

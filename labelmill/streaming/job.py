@@ -8,25 +8,29 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labelmill.bounded import empty_frame
 from labelmill.sources.datasets import store
+from labelmill.sources.paths import exists
 
 BATCH = "batch_id"
+_CHECKPOINT = "checkpoint"
+
+
+def has_started(spark: SparkSession, folder: str) -> bool:
+    """True if a job has run in ``folder``, so that starting it again resumes it."""
+    return exists(spark, f"{folder}/{_CHECKPOINT}")
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet table that no batch may have written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path).select(empty_frame(spark, schema).columns)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return empty_frame(spark, schema)
+    empty = empty_frame(spark, schema)
+    if not exists(spark, path):
+        return empty
+    return spark.read.schema(schema).parquet(path).select(empty.columns)
 
 
 @dataclass(frozen=True)
@@ -92,7 +96,7 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.write_batch)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", f"{self.folder}/{_CHECKPOINT}")
             .trigger(**trigger)
             .start()
         )

@@ -113,6 +113,14 @@ def test_an_export_is_read_back_without_loss_by_spark_and_by_other_tools(spark,
     assert by_id == {number: value or "" for number, value in enumerate(values)}
 
 
+@pytest.mark.parametrize("schema", ["text string", "text string, emotion string"])
+def test_a_row_of_only_nulls_survives_an_export(spark, tmp_path, schema):
+    rows = frame(spark, [(None, None)], schema)
+    csv_export.write_csv(rows, str(tmp_path))
+    assert tuples(csv_export.read_export(spark, str(tmp_path), schema)) == tuples(rows)
+    assert tuples(csv_delivery.read_csv(spark, str(tmp_path))) == tuples(rows)
+
+
 def test_an_empty_split_is_exported_as_a_header(spark, tmp_path):
     rows = frame(spark, [("train", "a", "joy")], "split string, text string, emotion string")
     assert csv_export.write_splits(rows, str(tmp_path), ["train", "test"]) == {"train": 1, "test": 0}

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from labelmill import bounded
 from labelmill.functions.draws import shuffled_position
 from labelmill.operators import quotas, rebalancing, sampling, synthesis
+from labelmill.operators.naive_bayes import fit_naive_bayes
 from labelmill.plans import sampling as plans
+from labelmill.sources.tables import read_table
+from tests import brute_force
 from tests.support import frame, physical_plan, tuples
 
 SIZES = {"large": 3_001, "medium": 999, "small": 7, "single": 1, None: 20}
@@ -108,6 +111,27 @@ def test_synthetic_texts_balance_the_classes_and_are_spliced_within_them(spark,
     assert set(again) == set(rows)
 
 
+def test_synthetic_texts_help_the_rare_classes_on_held_out_rows(spark, tables):
+    examples = read_table(spark, tables, "examples").dropna(subset="emotion")
+
+    def macro_f1_after_training_on(train):
+        classifier, _ = fit_naive_bayes(train)
+        scored = classifier.predict(examples.where("split = 'test'"))
+        return brute_force.macro_f1(scored.select("emotion", "predicted").collect())
+
+    balanced = macro_f1_after_training_on(plans.synthesize_minority_examples(spark, tables))
+    assert balanced > macro_f1_after_training_on(examples.where("split = 'train'")) + 0.1
+
+
+def test_a_stratified_split_is_stored_by_new_split(spark, awkward_tables, tmp_path):
+    placed = plans.stratified_split(spark, awkward_tables, str(tmp_path))
+    labelled = read_table(spark, awkward_tables, "examples").dropna(subset="emotion")
+    assert tuples(placed.drop("new_split")) == tuples(labelled.select("example_id", "emotion"))
+    stored = spark.read.parquet(f"{tmp_path}/new_split=test")
+    assert stored.columns == ["example_id", "source_id", "text", "emotion"]
+    assert stored.count() == placed.where("new_split = 'test'").count()
+
+
 @pytest.mark.parametrize("plan", [plans.oversample, plans.undersample])
 def test_the_stored_training_set_has_each_row_as_often_as_reported(spark, small_tables, tmp_path, plan):
     reported = {key: int(times) for key, _, times in plan(spark, small_tables, str(tmp_path)).collect()}

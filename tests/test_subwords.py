@@ -1,5 +1,6 @@
 """Subword encoding. The corrupted texts are made up for the tests."""
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
@@ -64,6 +65,22 @@ def test_transformer_inputs_are_cleaned_ended_and_stored_by_split(spark, small_t
     assert len(list(tmp_path.glob("split=*"))) == 3
 
 
+def test_token_reports_equal_a_direct_count(spark, awkward_tables):
+    encode = public_encoder(stored_encoder(spark, awkward_tables).token_ids)
+    train = [row["text"] for row in stored_rows(awkward_tables, "examples") if row["split"] == "train"]
+    sizes = [encode(text)[0] for text in train if text is not None]
+    profile = features.token_length_profile(spark, awkward_tables).where("split = 'train'").first()
+    expected = [len(sizes), np.mean(sizes), *np.quantile(sizes, [0.5, 0.95, 0.99]), max(sizes)]
+    assert list(profile[1:7]) == pytest.approx(expected)
+
+    cleaned = [brute_force.clean(text, ENGLISH_EXPANSIONS) for text in train]
+    sizes = np.array([encode(text)[0] for text in cleaned if 15 <= len(text) <= 300])
+    assert sorted(features.truncation_tradeoff(spark, awkward_tables).collect()) == [
+        (n, len(sizes), sum(sizes > n), sum((sizes - n).clip(0)), sum((n - sizes).clip(0)))
+        for n in (16, 32, 48, 64, 96, 128)
+    ]
+
+
 def test_token_statistics(spark):
     rows = [("a", "a"), ("a", "aba ? ? !"), ("a", None), ("empty", ""), ("null", None)]
     table = frame(spark, rows, "split string, text string")
