@@ -14,6 +14,8 @@ SPACE_CHARACTERS = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHI
 _WORD_MEMBERS = r"\p{L}\p{N}_"
 WORD = f"[{_WORD_MEMBERS}]"
 NON_WORD = f"[^{_WORD_MEMBERS}]"
+# Any number of word characters. Trying the commonest range first saves a Unicode lookup for most.
+REST_OF_WORD = f"(?>[a-z]*{WORD}*)"
 
 CURLY_APOSTROPHE = "\N{RIGHT SINGLE QUOTATION MARK}"
 APOSTROPHE = f"['{CURLY_APOSTROPHE}]"

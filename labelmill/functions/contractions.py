@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from labelmill.functions.characters import NON_WORD, SPACE, WORD
+from labelmill.functions.characters import NON_WORD, REST_OF_WORD, SPACE, WORD
 from labelmill.functions.expressions import literal_lookup
 from labelmill.functions.tokens import TokenKind
 
@@ -58,7 +58,7 @@ def _sloppy_spellings() -> TokenKind:
     token = f"(?=[{initials}])(?:{alternatives})(?!{WORD})"
     return TokenKind(
         token=token,
-        gap=f"(?:{NON_WORD}++(?:(?!{token}){WORD}++)?+)++",
+        gap=f"(?:{NON_WORD}(?:(?={token})|{REST_OF_WORD}))++",
         fold=lambda spelling: F.regexp_replace(spelling, SPACE, " "),
     )
 

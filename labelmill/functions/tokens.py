@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from labelmill.functions.characters import APOSTROPHE, CURLY_APOSTROPHE, NON_WORD, WORD
+from labelmill.functions.characters import APOSTROPHE, CURLY_APOSTROPHE, NON_WORD, REST_OF_WORD, WORD
 from labelmill.functions.expressions import Lookup, let
 from labelmill.functions.text import lowercase
 
@@ -63,20 +63,22 @@ def _has_apostrophe(text: Column) -> Column:
     return text.contains("'") | text.contains(CURLY_APOSTROPHE)
 
 
+_RUN = WORD + REST_OF_WORD
+
 # Runs of word characters.
-PLAIN_WORDS = TokenKind(token=f"{WORD}++", gap=f"{NON_WORD}++", fold=lowercase)
+PLAIN_WORDS = TokenKind(token=_RUN, gap=f"{NON_WORD}++", fold=lowercase)
 
 # Runs of word characters, possibly joined by single inner apostrophes.
 JOINED_WORDS = TokenKind(
-    token=f"{WORD}++(?:{APOSTROPHE}{WORD}++)*+",
+    token=f"{_RUN}(?:{APOSTROPHE}{_RUN})*+",
     gap=f"{NON_WORD}++",
     fold=_fold_case_and_apostrophes,
 )
 
 # Only those joined words that do hold an apostrophe.
 APOSTROPHE_WORDS = TokenKind(
-    token=f"{WORD}++(?:{APOSTROPHE}{WORD}++)++",
-    gap=f"(?:{NON_WORD}++(?:{WORD}++(?!{APOSTROPHE}{WORD}))?+)++",
+    token=f"{_RUN}(?:{APOSTROPHE}{_RUN})++",
+    gap=f"(?:{NON_WORD}(?:{REST_OF_WORD}(?!{APOSTROPHE}{WORD})|))++",
     fold=_fold_case_and_apostrophes,
     may_occur=_has_apostrophe,
 )

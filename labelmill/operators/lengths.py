@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelmill.functions.expressions import sum_or_zero, whole_quotient
+from labelmill.functions.expressions import rows_from, sum_or_zero, whole_quotient
 from labelmill.functions.text import text_length
 from labelmill.names import SPLIT, TEXT, TRAIN
 
@@ -168,25 +168,24 @@ def length_density(
     )
 
 
-def approx_length_quantiles(
-    df: DataFrame,
-    by: Sequence[str] = (SPLIT,),
-    percents: Sequence[int] = (25, 50, 75, 95, 99),
-    rank_error: float = 0.0005,
-    text_col: str = TEXT,
+def nearest_rank_quantiles(
+    counts: DataFrame, by: Sequence[str] = (SPLIT,), percents: Sequence[int] = (25, 50, 75, 95, 99)
 ) -> DataFrame:
-    """Estimate length quantiles of raw rows with one mergeable sketch per group and task."""
-    fractions = [percent / 100 for percent in percents]
-    length = text_length(F.col(text_col))
-    estimates = F.percentile_approx(length, fractions, math.ceil(1 / rank_error))
-    by_percent = F.map_from_arrays(F.lit(list(percents)).cast("array<long>"), "estimates")
-    return (
-        df.where(F.col(text_col).isNotNull())
-        .groupBy(*by)
-        .agg(F.count("*").alias("n_texts"), estimates.alias("estimates"))
-        .select(*by, "n_texts", F.explode(by_percent).alias("percent", "approx_len"))
-        .select(*by, "percent", "n_texts", "approx_len")
+    """Give, per group with texts and ``percent``, the least ``length`` that covers that share.
+
+    It is less than one rank from the interpolated quantile. A quantile sketch would be further off
+    and no cheaper, since the sketches of all tasks meet in one task per group.
+    """
+    n_texts = F.col("last_rank") + 1
+    report = rows_from(
+        {
+            "percent": percent,
+            "n_texts": F.max(n_texts),
+            "length": F.max(F.when(100 * F.col("rank") < percent * n_texts, F.col("length"))),
+        }
+        for percent in percents
     )
+    return with_ranks(counts.dropna(subset="length"), by).groupBy(*by).agg(report)
 
 
 def _with_group_moments(counts: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -1,6 +1,8 @@
 """Queries that read, write and check CSV and the stored dataset.
 
-A query that writes returns what its files hold. ``output`` names where they go.
+A query that writes returns what its files hold. ``output`` names where they go. The table
+``csv_files`` is parsed where it lies; ``read_csv_files`` gives the same records from one location
+per split, for the same jobs.
 """
 
 from functools import reduce

@@ -56,9 +56,10 @@ def length_density(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_length_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimate the quartiles and the tail of text length per split and emotion."""
-    examples = labelled(read_table(spark, sf_dir, "examples"))
-    return lengths.approx_length_quantiles(examples, by=(SPLIT, LABEL))
+    """Give the quartiles and the tail of text length per split and emotion, to within one rank."""
+    by = (SPLIT, LABEL)
+    counts = lengths.length_counts(labelled(read_table(spark, sf_dir, "examples")), by)
+    return lengths.nearest_rank_quantiles(counts, by).withColumnRenamed("length", "approx_len")
 
 
 def text_defect_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,20 +18,19 @@ problem     null, ``no_text_column`` on all rows of such a file, or ``too_many_f
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from labelmill.bounded import broadcast_if_small, collect_bounded
+from labelmill.bounded import collect_bounded
 from labelmill.functions import csv_syntax
 from labelmill.functions.expressions import column_named, evaluate_once
 from labelmill.names import LABEL, SPLIT, TEXT
-from labelmill.runtime import cut_lineage
+from labelmill.sources.csv_blocks import records_from_lines
 
 NO_TEXT_COLUMN = "no_text_column"
 TOO_MANY_FIELDS = "too_many_fields"
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
-MAX_RECORD_BYTES = 512 * 1024 * 1024
 MAX_COLUMNS = 10_000
 
 _FILE = ["file_id", SPLIT]
@@ -44,7 +43,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     records = files.withColumn("header", header).select(
         *_FILE, "header", F.posexplode_outer(csv_syntax.records_of(content)).alias("position", "record")
     )
-    return _judge(records.withColumn("is_header", F.coalesce("position", F.lit(0)) == 0))
+    return _cut_fields(records.withColumn("is_header", F.coalesce("position", F.lit(0)) == 0))
 
 
 def read_csv_files(
@@ -59,7 +58,7 @@ def read_csv_files(
     size = F.col("_metadata.file_size")
     records = parse_files(_scan(spark.read, locations, size <= whole_file_bytes, wholetext=True))
     lines = _scan(spark.read, locations, size > whole_file_bytes, lineSep="\n")
-    return records if lines.isEmpty() else records.unionByName(_parse_lines(lines))
+    return records if lines.isEmpty() else records.unionByName(_cut_fields(records_from_lines(lines)))
 
 
 def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
@@ -77,7 +76,10 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataF
 
 
 def watch_csv_files(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
-    """Stream the files that arrive in each split's folder, whole, for ``parse_files``."""
+    """Stream the files that arrive in each split's folder, for ``parse_files``.
+
+    Each is read whole, which suits a steady flow of small files. Bulk goes to ``read_csv_files``.
+    """
     reader = spark.readStream.option("maxFilesPerTrigger", 100_000)
     return _scan(reader, locations, F.lit(True), wholetext=True).drop("block")
 
@@ -168,76 +170,9 @@ def _scan(
     return reduce(DataFrame.unionByName, scans)
 
 
-def _judge(records: DataFrame) -> DataFrame:
+def _cut_fields(records: DataFrame) -> DataFrame:
     problem = F.when(~F.array_contains("header", TEXT), NO_TEXT_COLUMN).when(
         ~F.col("is_header") & (F.size("fields") > F.size("header")), TOO_MANY_FIELDS
     )
     cut = records.withColumn("fields", evaluate_once(csv_syntax.fields_of(F.col("record"))))
     return cut.withColumn("problem", problem)
-
-
-def _parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse large files that were read line by line, one block of a file per task."""
-    records = cut_lineage(_join_broken_lines(_count_open_quotes(lines)))
-    headers = records.groupBy(*_FILE).agg(
-        F.min("position").alias("first"), F.min_by("record", "position").alias("header")
-    )
-    headers = headers.withColumn("header", csv_syntax.column_names_of(F.col("header")))
-    return _judge(
-        records.join(broadcast_if_small(headers), _FILE)
-        .withColumn("is_header", F.col("position") == F.col("first"))
-        .drop("first")
-    )
-
-
-def _count_open_quotes(lines: DataFrame) -> DataFrame:
-    """Mark the lines with an ``odd`` number of quotes, and count those before each line.
-
-    Such a line opens or closes a field that spans lines. The running count over a file is the
-    count within the block plus the totals of the earlier blocks, so no task sees a whole file.
-    """
-    unquoted = F.replace("csv_text", F.lit('"'))
-    lines = lines.withColumn("odd", (F.octet_length("csv_text") - F.octet_length(unquoted)) % 2)
-    # The generated id only orders the lines of one block, which a retried task reads alike.
-    in_block = Window.partitionBy(*_FILE, "block").orderBy("line_id")
-    return (
-        lines.withColumn("line_id", F.monotonically_increasing_id())
-        .join(_carried_into_blocks(lines), [*_FILE, "block"])
-        .select(
-            *_FILE,
-            "odd",
-            F.col("csv_text").alias("record"),
-            (2 * F.col("block") + F.row_number().over(in_block)).alias("position"),
-            (F.col("carried") + F.sum("odd").over(in_block) - F.col("odd")).alias("odd_before"),
-        )
-    )
-
-
-def _carried_into_blocks(lines: DataFrame) -> DataFrame:
-    """Count the odd lines before each block.
-
-    A quote that never closes would gather the rest of its file into one record, so it fails here.
-    """
-    file = Window.partitionBy(*_FILE)
-    earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.coalesce(F.sum("odd").over(earlier), F.lit(0))
-    open_for = F.col("block") - F.max(F.when(F.col("odd") > 0, F.col("block"))).over(earlier)
-    unclosed = (F.sum("odd").over(file) % 2 == 1) | ((carried % 2 == 1) & (open_for > MAX_RECORD_BYTES))
-    complaint = F.format_string("A quote is not closed in %s", "file_id")
-    checked = F.when(unclosed, F.raise_error(complaint)).otherwise(carried)
-    blocks = lines.groupBy(*_FILE, "block").agg(F.sum("odd").alias("odd"))
-    return blocks.select(*_FILE, "block", checked.alias("carried"))
-
-
-def _join_broken_lines(lines: DataFrame) -> DataFrame:
-    """Rebuild each record that spans lines: it runs from one odd line to the next."""
-    whole = (F.col("odd") == 0) & (F.col("odd_before") % 2 == 0)
-    record_key = F.when(whole, -F.col("position")).otherwise(F.shiftright("odd_before", 1))
-    parts = F.sort_array(F.collect_list(F.struct("position", "record")))
-    record = F.regexp_replace(F.array_join(parts["record"], "\n"), r"\r\z", "")
-    return (
-        lines.groupBy(*_FILE, record_key.alias("record_key"))
-        .agg(F.min("position").alias("position"), record.alias("record"))
-        .where(F.col("record") != "")
-        .drop("record_key")
-    )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from labelmill.operators.deliveries import schema_report, split_shapes
-from labelmill.sources import csv_delivery, csv_export, paths
+from labelmill.sources import csv_blocks, csv_delivery, csv_export, paths
 from labelmill.sources.tables import SCHEMAS
 from tests.awkward import awkward_texts, csv_text
 from tests.support import frame, in_id_order, texts, tuples
@@ -81,7 +81,7 @@ def test_files_parse_like_the_csv_module(spark, tmp_path, tiny_blocks, whole_fil
 
 @pytest.mark.parametrize("n_strays", [1, 2])
 def test_a_stray_quote_cannot_swallow_a_large_file(spark, tmp_path, tiny_blocks, monkeypatch, n_strays):
-    monkeypatch.setattr(csv_delivery, "MAX_RECORD_BYTES", 4_000)
+    monkeypatch.setattr(csv_blocks, "MAX_RECORD_BYTES", 4_000)
     (tmp_path / "a.csv").write_text("text\n" + ('5" disk\n' + "a plain line\n" * 1_000) * n_strays)
     with pytest.raises(PySparkException, match="quote is not closed"):
         csv_delivery.read_csv_files(spark, {"train": str(tmp_path)}, whole_file_bytes=100).collect()
