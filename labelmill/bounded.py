@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from labelmill.runtime import cut_lineage
+
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -29,15 +31,23 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Compute a join side once and broadcast it if it proves small.
 
-    A larger side comes back as it is, for a shuffled join whose hot keys adaptive execution splits.
     Deciding here, before the join is planned, spares the other side its shuffle.
     """
     table = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if table.num_rows > MAX_BROADCAST_ROWS or table.nbytes > MAX_BROADCAST_BYTES:
-        return df
+        return for_skewed_join(df)
     return F.broadcast(df.sparkSession.createDataFrame(table, df.schema))
 
 
+def for_skewed_join(df: DataFrame) -> DataFrame:
+    """Prepare a large aggregate for a shuffled join with rows that may have a hot key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. An
+    aggregate on the join key would be joined where it lies, so it is stored and read afresh.
+    """
+    return cut_lineage(df)
+
+
 def local_frame(spark: SparkSession, columns: Mapping[str, Sequence], ddl: str) -> DataFrame:
     """Turn values already in memory, such as settings or model weights, into a DataFrame."""
     schema = StructType.fromDDL(ddl)

@@ -32,10 +32,14 @@ def piece_ids(text: Column, token_ids: Mapping[str, int]) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def wordpiece(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        @lru_cache(CACHED_CHUNKS)
-        def ids_of(chunk: str) -> list[int]:
+        def encode(chunk: str) -> list[int]:
             return [piece for word in _words(chunk) for piece in _cut(word, token_ids)]
 
+        remembered = lru_cache(CACHED_CHUNKS)(encode)
+
+        def ids_of(chunk: str) -> list[int]:
+            return remembered(chunk) if len(chunk) <= MAX_WORD_LENGTH else encode(chunk)
+
         return (_encode_batch(texts, ids_of) for texts in batches)
 
     return wordpiece(F.coalesce(text, F.lit("")))

@@ -1,5 +1,6 @@
 """Clean CSV files into CSV files."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,12 @@ from labelmill.sources.csv_delivery import (
     column_value,
     is_loadable,
     loaded_table,
-    parse_files,
     quarantined,
     read_csv_files,
 )
-from labelmill.sources.csv_export import read_export, split_names, write_csv
+from labelmill.sources.csv_export import read_export, write_csv
 from labelmill.sources.datasets import store
-from labelmill.sources.paths import beside, cleaned_csv_path, require_apart, split_csv_path
+from labelmill.sources.paths import beside, cleaned_csv_path, require_apart
 
 
 @dataclass(frozen=True)
@@ -31,11 +31,7 @@ class CleanedCsv:
 
 
 def clean_csv(
-    spark: SparkSession,
-    input_path: str,
-    output_path: str | None = None,
-    cleaner: Cleaner = Cleaner(),
-    split: str = "",
+    spark: SparkSession, input_path: str, output_path: str | None = None, cleaner: Cleaner = Cleaner()
 ) -> CleanedCsv:
     """Clean the ``text`` column of a CSV file or folder. All other columns pass through.
 
@@ -45,33 +41,38 @@ def clean_csv(
     target = cleaned_csv_path(input_path, output_path)
     for written in (target, _set_aside_path(target)):
         require_apart(input_path, written)
-    return _clean_records(read_csv_files(spark, {split: input_path}), target, cleaner)
+    return _write(_cleaned(read_csv_files(spark, {"": input_path}), cleaner), target)
 
 
-def clean_packed_files(files: DataFrame, folder: str, cleaner: Cleaner) -> dict[str, CleanedCsv]:
-    """Like ``clean_csv``, for a table of whole files that stands for ``<folder>/<split>.csv``."""
+def clean_csv_splits(
+    records: DataFrame, inputs: Mapping[str, str], cleaner: Cleaner = Cleaner()
+) -> dict[str, CleanedCsv]:
+    """Like ``clean_csv``, for the records of several splits. ``inputs`` names each one's input."""
+    cleaned = _cleaned(records, cleaner)
 
-    def clean(split: str) -> CleanedCsv:
-        records = parse_files(files.where(F.col(SPLIT) == split))
-        return _clean_records(records, cleaned_csv_path(split_csv_path(folder, split)), cleaner)
+    def write(split: str) -> CleanedCsv:
+        return _write(cleaned.where(F.col(SPLIT) == split), cleaned_csv_path(inputs[split]))
 
-    splits = split_names(files)
-    return dict(zip(splits, map_concurrently(files.sparkSession, clean, splits)))
+    return dict(zip(inputs, map_concurrently(records.sparkSession, write, inputs)))
 
 
-def _clean_records(records: DataFrame, target: str, cleaner: Cleaner) -> CleanedCsv:
+def _cleaned(records: DataFrame, cleaner: Cleaner) -> DataFrame:
+    """Add ``clean_text``, and make an unusable text the record's ``problem``."""
     texts = records.withColumn(TEXT, F.when(is_loadable(), column_value(TEXT)))
     rejection = F.when(is_loadable() & (F.col("status") != OK), F.col("status"))
-    judged = (
+    problem = F.coalesce("problem", rejection)
+    return (
         cleaner.validate(texts)
-        .withColumn("problem", F.coalesce("problem", rejection))
-        .withColumn("record", F.when(F.col("problem").isNotNull(), F.col("record")))
+        .withColumns({"problem": problem, "record": F.when(problem.isNotNull(), F.col("record"))})
         .drop(TEXT, "clean_length", "status")
     )
-    with cached(judged):
-        survivors = loaded_table(judged, text=F.col("clean_text"))
+
+
+def _write(records: DataFrame, target: str) -> CleanedCsv:
+    with cached(records):
+        survivors = loaded_table(records, text=F.col("clean_text"))
         write_csv(survivors, target)
-        set_aside = store(quarantined(judged), _set_aside_path(target))
+        set_aside = store(quarantined(records), _set_aside_path(target))
     return CleanedCsv(target, read_export(records.sparkSession, target, survivors.schema), set_aside)
 
 

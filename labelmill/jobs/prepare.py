@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.bounded import local_frame
-from labelmill.functions.expressions import sum_or_zero
-from labelmill.jobs.clean_files import clean_csv
-from labelmill.jobs.ingest import ingest_splits
+from labelmill.jobs.clean_files import CleanedCsv, clean_csv_splits
+from labelmill.jobs.ingest import Ingested, ingest_splits
 from labelmill.names import LABEL, SPLIT, SPLITS, TEXT
 from labelmill.operators.cleaning import REJECTIONS, Cleaner
 from labelmill.operators.filters import in_splits, labelled, select_examples
 from labelmill.operators.labels import decode_labels
-from labelmill.runtime import map_concurrently
+from labelmill.sources.csv_delivery import read_csv_files
 from labelmill.sources.datasets import replace_split, store
 from labelmill.sources.paths import split_csv_path
 
@@ -29,31 +28,27 @@ def prepare_dataset(
     stored as ``<folder>/row_account`` and returned. Every write replaces its target, so a run that
     stopped anywhere is finished by running it again.
     """
-    spark = coded.sparkSession
     ingested = ingest_splits(coded, label_names, folder)
+    raw = {split: split_csv_path(folder, split) for split in SPLITS}
+    cleaned = clean_csv_splits(read_csv_files(coded.sparkSession, raw), raw, cleaner)
+    return store(_row_account(coded, ingested, cleaned), f"{folder}/row_account")
 
-    def clean(split: str) -> DataFrame:
-        cleaned = clean_csv(spark, split_csv_path(folder, split), cleaner=cleaner, split=split)
-        kept = cleaned.rows.select(F.lit(split), F.lit("clean"), F.length(TEXT))
-        return kept.union(cleaned.set_aside.select(SPLIT, "problem", F.lit(0)))
 
+def _row_account(coded: DataFrame, ingested: Ingested, cleaned: dict[str, CleanedCsv]) -> DataFrame:
+    no_chars = F.lit(0)
+    every_split = local_frame(coded.sparkSession, {SPLIT: SPLITS}, f"{SPLIT} string")
     entries = [
-        in_splits(coded, *SPLITS).select(SPLIT, F.lit("input"), F.lit(0)),
-        ingested.bad_labels.select(SPLIT, F.lit("bad_label"), F.lit(0)),
-        *map_concurrently(spark, clean, SPLITS),
-        local_frame(spark, {SPLIT: SPLITS}, f"{SPLIT} string").select(SPLIT, F.lit(None), F.lit(0)),
+        every_split.select(SPLIT, F.lit(None).alias("fate"), no_chars.alias("chars")),
+        in_splits(coded, *SPLITS).select(SPLIT, F.lit("input"), no_chars),
+        ingested.bad_labels.select(SPLIT, F.lit("bad_label"), no_chars),
     ]
+    for split, csv in cleaned.items():
+        entries.append(csv.set_aside.select(SPLIT, "problem", no_chars))
+        entries.append(csv.rows.select(F.lit(split), F.lit("clean"), F.length(TEXT)))
     fates = ("input", "bad_label", *REJECTIONS, "clean")
-    account = (
-        reduce(DataFrame.union, entries)
-        .toDF(SPLIT, "fate", "chars")
-        .groupBy(SPLIT)
-        .agg(
-            *[F.count_if(F.col("fate") == fate).alias(f"n_{fate}") for fate in fates],
-            sum_or_zero("chars").alias("clean_chars"),
-        )
-    )
-    return store(account, f"{folder}/row_account")
+    counts = [F.count_if(F.col("fate") == fate).alias(f"n_{fate}") for fate in fates]
+    ledger = reduce(DataFrame.union, entries)
+    return ledger.groupBy(SPLIT).agg(*counts, F.sum("chars").alias("clean_chars"))
 
 
 def store_cleaned(examples: DataFrame, path: str, cleaner: Cleaner = Cleaner()) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelmill.bounded import broadcast_if_small
 from labelmill.names import KEY, LABEL, SPLIT, TEXT
 from labelmill.operators.cleaning import Cleaner
 from labelmill.operators.labels import encode_labels
@@ -38,6 +39,6 @@ def score_corpus(
     it goes straight into ``labelmill.operators.evaluation.confusion_counts``.
     """
     encoded = encoder.clean_and_encode(examples.select(KEY, SPLIT, TEXT, LABEL), cleaner)
-    names = label_names.select("label", F.col(LABEL).alias("predicted"))
+    names = broadcast_if_small(label_names.select("label", F.col(LABEL).alias("predicted")))
     scored = with_best_label(encoded, checkpoint_path).join(names, "label", "left")
     return store(scored.select(KEY, SPLIT, LABEL, "predicted", "confidence"), path, SPLIT)

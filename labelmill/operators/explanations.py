@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelmill.bounded import MAX_BROADCAST_ROWS, local_frame
+from labelmill.bounded import local_frame
 from labelmill.names import KEY, LABEL, TEXT
 from labelmill.operators.linear_model import TextClassifier
 from labelmill.operators.vocabulary import vector_entries
@@ -61,7 +61,7 @@ def attributions(
         coefficient=coefficients,
         baseline=np.broadcast_to(mean_weights, coefficients.shape),
     ).withColumnRenamed(LABEL, "predicted")
-    table = F.broadcast(table) if coefficients.size <= MAX_BROADCAST_ROWS else table.hint("merge")
+    table = classifier.vocabulary.as_join_side(table, rows_per_term=len(coefficients))
     entries = (
         classifier.model.predict(classifier.vocabulary.vectorize(df, text_col))
         .select(key_col, "predicted", F.inline(vector_entries()))

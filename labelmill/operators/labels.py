@@ -1,12 +1,12 @@
 """Translate between label ids and class names with a table of ``label`` and ``emotion``.
 
-The order of the vocabulary is never assumed. Spark broadcasts the table if its stored size allows,
-and otherwise shuffles the join.
+The order of the vocabulary is never assumed, and a negative id does not count from its end.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelmill.bounded import broadcast_if_small
 from labelmill.names import LABEL
 
 DECODED = "ok"
@@ -24,9 +24,8 @@ def decode_labels(df: DataFrame, label_names: DataFrame, strict: bool = False) -
         .when(F.col(LABEL).isNull(), UNKNOWN)
         .otherwise(DECODED)
     )
-    decoded = df.join(label_names, "label", "left").select(
-        *df.columns, LABEL, status.alias("status")
-    )
+    named = df.join(broadcast_if_small(label_names), "label", "left")
+    decoded = named.select(*df.columns, LABEL, status.alias("status"))
     if not strict:
         return decoded
     complaint = F.format_string("Cannot decode the label %s", "label")
@@ -35,4 +34,4 @@ def decode_labels(df: DataFrame, label_names: DataFrame, strict: bool = False) -
 
 def encode_labels(df: DataFrame, label_names: DataFrame) -> DataFrame:
     """Add the ``label`` id of each class name; it is null for a missing or unknown name."""
-    return df.join(label_names, LABEL, "left").select(*df.columns, "label")
+    return df.join(broadcast_if_small(label_names), LABEL, "left").select(*df.columns, "label")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelmill.bounded import collect_if_small
+from labelmill.bounded import collect_if_small, for_skewed_join
 from labelmill.functions.characters import WORD
 from labelmill.functions.contractions import ENGLISH_EXPANSIONS
 from labelmill.functions.expressions import Lookup, evaluate_once, literal_lookup
@@ -38,10 +38,10 @@ class Lexicon(ABC):
             rewritten = self.kind.replace(text, lookup)
         else:
             # Counting is cheaper than rewriting, and shows that most texts need no rewriting.
-            df, text = df.withColumn("_source", text), F.col("_source")
+            df, text = df.withColumn("_looked_up", text), F.col("_looked_up")
             df = df.withColumn(count_col, evaluate_once(self.kind.count_known(text, lookup)))
             rewritten = F.when(F.col(count_col) > 0, self.kind.replace(text, lookup)).otherwise(text)
-        return df.withColumn(output_col, rewritten).drop("_source", "_digest", "_entries")
+        return df.withColumn(output_col, rewritten).drop("_looked_up", "_digest", "_entries")
 
     @abstractmethod
     def _attach(self, df: DataFrame, text: Column) -> tuple[DataFrame, Column, Lookup]:
@@ -66,7 +66,7 @@ class JoinedLexicon(Lexicon):
     """A lexicon of any size: a table of ``key`` and ``value``.
 
     Copies of a text are looked up once, and a text gathers only the entries of its own tokens.
-    Both joins are plain equi-joins, so adaptive execution splits a hot token or a hot text.
+    Adaptive execution splits a hot token in the first join and a hot text in the second.
     """
 
     table: DataFrame
@@ -74,8 +74,8 @@ class JoinedLexicon(Lexicon):
     def _attach(self, df: DataFrame, text: Column) -> tuple[DataFrame, Column, Lookup]:
         if df.isStreaming:
             raise ValueError("A lexicon this large must be applied to a stream in foreachBatch")
-        source = F.col("_source")
-        rows = df.withColumn("_source", evaluate_once(text)).withColumn(
+        source = F.col("_looked_up")
+        rows = df.withColumn("_looked_up", evaluate_once(text)).withColumn(
             "_digest", F.unhex(F.sha2(source, 256))
         )
         wanted = rows.select("_digest", F.explode(self.kind.keys(source)).alias("key")).distinct()
@@ -84,7 +84,8 @@ class JoinedLexicon(Lexicon):
             .groupBy("_digest")
             .agg(F.map_from_entries(F.collect_set(F.struct("key", "value"))).alias("_entries"))
         )
-        return rows.join(found, "_digest", "left"), source, lambda key: F.col("_entries")[key]
+        with_entries = rows.join(for_skewed_join(found), "_digest", "left")
+        return with_entries, source, lambda key: F.col("_entries")[key]
 
 
 ENGLISH_CONTRACTIONS = InlineLexicon(APOSTROPHE_WORDS, ENGLISH_EXPANSIONS)

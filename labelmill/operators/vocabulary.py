@@ -14,7 +14,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmill.bounded import MAX_BROADCAST_ROWS, local_frame
+from labelmill.bounded import MAX_BROADCAST_BYTES, local_frame
 from labelmill.functions.expressions import sum_or_zero
 from labelmill.functions.terms import successors, terms
 from labelmill.names import KEY, SPLIT, TEXT
@@ -25,6 +25,7 @@ FEATURES = "features"
 
 # No text has this term, so it can stand for "a text" in counts and for "nothing" in a vocabulary.
 _NO_TERM = ""
+_BYTES_BESIDE_TERM = 64
 
 
 def term_occurrences(df: DataFrame, terms_of_row: Column) -> DataFrame:
@@ -92,10 +93,14 @@ class Vocabulary:
         return self._counter.transform(df.withColumn("_terms", terms(F.col(text_col))))
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """The ``term_index`` and ``term`` of each entry, to join with. Broadcast if small."""
+        """The ``term_index`` and ``term`` of each entry, to join with."""
         columns = {"term_index": range(len(self.terms)), "term": self.terms}
-        table = local_frame(spark, columns, "term_index int, term string")
-        return F.broadcast(table) if len(self.terms) <= MAX_BROADCAST_ROWS else table
+        return self.as_join_side(local_frame(spark, columns, "term_index int, term string"))
+
+    def as_join_side(self, table: DataFrame, rows_per_term: int = 1) -> DataFrame:
+        """Mark a table with rows for each term for broadcast if it fits, or else for a shuffle."""
+        n_bytes = rows_per_term * sum(len(term.encode()) + _BYTES_BESIDE_TERM for term in self.terms)
+        return table.hint("broadcast" if n_bytes <= MAX_BROADCAST_BYTES else "merge")
 
     @cached_property
     def _counter(self) -> CountVectorizerModel:

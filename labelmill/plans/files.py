@@ -19,6 +19,7 @@ from labelmill.plans.side_tables import stored_cleaner
 from labelmill.runtime import new_folder
 from labelmill.sources import csv_export
 from labelmill.sources.csv_delivery import parse_files
+from labelmill.sources.paths import split_csv_path
 from labelmill.sources.tables import read_table, read_texts
 
 
@@ -83,9 +84,11 @@ def explore_splits(spark: SparkSession, sf_dir: str, output: str | None = None)
 
 def clean_csv(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Clean the delivered files of each split into ``<split>_clean.csv``."""
-    cleaned = clean_files.clean_packed_files(
-        read_texts(spark, sf_dir, "csv_files"),
-        output or new_folder(spark, "cleaned-csv"),
+    folder = output or new_folder(spark, "cleaned-csv")
+    splits = csv_export.split_names(read_table(spark, sf_dir, "csv_files"))
+    cleaned = clean_files.clean_csv_splits(
+        _delivered_records(spark, sf_dir),
+        {split: split_csv_path(folder, split) for split in splits},
         stored_cleaner(spark, sf_dir),
     )
     written = [

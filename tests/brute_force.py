@@ -36,13 +36,13 @@ def look_up(text, lexicon):
 
 def tidy(text):
     marks = ".!?;,"
-    result = ""
+    result = []
     for char, following in zip(text, text[1:] + " "):
         if char not in marks or following.isspace():
-            result += char
+            result.append(char)
         elif following not in marks:
-            result += char + " "
-    return result
+            result.append(char + " ")
+    return "".join(result)
 
 
 def clean(text, lexicon):

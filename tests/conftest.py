@@ -19,6 +19,21 @@ def spark():
     return build_session("local[*]", settings)
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings until the end of the test."""
+    changed = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            changed.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def small_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -43,6 +43,13 @@ def test_cleaning_equals_the_five_steps_in_plain_python(spark):
     assert [stages[-1] for stages in in_id_order(Cleaner().trace(rows), "stages")] == expected
 
 
+@pytest.mark.parametrize("unit", ["i dont, ", "é", "a'", " ", "?!"])
+def test_a_very_long_text_is_cleaned_to_its_end(spark, unit):
+    text = unit * 200_000 + " im done"
+    cleaned = Cleaner().normalize(texts(spark, [text])).first().text
+    assert cleaned == brute_force.clean(text, ENGLISH_EXPANSIONS)
+
+
 def test_any_column_is_cleaned_as_strings_and_blanks_go_whatever_the_bounds(spark):
     rows = frame(spark, [(1, 3.5), (2, float("nan")), (3, None)], "id long, `a.b` double")
     assert list(map(tuple, Cleaner(min_len=0).clean(rows, "a.b").collect())) == [(1, "3. 5")]

@@ -1,23 +1,57 @@
-"""Size checks and the use of shared storage."""
+"""Size checks, hot keys and the use of shared storage."""
 
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from labelmill import bounded, runtime
+from labelmill.operators import lexicon
+from labelmill.operators.rebalancing import class_weights
 from labelmill.sources.csv_export import write_csv
 from labelmill.sources.datasets import store
 from labelmill.sources.tables import SCHEMAS, read_texts
 from tests.support import frame, physical_plan
 
 
-def test_only_a_side_that_proves_small_is_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", 10)
-    small, large = spark.range(10), spark.range(11)
-    assert bounded.broadcast_if_small(small).collect() == small.collect()
-    assert bounded.broadcast_if_small(large) is large
-    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 10)
-    assert bounded.broadcast_if_small(small) is small
+@pytest.fixture
+def shuffled_joins(configure):
+    """Leave broadcasts to the library, and make test-sized partitions count as skewed."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": 10_000,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 10_000,
+        }
+    )
+
+
+def with_hot_value(spark, name, hot):
+    """Rows of which nearly all have the same value in one column."""
+    value = F.when(F.col("id") % 200 > 0, hot).otherwise(F.col("id").cast("string"))
+    return spark.range(40_000, numPartitions=8).withColumn(name, value)
+
+
+@pytest.mark.parametrize(
+    ("exceeded", "join"),
+    [(None, "BroadcastHashJoin"), ("MAX_BROADCAST_ROWS", "skew=true"), ("MAX_BROADCAST_BYTES", "skew=true")],
+)
+def test_a_side_is_broadcast_if_small_and_else_a_hot_class_is_split(
+    spark, shuffled_joins, monkeypatch, capsys, exceeded, join
+):
+    if exceeded:
+        monkeypatch.setattr(bounded, exceeded, 10)
+    weighted = class_weights(with_hot_value(spark, "emotion", "joy"))
+    assert sum(row.weight for row in weighted.collect()) == pytest.approx(40_000)
+    assert join in physical_plan(weighted, capsys)
+
+
+def test_a_large_lexicon_splits_the_copies_of_a_hot_text(spark, shuffled_joins, monkeypatch, capsys):
+    monkeypatch.setattr(lexicon, "MAX_INLINE_ENTRIES", 0)
+    typos = lexicon.typo_lexicon(frame(spark, [("ifeel", "i feel")], SCHEMAS["typo_fixes"]))
+    fixed = typos.replace(with_hot_value(spark, "text", "ifeel fine"), F.col("text"), "text")
+    assert sum(row.text == "i feel fine" for row in fixed.collect()) == 39_800
+    assert "skew=true" in physical_plan(fixed, capsys)
 
 
 def test_collecting_too_many_rows_fails_rather_than_truncates(spark):

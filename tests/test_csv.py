@@ -56,10 +56,8 @@ def test_the_schema_report_names_absent_extra_and_numeric_columns(records):
 
 
 @pytest.fixture
-def tiny_blocks(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+def tiny_blocks(configure):
+    configure({"spark.sql.files.maxPartitionBytes": 2_000})
 
 
 @pytest.mark.parametrize("whole_file_bytes", [10**9, 100], ids=["whole", "in blocks"])

@@ -1,6 +1,7 @@
 """Training, saving and applying the classifiers."""
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from labelmill.operators.filters import training_rows
 from labelmill.operators.linear_model import LinearModel, TextClassifier
 from labelmill.operators.training import TrainingSet
 from labelmill.operators.vocabulary import Vocabulary
-from labelmill.plans import models
+from labelmill.plans import cleaning, features, models
 from labelmill.sources.model_store import load_classifier, save_classifier
 from labelmill.sources.tables import read_texts
 from tests import brute_force
@@ -83,6 +84,22 @@ def test_a_small_training_set_still_beats_naming_the_largest_class(spark, small_
     assert sum(row.emotion == row.predicted for row in test) > sum(row.emotion == largest for row in test)
 
 
+def test_coefficients_are_listed_for_every_class_even_one_of_a_single_row(spark, awkward_tables):
+    rows = models.logistic_coefficients(spark, awkward_tables).collect()
+    terms = {row.term for row in features.ngram_vocabulary(spark, awkward_tables).collect()}
+    expected = product(class_sizes(awkward_tables, "train"), terms | {"<intercept>"})
+    assert sorted(row[:2] for row in rows) == sorted(expected)
+    assert np.isfinite([row.coefficient for row in rows]).all()
+
+
+def test_baselines_are_compared_on_the_same_cleaned_rows(spark, awkward_tables):
+    survivors = cleaning.clean_table(spark, awkward_tables).dropna(subset="emotion")
+    sizes = dict(survivors.groupBy("split").count().collect())
+    rows = models.compare_baselines(spark, awkward_tables).collect()
+    assert [(row.n_train, row.n_test) for row in rows] == [(sizes["train"], sizes["test"])] * 3
+    assert all(0 < row.macro_f1 < 1 and 0 < row.accuracy < 1 for row in rows)
+
+
 def test_only_the_best_candidate_on_validation_is_tested(spark, small_tables):
     rows = sorted(models.tune_on_validation(spark, small_tables).collect())
     best = max(rows, key=lambda row: (row.validation_macro_f1, row.penalty))

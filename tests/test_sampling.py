@@ -123,6 +123,22 @@ def test_synthetic_texts_help_the_rare_classes_on_held_out_rows(spark, tables):
     assert balanced > macro_f1_after_training_on(examples.where("split = 'train'")) + 0.1
 
 
+def test_the_drawing_queries_return_stored_rows(spark, awkward_tables):
+    labelled = read_table(spark, awkward_tables, "examples").dropna(subset="emotion")
+    train = labelled.where("split = 'train'").select("example_id", "emotion", "text").collect()
+
+    picks = plans.sample_per_class(spark, awkward_tables).collect()
+    assert {(row.example_id, row.emotion, row.text) for row in picks} <= set(train)
+    assert all(row.heading == row.emotion.upper() for row in picks)
+    expected = {label: min(size, 3) for label, size in Counter(row.emotion for row in train).items()}
+    assert Counter(row.emotion for row in picks) == expected
+
+    thinned = plans.approx_undersample(spark, awkward_tables).drop("kept")
+    assert sorted(thinned.collect()) == sorted(row[:2] for row in train)
+    placed = plans.approx_stratified_split(spark, awkward_tables).drop("new_split")
+    assert tuples(placed) == tuples(labelled.select("example_id", "emotion"))
+
+
 def test_a_stratified_split_is_stored_by_new_split(spark, awkward_tables, tmp_path):
     placed = plans.stratified_split(spark, awkward_tables, str(tmp_path))
     labelled = read_table(spark, awkward_tables, "examples").dropna(subset="emotion")

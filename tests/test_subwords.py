@@ -50,6 +50,12 @@ def test_ids_equal_those_of_the_tokenizers_library(spark, small_tables):
     assert found == list(map(public_encoder(encoder.token_ids), values))
 
 
+def test_every_example_is_encoded(spark, awkward_tables):
+    encode = public_encoder(stored_encoder(spark, awkward_tables).token_ids)
+    expected = [(row["example_id"], *encode(row["text"])) for row in stored_rows(awkward_tables, "examples")]
+    assert sorted(features.subword_encode(spark, awkward_tables).collect()) == sorted(expected)
+
+
 def test_transformer_inputs_are_cleaned_ended_and_stored_by_split(spark, small_tables, tmp_path):
     encode = public_encoder(stored_encoder(spark, small_tables).token_ids)
     label_of = {row["emotion"]: row["label"] for row in stored_rows(small_tables, "label_names")}
