@@ -55,7 +55,7 @@ def literal_lookup(entries: Mapping[str, str]) -> Lookup:
     Spark searches a map value entry by entry, so the entries are dealt by checksum into an array
     of tiny maps. The array is passed as one JSON string, which is folded to a constant.
     """
-    buckets = [{} for _ in range(len(entries) // 4 + 1)]
+    buckets = [{} for _ in range(len(entries) // 2 + 1)]
     for key, value in entries.items():
         buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
     table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,string>>")

@@ -50,10 +50,8 @@ class Cleaner:
     ) -> DataFrame:
         """Apply the text steps to every row, in place by default. Null counts as empty."""
         output_col = output_col or text_col
-        result = column_named(output_col)
         df = self._repair(df, coerced_text(df, text_col), output_col)
-        df = self.contractions.replace(df, result, output_col)
-        return df.withColumn(output_col, evaluate_once(_finish(result)))
+        return self.contractions.replace(df, column_named(output_col), output_col, then=_finish)
 
     def status(self, length: Column) -> Column:
         """Judge a cleaned length. An empty text is rejected whatever the bounds."""
@@ -111,10 +109,9 @@ class Cleaner:
         text = column_named(text_col)
         df = typos.replace(df, coerced_text(df, text_col), text_col, "n_fixed")
         df = self._repair(df, text, text_col)
-        df = self.contractions.replace(df, text, text_col)
-        df = masks.replace(df, steps.lowercase(text), text_col, "n_masked")
-        finished = let(steps.squeeze_and_tidy(text), steps.add_terminator)
-        return df.withColumn(text_col, evaluate_once(finished)).where(self.accepts(text))
+        df = self.contractions.replace(df, text, text_col, then=steps.lowercase)
+        df = masks.replace(df, text, text_col, "n_masked", then=_finish_sentence)
+        return df.where(self.accepts(text))
 
     def clean_until_stable(
         self, df: DataFrame, text_col: str = TEXT, max_passes: int = 10
@@ -167,15 +164,17 @@ def strip_punctuation(
     df: DataFrame, contractions: Lexicon = ENGLISH_CONTRACTIONS, text_col: str = TEXT
 ) -> DataFrame:
     """Remove all punctuation, expanding contractions first so that they are not torn apart."""
-    text = column_named(text_col)
-    expanded = contractions.replace(df, text, text_col)
-    return expanded.withColumn(text_col, steps.remove_punctuation(text))
+    return contractions.replace(df, column_named(text_col), text_col, then=steps.remove_punctuation)
 
 
 def _finish(expanded: Column) -> Column:
     return steps.squeeze_and_tidy(steps.lowercase(expanded))
 
 
+def _finish_sentence(lowered: Column) -> Column:
+    return let(steps.squeeze_and_tidy(lowered), steps.add_terminator)
+
+
 def _progress(text: Column, n_passes: Column, stable: Column) -> Column:
     return F.struct(text.alias("text"), n_passes.alias("n_passes"), stable.alias("stable"))
 

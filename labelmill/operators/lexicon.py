@@ -5,7 +5,7 @@ larger one stays a table and is joined to the tokens of the texts. Both give the
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,8 @@ MAX_INLINE_ENTRIES = 50_000
 MAX_INLINE_CHARACTERS = 4_000_000
 MASK = "***"
 
+_WORKING_COLUMNS = ("_looked_up", "_digest", "_entries")
+
 
 @dataclass(frozen=True)
 class Lexicon(ABC):
@@ -30,9 +32,17 @@ class Lexicon(ABC):
     kind: TokenKind
 
     def replace(
-        self, df: DataFrame, text: Column, output_col: str, count_col: str | None = None
+        self,
+        df: DataFrame,
+        text: Column,
+        output_col: str,
+        count_col: str | None = None,
+        then: Callable[[Column], Column] | None = None,
     ) -> DataFrame:
-        """Rewrite ``text`` into ``output_col``; count the replaced tokens in ``count_col``."""
+        """Rewrite ``text`` into ``output_col``; count the replaced tokens in ``count_col``.
+
+        ``then`` is a further step for the rewritten text, done in the same projection.
+        """
         df, text, lookup = self._attach(df, text)
         if count_col is None:
             rewritten = self.kind.replace(text, lookup)
@@ -41,7 +51,14 @@ class Lexicon(ABC):
             df, text = df.withColumn("_looked_up", text), F.col("_looked_up")
             df = df.withColumn(count_col, evaluate_once(self.kind.count_known(text, lookup)))
             rewritten = F.when(F.col(count_col) > 0, self.kind.replace(text, lookup)).otherwise(text)
-        return df.withColumn(output_col, rewritten).drop("_looked_up", "_digest", "_entries")
+        result = evaluate_once(then(rewritten) if then else rewritten)
+        return df.withColumn(output_col, result).drop(*_WORKING_COLUMNS)
+
+    def count(self, df: DataFrame, text: Column, count_col: str) -> DataFrame:
+        """Only count the tokens that ``replace`` would replace."""
+        df, text, lookup = self._attach(df, text)
+        counted = df.withColumn(count_col, evaluate_once(self.kind.count_known(text, lookup)))
+        return counted.drop(*_WORKING_COLUMNS)
 
     @abstractmethod
     def _attach(self, df: DataFrame, text: Column) -> tuple[DataFrame, Column, Lookup]:

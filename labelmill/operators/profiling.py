@@ -123,7 +123,7 @@ def profanity_by_class(
     df: DataFrame, masks: Lexicon, text_col: str = TEXT, label_col: str = LABEL
 ) -> DataFrame:
     """Give each class's share of rows with a masked term. A ``lift`` near 1 means mere noise."""
-    hits = masks.replace(labelled(df, label_col), F.col(text_col), text_col, "hits")
+    hits = masks.count(labelled(df, label_col), F.col(text_col), "hits")
     classes = cut_lineage(
         hits.groupBy(label_col).agg(
             F.count("*").alias("n_rows"),

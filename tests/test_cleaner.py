@@ -46,7 +46,7 @@ def test_cleaning_equals_the_five_steps_in_plain_python(spark):
 @pytest.mark.parametrize("unit", ["i dont, ", "é", "a'", " ", "?!"])
 def test_a_very_long_text_is_cleaned_to_its_end(spark, unit):
     text = unit * 200_000 + " im done"
-    cleaned = Cleaner().normalize(texts(spark, [text])).first().text
+    cleaned = Cleaner().normalize(texts(spark, [text]).repartition(1)).first().text
     assert cleaned == brute_force.clean(text, ENGLISH_EXPANSIONS)
 
 
