@@ -198,19 +198,30 @@ _COMMANDS = {
     ),
     "query": (
         _query,
-        _option("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s"),
+        _option("name", choices=sorted(named_queries()), metavar="NAME", help="see the list below"),
         _option("--tables", required=True, help="folder of <table>.parquet"),
         _option("--save-as", help="where to store the whole result"),
     ),
 }
 
 
+def _query_catalogue() -> str:
+    lines = [f"  {name:30}{query.__doc__}" for name, query in sorted(named_queries().items())]
+    return "\n".join(["queries:", *lines])
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Each command's function becomes ``args.run``."""
     parser = argparse.ArgumentParser(prog="labelmill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, *options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command = commands.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=_query_catalogue() if run is _query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=run)
         for flags, settings in options:
             command.add_argument(*flags, **settings)

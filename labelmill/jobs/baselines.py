@@ -1,9 +1,9 @@
 """Train shallow classifiers on cleaned texts, and store the models with their evaluation."""
 
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.bounded import local_frame
@@ -14,7 +14,7 @@ from labelmill.operators.filters import in_splits, labelled
 from labelmill.operators.linear_model import LinearModel, TextClassifier, predict_each
 from labelmill.operators.training import TrainingSet
 from labelmill.operators.vocabulary import Vocabulary
-from labelmill.runtime import cached, cut_lineage, map_concurrently
+from labelmill.runtime import cached, cut_lineage
 from labelmill.sources.datasets import store, store_all
 from labelmill.sources.model_store import save_classifier
 
@@ -30,8 +30,8 @@ def train_baselines(
     examples: DataFrame,
     folder: str,
     cleaner: Cleaner = Cleaner(),
-    model_names: tuple[str, ...] = ("logistic_regression",),
-    scored_splits: tuple[str, ...] = HELD_OUT,
+    model_names: Sequence[str] = ("logistic_regression",),
+    scored_splits: Sequence[str] = HELD_OUT,
 ) -> dict[str, DataFrame]:
     """Clean the examples, train the named models on the same TF-IDF features and evaluate them.
 
@@ -45,26 +45,16 @@ def train_baselines(
         training = TrainingSet(labelled(train), vocabulary)
 
     # One after another, so that the times can be compared.
-    models, seconds = {}, []
+    models, seconds = {}, {}
     for name in model_names:
         started = time.perf_counter()
         models[name] = TRAINERS[name](training)
-        seconds.append(time.perf_counter() - started)
-
-    def save(name: str) -> None:
+        seconds[name] = time.perf_counter() - started
         save_classifier(spark, TextClassifier(vocabulary, models[name]), f"{folder}/models/{name}")
 
-    map_concurrently(spark, save, models)
     held_out = vocabulary.vectorize(in_splits(cleaned, *scored_splits)).drop(TEXT)
     predictions = store(predict_each(held_out, models, MODEL), f"{folder}/predictions", MODEL)
-
-    runs = local_frame(
-        spark, {MODEL: model_names, "train_seconds": seconds}, f"{MODEL} string, train_seconds double"
-    ).select(
-        "*",
-        F.lit(training.n_rows).cast("long").alias("n_train"),
-        F.explode(F.lit(list(scored_splits))).alias(SPLIT),
-    )
+    runs = _runs(spark, seconds, training.n_rows, scored_splits)
     return {"predictions": predictions, **store_all(_reports(predictions, runs), folder)}
 
 
@@ -73,6 +63,18 @@ def compare_baselines(examples: DataFrame, folder: str, cleaner: Cleaner = Clean
     return train_baselines(examples, folder, cleaner, tuple(TRAINERS), (TEST,))["metrics"]
 
 
+def _runs(
+    spark: SparkSession, seconds: Mapping[str, float], n_train: int, splits: Sequence[str]
+) -> DataFrame:
+    """One row per model and scored split, so that a split without rows is reported too."""
+    columns = {MODEL: list(seconds), "train_seconds": list(seconds.values())}
+    return (
+        local_frame(spark, columns, f"{MODEL} string, train_seconds double")
+        .withColumn("n_train", F.lit(n_train).cast("long"))
+        .withColumn(SPLIT, F.explode(F.lit(list(splits))))
+    )
+
+
 def _reports(predictions: DataFrame, runs: DataFrame) -> dict[str, DataFrame]:
     by = [MODEL, SPLIT]
     counts = cut_lineage(evaluation.confusion_counts(predictions, by))

@@ -16,6 +16,7 @@ from labelmill.runtime import map_concurrently
 from labelmill.sources.datasets import store
 
 PENALTIES = (0.01, 0.1, 1.0, 10.0)
+SCORE_DECIMALS = 13
 
 # Per imbalance strategy: the column that weighs a row, and the one that says how often it occurs.
 # Weighing a row by its copies fits the same model as repeating it, without the extra rows.
@@ -47,7 +48,8 @@ def tune_on_validation(examples: DataFrame, penalties: Sequence[float] = PENALTI
 
     models = dict(zip(penalty_of, map_concurrently(spark, fit, penalties)))
     validated = collect_bounded(metrics(VALIDATION, models), len(models), "candidates")
-    score_of = {row.candidate: row.macro_f1 for row in validated}
+    # Equal models must tie, whatever the order in which their F1 values were summed.
+    score_of = {row.candidate: round(row.macro_f1, SCORE_DECIMALS) for row in validated}
     best = max(models, key=lambda number: (score_of.get(number, 0.0), penalty_of[number]))
     columns = {
         "candidate": list(models),

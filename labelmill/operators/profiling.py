@@ -6,7 +6,7 @@ ever see those counts.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
@@ -145,39 +145,34 @@ def split_similarity(
     ``class_distance`` the total variation distance of the class shares.
     """
     counts = cut_lineage(length_counts(df, [SPLIT, label_col], text_col))
+    paired = _beside_baseline(counts, baseline)
+    length_gaps = _share_gaps(paired, "length", Window.unboundedPreceding)
+    class_gaps = _share_gaps(paired, label_col, Window.currentRow)
+    return length_gaps.agg(F.max("gap").alias("length_distance")).join(
+        class_gaps.agg((F.sum("gap") / 2).alias("class_distance")), SPLIT
+    )
+
+
+def _beside_baseline(counts: DataFrame, baseline: str) -> DataFrame:
+    """Give each other split its ``own`` counts and a copy of the baseline's, as ``base``."""
     is_base = F.col(SPLIT) == baseline
     others = counts.where(~is_base).agg(F.collect_set(SPLIT)).scalar()
-    # The baseline's counts join each comparison as a second column.
-    paired = counts.withColumn("splits", F.when(is_base, others).otherwise(F.array(SPLIT))).select(
-        F.explode("splits").alias(SPLIT),
-        label_col,
-        "length",
-        F.when(is_base, 0).otherwise(F.col("n")).alias("own"),
-        F.when(is_base, F.col("n")).otherwise(0).alias("base"),
-    )
-    split = Window.partitionBy(SPLIT)
+    owners = F.when(is_base, others).otherwise(F.array(SPLIT))
+    base = F.when(is_base, F.col("n")).otherwise(0)
+    sides = counts.withColumns({"owners": owners, "base": base, "own": F.col("n") - base})
+    return sides.withColumn(SPLIT, F.explode("owners"))
 
-    def share_gaps(value_col: str, cumulative: bool) -> DataFrame:
-        frame = split.orderBy(value_col).rowsBetween(
-            Window.unboundedPreceding if cumulative else Window.currentRow, Window.currentRow
-        )
-        own, base = (
-            F.try_divide(F.sum(side).over(frame), F.sum(side).over(split))
-            for side in ("own", "base")
-        )
-        known = F.col(value_col).isNotNull().cast("long")
-        return (
-            paired.groupBy(SPLIT, value_col)
-            .agg(*[F.sum(F.col(side) * known).alias(side) for side in ("own", "base")])
-            .select(SPLIT, F.abs(own - base).alias(f"{value_col}_gap"))
-        )
 
+def _share_gaps(paired: DataFrame, value_col: str, since: int) -> GroupedData:
+    """By split, the ``gap`` between the two sides' shares of the values ``since`` up to each one."""
+    split = Window.partitionBy(SPLIT)
+    span = split.orderBy(value_col).rowsBetween(since, Window.currentRow)
+    sides = ("own", "base")
+    own, base = (F.try_divide(F.sum(side).over(span), F.sum(side).over(split)) for side in sides)
+    is_known = F.col(value_col).isNotNull().cast("long")
     return (
-        share_gaps("length", cumulative=True)
-        .unionByName(share_gaps(label_col, cumulative=False), allowMissingColumns=True)
+        paired.groupBy(SPLIT, value_col)
+        .agg(*[F.sum(F.col(side) * is_known).alias(side) for side in sides])
+        .withColumn("gap", F.abs(own - base))
         .groupBy(SPLIT)
-        .agg(
-            F.max("length_gap").alias("length_distance"),
-            (F.sum(f"{label_col}_gap") / 2).alias("class_distance"),
-        )
     )

@@ -20,6 +20,9 @@ MIN_ROWS_PER_TASK = 20_000
 GRADIENTS_PER_MERGE = 100
 BLOCK_MEGABYTES = 8.0
 
+# On validation, far better than 1 for a few thousand rows and about as good for many.
+LOGISTIC_PENALTY = 0.25
+
 # Predictions settle long before the coefficients do, so a fit stops early unless told to converge.
 LOGISTIC_ITERATIONS = 20
 SVM_ITERATIONS = 12
@@ -70,7 +73,7 @@ class TrainingSet:
         return ClassTermTotals.of(self._rows, self._n_terms, self._label_col).naive_bayes()
 
     def logistic_regression(
-        self, penalty: float = 1.0, weight_col: str | None = None, converge: bool = False
+        self, penalty: float = LOGISTIC_PENALTY, weight_col: str | None = None, converge: bool = False
     ) -> LinearModel:
         """Minimise the summed log loss plus ``penalty`` times half the squared coefficients."""
         if self._is_trivial():

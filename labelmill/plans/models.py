@@ -54,8 +54,8 @@ def naive_bayes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def logistic_coefficients(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fit the logistic regression to convergence and list its coefficients and intercepts."""
-    to_convergence = partial(TrainingSet.logistic_regression, converge=True)
+    """Fit the logistic regression with penalty 1 to convergence; list coefficients and intercepts."""
+    to_convergence = partial(TrainingSet.logistic_regression, penalty=1.0, converge=True)
     classifier = _fit(read_texts(spark, sf_dir, "examples"), to_convergence)
     return explanations.coefficient_table(spark, classifier)
 

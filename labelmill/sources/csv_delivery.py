@@ -68,10 +68,8 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataF
     or only decimal numbers. A record with too many fields fails the read.
     """
     records = read_csv_files(spark, {"": path})
-    fits = F.size("fields") <= F.size("header")
     complaint = F.format_string("Too many fields in %s: %s", "file_id", "record")
-    checked = records.where(F.when(F.col("is_header") | fits, True).otherwise(F.raise_error(complaint)))
-    table = loaded_table(checked.withColumn("problem", F.lit(None)))
+    table = loaded_table(records.withColumn("problem", F.when(_is_overlong(), F.raise_error(complaint))))
     return _with_inferred_types(table) if infer_types else table
 
 
@@ -170,9 +168,11 @@ def _scan(
     return reduce(DataFrame.unionByName, scans)
 
 
+def _is_overlong() -> Column:
+    return ~F.col("is_header") & (F.size("fields") > F.size("header"))
+
+
 def _cut_fields(records: DataFrame) -> DataFrame:
-    problem = F.when(~F.array_contains("header", TEXT), NO_TEXT_COLUMN).when(
-        ~F.col("is_header") & (F.size("fields") > F.size("header")), TOO_MANY_FIELDS
-    )
+    problem = F.when(~F.array_contains("header", TEXT), NO_TEXT_COLUMN).when(_is_overlong(), TOO_MANY_FIELDS)
     cut = records.withColumn("fields", evaluate_once(csv_syntax.fields_of(F.col("record"))))
     return cut.withColumn("problem", problem)

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 _UNSAFE_IN_NAME = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 _HIDDEN_PREFIX = re.compile(r"^[._]")
 # What Spark leaves in an output folder, whether or not the write finished.
-_SPARK_OUTPUT = re.compile(r"\.?(part-\d+-.+|_SUCCESS.*|_temporary|spark-staging-.+)|\w+=.*")
+_SPARK_OUTPUT = re.compile(r"\.?(part-\d+-.+|_SUCCESS.*|_temporary|__magic.*|spark-staging-.+)|\w+=.*")
 _ENTRIES_INSPECTED = 50
 _HOST_AND_PATH = re.compile(r"(?:[a-zA-Z][\w+.-]*:(?://([^/]*))?)?(.*)", re.DOTALL)
 
