@@ -4,9 +4,10 @@ import posixpath
 import re
 from fnmatch import fnmatchcase
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from labelmill.runtime import hadoop_path
+
 # The characters that Spark percent-encodes in the name of a partition folder.
 _UNSAFE_IN_NAME = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 _HIDDEN_PREFIX = re.compile(r"^[._]")
@@ -56,13 +57,13 @@ def require_apart(input_path: str, output_path: str) -> None:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """True if there is a file or folder at ``path``."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = hadoop_path(spark, path)
     return file_system.exists(target)
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to write over anything but earlier Spark output, so a mistyped path costs nothing."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = hadoop_path(spark, path)
     if not file_system.exists(target):
         return
     entries = file_system.listStatusIterator(target)
@@ -74,11 +75,6 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
             raise ValueError(f"Will not replace {path}: {name} is not the output of an earlier run")
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
-
-
 def _suffix(path: str) -> str:
     return posixpath.splitext(path.rstrip("/"))[1]
 

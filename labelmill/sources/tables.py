@@ -35,12 +35,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan a table for heavy per-row work, spreading it out if the scan would leave cores idle.
+    """Scan a table for heavy per-row work."""
+    return spread_if_small(read_table(spark, folder, name), *_UNIQUE_KEYS.get(name, []))
+
+
+def spread_if_small(scan: DataFrame, *key_cols: str) -> DataFrame:
+    """Spread a scan over the cores if it would leave some idle.
 
     Only a table with fewer file splits than there are cores is shuffled, so a large one never is.
     """
-    table = read_table(spark, folder, name)
-    return _spread(table, name) if _leaves_cores_idle(table) else table
+    return _spread(scan, *key_cols) if _leaves_cores_idle(scan) else scan
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,14 +56,14 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         .parquet(f"{folder}/{{{name}}}.parquet")
     )
     is_small = _leaves_cores_idle(read_table(spark, folder, name))
-    return _spread(stream, name) if is_small else stream
+    return _spread(stream, *_UNIQUE_KEYS.get(name, [])) if is_small else stream
 
 
 def _leaves_cores_idle(scan: DataFrame) -> bool:
     return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
 
 
-def _spread(df: DataFrame, name: str) -> DataFrame:
+def _spread(df: DataFrame, *key_cols: str) -> DataFrame:
     """Deal the rows out evenly: by a unique key, which needs no sort, or else in turn."""
     n_cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n_cores, *_UNIQUE_KEYS.get(name, []))
+    return df.repartition(n_cores, *key_cols)
