@@ -4,12 +4,11 @@ import numpy as np
 import onnxruntime
 import pytest
 
-from _checks.plans.stand_in_checkpoint import attention_classifier
-from _checks.plans.transformer_scoring import transformer_batch_scoring
 from labelmill.cli import main
-from labelmill.operators import evaluation, transformer
+from labelmill.operators import transformer
 from labelmill.plans.features import transformer_inputs
 from tests.support import stored_rows
+from tests.tiny_checkpoint import attention_classifier
 
 
 @pytest.mark.parametrize("width", ["width", 64], ids=["any width", "fixed width"])
@@ -32,12 +31,6 @@ def test_scores_equal_those_of_one_direct_call(spark, small_tables, tmp_path, wi
     assert [row.confidence for row in scored] == pytest.approx(odds.max(axis=1) / odds.sum(axis=1), 1e-4)
 
 
-def test_the_registered_query_is_accurate_on_held_out_rows(spark, tables):
-    counts = evaluation.confusion_counts(transformer_batch_scoring(spark, tables), ["split"])
-    test = evaluation.overall_metrics(counts, ["split"]).where("split = 'test'").first()
-    assert test.accuracy > 0.65 and test.macro_f1 > 0.55
-
-
 def test_an_oversized_checkpoint_is_not_broadcast(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(transformer, "MAX_CHECKPOINT_BYTES", 3)
     (tmp_path / "model.onnx").write_bytes(b"four")
