@@ -6,13 +6,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
-# Timestamps keep their microseconds on the way through JSON.
-JSON_OPTIONS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+from labelmill.functions.expressions import JSON_OPTIONS, constant_array, last_at_most
 
 
 def with_totals_before(df: DataFrame, key: str, amounts: Mapping[str, Column]) -> tuple[DataFrame, dict]:
@@ -48,21 +43,6 @@ def with_totals_before(df: DataFrame, key: str, amounts: Mapping[str, Column]) -
     return ranged.repartitionById(n_ranges, "_range").withColumns(columns).drop("_range"), totals
 
 
-def last_at_most(ascending: Column, value: Column, max_entries: int) -> Column:
-    """Binary search: the index of the last entry that is at most ``value``, or 0 if there is none."""
-    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(max(1, max_entries).bit_length()))])
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, found + step) <= value, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)
-
-
-def constant_array(as_json: str, element_type: DataType) -> Column:
-    """An array of any length as a single literal."""
-    return F.from_json(F.lit(as_json), ArrayType(element_type), JSON_OPTIONS)
-
-
 def constant_longs(values: Sequence[int]) -> Column:
     """Whole numbers as a single array literal."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<long>")

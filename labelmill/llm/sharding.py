@@ -15,15 +15,9 @@ from typing import Any, Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmill.functions.expressions import column_named, whole_quotient
+from labelmill.functions.expressions import JSON_OPTIONS, column_named, constant_array, last_at_most, whole_quotient
 from labelmill.llm.corpus import DOC_ID, whole_row
-from labelmill.llm.ordering import (
-    JSON_OPTIONS,
-    constant_array,
-    constant_longs,
-    last_at_most,
-    with_totals_before,
-)
+from labelmill.llm.ordering import constant_longs, with_totals_before
 from labelmill.runtime import cut_lineage
 
 ROW_OVERHEAD_BYTES = 8
