@@ -228,7 +228,7 @@ def _pivot_tiles(followers: DataFrame, minhash: MinHash) -> DataFrame:
 def _crossing_tiles(members: DataFrame, minhash: MinHash) -> DataFrame:
     """Tiles that hold every pair of a bucket but those within its largest component.
 
-    That component gets the last blocks, and every block is paired only with the blocks before these.
+    That component gets the last blocks, and these are not paired with each other.
     """
     components = members.groupBy("bucket", "root").agg(F.sum(_load(minhash)).alias("load"))
     buckets = components.groupBy("bucket").agg(
@@ -237,9 +237,10 @@ def _crossing_tiles(members: DataFrame, minhash: MinHash) -> DataFrame:
         F.ceil((F.sum("load") - F.max("load")) / minhash.block_shingles).alias("n_outside"),
     )
     unsettled = join_summary(members, buckets.where(F.col("n_outside") > 0), "bucket")
-    draw, n_outside = F.xxhash64("node"), F.col("n_outside")
-    block = F.when(F.col("root") == F.col("largest"), n_outside + F.pmod(draw, "n_inside"))
-    return deal_to_tiles(unsettled, F.col("bucket"), block.otherwise(F.pmod(draw, n_outside)), n_outside)
+    is_inside, draw, n_outside = F.col("root") == F.col("largest"), F.xxhash64("node"), F.col("n_outside")
+    block = F.when(is_inside, n_outside + F.pmod(draw, "n_inside")).otherwise(F.pmod(draw, n_outside))
+    n_partners = F.when(is_inside, n_outside).otherwise(n_outside + F.col("n_inside"))
+    return deal_to_tiles(unsettled, F.col("bucket"), block, n_partners)
 
 
 def _links(tiles: DataFrame, nodes: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
