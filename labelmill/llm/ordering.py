@@ -8,30 +8,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelmill.functions.expressions import JSON_OPTIONS, constant_array, last_at_most
+from labelmill.runtime import cut_lineage
 
+_BYTES_PER_SHARE = 2_048
 
-def with_totals_before(df: DataFrame, key: str, amounts: Mapping[str, Column]) -> tuple[DataFrame, dict]:
+
+def with_totals_before(
+    df: DataFrame, key: str, amounts: Mapping[str, Column], row_bytes: Column | None = None
+) -> tuple[DataFrame, dict]:
     """Add, under each name in ``amounts``, the sum of that amount over all earlier rows.
 
     Rows are ordered by the column ``key``, which must not be null; rows with equal keys follow each
-    other in any order. The keys are cut into as many ranges as there are shuffle partitions. Only
-    the first key and the totals of each range are collected, from scans of the key and the amounts.
-    The rows themselves are shuffled once, and come out sorted within their partitions.
+    other in any order. The keys are cut into as many ranges as there are shuffle partitions, of about
+    equal ``row_bytes``. Only the first key and the totals of each range are collected, from a stored
+    copy of the keys and amounts. The rows themselves are shuffled once, and come out sorted within
+    their partitions.
 
     Returns the rows and the grand totals.
     """
     n_ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.lit(1) if row_bytes is None else F.floor(row_bytes / _BYTES_PER_SHARE) + 1
+    narrow = cut_lineage(df.select(key, shares.alias("_shares"), *[amounts[name].alias(name) for name in amounts]))
     first_keys = (
-        df.select(key)
+        narrow.select(F.explode(F.array_repeat(key, F.col("_shares").cast("int"))).alias(key))
         .repartitionByRange(n_ranges, key)
         .groupBy(F.spark_partition_id())
         .agg(F.min(key).alias(key))
         .agg(F.to_json(F.sort_array(F.collect_list(key)), JSON_OPTIONS))
         .first()[0]
     )
-    bounds = constant_array(first_keys, df.schema[key].dataType)
-    ranged = df.withColumn("_range", last_at_most(bounds, F.col(key), n_ranges))
-    sums = ranged.groupBy("_range").agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    own_range = last_at_most(constant_array(first_keys, df.schema[key].dataType), F.col(key), n_ranges)
+    sums = narrow.withColumn("_range", own_range).groupBy("_range").agg(*[F.sum(name).alias(name) for name in amounts])
     by_range = {row["_range"]: row for row in sums.collect()}
 
     so_far = Window.partitionBy("_range").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
@@ -40,7 +47,8 @@ def with_totals_before(df: DataFrame, key: str, amounts: Mapping[str, Column]) -
         in_ranges = (by_range[number][name] if number in by_range else 0 for number in range(n_ranges))
         *offsets, totals[name] = itertools.accumulate(in_ranges, initial=0)
         columns[name] = constant_longs(offsets)[F.col("_range")] + F.sum(amount).over(so_far) - amount
-    return ranged.repartitionById(n_ranges, "_range").withColumns(columns).drop("_range"), totals
+    dealt = df.withColumn("_range", own_range).repartitionById(n_ranges, "_range")
+    return dealt.withColumns(columns).drop("_range"), totals
 
 
 def constant_longs(values: Sequence[int]) -> Column:

@@ -46,20 +46,19 @@ def assign_shards(
     Null is the lowest value of a dimension. Rows in one cell are ordered by ``doc_id``, nulls first,
     so a hot cell is shared among tasks and shards. Repeated rows each get a slot of their own. With
     fewer rows than shards, some shards stay empty. All columns pass through, but for those with the
-    names of the added ones, which are replaced. The metadata is scanned several times and the texts
-    are shuffled once, so ``docs`` should be a stored table.
+    names of the added ones, which are replaced. The texts are scanned twice and shuffled once, and the
+    metadata is scanned more often, so ``docs`` should be a stored table.
     """
     if n_shards < 1 or not dimensions or not 1 <= bits <= min(MAX_BITS, 63 // len(dimensions)):
         raise ValueError(f"Need a shard, a dimension, and 1 to {MAX_BITS} bits for each, 63 in all at most")
     weight = {"rows": F.lit(1), "bytes": document_size()}[balance]
     cells = [cell.alias(f"x{axis}") for axis, cell in enumerate(_quantise(docs, dimensions, bits))]
-    rows = docs.select(
-        whole_row(docs.drop(*ADDED_COLUMNS)).alias("row"), weight.alias("weight"), DOC_ID, *cells
-    )
+    row = whole_row(docs.drop(*ADDED_COLUMNS))
+    rows = docs.select(row.alias("row"), weight.alias("weight"), document_size().alias("size"), DOC_ID, *cells)
     on_curve = with_hilbert_index(rows, [f"x{axis}" for axis in range(len(dimensions))], bits)
-    keyed = on_curve.select("row", "weight", F.struct("curve_index", DOC_ID).alias("key"))
+    keyed = on_curve.select("row", "weight", "size", F.struct("curve_index", DOC_ID).alias("key"))
     amounts = {"rows_before": F.lit(1), "weight_before": F.col("weight")}
-    ordered, totals = with_totals_before(keyed, "key", amounts)
+    ordered, totals = with_totals_before(keyed, "key", amounts, row_bytes=F.col("size"))
 
     # A row goes to the shard that holds the middle of its weight.
     middle = (2 * F.col("weight_before") + F.col("weight")).cast("decimal(20,0)")

@@ -75,7 +75,8 @@ def write_token_files(
         seen = np.flatnonzero(frequencies)
         table = local_frame(spark, {"token_id": seen, "frequency": frequencies[seen]}, "token_id long, frequency long")
         table.coalesce(1).write.parquet(f"{folder}/frequencies")
-        ordered, _ = with_totals_before(encoded, "key", {"start": F.col("n_tokens")})
+        n_tokens = F.col("n_tokens")
+        ordered, _ = with_totals_before(encoded, "key", {"start": n_tokens}, row_bytes=n_tokens * narrow_type.itemsize)
         blocks = _blocks(ordered, spark.sparkContext.broadcast(frequencies), narrow_type, block_tokens)
         blocks.write.options(**_BLOCK_OPTIONS).parquet(f"{folder}/blocks")
 

@@ -24,7 +24,8 @@ from labelmill.sources.paths import exists
 from tests.llm.corpora import smallest_reachable
 from tests.support import frame, physical_plan
 
-PARTS = [*" \n\t\r\x0b\x1c\x85  　.,'!aAbBé1İ語😊́\x00", "  ", "'s", " the", "x" * 40, "<|endoftext|>"]
+CHARACTERS = " \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000.,'!aAbBé1İ語😊\u0301\x00"
+PARTS = [*CHARACTERS, "  ", "'s", " the", "x" * 40, "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=30).map("".join), min_size=1, max_size=6)
 
 
