@@ -1,14 +1,16 @@
 """Running on a cluster: shared scratch space, lineage cuts, caching and concurrent actions."""
 
+import atexit
+import shutil
 import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark import StorageLevel, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,14 +24,15 @@ MAX_CONCURRENT_ACTIONS = 8
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may fall back to a temporary folder.
+    Only a session on a single machine may fall back to a temporary folder, which is removed on exit.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder shared by all executors")
         folder = tempfile.mkdtemp(prefix="labelmill-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -40,10 +43,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A temporary folder under the shared one."""
+    return temporary_folder(spark, f"{shared_folder(spark)}/{purpose}")
+
+
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Make a new folder under the shared one, and remove it when the block ends."""
-    folder = new_folder(spark, purpose)
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Make a new folder whose path starts with ``prefix``, and remove it when the block ends."""
+    folder = f"{prefix}-{uuid.uuid4().hex}"
     file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
     try:
@@ -54,7 +62,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The file system that Spark would use for ``path``, and the path in it."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = JavaClass("org.apache.hadoop.fs.Path", spark._jvm._gateway_client)(path)
     return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
 
 

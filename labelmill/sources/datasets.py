@@ -1,14 +1,20 @@
 """Stored datasets: one location per split, or one Parquet table partitioned by split."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.names import SPLIT
 from labelmill.runtime import map_concurrently
-from labelmill.sources.paths import partition_path, require_replaceable
+from labelmill.sources.outputs import publish, replacing, require_replaceable, staging_beside
+from labelmill.sources.paths import folder_names, partition_path
+
+SPLIT_FOLDER = "labelmill_split"
+# Before a split's name, so that Spark takes no name for null or for a reserved one.
+_NAME_PREFIX = "of-"
 
 
 def read_splits(
@@ -30,9 +36,8 @@ def read_splits(
 
 def store(df: DataFrame, path: str, *partition_cols: str) -> DataFrame:
     """Replace the Parquet table at ``path`` by ``df`` and return the stored rows."""
-    require_replaceable(df.sparkSession, path)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
-    writer.parquet(path, partitionBy=list(partition_cols))
+    with replacing(df.sparkSession, path) as staged:
+        df.write.parquet(staged, partitionBy=list(partition_cols))
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
@@ -43,6 +48,42 @@ def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFra
     return dict(zip(tables, stored))
 
 
+def store_splits(df: DataFrame, path_of: Callable[[str], str], splits: Sequence[str]) -> None:
+    """Store each of ``splits``, even an empty one, as a Parquet table of its own, in one pass."""
+    spark = df.sparkSession
+    with staging_beside(spark, path_of(splits[0])) as staging:
+        df.withColumn(SPLIT_FOLDER, split_folder()).write.parquet(f"{staging}/splits", partitionBy=SPLIT_FOLDER)
+        publish_splits(spark, f"{staging}/splits", path_of, splits, df.limit(0).write.parquet)
+
+
+def split_folder() -> Column:
+    """The value of ``SPLIT_FOLDER`` for a write whose partitions go to ``publish_splits``."""
+    return F.concat_ws("", F.lit(_NAME_PREFIX), SPLIT)
+
+
+def publish_splits(
+    spark: SparkSession,
+    written: str,
+    path_of: Callable[[str], str],
+    splits: Sequence[str],
+    write_empty: Callable[[str], None],
+) -> list[str]:
+    """Publish each split's partition at its own path, and list the splits.
+
+    ``write_empty`` makes the folder for each of ``splits`` that had no rows.
+    """
+    prefix = f"{SPLIT_FOLDER}={_NAME_PREFIX}"
+    found = {unquote(name.removeprefix(prefix)) for name in folder_names(spark, written) if name.startswith(prefix)}
+    folders = {split: partition_path(written, SPLIT_FOLDER, _NAME_PREFIX + split) for split in (*found, *splits)}
+    for split, folder in folders.items():
+        require_replaceable(spark, path_of(split))
+        if split not in found:
+            write_empty(folder)
+    for split, folder in folders.items():
+        publish(spark, folder, path_of(split))
+    return sorted(folders)
+
+
 def replace_split(df: DataFrame, path: str, split: str) -> None:
     """Make ``df`` the whole of one split of a table partitioned by split, leaving the others be.
 

@@ -11,9 +11,6 @@ from labelmill.runtime import hadoop_path
 # The characters that Spark percent-encodes in the name of a partition folder.
 _UNSAFE_IN_NAME = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 _HIDDEN_PREFIX = re.compile(r"^[._]")
-# What Spark leaves in an output folder, whether or not the write finished.
-_SPARK_OUTPUT = re.compile(r"\.?(part-\d+-.+|_SUCCESS.*|_temporary|__magic.*|spark-staging-.+)|\w+=.*")
-_ENTRIES_INSPECTED = 50
 _HOST_AND_PATH = re.compile(r"(?:[a-zA-Z][\w+.-]*:(?://([^/]*))?)?(.*)", re.DOTALL)
 
 
@@ -26,9 +23,9 @@ def partition_path(root: str, column: str, value: str) -> str:
     return f"{root}/{column}={_UNSAFE_IN_NAME.sub(_percent_encoded, value)}"
 
 
-def split_csv_path(folder: str, split: str) -> str:
-    """``<folder>/<split>.csv``. Whatever the split is called, the path stays inside the folder."""
-    name = _UNSAFE_IN_NAME.sub(_percent_encoded, split) + ".csv"
+def split_path(folder: str, split: str, ending: str = ".csv") -> str:
+    """``<folder>/<split><ending>``. Whatever the split is called, the path stays inside the folder."""
+    name = _UNSAFE_IN_NAME.sub(_percent_encoded, split) + ending
     return f"{folder}/{_HIDDEN_PREFIX.sub(_percent_encoded, name)}"
 
 
@@ -48,7 +45,7 @@ def cleaned_csv_path(input_path: str, output_path: str | None = None) -> str:
 
 def require_apart(input_path: str, output_path: str) -> None:
     """Refuse an output that is, holds or lies in the input, since writing would destroy data."""
-    (input_host, source), (output_host, target) = _locate(input_path), _locate(output_path)
+    (input_host, source), (output_host, target) = locate(input_path), locate(output_path)
     same_store = not input_host or not output_host or input_host == output_host
     nested = posixpath.commonpath([source, target]) in (source, target)
     if same_store and (nested or fnmatchcase(target, source)):
@@ -61,24 +58,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to write over anything but earlier Spark output, so a mistyped path costs nothing."""
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder; none if it does not exist."""
     file_system, target = hadoop_path(spark, path)
-    if not file_system.exists(target):
-        return
-    entries = file_system.listStatusIterator(target)
-    for _ in range(_ENTRIES_INSPECTED):
-        if not entries.hasNext():
-            return
-        name = entries.next().getPath().getName()
-        if not _SPARK_OUTPUT.fullmatch(name):
-            raise ValueError(f"Will not replace {path}: {name} is not the output of an earlier run")
+    return [entry.getPath().getName() for entry in file_system.listStatus(target)] if file_system.exists(target) else []
 
 
-def _suffix(path: str) -> str:
-    return posixpath.splitext(path.rstrip("/"))[1]
+def literally(path: str) -> str:
+    """The pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _locate(path: str) -> tuple[str, str]:
+def locate(path: str) -> tuple[str, str]:
+    """The host of a path, if it names one, and the path from the root."""
     host, local_path = _HOST_AND_PATH.fullmatch(path).groups("")
     return host, posixpath.abspath(local_path or "/")
+
+
+def _suffix(path: str) -> str:
+    return posixpath.splitext(path.rstrip("/"))[1]
