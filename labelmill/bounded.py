@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -12,19 +12,20 @@ from labelmill.runtime import cut_lineage
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_COLLECT_BYTES = 512 * 1024 * 1024
 
 
-def collect_if_small(df: DataFrame, max_rows: int) -> list[Row] | None:
-    """Return all rows of ``df``, or ``None`` if it has more than ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    return rows if len(rows) <= max_rows else None
+def collect_if_small(df: DataFrame, max_rows: int, max_bytes: int = MAX_COLLECT_BYTES) -> list[Row] | None:
+    """Return all rows of ``df``, or ``None`` if it has more than ``max_rows`` or ``max_bytes``."""
+    rows = [row for (row,) in _rows_if_small(df, max_rows, max_bytes).collect()]
+    return None if rows and rows[0] is None else rows
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Return all rows of a table that must be small, and fail if it is not."""
     rows = collect_if_small(df, max_rows)
     if rows is None:
-        raise ValueError(f"Expected at most {max_rows} {what}")
+        raise ValueError(f"Expected at most {max_rows} {what}, and at most {MAX_COLLECT_BYTES} bytes")
     return rows
 
 
@@ -33,10 +34,23 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
     Deciding here, before the join is planned, spares the other side its shuffle.
     """
-    table = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if table.num_rows > MAX_BROADCAST_ROWS or table.nbytes > MAX_BROADCAST_BYTES:
+    rows = _rows_if_small(df, MAX_BROADCAST_ROWS, MAX_BROADCAST_BYTES)
+    too_large, *columns = rows.select(F.col("row").isNull(), "row.*").toArrow().columns
+    if any(too_large[:1].to_pylist()):
         return for_skewed_join(df)
-    return F.broadcast(df.sparkSession.createDataFrame(table, df.schema))
+    return F.broadcast(df.sparkSession.createDataFrame(pa.table(columns, df.columns), df.schema))
+
+
+def _rows_if_small(df: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """Each row as one struct, or only nulls if they are too many or too large.
+
+    They are measured on an executor, by the bytes that they print as, before any reaches the driver.
+    """
+    # Spark would warn of a literal window key, though the limit makes one partition safe.
+    row, together = F.col("row"), Window.partitionBy("zero")
+    head = df.select(F.struct("*").alias("row")).limit(max_rows + 1).withColumn("zero", F.spark_partition_id() * 0)
+    n_bytes = F.sum(F.octet_length(row.cast("string"))).over(together)
+    return head.select(F.when((F.count("*").over(together) <= max_rows) & (n_bytes <= max_bytes), row).alias("row"))
 
 
 def for_skewed_join(df: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmill.bounded import collect_if_small, for_skewed_join
+from labelmill.bounded import collect_if_small, for_skewed_join, local_frame
 from labelmill.functions.characters import WORD
 from labelmill.functions.contractions import ENGLISH_EXPANSIONS
 from labelmill.functions.expressions import Lookup, evaluate_once, literal_lookup
@@ -19,7 +19,7 @@ from labelmill.functions.text import lowercase
 from labelmill.functions.tokens import APOSTROPHE_WORDS, JOINED_WORDS, PLAIN_WORDS, TokenKind
 
 MAX_INLINE_ENTRIES = 50_000
-MAX_INLINE_CHARACTERS = 4_000_000
+MAX_INLINE_BYTES = 4_000_000
 MASK = "***"
 
 _WORKING_COLUMNS = ("_looked_up", "_digest", "_entries")
@@ -60,6 +60,10 @@ class Lexicon(ABC):
         counted = df.withColumn(count_col, evaluate_once(self.kind.count_known(text, lookup)))
         return counted.drop(*_WORKING_COLUMNS)
 
+    @abstractmethod
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The ``key`` and ``value`` of each entry."""
+
     @abstractmethod
     def _attach(self, df: DataFrame, text: Column) -> tuple[DataFrame, Column, Lookup]:
         """Return the rows, their text and a lookup that knows at least each row's own tokens."""
@@ -71,6 +75,10 @@ class InlineLexicon(Lexicon):
 
     entries: Mapping[str, str]
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        columns = {"key": list(self.entries), "value": list(self.entries.values())}
+        return local_frame(spark, columns, "key string, value string").coalesce(1)
+
     def rewrite(self, text: Column) -> Column:
         return self.kind.replace(text, literal_lookup(self.entries))
 
@@ -88,6 +96,9 @@ class JoinedLexicon(Lexicon):
 
     table: DataFrame
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        return self.table
+
     def _attach(self, df: DataFrame, text: Column) -> tuple[DataFrame, Column, Lookup]:
         if df.isStreaming:
             raise ValueError("A lexicon this large must be applied to a stream in foreachBatch")
@@ -110,10 +121,8 @@ ENGLISH_CONTRACTIONS = InlineLexicon(APOSTROPHE_WORDS, ENGLISH_EXPANSIONS)
 
 def _load(table: DataFrame, key: Column, value: Column, kind: TokenKind) -> Lexicon:
     pairs = table.select(key.alias("key"), value.alias("value")).dropna()
-    rows = collect_if_small(pairs, MAX_INLINE_ENTRIES)
-    if rows is None or sum(len(row.key) + len(row.value) for row in rows) > MAX_INLINE_CHARACTERS:
-        return JoinedLexicon(kind, pairs)
-    return InlineLexicon(kind, dict(rows))
+    rows = collect_if_small(pairs, MAX_INLINE_ENTRIES, MAX_INLINE_BYTES)
+    return JoinedLexicon(kind, pairs) if rows is None else InlineLexicon(kind, dict(rows))
 
 
 def contraction_lexicon(table: DataFrame) -> Lexicon:

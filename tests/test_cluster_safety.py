@@ -11,7 +11,7 @@ from labelmill.operators.rebalancing import class_weights
 from labelmill.sources.csv_export import write_csv
 from labelmill.sources.datasets import store
 from labelmill.sources.tables import SCHEMAS, read_texts
-from tests.support import frame, physical_plan
+from tests.support import frame, physical_plan, tuples
 
 
 @pytest.fixture
@@ -59,6 +59,12 @@ def test_collecting_too_many_rows_fails_rather_than_truncates(spark):
         bounded.collect_bounded(spark.range(4), 3, "things")
 
 
+def test_wide_rows_are_measured_before_they_are_fetched(spark):
+    wide = spark.range(3).withColumn("text", F.repeat(F.lit("x"), 1_000))
+    assert bounded.collect_if_small(wide, 3, max_bytes=2_000) is None
+    assert sorted(bounded.collect_if_small(wide, 3, max_bytes=4_000)) == wide.collect()
+
+
 def session_on_a_cluster(settings):
     """A made-up session: no cluster is needed to see which folder would be used."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=id)
@@ -83,7 +89,15 @@ def test_a_table_that_fills_the_cores_is_not_shuffled(spark, tmp_path, capsys):
 @pytest.mark.parametrize("write", [store, write_csv])
 def test_only_earlier_output_is_ever_replaced(spark, tmp_path, write):
     (tmp_path / "notes.txt").write_text("keep me")
-    for path in (tmp_path, tmp_path / "notes.txt"):
+    spark.range(1).write.parquet(f"{tmp_path}/of_another_tool")
+    for path in (tmp_path, tmp_path / "notes.txt", tmp_path / "of_another_tool"):
         with pytest.raises(ValueError, match="Will not replace"):
             write(spark.range(1), str(path))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_replaced_output_is_set_aside_rather_than_deleted(spark, tmp_path):
+    store(spark.range(1), f"{tmp_path}/table")
+    assert tuples(store(spark.range(5, 6), f"{tmp_path}/table")) == [(5,)]
+    (earlier,) = tmp_path.glob("_replaced/*/table")
+    assert tuples(spark.read.parquet(str(earlier))) == [(0,)]
