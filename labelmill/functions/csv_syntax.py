@@ -31,9 +31,23 @@ MISSING_MARKERS = (
 )
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
-# A quote opens a field only at its start; elsewhere it is an ordinary character.
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+# A quote opens a field only at its start and if it is closed; elsewhere it is an ordinary character.
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n|\z))++'
 _FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
+# The same grammar for single lines, as RE2 patterns: a line that starts outside quotes and ends inside,
+# and the two ways in which one that starts inside ends there too.
+_IN_QUOTES, _PLAIN = r'(?:[^"]|"")*', r'(?:[^",][^,]*)?'
+_FIELDS_THEN_OPEN = rf'(?:(?:"{_IN_QUOTES}")?{_PLAIN},)*"{_IN_QUOTES}$'
+LINE_OPENS = f"^{_FIELDS_THEN_OPEN}"
+LINE_NEVER_CLOSES = f"^{_IN_QUOTES}$"
+LINE_CLOSES_AND_OPENS = f'^{_IN_QUOTES}"{_PLAIN},{_FIELDS_THEN_OPEN}'
+
+
+def without_byte_order_mark(content: Column) -> Column:
+    """A file's content from its first real character."""
+    return F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
 
 
 def records_of(content: Column) -> Column:
@@ -53,9 +67,8 @@ def fields_of(record: Column) -> Column:
 
 
 def column_names_of(header_record: Column) -> Column:
-    """The names in a header record, ignoring a byte order mark. No header gives no names."""
-    names = fields_of(F.ltrim(header_record, F.lit("\N{ZERO WIDTH NO-BREAK SPACE}")))
-    return F.coalesce(names, F.array())
+    """The names in a header record. No header gives no names."""
+    return F.coalesce(fields_of(header_record), F.array())
 
 
 def value_of(header: Column, fields: Column, name: Column | str) -> Column:

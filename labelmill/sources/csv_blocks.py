@@ -1,87 +1,192 @@
-"""Find the records of a CSV file that is too large for one task.
+"""Find the records of CSV files that are too large for one task, by the grammar of ``csv_syntax``.
 
-A task that starts in the middle of a file cannot tell whether it is inside a quoted field, which is
-why Spark reads multi-line CSV with one task per file. Counting quotes per block settles it.
+A task that starts in the middle of a file cannot tell whether it is inside a quoted field, nor whether
+a quote that it leaves open is ever closed. So a first scan outlines each block under each of those
+four assumptions, and one row of flags per block settles which holds. The second scan parses each
+block where it lies. Only the few records that cross from one block into the next are shuffled.
 """
 
-from pyspark.sql import DataFrame, Window
+import itertools
+from collections.abc import Iterable, Iterator, Set
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from labelmill.bounded import broadcast_if_small
+from labelmill.bounded import broadcast_if_small, local_frame
 from labelmill.functions import csv_syntax
+from labelmill.functions.csv_syntax import LINE_CLOSES_AND_OPENS, LINE_NEVER_CLOSES, LINE_OPENS
 from labelmill.names import SPLIT
-from labelmill.runtime import cut_lineage
+from labelmill.runtime import cut_lineage, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Under a wrong assumption, an edge of a block may be all of it. Longer ones are fetched on demand.
+SHORT_EDGE_BYTES = 64 * 1024
 
-MAX_RECORD_BYTES = 512 * 1024 * 1024
+Block = tuple[str, str, int]
 
+_RECORDS_PER_BATCH = 20_000
 _FILE = ["file_id", SPLIT]
+_CASE = f"file_id string, {SPLIT} string, block long, starts_inside boolean, closed_later boolean"
+_OUTLINE = (
+    f"{_CASE}, ends_inside boolean, closes boolean, has_long_edge boolean, "
+    "head binary, first_position long, first binary, tail_position long, tail binary"
+)
 
 
-def records_from_lines(lines: DataFrame) -> DataFrame:
-    """Turn a scan of ``file_id``, ``split``, ``block`` and a line as ``csv_text`` into records.
+def read_blocks(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Turn a scan of ``file_id``, ``split``, ``block`` and a line as ``csv_text`` into headers and records.
 
     ``block`` is the byte offset of the task's part of the file.
     """
-    records = cut_lineage(_join_broken_lines(_count_odd_lines(lines)))
-    headers = records.groupBy(*_FILE).agg(
-        F.min("position").alias("first"), F.min_by("record", "position").alias("header")
+    lines = lines.withColumn("csv_text", F.col("csv_text").cast("binary"))
+    outlines = _outlines(lines, in_full=frozenset())
+    cases = list(_true_cases(outlines.drop("head", "first", "tail").collect()))
+    if long_edged := {case[:3] for case, _ in cases if case.has_long_edge}:
+        outlines = _outlines(lines, in_full=long_edged)
+
+    names = StructType.fromDDL(_CASE).names
+    columns = {name: [case[name] for case, _ in cases] for name in names} | {"begun_at": [at for _, at in cases]}
+    edges = outlines.join(local_frame(lines.sparkSession, columns, f"{_CASE}, begun_at long"), names)
+    crossing = _crossing_records(edges)
+    firsts = edges.select(*_FILE, F.col("first_position").alias("position"), _as_record(F.col("first")))
+    headers = cut_lineage(
+        firsts.union(crossing)
+        .groupBy(*_FILE)
+        .agg(F.min("position").alias("first"), F.min_by("record", "position").alias("header"))
+        .withColumn("header", csv_syntax.column_names_of(F.col("header")))
     )
-    headers = headers.withColumn("header", csv_syntax.column_names_of(F.col("header")))
-    return (
-        records.join(broadcast_if_small(headers), _FILE)
-        .withColumn("is_header", F.col("position") == F.col("first"))
-        .drop("first")
+    inner = _inner_records(lines, {case[:3]: case[3:5] for case, _ in cases})
+    of_blank_files = headers.where(F.col("first").isNull()).select(*_FILE, "first", F.lit(None))
+    records = (
+        inner.union(crossing)
+        .union(of_blank_files)
+        .join(broadcast_if_small(headers), _FILE)
+        .withColumn("is_header", F.col("position").eqNullSafe(F.col("first")))
     )
+    return headers.drop("first"), records.drop("first")
 
 
-def _count_odd_lines(lines: DataFrame) -> DataFrame:
-    """Mark the lines with an ``odd`` number of quotes, and count those before each line.
+class _Lines:
+    """The lines of one block, and what each does to an open or closed quote."""
 
-    Such a line opens or closes a field that spans lines. The running count over a file is the
-    count within the block plus the totals of the earlier blocks, so no task sees a whole file.
-    """
-    unquoted = F.replace("csv_text", F.lit('"'))
-    lines = lines.withColumn("odd", (F.octet_length("csv_text") - F.octet_length(unquoted)) % 2)
-    # The generated id only orders the lines of one block, which a retried task reads alike.
-    in_block = Window.partitionBy(*_FILE, "block").orderBy("line_id")
-    return (
-        lines.withColumn("line_id", F.monotonically_increasing_id())
-        .join(_carried_into_blocks(lines), [*_FILE, "block"])
-        .select(
-            *_FILE,
-            "odd",
-            F.col("csv_text").alias("record"),
-            (2 * F.col("block") + F.row_number().over(in_block)).alias("position"),
-            (F.col("carried") + F.sum("odd").over(in_block) - F.col("odd")).alias("odd_before"),
+    def __init__(self, block: Block, texts: pa.Array):
+        self.block, self.texts = block, texts
+        self._opens, never_closes, reopens = (
+            pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
+            for pattern in (LINE_OPENS, LINE_NEVER_CLOSES, LINE_CLOSES_AND_OPENS)
         )
-    )
-
-
-def _carried_into_blocks(lines: DataFrame) -> DataFrame:
-    """Count the odd lines before each block.
-
-    A quote that never closes would gather the rest of its file into one record, so it fails here.
-    """
-    file = Window.partitionBy(*_FILE)
-    earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.coalesce(F.sum("odd").over(earlier), F.lit(0))
-    open_for = F.col("block") - F.max(F.when(F.col("odd") > 0, F.col("block"))).over(earlier)
-    unclosed = (F.sum("odd").over(file) % 2 == 1) | ((carried % 2 == 1) & (open_for > MAX_RECORD_BYTES))
-    complaint = F.format_string("A quote is not closed in %s", "file_id")
-    checked = F.when(unclosed, F.raise_error(complaint)).otherwise(carried)
-    blocks = lines.groupBy(*_FILE, "block").agg(F.sum("odd").alias("odd"))
-    return blocks.select(*_FILE, "block", checked.alias("carried"))
-
-
-def _join_broken_lines(lines: DataFrame) -> DataFrame:
-    """Rebuild each record that spans lines: it runs from one odd line to the next."""
-    whole = (F.col("odd") == 0) & (F.col("odd_before") % 2 == 0)
-    record_key = F.when(whole, -F.col("position")).otherwise(F.shiftright("odd_before", 1))
-    parts = F.sort_array(F.collect_list(F.struct("position", "record")))
-    record = F.regexp_replace(F.array_join(parts["record"], "\n"), r"\r\z", "")
-    return (
-        lines.groupBy(*_FILE, record_key.alias("record_key"))
-        .agg(F.min("position").alias("position"), record.alias("record"))
-        .where(F.col("record") != "")
-        .drop("record_key")
-    )
+        self._stays_open = never_closes | reopens
+        self.last_closing = np.flatnonzero(~never_closes).max(initial=-1)
+
+    def position(self, line: int | np.ndarray) -> int | np.ndarray:
+        """A number that orders the lines of a file: a block has at most one line more than bytes."""
+        return 2 * self.block[2] + line
+
+    def record_edges(self, starts_inside: bool, closed_later: bool) -> np.ndarray:
+        """The numbers of the lines before which no quote is open, counting one after the last line."""
+        # A line sets the state whatever it was, or else keeps or flips it.
+        sets = np.concatenate([[True], self._opens == self._stays_open])
+        value = np.concatenate([[starts_inside], self._opens])
+        last_set, flips = np.maximum.accumulate(sets * np.arange(len(sets))), np.cumsum(value & ~sets)
+        inside = value[last_set] ^ ((flips - flips[last_set]) % 2 == 1)
+        if not closed_later:
+            inside[self.last_closing + 1 :] = False
+        return np.flatnonzero(~inside)
+
+    def joined(self, edges: np.ndarray | list[int]) -> pa.Array:
+        """The lines between each two edges as one value."""
+        return pc.binary_join(pa.LargeListArray.from_arrays(edges, self.texts), pa.scalar(b"\n", self.texts.type))
+
+    def filled(self, edges: np.ndarray) -> np.ndarray:
+        """Which of the records between the edges are no empty line."""
+        is_empty = pc.is_in(self.texts.take(edges[:-1]), pa.array([b"", b"\r"], self.texts.type))
+        return np.flatnonzero(~is_empty.to_numpy(zero_copy_only=False))
+
+
+def _by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[_Lines]:
+    """Gather the lines of each block, which a scan gives together and in order."""
+
+    def runs() -> Iterator[tuple[Block, pa.Array]]:
+        for batch in batches:
+            keys = batch.columns[:3]
+            differs = [pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False) for key in keys]
+            for start, stop in itertools.pairwise([0, *np.flatnonzero(np.any(differs, axis=0)) + 1, len(batch)]):
+                yield tuple(key[start].as_py() for key in keys), batch["csv_text"][start:stop]
+
+    for block, own in itertools.groupby(runs(), lambda run: run[0]):
+        yield _Lines(block, pa.concat_arrays([texts.cast(pa.large_binary()) for _, texts in own]))
+
+
+def _outlines(lines: DataFrame, in_full: Set[Block]) -> DataFrame:
+    """For each block and assumption: its ``head``, which ends an earlier record, its ``first`` whole
+    record, and its ``tail``, which begins a record that goes on."""
+    schema = to_arrow_schema(StructType.fromDDL(_OUTLINE))
+
+    def outline(own: _Lines, starts_inside: bool, closed_later: bool) -> dict:
+        edges, n_lines = own.record_edges(starts_inside, closed_later), len(own.texts)
+        row = dict(zip(schema.names, (*own.block, starts_inside, closed_later)))
+        row.update(ends_inside=n_lines not in edges[-1:], closes=bool(own.last_closing >= 0))
+        spans = {"head": [0, edges.min(initial=n_lines)]} if 0 not in edges[:1] else {}
+        for record in own.filled(edges)[:1]:
+            spans["first"], row["first_position"] = edges[record : record + 2], own.position(edges[record])
+        if len(edges) and row["ends_inside"]:
+            spans["tail"], row["tail_position"] = [edges[-1], n_lines], own.position(edges[-1])
+        is_long = any(own.texts[start:stop].nbytes > SHORT_EDGE_BYTES for start, stop in spans.values())
+        if not is_long or own.block in in_full:
+            row.update({name: own.joined(span)[0].as_py() for name, span in spans.items()})
+        return row | {"has_long_edge": is_long}
+
+    def outline_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own in _by_block(batches):
+            cases = itertools.product((False, True), repeat=2)
+            yield pa.RecordBatch.from_pylist([outline(own, *case) for case in cases], schema)
+
+    return cut_lineage(lines.mapInArrow(outline_all, _OUTLINE))
+
+
+def _true_cases(outlines: list[Row]) -> Iterator[tuple[Row, int | None]]:
+    """Each block's outline under the assumption that holds, and where the record open at its start began."""
+    by_case = {row[:5]: row for row in outlines}
+    last_closing = dict(sorted((row[:2], row.block) for row in outlines if row.closes))
+    for file, blocks in itertools.groupby(sorted({row[:3] for row in outlines}), lambda block: block[:2]):
+        inside, begun_at = False, None
+        for block in blocks:
+            case = by_case[(*block, inside, block[2] < last_closing.get(file, -1))]
+            yield case, begun_at
+            inside, begun_at = case.ends_inside, begun_at if case.tail_position is None else case.tail_position
+
+
+def _crossing_records(edges: DataFrame) -> DataFrame:
+    tails = edges.select(*_FILE, F.col("tail_position").alias("position"), "block", F.col("tail").alias("part"))
+    parts = tails.union(edges.select(*_FILE, "begun_at", "block", "head")).where(F.col("part").isNotNull())
+    in_order = F.sort_array(F.collect_list(F.struct("block", F.col("part").cast("string").alias("part"))))
+    return parts.groupBy(*_FILE, "position").agg(_as_record(F.array_join(in_order["part"], "\n")))
+
+
+def _inner_records(lines: DataFrame, cases: dict[Block, tuple[bool, bool]]) -> DataFrame:
+    """The records that lie within one block. There is one case for each file split of the scan."""
+    known = lines.sparkSession.sparkContext.broadcast(cases)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own in _by_block(batches):
+            edges = own.record_edges(*known.value[own.block])
+            for start in range(0, len(edges) - 1, _RECORDS_PER_BATCH):
+                some = edges[start : start + _RECORDS_PER_BATCH + 1]
+                filled = own.filled(some)
+                file = [pa.repeat(name, len(filled)) for name in own.block[:2]]
+                records = own.joined(some).take(filled).cast(pa.binary())
+                yield pa.record_batch([*file, own.position(some[filled]), records], [*_FILE, "position", "record"])
+
+    records = lines.mapInArrow(parse, f"file_id string, {SPLIT} string, position long, record binary")
+    return records.withColumn("record", _as_record(F.col("record")))
+
+
+def _as_record(lines: Column) -> Column:
+    text = lines.cast("string")
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("record")

@@ -17,48 +17,82 @@ problem     null, ``no_text_column`` on all rows of such a file, or ``too_many_f
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
-from labelmill.bounded import collect_bounded
+from labelmill.bounded import local_frame
 from labelmill.functions import csv_syntax
 from labelmill.functions.expressions import column_named, evaluate_once
 from labelmill.names import LABEL, SPLIT, TEXT
-from labelmill.sources.csv_blocks import records_from_lines
+from labelmill.sources.csv_blocks import read_blocks
+from labelmill.sources.paths import literally
+from labelmill.sources.tables import file_stream
 
 NO_TEXT_COLUMN = "no_text_column"
 TOO_MANY_FIELDS = "too_many_fields"
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
-MAX_COLUMNS = 10_000
+FILES_PER_BATCH = 10_000
+QUARANTINE_COLUMNS = ("file_id", SPLIT, "position", "is_header", "problem", "header", "record")
+
+Locations = Mapping[str, str | list[str]]
 
 _FILE = ["file_id", SPLIT]
+_FILE_STATUS = "path string, modificationTime timestamp, length long, content binary"
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Turn a table or stream of ``file_id``, ``split`` and ``csv_text`` into records, in place."""
-    content = F.col("csv_text")
-    header = csv_syntax.column_names_of(csv_syntax.first_record_of(content))
-    records = files.withColumn("header", header).select(
+class Delivery(NamedTuple):
+    """The ``records`` of some files, and their ``headers`` alone: ``file_id``, ``split`` and ``header``."""
+
+    headers: DataFrame
+    records: DataFrame
+
+
+def packed_delivery(files: DataFrame) -> Delivery:
+    """Parse a table of ``file_id``, ``split`` and ``csv_text`` in place."""
+    content = csv_syntax.without_byte_order_mark(F.col("csv_text"))
+    with_header = files.withColumn("header", csv_syntax.column_names_of(csv_syntax.first_record_of(content)))
+    records = with_header.select(
         *_FILE, "header", F.posexplode_outer(csv_syntax.records_of(content)).alias("position", "record")
     )
-    return _cut_fields(records.withColumn("is_header", F.coalesce("position", F.lit(0)) == 0))
+    position = F.col("position").cast("long")
+    records = records.withColumns({"position": position, "is_header": F.coalesce(position, F.lit(0)) == 0})
+    return Delivery(with_header.select(*_FILE, "header"), _cut_fields(records))
 
 
-def read_csv_files(
-    spark: SparkSession, locations: Mapping[str, str], whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """Read the file, folder or pattern given for each split as records.
+def open_delivery(spark: SparkSession, locations: Locations) -> Delivery:
+    """Parse the files, folders or patterns given for each split.
 
-    A file larger than ``whole_file_bytes`` is shared among tasks, quoted line breaks and all; an
-    unclosed quote in it fails the read. Spark does not list files of zero bytes, so those are not
-    reported.
+    A file larger than ``WHOLE_FILE_BYTES`` is shared among tasks, which changes none of its records.
     """
     size = F.col("_metadata.file_size")
-    records = parse_files(_scan(spark.read, locations, size <= whole_file_bytes, wholetext=True))
-    lines = _scan(spark.read, locations, size > whole_file_bytes, lineSep="\n")
-    return records if lines.isEmpty() else records.unionByName(_cut_fields(records_from_lines(lines)))
+    small = _scan(spark, locations, size <= WHOLE_FILE_BYTES, wholetext=True).drop("block")
+    sizes = _listing(spark.read, locations).agg(F.count("*"), F.count_if(F.col("length") > WHOLE_FILE_BYTES))
+    n_scanned, n_large = sizes.first()
+    # Spark lists files of zero bytes, but no scan gives a row for them.
+    listed = [
+        (file, split) for split, path in locations.items() for file in _listing(spark.read, {split: path}).inputFiles()
+    ]
+    if len(listed) > n_scanned:
+        small = small.union(_unscanned(spark, locations, listed).withColumn("csv_text", F.lit("")))
+    delivery = packed_delivery(small)
+    if not n_large:
+        return delivery
+    headers, records = read_blocks(_scan(spark, locations, size > WHOLE_FILE_BYTES, lineSep="\n"))
+    return Delivery(delivery.headers.unionByName(headers), delivery.records.unionByName(_cut_fields(records)))
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """The records of ``packed_delivery``."""
+    return packed_delivery(files).records
+
+
+def read_csv_files(spark: SparkSession, locations: Locations) -> DataFrame:
+    """The records of ``open_delivery``."""
+    return open_delivery(spark, locations).records
 
 
 def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
@@ -67,19 +101,25 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataF
     Values are strings. With ``infer_types``, an extra pass finds the columns that hold only whole
     or only decimal numbers. A record with too many fields fails the read.
     """
-    records = read_csv_files(spark, {"": path})
+    headers, records = open_delivery(spark, {"": path})
+    names = columns_by_split(headers, needs_text=False).get("", (TEXT,))
     complaint = F.format_string("Too many fields in %s: %s", "file_id", "record")
-    table = loaded_table(records.withColumn("problem", F.when(_is_overlong(), F.raise_error(complaint))))
+    rows = records.where(~F.col("is_header") & F.assert_true(~_is_overlong(), complaint).isNull())
+    table = rows.select(*map(column_value, names)).toDF(*string_schema(names).names)
     return _with_inferred_types(table) if infer_types else table
 
 
 def watch_csv_files(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
-    """Stream the files that arrive in each split's folder, for ``parse_files``.
+    """Stream the ``path`` and ``split`` of each file that arrives in a split's folder, without reading it."""
+    return _listing(file_stream(spark).option("maxFilesPerTrigger", FILES_PER_BATCH), locations).select("path", SPLIT)
 
-    Each is read whole, which suits a steady flow of small files. Bulk goes to ``read_csv_files``.
-    """
-    reader = spark.readStream.option("maxFilesPerTrigger", 100_000)
-    return _scan(reader, locations, F.lit(True), wholetext=True).drop("block")
+
+def read_arrived_files(arrivals: DataFrame) -> DataFrame:
+    """The records of one batch of ``watch_csv_files``, which names at most ``FILES_PER_BATCH`` per split."""
+    by_split = arrivals.groupBy(SPLIT).agg(F.collect_list("path")).collect()
+    if not by_split:
+        return parse_files(arrivals.select(F.col("path").alias("file_id"), SPLIT, F.lit("").alias("csv_text")))
+    return read_csv_files(arrivals.sparkSession, {split: list(map(literally, paths)) for split, paths in by_split})
 
 
 def column_value(name: Column | str) -> Column:
@@ -98,28 +138,35 @@ def loaded_examples(records: DataFrame) -> DataFrame:
     return records.where(is_loadable()).select(*_FILE, "position", *values)
 
 
-def loaded_table(records: DataFrame, **replacements: Column) -> DataFrame:
-    """Give the loadable records with every column that an accepted file has, in header order.
-
-    ``replacements`` supplies other values for the named columns.
-    """
+def columns_by_split(headers: DataFrame, needs_text: bool = True) -> dict[str, tuple[str, ...]]:
+    """Every column that an accepted file of each split has, by its mean place in all headers."""
+    accepted = headers.where(F.array_contains("header", TEXT)) if needs_text else headers
     places = (
-        records.where(F.col("is_header") & F.col("problem").isNull())
-        .select(F.posexplode("header").alias("place", "name"))
+        accepted.select(SPLIT, F.posexplode("header").alias("place", "name"))
         .groupBy("name")
-        .agg(F.avg("place").alias("place"))
+        .agg(F.avg("place").alias("place"), F.collect_set(SPLIT).alias("splits"))
     )
-    rows = collect_bounded(places.select("place", "name"), MAX_COLUMNS, "different column names")
-    names = [row.name for row in sorted(rows)] or [TEXT]
-    values = [replacements.get(name, column_value(name)) for name in names]
-    return records.where(is_loadable()).select(*values).toDF(*_distinct_ignoring_case(names))
+    columns = {}
+    for _, name, splits in sorted(places.select("place", "name", "splits").collect()):
+        for split in splits:
+            columns.setdefault(split, []).append(name)
+    return {split: tuple(names) for split, names in columns.items()}
+
+
+def string_schema(names: Sequence[str]) -> StructType:
+    """Strings under these names. A DataFrame cannot hold both ``text`` and ``Text``, so that is ``Text_``."""
+    renamed, taken = {}, set()
+    for name in sorted(names, key=lambda name: name != name.lower()):
+        renamed[name] = name
+        while renamed[name].lower() in taken:
+            renamed[name] += "_"
+        taken.add(renamed[name].lower())
+    return StructType([StructField(renamed[name], StringType()) for name in names])
 
 
 def quarantined(records: DataFrame) -> DataFrame:
     """Give every row with a problem as it was delivered, so that it can be mended and resent."""
-    return records.where(F.col("problem").isNotNull()).select(
-        *_FILE, "position", "is_header", "problem", "header", "record"
-    )
+    return records.where(F.col("problem").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
 def rejected_files(records: DataFrame) -> DataFrame:
@@ -128,17 +175,6 @@ def rejected_files(records: DataFrame) -> DataFrame:
     return records.where(rejected).select(*_FILE, "header")
 
 
-def _distinct_ignoring_case(names: Sequence[str]) -> list[str]:
-    """Spark cannot hold both ``text`` and ``Text``, so the latter becomes ``Text_``."""
-    renamed, taken = {}, set()
-    for name in sorted(names, key=lambda name: name != name.lower()):
-        renamed[name] = name
-        while renamed[name].lower() in taken:
-            renamed[name] += "_"
-        taken.add(renamed[name].lower())
-    return [renamed[name] for name in names]
-
-
 def _with_inferred_types(table: DataFrame) -> DataFrame:
     def narrowest_type(value: Column) -> Column:
         def always(number_type: str) -> Column:
@@ -151,11 +187,9 @@ def _with_inferred_types(table: DataFrame) -> DataFrame:
     return table.select(*[value.cast(found) for value, found in zip(values, types)])
 
 
-def _scan(
-    reader: DataFrameReader | DataStreamReader, locations: Mapping[str, str], keep: Column, **options
-) -> DataFrame:
+def _scan(spark: SparkSession, locations: Locations, keep: Column, **options) -> DataFrame:
     scans = [
-        reader.text(path, recursiveFileLookup=True, **options)
+        spark.read.text(path, recursiveFileLookup=True, **options)
         .where(keep)
         .select(
             F.col("_metadata.file_path").alias("file_id"),
@@ -168,6 +202,24 @@ def _scan(
     return reduce(DataFrame.unionByName, scans)
 
 
+def _listing(reader: DataFrameReader | DataStreamReader, locations: Locations) -> DataFrame:
+    """The ``file_id``, ``split``, ``path`` and ``length`` of each file that has content."""
+    listings = [
+        reader.load(path, "binaryFile", _FILE_STATUS, recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("file_id"), F.lit(split).alias(SPLIT), "path", "length"
+        )
+        for split, path in locations.items()
+    ]
+    return reduce(DataFrame.unionByName, listings)
+
+
+def _unscanned(spark: SparkSession, locations: Locations, listed: Sequence[tuple[str, str]]) -> DataFrame:
+    files = local_frame(spark, dict(zip(_FILE, zip(*listed))), f"file_id string, {SPLIT} string")
+    # A path without a host may be spelled with one slash or three.
+    file_id = F.regexp_replace("file_id", "^([^:/]+):///", "$1:/").alias("file_id")
+    return files.select(file_id, SPLIT).subtract(_listing(spark.read, locations).select(file_id, SPLIT))
+
+
 def _is_overlong() -> Column:
     return ~F.col("is_header") & (F.size("fields") > F.size("header"))
 

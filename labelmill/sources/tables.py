@@ -1,6 +1,7 @@
 """The input tables, each stored as ``<folder>/<name>.parquet``, and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # Timestamps have no zone and mean UTC.
 SCHEMAS = {
@@ -47,10 +48,20 @@ def spread_if_small(scan: DataFrame, *key_cols: str) -> DataFrame:
     return _spread(scan, *key_cols) if _leaves_cores_idle(scan) else scan
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file, however old its modification time.
+
+    By default Spark skips a file that is a week older than the newest one seen, as a backfill may be.
+    The price is that a stream remembers the name of every file that it has read.
+    """
+    return spark.readStream.option("maxFileAge", "3650000d")
+
+
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Follow a table as a stream of its files, with bounded batches for a large backlog."""
     stream = (
-        spark.readStream.schema(SCHEMAS[name])
+        file_stream(spark)
+        .schema(SCHEMAS[name])
         .option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * 1024**3)
         # A file stream takes a single file only through a pattern, and a folder either way.
         .parquet(f"{folder}/{{{name}}}.parquet")

@@ -1,13 +1,19 @@
 """Reading deliveries and writing exports. The corrupted files are made up for the tests."""
 
 import csv
+import random
+from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from labelmill.operators.cleaning import Cleaner
 from labelmill.operators.deliveries import schema_report, split_shapes
 from labelmill.sources import csv_blocks, csv_delivery, csv_export, paths
 from labelmill.sources.tables import SCHEMAS
+from labelmill.streaming.examples import CleanArrivingFiles
 from tests.awkward import awkward_texts, csv_text
 from tests.support import frame, in_id_order, texts, tuples
 
@@ -61,7 +67,8 @@ def tiny_blocks(configure):
 
 
 @pytest.mark.parametrize("whole_file_bytes", [10**9, 100], ids=["whole", "in blocks"])
-def test_files_parse_like_the_csv_module(spark, tmp_path, tiny_blocks, whole_file_bytes):
+def test_files_parse_like_the_csv_module(spark, tmp_path, tiny_blocks, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(csv_delivery, "WHOLE_FILE_BYTES", whole_file_bytes)
     values = [value or "" for value in awkward_texts(400)] + ['many "lines"\n\n' * 500]
     rows = [["id", "text"], *([str(number), value] for number, value in enumerate(values))]
     contents = {"lf.csv": rows, "crlf.csv": rows, "small.csv": rows[:3]}
@@ -69,7 +76,7 @@ def test_files_parse_like_the_csv_module(spark, tmp_path, tiny_blocks, whole_fil
         ending = "\r\n" if name == "crlf.csv" else "\n"
         (tmp_path / name).write_bytes((ending + csv_text(content, ending)).encode())
 
-    found = csv_delivery.read_csv_files(spark, {"train": str(tmp_path)}, whole_file_bytes).collect()
+    found = csv_delivery.read_csv_files(spark, {"train": str(tmp_path)}).collect()
     for name, content in contents.items():
         of_file = sorted((r.position, r.is_header, r.fields) for r in found if r.file_id.endswith("/" + name))
         assert [fields for _, _, fields in of_file] == content
@@ -77,12 +84,57 @@ def test_files_parse_like_the_csv_module(spark, tmp_path, tiny_blocks, whole_fil
     assert all(row.header == rows[0] and row.problem is None for row in found)
 
 
-@pytest.mark.parametrize("n_strays", [1, 2])
-def test_a_stray_quote_cannot_swallow_a_large_file(spark, tmp_path, tiny_blocks, monkeypatch, n_strays):
-    monkeypatch.setattr(csv_blocks, "MAX_RECORD_BYTES", 4_000)
-    (tmp_path / "a.csv").write_text("text\n" + ('5" disk\n' + "a plain line\n" * 1_000) * n_strays)
-    with pytest.raises(PySparkException, match="quote is not closed"):
-        csv_delivery.read_csv_files(spark, {"train": str(tmp_path)}, whole_file_bytes=100).collect()
+def oddly_quoted_files():
+    plain, chance = "a plain line of text,joy\n" * 200, random.Random(5)
+    files = [
+        f'text,emotion\na 5" disk and no more,joy\n{plain}',
+        f'text,emotion\na 5" disk comes first,joy\n{plain}a 3" disk comes last,fear',
+        f'text,emotion\r\n"quoted line breaks\r\n{plain}",joy\r\n{plain}"two short\nlines of text",fear\r',
+        f'text,emotion\n{plain}"this is never closed,joy\n{plain}"",doubled "" only\n',
+        f'\ufeff"two\nlines",text\n{plain}"closed" then more,"reopened\n{plain}",too many\n',
+        "\n\r\n" * 1_500 + f"text\n{plain}",
+        "\n" * 3_000,
+    ]
+    for weights in ([1, 5, 9, 1, 40], [9, 9, 9, 2, 9], [0.05, 5, 9, 1, 40]) * 2:
+        files.append("text,emotion\n" + "".join(chance.choices(['"', ",", "\n", "\r", "éa"], weights, k=4_000)))
+    return files
+
+
+@pytest.mark.parametrize("short_edge_bytes", [64 * 1024, 300], ids=["short edges", "long edges"])
+def test_packed_small_and_large_files_follow_one_grammar(spark, tmp_path, tiny_blocks, monkeypatch, short_edge_bytes):
+    def by_file(records):
+        in_order = records.withColumn("file_id", F.substring_index("file_id", "/", -1).cast("long"))
+        return in_order.orderBy("file_id", "position").drop("position").collect()
+
+    files = [*oddly_quoted_files(), ""]
+    for number, content in enumerate(files):
+        (tmp_path / str(number)).write_bytes(content.encode())
+    rows = [(number, "train", content) for number, content in enumerate(files)]
+    packed = by_file(csv_delivery.parse_files(frame(spark, rows, SCHEMAS["csv_files"])))
+    loadable = Counter(row.file_id for row in packed if not row.is_header and not row.problem)
+    assert [loadable[number] for number in range(5)] == [201, 202, 202, 402, 200]
+
+    monkeypatch.setattr(csv_blocks, "SHORT_EDGE_BYTES", short_edge_bytes)
+    for whole_file_bytes in (10**9, 100):
+        monkeypatch.setattr(csv_delivery, "WHOLE_FILE_BYTES", whole_file_bytes)
+        assert by_file(csv_delivery.read_csv_files(spark, {"train": str(tmp_path)})) == packed
+
+
+def test_watched_files_of_any_size_follow_that_grammar_too(spark, tmp_path, tiny_blocks, monkeypatch):
+    monkeypatch.setattr(csv_delivery, "WHOLE_FILE_BYTES", 5_050)
+    files, inbox = oddly_quoted_files()[:8], tmp_path / "inbox"
+    inbox.mkdir()
+    for number, content in enumerate(files):
+        (inbox / f"file [{number}] 100%.csv").write_bytes(content.encode())
+    job = CleanArrivingFiles(f"{tmp_path}/job")
+    cleaned = job.catch_up(csv_delivery.watch_csv_files(spark, {"train": str(inbox)}))
+
+    packed = csv_delivery.parse_files(frame(spark, [(0, "train", content) for content in files], SCHEMAS["csv_files"]))
+    expected = Cleaner().clean(csv_delivery.loaded_examples(packed))
+    assert tuples(cleaned.select("text", "emotion")) == tuples(expected.select("text", "emotion"))
+    columns = ["is_header", "problem", "header", "record"]
+    quarantine = job.quarantine.read(spark)
+    assert tuples(quarantine.select(columns)) == tuples(csv_delivery.quarantined(packed).select(columns))
 
 
 def test_a_table_is_read_with_all_columns_and_inferred_types(spark, tmp_path):
@@ -121,10 +173,25 @@ def test_a_row_of_only_nulls_survives_an_export(spark, tmp_path, schema):
 
 def test_an_empty_split_is_exported_as_a_header(spark, tmp_path):
     rows = frame(spark, [("train", "a", "joy")], "split string, text string, emotion string")
-    assert csv_export.write_splits(rows, str(tmp_path), ["train", "test"]) == {"train": 1, "test": 0}
+    assert csv_export.write_splits(rows, partial(paths.split_path, tmp_path), ["train", "test"]) == ["test", "train"]
     assert [part.read_text() for part in (tmp_path / "test.csv").glob("*.csv")] == ["text,emotion\n"]
 
 
+def test_any_number_of_oddly_named_splits_is_exported_in_one_pass(spark, tmp_path):
+    names = ["", "../x", "a b+c%20", "[x]{y,z}*", "_hidden", "k=v", "é", *map(str, range(1_001))]
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        return batches
+
+    rows = frame(spark, [(name, f"in {name}") for name in names], "split string, text string").coalesce(1)
+    splits = csv_export.write_splits(rows.mapInArrow(counted, rows.schema), partial(paths.split_path, tmp_path))
+    assert splits == sorted(names) and passes.value == 1
+    read_back = csv_export.read_exported_splits(spark, str(tmp_path), names[:20], "text string")
+    assert tuples(read_back) == tuples(rows.limit(20))
+
+
 @pytest.mark.parametrize(
     ("requested", "resolved"),
     [
@@ -139,7 +206,7 @@ def test_output_naming(requested, resolved):
 
 
 def test_a_split_name_cannot_leave_its_folder():
-    assert paths.split_csv_path("out", "../x") == "out/%2E.%2Fx.csv"
+    assert paths.split_path("out", "../x") == "out/%2E.%2Fx.csv"
     assert paths.partition_path("out", "split", "../x") == "out/split=..%2Fx"
 
 
