@@ -1,6 +1,7 @@
 """Clean CSV files into CSV files."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,16 +9,18 @@ from pyspark.sql import functions as F
 
 from labelmill.names import SPLIT, TEXT
 from labelmill.operators.cleaning import OK, Cleaner
-from labelmill.runtime import cached, map_concurrently
 from labelmill.sources.csv_delivery import (
+    QUARANTINE_COLUMNS,
+    Delivery,
     column_value,
+    columns_by_split,
     is_loadable,
-    loaded_table,
-    quarantined,
-    read_csv_files,
+    open_delivery,
+    string_schema,
 )
-from labelmill.sources.csv_export import read_export, write_csv
-from labelmill.sources.datasets import store
+from labelmill.sources.csv_export import Diversion, read_export, write_splits
+from labelmill.sources.datasets import store_splits
+from labelmill.sources.outputs import require_outside
 from labelmill.sources.paths import beside, cleaned_csv_path, require_apart
 
 
@@ -41,39 +44,46 @@ def clean_csv(
     target = cleaned_csv_path(input_path, output_path)
     for written in (target, _set_aside_path(target)):
         require_apart(input_path, written)
-    return _write(_cleaned(read_csv_files(spark, {"": input_path}), cleaner), target)
+    (names,) = clean_csv_splits(open_delivery(spark, {"": input_path}), {"": target}, cleaner)
+    rows = read_export(spark, target, string_schema(names))
+    return CleanedCsv(target, rows, spark.read.parquet(_set_aside_path(target)))
 
 
 def clean_csv_splits(
-    records: DataFrame, inputs: Mapping[str, str], cleaner: Cleaner = Cleaner()
-) -> dict[str, CleanedCsv]:
-    """Like ``clean_csv``, for the records of several splits. ``inputs`` names each one's input."""
-    cleaned = _cleaned(records, cleaner)
+    delivery: Delivery, targets: Mapping[str, str], cleaner: Cleaner = Cleaner()
+) -> dict[tuple[str, ...], list[str]]:
+    """Like ``clean_csv``, for any number of splits. ``targets`` names each one's output.
 
-    def write(split: str) -> CleanedCsv:
-        return _write(cleaned.where(F.col(SPLIT) == split), cleaned_csv_path(inputs[split]))
+    All splits with the same columns are cleaned in one pass. Returns the splits by their columns.
+    """
+    require_outside([*targets.values(), *map(_set_aside_path, targets.values())], delivery.records)
+    columns, layouts = columns_by_split(delivery.headers), defaultdict(list)
+    for split in targets:
+        layouts[columns.get(split, (TEXT,))].append(split)
+    for names, splits in layouts.items():
+        judged = judge_records(delivery.records.where(F.col(SPLIT).isin(splits)), cleaner)
+        write_judged(judged, names, {split: targets[split] for split in splits})
+    return dict(layouts)
+
+
+def judge_records(records: DataFrame, cleaner: Cleaner) -> DataFrame:
+    """Add ``clean_text`` and ``clean_length``, and make an unusable text the record's ``problem``."""
+    texts = records.withColumn(TEXT, F.when(is_loadable(), column_value(TEXT)))
+    rejection = F.when(is_loadable() & (F.col("status") != OK), F.col("status"))
+    return cleaner.validate(texts).withColumn("problem", F.coalesce("problem", rejection)).drop(TEXT, "status")
 
-    return dict(zip(inputs, map_concurrently(records.sparkSession, write, inputs)))
 
+def write_judged(judged: DataFrame, names: Sequence[str], targets: Mapping[str, str]) -> None:
+    """Write each split's usable records as CSV with these columns, and the others beside it."""
+    splits = list(targets)
 
-def _cleaned(records: DataFrame, cleaner: Cleaner) -> DataFrame:
-    """Add ``clean_text``, and make an unusable text the record's ``problem``."""
-    texts = records.withColumn(TEXT, F.when(is_loadable(), column_value(TEXT)))
-    rejection = F.when(is_loadable() & (F.col("status") != OK), F.col("status"))
-    problem = F.coalesce("problem", rejection)
-    return (
-        cleaner.validate(texts)
-        .withColumns({"problem": problem, "record": F.when(problem.isNotNull(), F.col("record"))})
-        .drop(TEXT, "clean_length", "status")
-    )
-
-
-def _write(records: DataFrame, target: str) -> CleanedCsv:
-    with cached(records):
-        survivors = loaded_table(records, text=F.col("clean_text"))
-        write_csv(survivors, target)
-        set_aside = store(quarantined(records), _set_aside_path(target))
-    return CleanedCsv(target, read_export(records.sparkSession, target, survivors.schema), set_aside)
+    def store_set_aside(rows: DataFrame) -> None:
+        store_splits(rows, lambda split: _set_aside_path(targets[split]), splits)
+
+    has_problem = F.col("problem").isNotNull()
+    columns = {name: F.col("clean_text") if name == TEXT else column_value(name) for name in names}
+    diversion = Diversion(F.when(has_problem, F.struct(*QUARANTINE_COLUMNS)), store_set_aside)
+    write_splits(judged.where(is_loadable() | has_problem), targets.__getitem__, splits, columns, diversion)
 
 
 def _set_aside_path(target: str) -> str:

@@ -1,35 +1,40 @@
 """A first look at delivered splits, before any cleaning."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from labelmill.names import SPLIT, TRAIN
+from labelmill.names import LABEL, SPLIT, TRAIN
 from labelmill.operators import deliveries, lengths, profiling
-from labelmill.operators.filters import in_splits
+from labelmill.operators.filters import in_splits, labelled
 from labelmill.operators.sampling import sample_per_class
-from labelmill.runtime import cached, cut_lineage
-from labelmill.sources.csv_delivery import loaded_examples
+from labelmill.runtime import cut_lineage
+from labelmill.sources.csv_delivery import Delivery, loaded_examples
 from labelmill.sources.datasets import store_all
+from labelmill.sources.outputs import require_outside
 
 
-def explore_splits(records: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Profile CSV records, parsing them once. Stores each report in ``folder`` and returns them.
+def explore_splits(delivery: Delivery, folder: str) -> dict[str, DataFrame]:
+    """Profile delivered CSV. Stores each report in ``folder`` and returns them.
 
-    The reports are ``summary`` (one row per split), ``schema``, ``samples``, ``class_counts``,
-    ``length_histogram`` and ``length_density``.
+    One table of counts by split, class and length feeds ``summary`` (one row per split),
+    ``class_counts``, ``length_histogram`` and ``length_density``. Only ``schema`` and ``samples`` read
+    the records again, and nothing as large as the corpus is cached.
     """
-    with cached(records.drop("record")) as records:
-        examples = loaded_examples(records)
-        counts = cut_lineage(lengths.length_counts(examples))
-        profile = profiling.group_profile(examples)
-        widths = deliveries.split_shapes(records).select(SPLIT, "n_columns")
-        reports = {
-            "summary": profile.join(widths, SPLIT).select(
-                SPLIT, "n_rows", "n_columns", *profile.drop(SPLIT, "n_rows").columns
-            ),
-            "schema": deliveries.schema_report(records),
-            "samples": sample_per_class(in_splits(examples, TRAIN), key_cols=["file_id", "position"]),
-            "class_counts": profiling.class_counts(examples),
-            "length_histogram": lengths.length_histogram(counts).withColumnRenamed("n", "n_rows"),
-            "length_density": lengths.length_density(counts),
-        }
-        return store_all(reports, folder)
+    headers, records = delivery
+    require_outside([folder], records)
+    examples = loaded_examples(records)
+    counts = cut_lineage(lengths.length_counts(examples, [SPLIT, LABEL]))
+    by_length = counts.groupBy(SPLIT, "length").agg(F.sum("n").alias("n"))
+    by_class = labelled(counts).groupBy(SPLIT, LABEL).agg(F.sum("n").alias("n_rows"))
+    profile = profiling.group_profile(counts)
+    reports = {
+        "summary": profile.join(deliveries.column_counts(headers), SPLIT).select(
+            SPLIT, "n_rows", "n_columns", *profile.drop(SPLIT, "n_rows").columns
+        ),
+        "schema": deliveries.schema_report(records),
+        "samples": sample_per_class(in_splits(examples, TRAIN), key_cols=["file_id", "position"]),
+        "class_counts": profiling.in_label_order(by_class),
+        "length_histogram": lengths.length_histogram(by_length).withColumnRenamed("n", "n_rows"),
+        "length_density": lengths.length_density(by_length),
+    }
+    return store_all(reports, folder)

@@ -2,16 +2,20 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from labelmill.functions.expressions import column_named
 from labelmill.names import LABEL, SPLIT, SPLITS, TEXT
 from labelmill.operators.filters import in_splits
 from labelmill.operators.labels import DECODED, decode_labels
 from labelmill.sources.csv_delivery import loaded_examples, quarantined, rejected_files
-from labelmill.sources.csv_export import read_exported_splits, write_splits
+from labelmill.sources.csv_export import Diversion, read_exported_splits, write_splits
 from labelmill.sources.datasets import store
+from labelmill.sources.outputs import require_outside
+from labelmill.sources.paths import split_path
 
 logger = logging.getLogger(__name__)
 
@@ -20,6 +24,7 @@ logger = logging.getLogger(__name__)
 class Ingested:
     """What ``ingest_splits`` stored."""
 
+    rows_read: dict[str, int]
     rows_saved: dict[str, int]
     examples: DataFrame
     bad_labels: DataFrame
@@ -28,19 +33,32 @@ class Ingested:
 def ingest_splits(coded: DataFrame, label_names: DataFrame, folder: str) -> Ingested:
     """Decode the label ids of the three splits and write each as ``<folder>/<split>.csv``.
 
-    Rows whose id is missing or unknown go to the table ``<folder>/bad_labels`` instead.
+    Rows whose id is missing or unknown go to the table ``<folder>/bad_labels`` instead. The input is
+    read once, and counted on the way.
     """
-    decoded = decode_labels(in_splits(coded, *SPLITS), label_names)
+    require_outside([folder], coded, label_names)
+    spark, tally = coded.sparkSession, Observation()
     is_decoded = F.col("status") == DECODED
-    bad_labels = store(decoded.where(~is_decoded).drop(LABEL), f"{folder}/bad_labels")
-    rows_saved = write_splits(decoded.where(is_decoded).select(SPLIT, TEXT, LABEL), folder, SPLITS)
-    schema = f"{TEXT} string, {LABEL} string"
-    examples = read_exported_splits(coded.sparkSession, folder, SPLITS, schema)
-    return Ingested(rows_saved, examples, bad_labels)
+    decoded = decode_labels(in_splits(coded, *SPLITS), label_names).observe(
+        tally,
+        *[F.count_if(F.col(SPLIT) == split).alias(f"{split}_read") for split in SPLITS],
+        *[F.count_if(is_decoded & (F.col(SPLIT) == split)).alias(f"{split}_saved") for split in SPLITS],
+    )
+    bad_row = F.when(~is_decoded, F.struct(*map(column_named, decoded.drop(LABEL).columns)))
+    diversion = Diversion(bad_row, lambda rows: store(rows, f"{folder}/bad_labels"))
+    write_splits(decoded, partial(split_path, folder), SPLITS, {TEXT: F.col(TEXT), LABEL: F.col(LABEL)}, diversion)
+    counts = tally.get
+    return Ingested(
+        {split: counts.get(f"{split}_read", 0) for split in SPLITS},
+        {split: counts.get(f"{split}_saved", 0) for split in SPLITS},
+        read_exported_splits(spark, folder, SPLITS, f"{TEXT} string, {LABEL} string"),
+        spark.read.schema(decoded.drop(LABEL).schema).parquet(f"{folder}/bad_labels"),
+    )
 
 
 def load_delivery(records: DataFrame, report_folder: str) -> DataFrame:
     """Return the examples in CSV records, after storing ``quarantine`` and ``rejected_files``."""
+    require_outside([report_folder], records)
     quarantine = store(quarantined(records), f"{report_folder}/quarantine")
     store(rejected_files(quarantine), f"{report_folder}/rejected_files")
     logger.info("Rejected files and overlong records are listed in %s", report_folder)

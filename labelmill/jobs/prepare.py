@@ -1,20 +1,20 @@
 """Build and refresh the cleaned dataset."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from labelmill.bounded import local_frame
-from labelmill.jobs.clean_files import CleanedCsv, clean_csv_splits
-from labelmill.jobs.ingest import Ingested, ingest_splits
+from labelmill.functions.expressions import sum_or_zero
+from labelmill.jobs.clean_files import judge_records, write_judged
+from labelmill.jobs.ingest import ingest_splits
 from labelmill.names import LABEL, SPLIT, SPLITS, TEXT
 from labelmill.operators.cleaning import REJECTIONS, Cleaner
-from labelmill.operators.filters import in_splits, labelled, select_examples
+from labelmill.operators.filters import labelled, select_examples
 from labelmill.operators.labels import decode_labels
-from labelmill.sources.csv_delivery import read_csv_files
+from labelmill.sources.csv_delivery import is_loadable, read_csv_files
 from labelmill.sources.datasets import replace_split, store
-from labelmill.sources.paths import split_csv_path
+from labelmill.sources.outputs import require_outside
+from labelmill.sources.paths import cleaned_csv_path, split_path
 
 CLEANED_SCHEMA = f"{SPLIT} string, {TEXT} string, {LABEL} string"
 
@@ -24,35 +24,40 @@ def prepare_dataset(
 ) -> DataFrame:
     """Write ``<split>.csv`` and from it ``<split>_clean.csv``, and account for every input row.
 
-    The account is counted from the stored outputs, so a lost or doubled row would show in it. It is
-    stored as ``<folder>/row_account`` and returned. Every write replaces its target, so a run that
-    stopped anywhere is finished by running it again.
+    Each stage is one pass that counts its own rows, so a row lost or doubled between them would show
+    in the account. That is stored as ``<folder>/row_account`` and returned. Every write replaces its
+    target, so a run that stopped anywhere is finished by running it again.
     """
+    spark, tally = coded.sparkSession, Observation()
     ingested = ingest_splits(coded, label_names, folder)
-    raw = {split: split_csv_path(folder, split) for split in SPLITS}
-    cleaned = clean_csv_splits(read_csv_files(coded.sparkSession, raw), raw, cleaner)
-    return store(_row_account(coded, ingested, cleaned), f"{folder}/row_account")
+    raw = {split: split_path(folder, split) for split in SPLITS}
+    fates = [count.alias(f"{split}_{name}") for split in SPLITS for name, count in _fates(split).items()]
+    judged = judge_records(read_csv_files(spark, raw), cleaner).observe(tally, *fates)
+    write_judged(judged, (TEXT, LABEL), {split: cleaned_csv_path(path) for split, path in raw.items()})
+
+    counts = tally.get
+    account = {
+        "n_input": [ingested.rows_read[split] for split in SPLITS],
+        "n_bad_label": [ingested.rows_read[split] - ingested.rows_saved[split] for split in SPLITS],
+        **{name: [counts.get(f"{split}_{name}", 0) for split in SPLITS] for name in _fates(SPLITS[0])},
+    }
+    schema = ", ".join([f"{SPLIT} string", *(f"{name} long" for name in account)])
+    return store(local_frame(spark, {SPLIT: SPLITS, **account}, schema).coalesce(1), f"{folder}/row_account")
 
 
-def _row_account(coded: DataFrame, ingested: Ingested, cleaned: dict[str, CleanedCsv]) -> DataFrame:
-    no_chars = F.lit(0)
-    every_split = local_frame(coded.sparkSession, {SPLIT: SPLITS}, f"{SPLIT} string")
-    entries = [
-        every_split.select(SPLIT, F.lit(None).alias("fate"), no_chars.alias("chars")),
-        in_splits(coded, *SPLITS).select(SPLIT, F.lit("input"), no_chars),
-        ingested.bad_labels.select(SPLIT, F.lit("bad_label"), no_chars),
-    ]
-    for split, csv in cleaned.items():
-        entries.append(csv.set_aside.select(SPLIT, "problem", no_chars))
-        entries.append(csv.rows.select(F.lit(split), F.lit("clean"), F.length(TEXT)))
-    fates = ("input", "bad_label", *REJECTIONS, "clean")
-    counts = [F.count_if(F.col("fate") == fate).alias(f"n_{fate}") for fate in fates]
-    ledger = reduce(DataFrame.union, entries)
-    return ledger.groupBy(SPLIT).agg(*counts, F.sum("chars").alias("clean_chars"))
+def _fates(split: str) -> dict[str, Column]:
+    """Aggregates over judged records: what became of one split's rows."""
+    in_split = F.col(SPLIT) == split
+    return {
+        **{f"n_{status}": F.count_if(in_split & (F.col("problem") == status)) for status in REJECTIONS},
+        "n_clean": F.count_if(in_split & is_loadable()),
+        "clean_chars": sum_or_zero(F.when(in_split & is_loadable(), F.col("clean_length"))),
+    }
 
 
 def store_cleaned(examples: DataFrame, path: str, cleaner: Cleaner = Cleaner()) -> DataFrame:
     """Clean the examples into a Parquet table partitioned by split, and return it."""
+    require_outside([path], examples)
     return store(cleaner.clean(examples.select(SPLIT, TEXT, LABEL)), path, SPLIT)
 
 
@@ -64,6 +69,7 @@ def refresh_split(
     Rows with a bad label are left out. The files of other splits are not touched, and applying a
     delivery again changes nothing. Returns the table afterwards.
     """
+    require_outside([path], delivery, label_names)
     decoded = labelled(decode_labels(delivery, label_names))
     replace_split(cleaner.clean(select_examples(decoded)), path, split)
     return delivery.sparkSession.read.schema(CLEANED_SCHEMA).parquet(path).select(SPLIT, TEXT, LABEL)

@@ -32,6 +32,12 @@ def split_shapes(records: DataFrame) -> DataFrame:
     )
 
 
+def column_counts(headers: DataFrame) -> DataFrame:
+    """Count the different columns of each split's accepted files, from their headers alone."""
+    names = headers.where(F.array_contains("header", TEXT)).select(SPLIT, F.explode("header").alias("name"))
+    return names.groupBy(SPLIT).agg(F.count_distinct("name").alias("n_columns"))
+
+
 def schema_report(records: DataFrame, expected: Mapping[str, str] = EXPECTED_TYPES) -> DataFrame:
     """Compare each file's columns and their types with the ``expected`` ones.
 

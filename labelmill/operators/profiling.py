@@ -51,10 +51,13 @@ def distinct_labels(df: DataFrame, label_col: str = LABEL) -> DataFrame:
 
 def class_counts(df: DataFrame, by: Sequence[str] = (SPLIT,), label_col: str = LABEL) -> DataFrame:
     """Count the classes of each group and number them in code point order."""
+    return in_label_order(class_sizes(df, by, label_col), by, label_col)
+
+
+def in_label_order(sizes: DataFrame, by: Sequence[str] = (SPLIT,), label_col: str = LABEL) -> DataFrame:
+    """Number the rows of ``class_sizes`` within each group."""
     order = F.row_number().over(Window.partitionBy(*by).orderBy(label_col)).cast("long")
-    return class_sizes(df, by, label_col).select(
-        *by, label_col, order.alias("label_order"), "n_rows"
-    )
+    return sizes.select(*by, label_col, order.alias("label_order"), "n_rows")
 
 
 def class_balance(df: DataFrame, by: Sequence[str] = (SPLIT,), label_col: str = LABEL) -> DataFrame:
@@ -72,10 +75,8 @@ def class_balance(df: DataFrame, by: Sequence[str] = (SPLIT,), label_col: str =
     )
 
 
-def group_profile(
-    df: DataFrame, by: Sequence[str] = (SPLIT,), text_col: str = TEXT, label_col: str = LABEL
-) -> DataFrame:
-    """Summarise the size, gaps, classes and text lengths of each group in one row.
+def group_profile(counts: DataFrame, by: Sequence[str] = (SPLIT,), label_col: str = LABEL) -> DataFrame:
+    """Summarise each group's size, gaps, classes and lengths, from ``length_counts`` by group and class.
 
     There may be any number of groups of any size. Ties between classes go to the first name.
     """
@@ -87,7 +88,7 @@ def group_profile(
         return F.min_by(label, F.when(label.isNotNull(), F.struct(order, label)))
 
     return (
-        with_ranks(length_counts(df, [*by, label_col], text_col), by)
+        with_ranks(counts, by)
         .withColumns({"class_size": F.sum(n).over(in_class), "nth": F.row_number().over(in_class)})
         .groupBy(*by)
         .agg(

@@ -5,7 +5,9 @@ A query that writes returns what its files hold. ``output`` names where they go.
 per split, for the same jobs.
 """
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,9 @@ from labelmill.operators.filters import in_splits
 from labelmill.plans.side_tables import stored_cleaner
 from labelmill.runtime import new_folder
 from labelmill.sources import csv_export
-from labelmill.sources.csv_delivery import parse_files
-from labelmill.sources.paths import split_csv_path
+from labelmill.sources.csv_delivery import packed_delivery, parse_files
+from labelmill.sources.outputs import require_outside
+from labelmill.sources.paths import split_path
 from labelmill.sources.tables import read_table, read_texts
 
 
@@ -48,6 +51,7 @@ def write_csv(spark: SparkSession, sf_dir: str, output: str | None = None) -> Da
     """Export the examples as standard CSV."""
     examples = read_table(spark, sf_dir, "examples")
     path = output or f"{new_folder(spark, 'export')}/examples.csv"
+    require_outside([path], examples)
     csv_export.write_csv(examples, path)
     return csv_export.read_export(spark, path, examples.schema)
 
@@ -55,8 +59,9 @@ def write_csv(spark: SparkSession, sf_dir: str, output: str | None = None) -> Da
 def write_splits(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Export the texts and emotions of the examples as one CSV dataset per split."""
     examples = read_table(spark, sf_dir, "examples").select(SPLIT, TEXT, LABEL)
-    folder, splits = output or new_folder(spark, "splits"), csv_export.split_names(examples)
-    csv_export.write_splits(examples, folder, splits)
+    folder = output or new_folder(spark, "splits")
+    require_outside([folder], examples)
+    splits = csv_export.write_splits(examples, partial(split_path, folder))
     return csv_export.read_exported_splits(spark, folder, splits, f"{TEXT} string, {LABEL} string")
 
 
@@ -79,23 +84,26 @@ def split_shapes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def explore_splits(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Store all reports on the uncleaned delivery and return the summary of each split."""
     folder = output or new_folder(spark, "exploration")
-    return explore.explore_splits(_delivered_records(spark, sf_dir), folder)["summary"]
+    return explore.explore_splits(packed_delivery(read_texts(spark, sf_dir, "csv_files")), folder)["summary"]
 
 
 def clean_csv(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Clean the delivered files of each split into ``<split>_clean.csv``."""
-    folder = output or new_folder(spark, "cleaned-csv")
-    splits = csv_export.split_names(read_table(spark, sf_dir, "csv_files"))
-    cleaned = clean_files.clean_csv_splits(
-        _delivered_records(spark, sf_dir),
-        {split: split_csv_path(folder, split) for split in splits},
+    folder, ending = output or new_folder(spark, "cleaned-csv"), "_clean.csv"
+    splits = read_table(spark, sf_dir, "csv_files").select(SPLIT).distinct().collect()
+    layouts = clean_files.clean_csv_splits(
+        packed_delivery(read_texts(spark, sf_dir, "csv_files")),
+        {split: split_path(folder, split, ending) for (split,) in splits},
         stored_cleaner(spark, sf_dir),
     )
-    written = [
-        csv.rows.select(F.lit(split), TEXT, LABEL if LABEL in csv.rows.columns else F.lit(None))
-        for split, csv in cleaned.items()
-    ]
-    return reduce(DataFrame.union, written, empty_frame(spark, prepare.CLEANED_SCHEMA))
+
+    def written(names: Sequence[str], splits: Sequence[str]) -> DataFrame:
+        columns = [name if name in (TEXT, LABEL) else f"other_{place}" for place, name in enumerate(names)]
+        schema = ", ".join(f"{name} string" for name in columns)
+        rows = csv_export.read_exported_splits(spark, folder, splits, schema, ending)
+        return rows.select(SPLIT, TEXT, LABEL if LABEL in names else F.lit(None))
+
+    return reduce(DataFrame.union, starmap(written, layouts.items()), empty_frame(spark, prepare.CLEANED_SCHEMA))
 
 
 def prepare_dataset(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:

@@ -69,7 +69,8 @@ def text_defect_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Profile emotions and text lengths per feed."""
-    feeds = profiling.group_profile(read_table(spark, sf_dir, "examples"), by=["source_id"])
+    counts = lengths.length_counts(read_table(spark, sf_dir, "examples"), ["source_id", LABEL])
+    feeds = profiling.group_profile(counts, by=["source_id"])
     return feeds.drop("missing_cells", "smallest_class").withColumnRenamed(
         "largest_class", "top_emotion"
     )

@@ -5,76 +5,133 @@ written as an empty field; every other value survives unchanged.
 """
 
 import logging
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from labelmill.bounded import collect_bounded, empty_frame
-from labelmill.functions.expressions import column_named
+from labelmill.bounded import empty_frame
+from labelmill.functions.expressions import JSON_OPTIONS, column_named
 from labelmill.names import SPLIT
-from labelmill.runtime import map_concurrently
-from labelmill.sources.paths import require_replaceable, split_csv_path
+from labelmill.sources.datasets import SPLIT_FOLDER, publish_splits, split_folder
+from labelmill.sources.outputs import replacing, staging_beside
+from labelmill.sources.paths import exists, split_path
 
 logger = logging.getLogger(__name__)
 
 # Files with quoted line breaks are read fastest by one task each, so they are kept small.
 RECORDS_PER_FILE = 200_000
-MAX_SPLITS = 1_000
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_DIVERTED = "diverted"
+
+
+class Diversion(NamedTuple):
+    """Rows to leave out of an export: those where the struct ``row`` is not null. ``keep`` gets them."""
+
+    row: Column
+    keep: Callable[[DataFrame], object]
 
 
 def write_csv(df: DataFrame, path: str) -> int:
     """Replace ``path`` by an export of ``df``, creating missing folders. Returns the row count."""
-    require_replaceable(df.sparkSession, path)
-    # A lone empty field would be an empty line, which readers skip, so it is written in quotes.
-    is_one_column = len(df.columns) == 1
-    if is_one_column:
-        df = df.select(F.coalesce(column_named(*df.columns).cast("string"), F.lit(""))).toDF(*df.columns)
     written = Observation()
-    df.observe(written, F.count("*").alias("n_rows")).write.options(
-        **_DIALECT,
-        emptyValue='""' if is_one_column else "",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=RECORDS_PER_FILE,
-    ).csv(path, mode="overwrite")
+    with replacing(df.sparkSession, path) as staged:
+        _write(df.observe(written, F.count("*").alias("n_rows")), _by_name(df), staged)
     n_rows = written.get.get("n_rows", 0)
     logger.info("Wrote %d rows to %s", n_rows, path)
     return n_rows
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_export(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read an export with its types. Only the empty field is null; words such as NA are text."""
     # Left at its default, the last option makes the parser drop NUL characters in quoted fields.
     options = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
     return spark.read.options(**options).csv(path, schema)
 
 
-def split_names(df: DataFrame) -> list[str]:
-    """List the splits that occur in a table."""
-    return sorted(row[0] for row in collect_bounded(df.select(SPLIT).distinct(), MAX_SPLITS, "splits"))
+def write_splits(
+    df: DataFrame,
+    path_of: Callable[[str], str],
+    splits: Sequence[str] = (),
+    columns: Mapping[str, Column] | None = None,
+    diversion: Diversion | None = None,
+) -> list[str]:
+    """Export each split to ``path_of(split)`` in one pass over ``df``, and list the splits written.
+
+    Those in ``splits`` are exported even without rows. ``columns`` are the header names and their
+    values, by default all but the split. The paths must lie in one file system.
+    """
+    spark, columns = df.sparkSession, dict(columns or _by_name(df.drop(SPLIT)))
+    folder, headers_only = split_folder(), dict.fromkeys(columns, F.lit(""))
+    if diversion:
+        # Diverted rows ride along as JSON in a folder of their own, which spares them a second pass.
+        is_diverted, carrier = diversion.row.isNotNull(), next(iter(columns))
+        as_json = F.to_json(diversion.row, JSON_OPTIONS)
+        folder = F.when(is_diverted, _DIVERTED).otherwise(folder)
+        columns[carrier] = F.when(is_diverted, as_json).otherwise(columns[carrier].cast("string"))
+    with staging_beside(spark, path_of(splits[0] if splits else "")) as staging:
+        written = f"{staging}/splits"
+        _write(df, columns, written, folder)
+        if diversion:
+            diversion.keep(_diverted(spark, written, len(columns), df.select(diversion.row).schema[0].dataType))
+        return publish_splits(spark, written, path_of, splits, lambda path: _write(spark.range(0), headers_only, path))
 
 
-def write_splits(df: DataFrame, folder: str, splits: Sequence[str]) -> dict[str, int]:
-    """Export each split, even an empty one, as ``<folder>/<split>.csv``. Returns the row counts."""
+def read_exported_splits(
+    spark: SparkSession, folder: str, splits: Sequence[str], schema: str, ending: str = ".csv"
+) -> DataFrame:
+    """Read the exports ``<folder>/<split><ending>`` in one scan, with ``split`` as the first column."""
+    if not splits:
+        return empty_frame(spark, f"{SPLIT} string, {schema}")
+    rows = read_export(spark, [split_path(folder, split, ending) for split in splits], schema)
+    name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+    # The name was percent-encoded once for the folder, and once more for the URI.
+    for _ in range(2):
+        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return rows.select(F.left(name, F.length(name) - len(ending)).alias(SPLIT), "*")
 
-    def export(split: str) -> int:
-        rows = df.where(F.col(SPLIT) == split).drop(SPLIT)
-        return write_csv(rows, split_csv_path(folder, split))
 
-    return dict(zip(splits, map_concurrently(df.sparkSession, export, splits)))
+def _by_name(df: DataFrame) -> dict[str, Column]:
+    return {name: column_named(name) for name in df.columns}
 
 
-def read_exported_splits(
-    spark: SparkSession, folder: str, splits: Sequence[str], schema: str
-) -> DataFrame:
-    """Read what ``write_splits`` wrote as one table, with ``split`` as its first column."""
-    exports = [
-        read_export(spark, split_csv_path(folder, split), schema).select(F.lit(split).alias(SPLIT), "*")
-        for split in splits
-    ]
-    return reduce(DataFrame.unionByName, exports, empty_frame(spark, f"{SPLIT} string, {schema}"))
+def _write(df: DataFrame, columns: Mapping[str, Column], path: str, folder: Column | None = None) -> None:
+    # A lone empty field would be an empty line, which readers skip, so it is written in quotes.
+    is_one_column = len(columns) == 1
+    if is_one_column:
+        columns = {name: F.coalesce(value.cast("string"), F.lit("")) for name, value in columns.items()}
+    by = {} if folder is None else {SPLIT_FOLDER: folder}
+    writer = df.select(*[value.alias(name) for name, value in {**columns, **by}.items()]).write.options(
+        **_DIALECT,
+        emptyValue='""' if is_one_column else "",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        maxRecordsPerFile=RECORDS_PER_FILE,
+    )
+    with _telling_apart(df.sparkSession, list(columns)):
+        writer.partitionBy(*by).csv(path)
+
+
+@contextmanager
+def _telling_apart(spark: SparkSession, names: Sequence[str]) -> Iterator[None]:
+    """Spark writes both ``text`` and ``Text`` only while it minds case."""
+    setting = "spark.sql.caseSensitive"
+    if len({name.lower() for name in names}) == len(names):
+        yield
+        return
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, earlier)
+
+
+def _diverted(spark: SparkSession, written: str, n_columns: int, row_type: StructType) -> DataFrame:
+    path, schema = f"{written}/{SPLIT_FOLDER}={_DIVERTED}", ", ".join(f"c{n} string" for n in range(n_columns))
+    carried = read_export(spark, path, schema) if exists(spark, path) else empty_frame(spark, schema)
+    return carried.select(F.inline(F.array(F.from_json("c0", row_type, JSON_OPTIONS))))

@@ -61,7 +61,7 @@ def test_preparing_again_after_a_stop_accounts_for_every_row(spark, published, t
 
     command = ["prepare", *published, f"--output={tmp_path}"]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(clean_files, "store", stop)
+        patch.setattr(clean_files, "store_splits", stop)
         main(command)
     main(command)
     assert tuples(spark.read.parquet(f"{tmp_path}/row_account")) == [
@@ -89,6 +89,58 @@ def test_clean_csv_passes_other_columns_through_and_spares_its_input(spark, tmp_
     assert source.read_text() == content
 
 
+def test_clean_csv_keeps_names_that_differ_in_case_and_reports_empty_files(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text("text,split,Text\nim long enough to stay,x,AS IS\n")
+    (tmp_path / "in/no bytes.csv").touch()
+    cleaned = clean_files.clean_csv(spark, f"{tmp_path}/in")
+    assert csv_rows(tmp_path / "in_clean") == [("text", "split", "Text"), ("i am long enough to stay", "x", "AS IS")]
+    assert tuples(cleaned.rows) == csv_rows(tmp_path / "in_clean")[1:]
+    (rejected,) = cleaned.set_aside.collect()
+    assert rejected.file_id.endswith("in/no%20bytes.csv") and rejected.problem == "no_text_column"
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "ingest --split=train={0} --label-names=names --output={0}",
+        "prepare --split=train=raw --label-names={0}/names --output={0}",
+        "refresh --split=test={0} --label-names=names --output={0}/inside",
+        "load-csv --split=train={0}/*.csv --output=file://{0}",
+        "explore --split=train={0} --output={0}",
+        "watch-csv --split=train={0} --output={0}/job",
+        "baseline --examples=examples --rules={0}/rules --output={0}",
+        "classify --requests=requests --model={0} --output={0}",
+        "encode --examples={0} --label-names=names --subwords=pieces --output={0}",
+        "score --examples=examples --label-names=names --subwords=pieces --checkpoint={0}/m.onnx --output={0}",
+        "query oversample --tables={0} --output={0}/examples.parquet",
+        "query lowercase --tables={0} --save-as={0}/examples.parquet",
+    ],
+    ids=lambda command: command.split()[0],
+)
+def test_no_command_writes_over_its_input(spark, tmp_path, command):
+    with pytest.raises(ValueError, match="overlaps"):
+        main(command.format(tmp_path).split())
+
+
+def test_a_job_refuses_the_folder_that_its_input_was_read_from(spark, tmp_path):
+    rows = [("train", "a text that is long enough", "joy")]
+    stored = prepare.store_cleaned(frame(spark, rows, prepare.CLEANED_SCHEMA), f"{tmp_path}/my table")
+    with pytest.raises(ValueError, match="overlaps"):
+        prepare.store_cleaned(stored, f"{tmp_path}/my table/")
+    assert tuples(stored) == rows
+
+
+def test_a_failed_refresh_leaves_the_old_split_readable(spark, tmp_path):
+    rows = [("test", "an older text of the split", "joy")]
+    prepare.store_cleaned(frame(spark, rows, prepare.CLEANED_SCHEMA), str(tmp_path))
+    unreadable = spark.range(1).selectExpr("string(raise_error('unreadable')) AS text", "id AS label")
+    with pytest.raises(PySparkException, match="unreadable"):
+        prepare.refresh_split(unreadable, frame(spark, NAMES, "label long, emotion string"), str(tmp_path), "test")
+    assert tuples(spark.read.parquet(str(tmp_path)).select("split", "text", "emotion")) == rows
+    assert not list(tmp_path.glob(".staging*"))
+
+
 def test_a_refresh_replaces_only_the_delivered_splits(spark, published, tmp_path):
     rows = [(split, f"an older text of {split}", "joy") for split in (*CODED, "other")]
     prepare.store_cleaned(frame(spark, rows, prepare.CLEANED_SCHEMA), str(tmp_path))

@@ -52,7 +52,7 @@ def test_distances_from_train(examples):
 
 
 def test_class_ties_go_to_the_first_name(examples):
-    profile = profiling.group_profile(examples)
+    profile = profiling.group_profile(lengths.length_counts(examples, ["split", "emotion"]))
     assert tuples(profile.select("split", "n_classes", "largest_class", "smallest_class")) == [
         ("flat", 2, "a", "a"),
         ("null", 0, None, None),
