@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from labelmill.jobs.inference import publish_naive_bayes
 from labelmill.plans.side_tables import stored_cleaner
 from labelmill.runtime import new_folder
-from labelmill.sources.model_store import load_classifier
+from labelmill.sources.model_store import load_classifier, load_cleaner
 from labelmill.sources.tables import read_table, read_texts, stream_table
 from labelmill.streaming.examples import CleanArrivingFiles, ProfileClasses
 from labelmill.streaming.job import has_started
@@ -25,7 +25,7 @@ def stream_validate_text(spark: SparkSession, sf_dir: str, output: str | None =
 def stream_clean_csv(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Append the cleaned records of each arriving CSV file to the cleaned dataset, once."""
     folder = output or new_folder(spark, "cleaned-files")
-    job = CleanArrivingFiles(folder, stored_cleaner(spark, sf_dir), file_id_type="long")
+    job = CleanArrivingFiles(folder, stored_cleaner(spark, sf_dir), packed=True)
     return job.catch_up(stream_table(spark, sf_dir, "csv_files"))
 
 
@@ -45,11 +45,11 @@ def stream_rejection_counts(
 
 def stream_classify(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Answer each usable request once, with a naive Bayes model saved before the first start."""
-    folder, cleaner = output or new_folder(spark, "answers"), stored_cleaner(spark, sf_dir)
+    folder = output or new_folder(spark, "answers")
     model = f"{folder}/model"
     if not has_started(spark, folder):
-        publish_naive_bayes(read_texts(spark, sf_dir, "examples"), model, cleaner)
-    job = ClassifyRequests(folder, load_classifier(spark, model), cleaner)
+        publish_naive_bayes(read_texts(spark, sf_dir, "examples"), model, stored_cleaner(spark, sf_dir))
+    job = ClassifyRequests(folder, load_classifier(spark, model), load_cleaner(spark, model))
     return job.catch_up(stream_table(spark, sf_dir, "text_requests"))
 
 

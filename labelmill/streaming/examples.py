@@ -6,33 +6,33 @@ from pyspark.sql import functions as F
 from labelmill.names import LABEL, SPLIT, TEXT
 from labelmill.operators.cleaning import OK, Cleaner
 from labelmill.runtime import cached
-from labelmill.sources.csv_delivery import loaded_examples, parse_files, quarantined
-from labelmill.sources.datasets import store
-from labelmill.streaming.job import BATCH, BatchedTable, StreamJob, read_or_empty
+from labelmill.sources.csv_delivery import loaded_examples, parse_files, quarantined, read_arrived_files
+from labelmill.streaming.job import BATCH, BatchedTable, StreamJob
 
 
 class CleanArrivingFiles(StreamJob):
     """Append the cleaned records of each new CSV file to the table ``cleaned``, by split.
 
-    Files without a text column and overlong records go to ``quarantine`` and never stop the job.
-    ``file_id_type`` is ``string`` for the paths of ``watch_csv_files``.
+    Files without a text column and overlong records go to ``quarantine`` and never stop the job. The
+    stream is that of ``watch_csv_files``, or with ``packed`` one of rows that each hold a whole file.
     """
 
-    def __init__(self, folder: str, cleaner: Cleaner = Cleaner(), file_id_type: str = "string"):
+    def __init__(self, folder: str, cleaner: Cleaner = Cleaner(), packed: bool = False):
         super().__init__(folder)
-        file = f"file_id {file_id_type}, {SPLIT} string"
+        self._parse = parse_files if packed else read_arrived_files
+        file = f"file_id {'long' if packed else 'string'}, {SPLIT} string"
         self.cleaned = BatchedTable(
             f"{folder}/cleaned", f"{file}, {TEXT} string, {LABEL} string", [SPLIT]
         )
         self.quarantine = BatchedTable(
             f"{folder}/quarantine",
-            f"{file}, position int, is_header boolean, problem string, header array<string>, "
+            f"{file}, position long, is_header boolean, problem string, header array<string>, "
             "record string",
         )
         self._cleaner = cleaner
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_files(batch)) as records:
+        with cached(self._parse(batch)) as records:
             examples = loaded_examples(records).drop("position")
             self.cleaned.write(self._cleaner.clean(examples), batch_id)
             self.quarantine.write(quarantined(records), batch_id)
@@ -44,35 +44,37 @@ class CleanArrivingFiles(StreamJob):
 class ProfileClasses(StreamJob):
     """Keep the table ``profile`` current: rows seen and kept, and cleaned lengths, per class.
 
-    The state is one row per split and class, whatever the number of examples.
+    Each batch adds its sums to those of the batch before and publishes a new version of the table, of
+    one row per split and class. Readers take the highest ``batch_id``, and never find it half written.
     """
 
-    output_mode = "complete"
-    _SCHEMA = (
-        f"{SPLIT} string, {LABEL} string, n_seen long, n_kept long, "
-        "mean_len double, min_len long, max_len long"
-    )
-
     def __init__(self, folder: str, cleaner: Cleaner = Cleaner()):
         super().__init__(folder)
-        self._cleaner = cleaner
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        kept_length = F.when(F.col("status") == OK, F.col("clean_length"))
-        return (
-            self._cleaner.validate(stream)
-            .groupBy(SPLIT, LABEL)
-            .agg(
-                F.count("*").alias("n_seen"),
-                F.count(kept_length).alias("n_kept"),
-                F.avg(kept_length).alias("mean_len"),
-                F.min(kept_length).alias("min_len"),
-                F.max(kept_length).alias("max_len"),
-            )
+        self.profile = BatchedTable(
+            f"{folder}/profile",
+            f"{SPLIT} string, {LABEL} string, n_seen long, n_kept long, "
+            "mean_len double, min_len long, max_len long, total_len long",
         )
+        self._cleaner = cleaner
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        store(batch, f"{self.folder}/profile")
+        is_kept = F.col("status") == OK
+        kept_length = F.when(is_kept, F.col("clean_length"))
+        rows = self._cleaner.validate(batch).select(
+            SPLIT,
+            LABEL,
+            F.lit(1).alias("n_seen"),
+            is_kept.cast("long").alias("n_kept"),
+            *[kept_length.alias(name) for name in ("min_len", "max_len", "total_len")],
+        )
+        before = self.profile.previous_batch(batch.sparkSession, batch_id).drop("mean_len")
+        merged = [
+            *[F.sum(name).alias(name) for name in ("n_seen", "n_kept", "total_len")],
+            F.try_divide(F.sum("total_len"), F.sum("n_kept")).alias("mean_len"),
+            F.min("min_len").alias("min_len"),
+            F.max("max_len").alias("max_len"),
+        ]
+        self.profile.write(rows.unionByName(before).groupBy(SPLIT, LABEL).agg(*merged), batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, f"{self.folder}/profile", self._SCHEMA)
+        return self.profile.latest(spark).drop("total_len")

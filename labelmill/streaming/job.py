@@ -9,12 +9,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labelmill.bounded import empty_frame
 from labelmill.sources.datasets import store
-from labelmill.sources.paths import exists
+from labelmill.sources.paths import exists, folder_names
 
 BATCH = "batch_id"
 _CHECKPOINT = "checkpoint"
@@ -25,14 +24,6 @@ def has_started(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{_CHECKPOINT}")
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a Parquet table that no batch may have written yet."""
-    empty = empty_frame(spark, schema)
-    if not exists(spark, path):
-        return empty
-    return spark.read.schema(schema).parquet(path).select(empty.columns)
-
-
 @dataclass(frozen=True)
 class BatchedTable:
     """A Parquet table with one partition per micro-batch."""
@@ -47,7 +38,10 @@ class BatchedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows, each with its ``batch_id``."""
-        return read_or_empty(spark, self.path, f"{self.schema}, {BATCH} long")
+        empty = empty_frame(spark, f"{self.schema}, {BATCH} long")
+        if not exists(spark, self.path):
+            return empty
+        return spark.read.schema(empty.schema).parquet(self.path).select(empty.columns)
 
     def previous_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The rows of the batch before this one, which must exist unless this is the first."""
@@ -55,32 +49,19 @@ class BatchedTable:
             return empty_frame(spark, self.schema)
         return spark.read.schema(self.schema).parquet(f"{self.path}/{BATCH}={batch_id - 1}")
 
-    def earlier_rows(self, keys: DataFrame, batch_id: int) -> DataFrame:
-        """The rows of earlier batches that have one of ``keys``, each with its ``batch_id``.
-
-        The range of each key column is pushed into the scan, which skips row groups outside it.
-        """
-        if batch_id == 0:
-            return empty_frame(keys.sparkSession, f"{self.schema}, {BATCH} long")
-        rows = self.read(keys.sparkSession).where(F.col(BATCH) < batch_id)
-        ranges = keys.agg(*[F.struct(F.min(name), F.max(name)) for name in keys.columns]).first()
-        for name, (low, high) in zip(keys.columns, ranges):
-            rows = rows.where(F.col(name).between(low, high))
-        return rows.join(keys, keys.columns, "left_semi")
+    def latest(self, spark: SparkSession) -> DataFrame:
+        """The rows of the last batch that was written in full; none before the first."""
+        prefix, names = f"{BATCH}=", folder_names(spark, self.path)
+        batch_ids = [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+        return self.previous_batch(spark, max(batch_ids, default=-1) + 1)
 
 
 class StreamJob(ABC):
     """A streaming job whose tables and checkpoint all lie in ``folder``."""
 
-    output_mode = "append"
-
     def __init__(self, folder: str):
         self.folder = folder
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that needs Spark's streaming state, if any."""
-        return stream
-
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch. Doing so again must change nothing."""
@@ -93,9 +74,7 @@ class StreamJob(ABC):
         """Start or resume. Poll at ``interval``, or without one stop when the input is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.write_batch)
+            stream.writeStream.foreachBatch(self.write_batch)
             .option("checkpointLocation", f"{self.folder}/{_CHECKPOINT}")
             .trigger(**trigger)
             .start()

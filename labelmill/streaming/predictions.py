@@ -7,68 +7,71 @@ from labelmill.functions.expressions import rows_from
 from labelmill.names import KEY, LABEL, SPLIT
 from labelmill.operators import evaluation
 from labelmill.operators.evaluation import RECENCY, RUN
+from labelmill.operators.filters import labelled
 from labelmill.runtime import cached
-from labelmill.sources.datasets import store
-from labelmill.streaming.job import BATCH, BatchedTable, StreamJob, read_or_empty
-
-_METRICS = f"{RUN} long, {SPLIT} string, n_scored long, accuracy double, macro_f1 double"
+from labelmill.streaming.job import BatchedTable, StreamJob
+from labelmill.streaming.keyed_table import KeyedTable
 
 
 class TrackMetrics(StreamJob):
-    """Keep the accuracy and macro-F1 of each run and split current in the table ``metrics``.
+    """Keep the accuracy and macro-F1 of each run and split current: each batch publishes ``metrics`` anew.
 
     A batch upserts its predictions into ``predictions`` where they are newer than the stored ones.
     Each upsert adds one to a cell of the ``confusion`` counts and takes one from the cell of the
-    answer that it replaces, so earlier predictions are never aggregated again.
+    answer that it replaces, so earlier predictions are never aggregated again. The first batch
+    stores the examples' true classes by key, and no later one reads ``examples``.
     """
 
     def __init__(self, folder: str, examples: DataFrame):
         super().__init__(folder)
-        self.predictions = BatchedTable(
+        self.truth = KeyedTable(f"{folder}/truth", f"{KEY} long, {SPLIT} string, {LABEL} string", [KEY])
+        self.predictions = KeyedTable(
             f"{folder}/predictions",
             f"{RUN} long, {KEY} long, scored_at timestamp_ntz, prediction_id long, predicted string",
+            [RUN, KEY],
         )
         self.confusion = BatchedTable(
             f"{folder}/confusion",
             f"{RUN} long, {SPLIT} string, {LABEL} string, predicted string, n_rows long",
         )
+        self.metrics = BatchedTable(
+            f"{folder}/metrics", f"{RUN} long, {SPLIT} string, n_scored long, accuracy double, macro_f1 double"
+        )
         self._examples = examples
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        upserts = self._upsert(batch, batch_id)
+        if batch_id == 0:
+            self.truth.upsert(labelled(self._examples).select(KEY, SPLIT, LABEL), batch_id)
+        latest = evaluation.latest_predictions(batch.select(RUN, KEY, *RECENCY, "predicted"))
+        with cached(latest) as arrived, cached(self._winners(arrived, batch_id)) as winners:
+            self.predictions.upsert(winners, batch_id)
+            counts = self.confusion.write(self._confusion_after(winners, batch_id), batch_id)
+        self.metrics.write(evaluation.overall_metrics(counts), batch_id)
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        return self.metrics.latest(spark)
+
+    def _winners(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The predictions that are newer than the stored ones, each with the answer that it ``replaced``."""
+        standing = self.predictions.lookup(arrived.select(RUN, KEY), batch_id).select(
+            RUN, KEY, F.struct(*RECENCY).alias("since"), F.col("predicted").alias("replaced")
+        )
+        is_newer = F.col("since").isNull() | (F.struct(*RECENCY) > F.col("since"))
+        return arrived.join(standing, [RUN, KEY], "left").where(is_newer).drop("since")
+
+    def _confusion_after(self, winners: DataFrame, batch_id: int) -> DataFrame:
         moves = rows_from(
             [
                 {"predicted": F.col("predicted"), "n_rows": 1},
                 {"predicted": F.col("replaced"), "n_rows": -1},
             ]
         )
-        before = self.confusion.previous_batch(batch.sparkSession, batch_id)
-        counts = (
-            evaluation.with_truth(upserts.select(RUN, KEY, moves), self._examples)
+        truth = self.truth.lookup(winners.select(KEY).distinct(), before_batch=1)
+        return (
+            evaluation.with_truth(winners.select(RUN, KEY, moves), truth)
             .drop(KEY)
-            .unionByName(before)
+            .unionByName(self.confusion.previous_batch(winners.sparkSession, batch_id))
             .groupBy(RUN, SPLIT, LABEL, "predicted")
             .agg(F.sum("n_rows").alias("n_rows"))
             .where(F.col("n_rows") != 0)
         )
-        stored = self.confusion.write(counts, batch_id)
-        store(evaluation.overall_metrics(stored), f"{self.folder}/metrics")
-
-    def current_predictions(self, spark: SparkSession) -> DataFrame:
-        """The prediction that stands for each run and example."""
-        return evaluation.latest_predictions(self.predictions.read(spark).drop(BATCH))
-
-    def result(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, f"{self.folder}/metrics", _METRICS)
-
-    def _upsert(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's predictions that win, each with the answer that it ``replaced``."""
-        latest = evaluation.latest_predictions(batch.select(RUN, KEY, *RECENCY, "predicted"))
-        with cached(latest) as arrived:
-            earlier = self.predictions.earlier_rows(arrived.select(RUN, KEY), batch_id)
-            standing = evaluation.latest_predictions(earlier).select(
-                RUN, KEY, F.struct(*RECENCY).alias("since"), F.col("predicted").alias("replaced")
-            )
-            is_newer = F.col("since").isNull() | (F.struct(*RECENCY) > F.col("since"))
-            winners = arrived.join(standing, [RUN, KEY], "left").where(is_newer).drop("since")
-            return self.predictions.write(winners, batch_id)

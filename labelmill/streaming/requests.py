@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from labelmill.names import TEXT
 from labelmill.operators.cleaning import OK, Cleaner
-from labelmill.operators.evaluation import latest_rows
 from labelmill.operators.linear_model import TextClassifier
 from labelmill.runtime import cached
 from labelmill.streaming.job import BATCH, BatchedTable, StreamJob
+from labelmill.streaming.keyed_table import KeyedTable
 
 REQUEST = "request_id"
 LATE_AFTER = "INTERVAL 10 MINUTES"
@@ -47,8 +47,8 @@ class CountRejections(StreamJob):
     def __init__(self, folder: str, cleaner: Cleaner = Cleaner()):
         super().__init__(folder)
         hour = "event_date date, event_hour long, status string"
-        self.requests = BatchedTable(f"{folder}/requests", f"{REQUEST} long, {hour}, late boolean")
-        self.hours = BatchedTable(f"{folder}/hours", f"{hour}, n_requests long, n_late long")
+        self.requests = KeyedTable(f"{folder}/requests", f"{REQUEST} long", [REQUEST])
+        self.hours = KeyedTable(f"{folder}/hours", f"{hour}, n_requests long, n_late long", self._HOUR)
         self._cleaner = cleaner
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -60,51 +60,47 @@ class CountRejections(StreamJob):
             "status",
             (F.col("received_at") > F.col("sent_at") + F.expr(LATE_AFTER)).alias("late"),
         )
-        new = self.requests.write(_first_arrivals(events, batch, self.requests, batch_id), batch_id)
-        added = new.groupBy(*self._HOUR).agg(
-            F.count("*").alias("n_requests"), F.count_if("late").alias("n_late")
-        )
-        before = self._current(self.hours.earlier_rows(added.select(*self._HOUR), batch_id))
-        totals = [F.sum(name).alias(name) for name in ("n_requests", "n_late")]
-        self.hours.write(added.unionByName(before).groupBy(*self._HOUR).agg(*totals), batch_id)
+        with cached(_first_arrivals(events, batch, self.requests, batch_id)) as new:
+            self.requests.upsert(new.select(REQUEST), batch_id)
+            added = new.groupBy(*self._HOUR).agg(F.count("*").alias("n_requests"), F.count_if("late").alias("n_late"))
+            before = self.hours.lookup(added.select(*self._HOUR), batch_id)
+            totals = [F.sum(name).alias(name) for name in ("n_requests", "n_late")]
+            self.hours.upsert(added.unionByName(before).groupBy(*self._HOUR).agg(*totals), batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return self._current(self.hours.read(spark))
-
-    def _current(self, hours: DataFrame) -> DataFrame:
-        return latest_rows(hours, self._HOUR, [BATCH]).drop(BATCH)
+        return self.hours.read(spark)
 
 
 class ClassifyRequests(StreamJob):
     """Merge one answer per usable request into the table ``answers``, keyed by request id.
 
-    The table itself remembers which requests were answered, so the job needs no streaming state
-    and a repeated delivery is not scored again, however late it comes.
+    The table ``answered`` remembers their ids, so the job needs no streaming state and a repeated
+    delivery is not scored again, however late it comes.
     """
 
     def __init__(self, folder: str, classifier: TextClassifier, cleaner: Cleaner = Cleaner()):
         super().__init__(folder)
         schema = f"{REQUEST} long, source_id long, predicted string, probability double"
         self.answers = BatchedTable(f"{folder}/answers", schema)
+        self.answered = KeyedTable(f"{folder}/answered", f"{REQUEST} long", [REQUEST])
         self._classifier = classifier
         self._cleaner = cleaner
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         usable = self._cleaner.clean(batch.select(REQUEST, "source_id", TEXT))
-        new = _first_arrivals(usable, batch, self.answers, batch_id)
-        self.answers.write(self._classifier.predict(new).drop(TEXT), batch_id)
+        new = _first_arrivals(usable, batch, self.answered, batch_id)
+        stored = self.answers.write(self._classifier.predict(new).drop(TEXT), batch_id)
+        self.answered.upsert(stored.select(REQUEST), batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self.answers.read(spark).drop(BATCH)
 
 
-def _first_arrivals(
-    rows: DataFrame, batch: DataFrame, table: BatchedTable, batch_id: int
-) -> DataFrame:
+def _first_arrivals(rows: DataFrame, batch: DataFrame, table: KeyedTable, batch_id: int) -> DataFrame:
     """Of ``rows``, derived from ``batch``, keep one per request that ``table`` does not hold yet.
 
     Unlike streaming deduplication, this drops repeats within each task first, so a flood of copies
     of one request does not pile up on one reducer.
     """
-    known = table.earlier_rows(batch.select(REQUEST).distinct(), batch_id)
+    known = table.lookup(batch.select(REQUEST).distinct(), batch_id)
     return rows.dropDuplicates([REQUEST]).join(known, REQUEST, "left_anti")

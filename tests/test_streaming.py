@@ -1,6 +1,8 @@
 """Streaming jobs give the batch result, however their input is cut up and wherever they stop."""
 
+import os
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,10 +14,17 @@ from labelmill.plans import streams_sql
 from labelmill.plans.side_tables import stored_cleaner
 from labelmill.sources.model_store import load_classifier
 from labelmill.sources.tables import read_table, stream_table
+from labelmill.streaming import keyed_table
 from labelmill.streaming.examples import CleanArrivingFiles, ProfileClasses
 from labelmill.streaming.predictions import TrackMetrics
 from labelmill.streaming.requests import ClassifyRequests, CountRejections, ValidateRequests
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, frame, tuples, write_table
+
+
+def date_back(file, years):
+    """Make a file look as if it had been moved in from an archive."""
+    then = time.time() - years * 366 * 24 * 3_600
+    os.utime(file, (then, then))
 
 
 @pytest.fixture
@@ -30,7 +39,8 @@ def folder(tmp_path):
 
 @pytest.fixture
 def check(spark, awkward_tables, tmp_path, monkeypatch):
-    """Deliver a table in three shuffled parts, and crash after writing the second one."""
+    """Deliver a table in three shuffled parts, each dated a year before the last, and crash after the second."""
+    monkeypatch.setattr(keyed_table, "ROWS_PER_RANGE", 100)
 
     def run(job, table_name, sql):
         table = pq.read_table(f"{awkward_tables}/{table_name}.parquet")
@@ -40,6 +50,7 @@ def check(spark, awkward_tables, tmp_path, monkeypatch):
 
         def deliver(part):
             pq.write_table(table.take(order[part::3]), inbox / f"{part}.parquet")
+            date_back(inbox / f"{part}.parquet", part)
             return job.catch_up(stream_table(spark, str(tmp_path), table_name))
 
         def write_then_crash(batch, batch_id):
@@ -78,7 +89,7 @@ def test_the_class_profile_stays_current(check, folder, cleaner):
 
 
 def test_bad_files_are_quarantined_without_stopping_the_stream(spark, check, folder, cleaner):
-    job = CleanArrivingFiles(folder, cleaner, file_id_type="long")
+    job = CleanArrivingFiles(folder, cleaner, packed=True)
     check(job, "csv_files", streams_sql.STREAM_CLEAN_CSV)
     problems = job.quarantine.read(spark).select("problem").distinct()
     assert tuples(problems) == [("no_text_column",), ("too_many_fields",)]
@@ -88,16 +99,45 @@ def test_newer_predictions_withdraw_older_ones(spark, check, folder, awkward_tab
     job = TrackMetrics(folder, read_table(spark, awkward_tables, "examples"))
     check(job, "predictions", streams_sql.STREAM_MODEL_METRICS)
     keys = read_table(spark, awkward_tables, "predictions").select("run_id", "example_id")
-    assert job.current_predictions(spark).count() == keys.distinct().count()
+    assert job.predictions.read(spark).count() == keys.distinct().count()
 
 
 def test_a_watched_folder_yields_each_file_once(spark, tmp_path, folder):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    for name in ("first", "second"):
+    for age, name in enumerate(("first", "second")):
         (inbox / f"{name}.csv").write_text(f'emotion,text\njoy,"im the {name}\nfile"\n')
+        date_back(inbox / f"{name}.csv", age)
         main(["watch-csv", f"--split=train={inbox}", f"--output={folder}"])
     assert tuples(CleanArrivingFiles(folder).result(spark).drop("file_id")) == [
         ("train", "i am the first file", "joy"),
         ("train", "i am the second file", "joy"),
     ]
+
+
+def test_a_query_resumes_from_its_output_even_with_a_lexicon_too_large_to_inline(spark, tmp_path, folder):
+    tables = tmp_path / "tables"
+    (tables / "examples.parquet").mkdir(parents=True)
+    write_table(tables, "contraction_forms", [(f"w{number}'s", "a long expansion") for number in range(50_001)])
+    for number, text in enumerate(["w7's", "w50000's too"]):
+        write_table(tmp_path, "examples", [(number, "train", None, text, "joy")])
+        (tmp_path / "examples.parquet").rename(tables / f"examples.parquet/{number}.parquet")
+        main(["query", "stream_class_profile", f"--tables={tables}", f"--output={folder}"])
+    job = ProfileClasses(folder)
+    assert tuples(job.result(spark)) == [("train", "joy", 2, 2, 18.0, 16, 20)]
+    assert tuples(job.profile.read(spark).select("batch_id", "n_seen")) == [(0, 1), (1, 2)]
+
+
+def test_a_batch_reads_only_the_key_ranges_that_it_touches(spark, folder, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_RANGE", 50)
+    table = keyed_table.KeyedTable(folder, "id long, seen_in long", ["id"])
+    for batch_id in range(10):
+        new, late = range(30 * batch_id, 30 * batch_id + 30), [3] if batch_id else []
+        known = table.lookup(frame(spark, [(key * 10**15,) for key in (*late, *new)], "id long"), batch_id)
+        assert tuples(known) == [(key * 10**15, batch_id - 1) for key in late]
+        assert len(known.inputFiles()) <= 2
+        table.upsert(frame(spark, [(key * 10**15, batch_id) for key in (*late, *new)], table.schema), batch_id)
+    rows = table.read(spark)
+    assert sorted(tuples(rows)) == [(key * 10**15, 9 if key == 3 else key // 30) for key in range(300)]
+    sizes = [row["count"] for row in rows.groupBy("_metadata.file_path").count().collect()]
+    assert max(sizes) <= 50 and len(sizes) <= 18
