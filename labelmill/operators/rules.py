@@ -7,17 +7,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmill.bounded import collect_bounded
 from labelmill.functions.expressions import column_named, evaluate_once
 from labelmill.functions.rules import Rule, rewrite
+from labelmill.runtime import cut_lineage
 
-MAX_RULES = 2_000
 RULES_PER_PROJECTION = 40
+RULES_PER_PLAN = 25 * RULES_PER_PROJECTION
 
 
 def load_rules(table: DataFrame) -> tuple[Rule, ...]:
     """Read and check a table of ``rule_no``, ``regex`` and ``replacement``, in rule order."""
-    rows = collect_bounded(table.select("rule_no", "regex", "replacement"), MAX_RULES, "rules")
+    rows = table.select("rule_no", "regex", "replacement").collect()
     rules = tuple(Rule(row.regex, row.replacement) for row in sorted(rows))
     check_rules(table.sparkSession, rules)
     return rules
@@ -25,9 +25,11 @@ def load_rules(table: DataFrame) -> tuple[Rule, ...]:
 
 def check_rules(spark: SparkSession, rules: Sequence[Rule]) -> None:
     """Fail on a bad pattern or group number now, rather than when some text first matches."""
-    if rules and not _all_valid(spark, rules):
-        culprit = next(rule for rule in rules if not _all_valid(spark, [rule]))
-        raise ValueError(f"Invalid rule: {culprit.regex!r} -> {culprit.replacement!r}")
+    for start in range(0, len(rules), RULES_PER_PLAN):
+        some = rules[start : start + RULES_PER_PLAN]
+        if not _all_valid(spark, some):
+            culprit = next(rule for rule in some if not _all_valid(spark, [rule]))
+            raise ValueError(f"Invalid rule: {culprit.regex!r} -> {culprit.replacement!r}")
 
 
 def _all_valid(spark: SparkSession, rules: Sequence[Rule]) -> bool:
@@ -43,10 +45,13 @@ def _all_valid(spark: SparkSession, rules: Sequence[Rule]) -> bool:
 def apply_rules(df: DataFrame, rules: Sequence[Rule], text: Column, output_col: str) -> DataFrame:
     """Rewrite ``text`` into ``output_col`` with each rule in turn, without a shuffle.
 
-    A long list is spread over several projections, since one expression cannot nest that deep.
+    A long list is spread over several projections, since one expression cannot nest that deep. Nor
+    can a plan, so the rows are stored after every ``RULES_PER_PLAN`` rules.
     """
     df = df.withColumn(output_col, text)
     for start in range(0, len(rules), RULES_PER_PROJECTION):
+        if start and start % RULES_PER_PLAN == 0 and not df.isStreaming:
+            df = cut_lineage(df)
         rewritten = rewrite(column_named(output_col), rules[start : start + RULES_PER_PROJECTION])
         df = df.withColumn(output_col, evaluate_once(rewritten))
     return df

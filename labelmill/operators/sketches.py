@@ -5,10 +5,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelmill.functions.expressions import rows_from
+from labelmill.functions.expressions import evaluate_once, rows_from
 from labelmill.functions.terms import bigrams, terms, unigrams
 from labelmill.names import SPLIT, TEXT
-from labelmill.operators.vocabulary import top_terms
 from labelmill.runtime import cut_lineage
 
 # Sketches are merged in this many groups first, so that no task has to merge those of all tasks.
@@ -17,6 +16,7 @@ MERGE_GROUPS = 512
 # A frequent-items sketch with m slots is off by at most 3.5 / m of the total, and fills 3/4 of them.
 _ERROR_TIMES_SLOTS = 3.5
 _LOAD_FACTOR = 0.75
+_CANDIDATES_PER_RANK = 50
 
 
 def approx_distinct_terms(
@@ -48,14 +48,18 @@ def approx_top_terms(
 ) -> DataFrame:
     """Rank the ``size`` most frequent terms; counts are off by at most ``error`` of the total.
 
-    The sketch reports only terms that stand out from its error. Should there be too few of those,
-    the terms are counted exactly instead.
+    The sketch reports only terms that stand out from its error. Should there be too few of those, any
+    other term is as good as the next within that error, and the remaining ranks go to the most frequent
+    of a bounded set of candidates.
     """
     summary = cut_lineage(_frequent_terms(df, size, error, text_col))
-    total_terms = summary.select("total_terms").scalar().alias("total_terms")
-    if summary.where(F.size("leaders") == size).isEmpty():
-        count = F.col("term_count").alias("approx_count")
-        return top_terms(df, text_col, size).select("term_rank", "term", count, total_terms)
+    reported = F.aggregate("leaders.minus_count", F.lit(0).cast("long"), lambda total, count: total - count)
+    if short := summary.where((F.size("leaders") < size) & (reported < F.col("total_terms"))).first():
+        one_in = max(1, short.n_distinct // (_CANDIDATES_PER_RANK * size))
+        summary = summary.withColumn("fillers", _leading_candidates(df, size, one_in, text_col).scalar())
+        fillers = F.filter("fillers", lambda entry: ~F.array_contains("leaders.term", entry["term"]))
+        filled = F.sort_array(F.slice(F.concat("leaders", fillers), 1, size))
+        summary = summary.withColumn("leaders", evaluate_once(filled))
     return summary.select("total_terms", F.posexplode("leaders").alias("position", "entry")).select(
         (F.col("position") + 1).cast("long").alias("term_rank"),
         "entry.term",
@@ -64,8 +68,16 @@ def approx_top_terms(
     )
 
 
+def _leading_candidates(df: DataFrame, size: int, one_in: int, text_col: str) -> DataFrame:
+    """One array: the most frequent of the terms that a hash picks, one in so many, counted exactly."""
+    occurrences = df.select(F.explode(terms(F.col(text_col))).alias("term"))
+    counts = occurrences.where(F.xxhash64("term") % one_in == 0).groupBy("term").count()
+    entries = counts.select(F.struct((-F.col("count")).alias("minus_count"), "term").alias("entry"))
+    return entries.orderBy("entry").limit(size).agg(F.sort_array(F.collect_list("entry")))
+
+
 def _frequent_terms(df: DataFrame, size: int, error: float, text_col: str) -> DataFrame:
-    """One row, unless there is no term at all: ``total_terms`` and up to ``size`` ``leaders``."""
+    """One row, unless there is no term at all: ``total_terms``, ``n_distinct`` and up to ``size`` ``leaders``."""
     # Spare candidates let ties at the cut go by term.
     n_candidates = 4 * size
     slots = 2 ** math.ceil(math.log2(max(_ERROR_TIMES_SLOTS / error, n_candidates / _LOAD_FACTOR)))
@@ -80,11 +92,15 @@ def _frequent_terms(df: DataFrame, size: int, error: float, text_col: str) -> Da
         _with_merge_group(df)
         .select("merge_group", F.explode(terms(F.col(text_col))).alias("term"))
         .groupBy("merge_group")
-        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
+        .agg(F.count("*").alias("n"), sketch.alias("sketch"), F.hll_sketch_agg("term").alias("distinct"))
         # Without a key, an empty partition would emit an untyped sketch that Spark cannot merge.
         .groupBy(F.lit(True).alias("whole"))
-        .agg(F.sum("n").alias("total_terms"), merged.alias("sketch"))
-        .select("total_terms", F.slice(F.sort_array(candidates), 1, size).alias("leaders"))
+        .agg(
+            F.sum("n").alias("total_terms"),
+            F.hll_sketch_estimate(F.hll_union_agg("distinct")).alias("n_distinct"),
+            merged.alias("sketch"),
+        )
+        .select("total_terms", "n_distinct", F.slice(F.sort_array(candidates), 1, size).alias("leaders"))
     )
 
 

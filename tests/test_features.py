@@ -1,6 +1,8 @@
 """TF-IDF features and term sketches."""
 
 import math
+import re
+from collections import Counter
 
 import pytest
 
@@ -9,7 +11,7 @@ from labelmill.operators.vocabulary import Vocabulary, term_weights, top_terms
 from labelmill.plans import features
 from labelmill.sources.tables import read_table, read_texts
 from tests import brute_force
-from tests.support import frame, physical_plan, stored_rows, texts, tuples
+from tests.support import frame, physical_plan, physical_plan, stored_rows, texts, tuples
 
 
 def term_counts(folder, split):
@@ -69,13 +71,18 @@ def test_top_terms_stay_within_the_stated_error(spark, tables, size, error):
     assert max(exact.values()) <= least_returned + 2 * allowed
 
 
-def test_top_terms_are_counted_exactly_when_too_few_stand_out(spark):
-    rows = texts(spark, ["common"] * 5_000 + [f"rare{number:04}" for number in range(5_000)])
-    assert tuples(sketches.approx_top_terms(rows, size=3, error=0.1)) == [
-        (1, "common", 5_000, 10_000),
-        (2, "rare0000", 1, 10_000),
-        (3, "rare0001", 1, 10_000),
-    ]
+def test_a_long_tail_fills_the_ranks_from_a_bounded_set_of_candidates(spark, capsys):
+    exact = {"common": 5_000} | {f"rare{number:04}": 1 + number % 3 for number in range(5_000)}
+    top = sketches.approx_top_terms(texts(spark, Counter(exact).elements()), size=5, error=0.1)
+    rows = tuples(top)
+    assert [row[0] for row in rows] == [1, 2, 3, 4, 5] and len({row[1] for row in rows}) == 5
+    assert rows[0][1] == "common" and abs(rows[0][2] - 5_000) <= 1_500
+    assert all(count == exact[term] == 3 and total == 14_999 for _, term, count, total in rows[1:])
+    assert re.search(r"Filter \(+xxhash64\(term", physical_plan(top, capsys))
+
+
+def test_fewer_terms_than_ranks_are_all_listed(spark):
+    assert tuples(sketches.approx_top_terms(texts(spark, ["aa", "bb", "aa"]))) == [(1, "aa", 2, 3), (2, "bb", 1, 3)]
 
 
 def test_sketches_of_texts_without_terms_are_empty(spark):

@@ -89,6 +89,11 @@ def test_rule_syntax(spark, regex, replacement, text, expected):
     assert rewritten(spark, [Rule(regex, replacement)], text) == expected
 
 
+def test_a_table_may_hold_any_number_of_rules(spark):
+    chain = [(number, f"^{number}$", str(number + 1)) for number in range(2_001)]
+    assert rewritten(spark, rules.load_rules(frame(spark, chain, RULES)), "0") == "2001"
+
+
 def test_a_long_list_of_rules_still_plans(spark):
     chain = [Rule(f"^{number}$", str(number + 1)) for number in range(400)]
     assert rewritten(spark, chain, "0") == "400"
