@@ -17,6 +17,9 @@ from labelmill.runtime import cut_lineage
 _ORDINARY_WORD = r"\A\p{L}{4,40}\z"
 _WORD_PAIR = r"\A\p{L}+ \p{L}+\z"
 
+# English contractions that are other words once their apostrophe is gone.
+REAL_WORDS = ("cant", "hell", "id", "ill", "its", "lets", "shed", "shell", "wed", "well", "were", "whore", "wont")
+
 
 def missed_contractions(
     df: DataFrame, forms: DataFrame, cleaner: Cleaner, text_col: str = TEXT
@@ -24,7 +27,7 @@ def missed_contractions(
     """Count each ``contraction`` of ``forms`` that is still without its apostrophe after cleaning.
 
     A ``spelling`` has nothing or a gap in its place, as in ``isnt`` and ``didn t``. Frequent ones
-    deserve a rule of their own, unless they are real words like ``well``.
+    deserve a rule of their own, unless they are ``ambiguous``: real words like ``its`` and ``well``.
     """
     variants = F.array(*[F.replace("contraction", F.lit("'"), F.lit(gap)) for gap in ("", " ")])
     spellings = forms.where(F.col("contraction").contains("'")).select(
@@ -35,6 +38,7 @@ def missed_contractions(
         .join(broadcast_if_small(spellings), "term")
         .groupBy(F.col("term").alias("spelling"), "contraction")
         .agg(F.count("*").alias("n_matches"), F.count_if("once_per_text").alias("n_rows"))
+        .withColumn("ambiguous", F.col("spelling").isin(*REAL_WORDS))
     )
 
 

@@ -2,6 +2,7 @@
 
 from labelmill.functions.contractions import REPAIRS
 from labelmill.operators.cleaning import TEXT_STEPS
+from labelmill.operators.spelling import REAL_WORDS
 from labelmill.plans import shared_sql as sql
 
 MISSING_COUNTS = """
@@ -207,7 +208,8 @@ def _words_and_pairs(source: str) -> str:
 
 
 MISSED_CONTRACTIONS = f"""
-SELECT term AS spelling, contraction, count(*) AS n_matches, count(DISTINCT example_id) AS n_rows
+SELECT term AS spelling, contraction, count(*) AS n_matches, count(DISTINCT example_id) AS n_rows,
+    term IN {REAL_WORDS} AS ambiguous
 FROM {_words_and_pairs(sql.normalized("examples"))}
 JOIN (SELECT contraction, unnest([replace(contraction, '''', gap) FOR gap IN ['', ' ']]) AS term
     FROM contraction_forms WHERE contains(contraction, '''')) USING (term)

@@ -7,11 +7,12 @@ from tests.support import frame, stored_rows, texts, tuples
 
 
 def test_contractions_that_no_rule_repairs_are_counted(spark):
-    forms = frame(spark, [("isn't",), ("didn't",), ("don't",)], "contraction string")
-    rows = texts(spark, ["it isnt, it Isnt", "i didn t and dont", "isn't", None])
+    forms = frame(spark, [("isn't",), ("didn't",), ("don't",), ("it's",)], "contraction string")
+    rows = texts(spark, ["it isnt, it Isnt", "i didn t and dont", "isn't its own", None])
     assert tuples(spelling.missed_contractions(rows, forms, Cleaner())) == [
-        ("didn t", "didn't", 1, 1),
-        ("isnt", "isn't", 2, 1),
+        ("didn t", "didn't", 1, 1, False),
+        ("isnt", "isn't", 2, 1, False),
+        ("its", "it's", 1, 1, True),
     ]
 
 
