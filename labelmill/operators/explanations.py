@@ -1,13 +1,16 @@
 """Explain a linear model by its coefficients, as a whole and for single predictions."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelmill.bounded import local_frame
+from labelmill.functions.expressions import evaluate_once
 from labelmill.names import KEY, LABEL, TEXT
 from labelmill.operators.linear_model import TextClassifier
-from labelmill.operators.vocabulary import vector_entries
+from labelmill.operators.vocabulary import FEATURES
 
 INTERCEPT = "<intercept>"
 # Values that agree to this many decimals rank by term, so summation order cannot reorder them.
@@ -52,24 +55,30 @@ def attributions(
     """Rank the terms of each text by their ``contribution`` to its predicted class.
 
     That is the coefficient times the term's excess over its mean training weight, the term's
-    Shapley value in a linear model (Lundberg and Lee, 2017).
+    Shapley value in a linear model (Lundberg and Lee, 2017). The model travels with the tasks and each
+    text's terms are ranked within its row, so nothing is shuffled.
     """
+    classes, terms = classifier.model.classes, pa.array(classifier.vocabulary.terms, pa.string())
     coefficients = _centred(classifier)
-    table = _by_class_and_term(
-        df.sparkSession,
-        classifier,
-        coefficient=coefficients,
-        baseline=np.broadcast_to(mean_weights, coefficients.shape),
-    ).withColumnRenamed(LABEL, "predicted")
-    table = classifier.vocabulary.as_join_side(table, rows_per_term=len(coefficients))
-    entries = (
+
+    @F.arrow_udf("array<struct<term: string, contribution: double>>")
+    def contributions(predicted: pa.Array, indices: pa.Array, weights: pa.Array) -> pa.Array:
+        sizes, term = indices.value_lengths().to_numpy(), indices.flatten().to_numpy()
+        of_class = np.repeat(pc.index_in(predicted, pa.array(classes, predicted.type)).to_numpy(), sizes)
+        values = coefficients[of_class, term] * (weights.flatten().to_numpy() - mean_weights[term])
+        entries = pa.StructArray.from_arrays([terms.take(term), values], ["term", "contribution"])
+        return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), entries)
+
+    def by_rank(entry: Column) -> Column:
+        return F.struct(-F.round(entry["contribution"], RANKING_DECIMALS), entry.alias("entry"))
+
+    vector = F.unwrap_udt(FEATURES)
+    leading = F.slice(F.sort_array(F.transform("entries", by_rank)), 1, top)["entry"]
+    return (
         classifier.model.predict(classifier.vocabulary.vectorize(df, text_col))
-        .select(key_col, "predicted", F.inline(vector_entries()))
-        .join(table, ["predicted", "term_index"])
-        .withColumn("contribution", F.col("coefficient") * (F.col("weight") - F.col("baseline")))
-    )
-    return _leading(entries, key_col, F.col("contribution"), top).select(
-        key_col, "term_rank", "predicted", "term", "contribution"
+        .withColumn("entries", evaluate_once(contributions("predicted", vector["indices"], vector["values"])))
+        .select(key_col, "predicted", F.posexplode(leading).alias("position", "entry"))
+        .select(key_col, (F.col("position") + 1).cast("long").alias("term_rank"), "predicted", "entry.*")
     )
 
 
