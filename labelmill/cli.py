@@ -18,12 +18,17 @@ from labelmill.operators.rules import load_rules
 from labelmill.operators.subwords import SubwordEncoder
 from labelmill.plans import cleaning, evaluation, features, files, models, profiling, sampling, streams
 from labelmill.session import build_session
-from labelmill.sources.csv_delivery import read_csv_files, watch_csv_files
+from labelmill.sources.csv_delivery import open_delivery, read_csv_files, watch_csv_files
 from labelmill.sources.datasets import read_splits, store
+from labelmill.sources.outputs import qualified
+from labelmill.sources.paths import require_apart
 from labelmill.streaming.examples import CleanArrivingFiles
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_INPUTS = ("examples", "label_names", "requests", "model", "subwords", "checkpoint", "contractions", "rules", "tables")
+_OUTPUTS = ("output", "output_csv", "save_as")
+
 
 def named_queries() -> dict[str, Query]:
     """All ready-made queries by name."""
@@ -68,7 +73,7 @@ def _load_csv(spark: SparkSession, args: Namespace) -> None:
 
 def _explore(spark: SparkSession, args: Namespace) -> None:
     """Profile uncleaned CSV splits."""
-    explore.explore_splits(read_csv_files(spark, dict(args.split)), args.output)["summary"].show()
+    explore.explore_splits(open_delivery(spark, dict(args.split)), args.output)["summary"].show()
 
 
 def _watch_csv(spark: SparkSession, args: Namespace) -> None:
@@ -84,9 +89,8 @@ def _baseline(spark: SparkSession, args: Namespace) -> None:
 
 
 def _classify(spark: SparkSession, args: Namespace) -> None:
-    """Answer a table of requests with a saved model."""
-    requests = spark.read.parquet(args.requests)
-    inference.classify_requests(requests, args.model, args.output, _cleaner(spark, args))
+    """Answer a table of requests with a saved model, cleaning them as it was trained."""
+    inference.classify_requests(spark.read.parquet(args.requests), args.model, args.output)
 
 
 def _encode(spark: SparkSession, args: Namespace) -> None:
@@ -102,13 +106,31 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of tables, and save the result or show its start."""
-    result = named_queries()[args.name](spark, args.tables)
+    query = named_queries()[args.name]
+    if args.output and not _writes(query):
+        raise ValueError(f"{args.name} writes nothing itself; store its result with --save-as")
+    if _writes(query) and not args.output:
+        raise ValueError(f"{args.name} writes datasets of its own; name their folder with --output")
+    result = query(spark, args.tables, output=args.output) if args.output else query(spark, args.tables)
     if args.save_as:
         store(result, args.save_as)
     else:
         result.show(truncate=80)
 
 
+def _writes(query: Query) -> bool:
+    return "output" in inspect.signature(query).parameters
+
+
+def _require_apart(spark: SparkSession, args: Namespace) -> None:
+    """Refuse a command any of whose outputs is, holds or lies in one of its inputs."""
+    given = {name: path for name, path in vars(args).items() if path}
+    inputs = [path for _, path in given.get("split", [])] + [given[name] for name in _INPUTS if name in given]
+    for output in (given[name] for name in _OUTPUTS if name in given):
+        for path in inputs:
+            require_apart(qualified(spark, path), qualified(spark, output))
+
+
 def _cleaner(spark: SparkSession, args: Namespace) -> Cleaner:
     read = spark.read.parquet
     return Cleaner(
@@ -186,7 +208,6 @@ _COMMANDS = {
         _option("--requests", required=True, help="table of request_id, text"),
         _option("--model", required=True, help="a folder under models/ that baseline wrote"),
         _OUTPUT,
-        *_CLEANING,
     ),
     "encode": (_encode, *_ENCODING, _OUTPUT, *_CLEANING),
     "score": (
@@ -200,6 +221,7 @@ _COMMANDS = {
         _query,
         _option("name", choices=sorted(named_queries()), metavar="NAME", help="see the list below"),
         _option("--tables", required=True, help="folder of <table>.parquet"),
+        _option("--output", help="for a query that writes: its folder, from which a stream resumes"),
         _option("--save-as", help="where to store the whole result"),
     ),
 }
@@ -233,4 +255,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("labelmill").setLevel(logging.INFO)
-    args.run(build_session(), args)
+    spark = build_session()
+    _require_apart(spark, args)
+    args.run(spark, args)

@@ -17,6 +17,7 @@ from labelmill.operators.vocabulary import Vocabulary
 from labelmill.runtime import cached, cut_lineage
 from labelmill.sources.datasets import store, store_all
 from labelmill.sources.model_store import save_classifier
+from labelmill.sources.outputs import require_outside
 
 MODEL = "model_name"
 TRAINERS: Mapping[str, Callable[[TrainingSet], LinearModel]] = {
@@ -38,6 +39,7 @@ def train_baselines(
     Each model is saved as ``<folder>/models/<name>``. The tables ``predictions``, ``metrics`` (with
     the training time), ``per_class_f1`` and ``confusion_matrix`` are stored too, and returned.
     """
+    require_outside([folder], examples)
     spark = examples.sparkSession
     cleaned = cleaner.clean(examples.select(KEY, SPLIT, TEXT, LABEL))
     with cached(in_splits(cleaned, TRAIN).select(TEXT, LABEL)) as train:
@@ -50,7 +52,7 @@ def train_baselines(
         started = time.perf_counter()
         models[name] = TRAINERS[name](training)
         seconds[name] = time.perf_counter() - started
-        save_classifier(spark, TextClassifier(vocabulary, models[name]), f"{folder}/models/{name}")
+        save_classifier(spark, TextClassifier(vocabulary, models[name]), cleaner, f"{folder}/models/{name}")
 
     held_out = vocabulary.vectorize(in_splits(cleaned, *scored_splits)).drop(TEXT)
     predictions = store(predict_each(held_out, models, MODEL), f"{folder}/predictions", MODEL)

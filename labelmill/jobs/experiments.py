@@ -10,10 +10,11 @@ from labelmill.names import KEY, LABEL, TEST, TEXT, TRAIN, VALIDATION
 from labelmill.operators import evaluation, rebalancing
 from labelmill.operators.filters import in_splits, labelled, training_rows
 from labelmill.operators.linear_model import LinearModel, predict_each
-from labelmill.operators.training import TrainingSet
+from labelmill.operators.training import ITERATIONS_TO_CONVERGE, TrainingSet
 from labelmill.operators.vocabulary import Vocabulary
 from labelmill.runtime import map_concurrently
 from labelmill.sources.datasets import store
+from labelmill.sources.outputs import require_outside
 
 PENALTIES = (0.01, 0.1, 1.0, 10.0)
 SCORE_DECIMALS = 13
@@ -39,7 +40,7 @@ def tune_on_validation(examples: DataFrame, penalties: Sequence[float] = PENALTI
     penalty_of = dict(enumerate(penalties, start=1))
 
     def fit(penalty: float) -> LinearModel:
-        return training.logistic_regression(penalty, converge=True)
+        return training.logistic_regression(penalty, iterations=ITERATIONS_TO_CONVERGE)
 
     def metrics(split: str, candidates: dict[int, LinearModel]) -> DataFrame:
         rows = vocabulary.vectorize(labelled(in_splits(examples, split)))
@@ -74,6 +75,7 @@ def compare_imbalance_strategies(examples: DataFrame, folder: str) -> DataFrame:
 
     The test predictions are stored as ``<folder>/predictions``.
     """
+    require_outside([folder], examples)
     spark = examples.sparkSession
     vocabulary = Vocabulary.fit(in_splits(examples, TRAIN))
     marked = (

@@ -9,24 +9,28 @@ from labelmill.operators.filters import in_splits
 from labelmill.operators.naive_bayes import fit_naive_bayes
 from labelmill.runtime import cached
 from labelmill.sources.datasets import store
-from labelmill.sources.model_store import load_classifier, save_classifier
+from labelmill.sources.model_store import load_classifier, load_cleaner, save_classifier
+from labelmill.sources.outputs import require_outside
+from labelmill.sources.paths import require_apart
 
 
 def publish_naive_bayes(examples: DataFrame, model_folder: str, cleaner: Cleaner = Cleaner()) -> None:
     """Fit a vocabulary and naive Bayes on the cleaned training examples and save them."""
+    require_outside([model_folder], examples)
     with cached(cleaner.clean(in_splits(examples, TRAIN).select(TEXT, LABEL))) as train:
         classifier, _ = fit_naive_bayes(train)
-    save_classifier(examples.sparkSession, classifier, model_folder)
+    save_classifier(examples.sparkSession, classifier, cleaner, model_folder)
 
 
-def classify_requests(
-    requests: DataFrame, model_folder: str, path: str, cleaner: Cleaner = Cleaner()
-) -> DataFrame:
+def classify_requests(requests: DataFrame, model_folder: str, path: str) -> DataFrame:
     """Store and return one answer per ``request_id``. A rejected text gets only its status.
 
-    ``cleaner`` must be the one that cleaned the training texts.
+    The texts are cleaned as the model's training texts were.
     """
-    classifier = load_classifier(requests.sparkSession, model_folder)
+    require_outside([path], requests)
+    require_apart(model_folder, path)
+    spark = requests.sparkSession
+    classifier, cleaner = load_classifier(spark, model_folder), load_cleaner(spark, model_folder)
     usable = F.col("status") == OK
     judged = cleaner.validate(requests).withColumn(TEXT, F.when(usable, F.col("clean_text")))
     answers = classifier.predict(judged).select(

@@ -10,6 +10,8 @@ from labelmill.operators.labels import encode_labels
 from labelmill.operators.subwords import SubwordEncoder
 from labelmill.operators.transformer import with_best_label
 from labelmill.sources.datasets import store
+from labelmill.sources.outputs import require_outside
+from labelmill.sources.paths import require_apart
 
 
 def write_inputs(
@@ -20,6 +22,7 @@ def write_inputs(
     cleaner: Cleaner = Cleaner(),
 ) -> DataFrame:
     """Store the token ids, attention mask and label id of each usable example, by split."""
+    require_outside([path], examples, label_names)
     coded = encode_labels(examples.select(KEY, SPLIT, TEXT, LABEL), label_names)
     encoded = encoder.clean_and_encode(coded, cleaner)
     return store(encoded.select(KEY, SPLIT, "label", "input_ids", "attention_mask"), path, SPLIT)
@@ -38,6 +41,8 @@ def score_corpus(
     Texts are prepared exactly as by ``write_inputs``. The result keeps the split and true class, so
     it goes straight into ``labelmill.operators.evaluation.confusion_counts``.
     """
+    require_outside([path], examples, label_names)
+    require_apart(checkpoint_path, path)
     encoded = encoder.clean_and_encode(examples.select(KEY, SPLIT, TEXT, LABEL), cleaner)
     names = broadcast_if_small(label_names.select("label", F.col(LABEL).alias("predicted")))
     scored = with_best_label(encoded, checkpoint_path).join(names, "label", "left")

@@ -20,7 +20,6 @@ from labelmill.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_COEFFICIENTS = 10_000_000
 TIE_TOLERANCE = 1e-9
 
 

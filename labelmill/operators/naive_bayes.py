@@ -12,9 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelmill.limits import MAX_COEFFICIENTS
 from labelmill.names import LABEL
 from labelmill.operators.filters import labelled
-from labelmill.operators.linear_model import MAX_COEFFICIENTS, LinearModel, TextClassifier
+from labelmill.operators.linear_model import LinearModel, TextClassifier
 from labelmill.operators.vocabulary import Vocabulary, vector_entries
 
 
@@ -30,19 +31,20 @@ class ClassTermTotals:
     @classmethod
     def of(cls, train: DataFrame, n_terms: int, label_col: str = LABEL) -> "ClassTermTotals":
         """Aggregate labelled rows with ``features``."""
+        max_cells = MAX_COEFFICIENTS.of(train.sparkSession)
         # One entry past the last term counts the row itself, even if its vector is empty.
         row_marker = F.struct(F.lit(n_terms).alias("term_index"), F.lit(0.0).alias("weight"))
         cells = (
             train.select(label_col, F.inline(F.array_append(vector_entries(), row_marker)))
             .groupBy(label_col, "term_index")
             .agg(F.sum("weight").alias("weight"), F.count("*").alias("n_rows"))
-            .limit(MAX_COEFFICIENTS + 1)
+            .limit(max_cells + 1)
             .toArrow()
         )
         classes = sorted(cells[label_col].unique().to_pylist())
         shape = (len(classes), n_terms + 1)
-        if shape[0] * shape[1] > MAX_COEFFICIENTS:
-            raise ValueError(f"Expected at most {MAX_COEFFICIENTS} pairs of class and term")
+        if shape[0] * shape[1] > max_cells:
+            raise ValueError(f"Expected at most {max_cells} pairs of class and term")
         class_index = pc.index_in(cells[label_col], pa.array(classes, pa.string()))
         places = (class_index.to_numpy(), cells["term_index"].to_numpy())
         weights, counts = np.zeros(shape), np.zeros(shape, np.int64)

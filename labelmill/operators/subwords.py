@@ -10,13 +10,12 @@ from labelmill.bounded import collect_bounded
 from labelmill.functions.expressions import rows_from, sum_or_zero
 from labelmill.functions.text import add_terminator
 from labelmill.functions.wordpiece import UNKNOWN, piece_ids
+from labelmill.limits import MAX_SUBWORD_PIECES
 from labelmill.names import SPLIT, TEXT
 from labelmill.operators import lengths
 from labelmill.operators.cleaning import Cleaner
 
 SEQUENCE_LENGTH = 64
-# Every piece is a row of the model's embedding matrix; the largest public models have 260,000.
-MAX_PIECES = 1_000_000
 
 START = "[CLS]"
 END = "[SEP]"
@@ -33,7 +32,8 @@ class SubwordEncoder:
     @classmethod
     def load(cls, table: DataFrame) -> "SubwordEncoder":
         """Read a table of ``piece`` and ``token_id``."""
-        token_ids = dict(collect_bounded(table.select("piece", "token_id"), MAX_PIECES, "pieces"))
+        max_pieces = MAX_SUBWORD_PIECES.of(table.sparkSession)
+        token_ids = dict(collect_bounded(table.select("piece", "token_id"), max_pieces, "pieces"))
         absent = [piece for piece in (START, END, PADDING, UNKNOWN) if piece not in token_ids]
         if absent:
             raise ValueError(f"The subword vocabulary lacks {', '.join(absent)}")

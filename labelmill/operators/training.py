@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.bounded import collect_bounded
+from labelmill.limits import MAX_COEFFICIENTS
 from labelmill.names import LABEL
-from labelmill.operators.linear_model import MAX_COEFFICIENTS, LinearModel
+from labelmill.operators.linear_model import LinearModel
 from labelmill.operators.naive_bayes import ClassTermTotals
 from labelmill.operators.vocabulary import FEATURES, Vocabulary
 from labelmill.runtime import cut_lineage, map_concurrently
@@ -23,10 +24,10 @@ BLOCK_MEGABYTES = 8.0
 # On validation, far better than 1 for a few thousand rows and about as good for many.
 LOGISTIC_PENALTY = 0.25
 
-# Predictions settle long before the coefficients do, so a fit stops early unless told to converge.
+# Predictions settle long before the coefficients do, so a fit stops early unless given more iterations.
 LOGISTIC_ITERATIONS = 20
 SVM_ITERATIONS = 12
-MAX_ITERATIONS = 2_000
+ITERATIONS_TO_CONVERGE = 2_000
 TOLERANCE = 4e-4
 
 
@@ -50,7 +51,7 @@ class TrainingSet:
         totals = rows.groupBy(label_col).agg(
             F.count("*").alias("n_rows"), *[F.sum(name).alias(name) for name in weight_cols]
         )
-        max_classes = MAX_COEFFICIENTS // (self._n_terms + 1)
+        max_classes = MAX_COEFFICIENTS.of(train.sparkSession) // (self._n_terms + 1)
         self._totals = sorted(collect_bounded(totals, max_classes, "classes"))
         self.classes = [row[label_col] for row in self._totals]
         self.n_rows = sum(self.class_totals())
@@ -73,7 +74,7 @@ class TrainingSet:
         return ClassTermTotals.of(self._rows, self._n_terms, self._label_col).naive_bayes()
 
     def logistic_regression(
-        self, penalty: float = LOGISTIC_PENALTY, weight_col: str | None = None, converge: bool = False
+        self, penalty: float = LOGISTIC_PENALTY, weight_col: str | None = None, iterations: int = LOGISTIC_ITERATIONS
     ) -> LinearModel:
         """Minimise the summed log loss plus ``penalty`` times half the squared coefficients."""
         if self._is_trivial():
@@ -88,7 +89,7 @@ class TrainingSet:
             # MLlib averages the loss over the rows, so the penalty is averaged too.
             regParam=penalty / sum(self.class_totals(weight_col)),
             tol=TOLERANCE,
-            maxIter=MAX_ITERATIONS if converge else LOGISTIC_ITERATIONS,
+            maxIter=iterations,
         ).fit(rows.where(F.col("_weight") > 0))
         coefficients, intercepts = fitted.coefficientMatrix, fitted.interceptVector
         return LinearModel(self.classes, coefficients.toArray(), intercepts.toArray())

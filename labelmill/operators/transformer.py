@@ -12,20 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.bounded import collect_bounded
+from labelmill.limits import MAX_CHECKPOINT_BYTES
 from labelmill.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_CHECKPOINT_BYTES = 1_000_000_000
 ROWS_PER_CALL = 128
 
 
 def read_checkpoint(spark: SparkSession, path: str) -> bytes:
     """Read one ONNX file, after checking that it is small enough to broadcast."""
-    files = spark.read.format("binaryFile").load(path)
+    files, max_bytes = spark.read.format("binaryFile").load(path), MAX_CHECKPOINT_BYTES.of(spark)
     sizes = collect_bounded(files.select("length"), 1, f"checkpoint file at {path}")
-    if not sizes or sizes[0].length > MAX_CHECKPOINT_BYTES:
-        raise ValueError(f"Expected a checkpoint of at most {MAX_CHECKPOINT_BYTES} bytes at {path}")
+    if not sizes or sizes[0].length > max_bytes:
+        raise ValueError(f"Expected a checkpoint of at most {max_bytes} bytes at {path}")
     return bytes(files.select("content").first().content)
 
 

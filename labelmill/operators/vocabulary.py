@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from labelmill.bounded import MAX_BROADCAST_BYTES, local_frame
 from labelmill.functions.expressions import sum_or_zero
 from labelmill.functions.terms import successors, terms
+from labelmill.limits import MAX_VOCABULARY_SIZE
 from labelmill.names import KEY, SPLIT, TEXT
 
 VOCABULARY_SIZE = 10_000
-MAX_VOCABULARY_SIZE = 1_000_000
 FEATURES = "features"
 
 # No text has this term, so it can stand for "a text" in counts and for "nothing" in a vocabulary.
@@ -43,8 +43,9 @@ def term_occurrences(df: DataFrame, terms_of_row: Column) -> DataFrame:
 
 def top_terms(train: DataFrame, text_col: str = TEXT, size: int = VOCABULARY_SIZE) -> DataFrame:
     """Rank the ``size`` most frequent terms, with their counts and smoothed idf. Ties go by term."""
-    if not 0 < size <= MAX_VOCABULARY_SIZE:
-        raise ValueError(f"A vocabulary holds from 1 to {MAX_VOCABULARY_SIZE} terms, not {size}")
+    max_size = MAX_VOCABULARY_SIZE.of(train.sparkSession)
+    if not 0 < size <= max_size:
+        raise ValueError(f"A vocabulary holds from 1 to {max_size} terms, not {size}")
     counts = (
         term_occurrences(train, F.array_append(terms(F.col(text_col)), _NO_TERM))
         .groupBy("term")

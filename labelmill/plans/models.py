@@ -12,7 +12,7 @@ from labelmill.operators import explanations
 from labelmill.operators.filters import in_splits, training_rows
 from labelmill.operators.linear_model import LinearModel, TextClassifier
 from labelmill.operators.naive_bayes import fit_naive_bayes
-from labelmill.operators.training import TrainingSet
+from labelmill.operators.training import ITERATIONS_TO_CONVERGE, TrainingSet
 from labelmill.operators.vocabulary import Vocabulary
 from labelmill.plans.side_tables import stored_cleaner
 from labelmill.runtime import new_folder
@@ -55,7 +55,7 @@ def naive_bayes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit the logistic regression with penalty 1 to convergence; list coefficients and intercepts."""
-    to_convergence = partial(TrainingSet.logistic_regression, penalty=1.0, converge=True)
+    to_convergence = partial(TrainingSet.logistic_regression, penalty=1.0, iterations=ITERATIONS_TO_CONVERGE)
     classifier = _fit(read_texts(spark, sf_dir, "examples"), to_convergence)
     return explanations.coefficient_table(spark, classifier)
 
@@ -113,4 +113,4 @@ def classify_requests(spark: SparkSession, sf_dir: str, output: str | None = Non
     folder, cleaner = output or new_folder(spark, "classified"), stored_cleaner(spark, sf_dir)
     inference.publish_naive_bayes(read_texts(spark, sf_dir, "examples"), f"{folder}/model", cleaner)
     requests = read_texts(spark, sf_dir, "text_requests")
-    return inference.classify_requests(requests, f"{folder}/model", f"{folder}/answers", cleaner)
+    return inference.classify_requests(requests, f"{folder}/model", f"{folder}/answers")

@@ -7,6 +7,7 @@ from labelmill.operators import rebalancing, sampling, synthesis
 from labelmill.operators.filters import training_rows
 from labelmill.runtime import new_folder
 from labelmill.sources.datasets import store
+from labelmill.sources.outputs import require_outside
 from labelmill.sources.tables import read_table
 
 
@@ -14,6 +15,12 @@ def _training_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return training_rows(read_table(spark, sf_dir, "examples")).select(KEY, TEXT, LABEL)
 
 
+def _folder(spark: SparkSession, sf_dir: str, output: str | None, purpose: str) -> str:
+    folder = output or new_folder(spark, purpose)
+    require_outside([folder], read_table(spark, sf_dir, "examples"))
+    return folder
+
+
 def sample_per_class(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Draw three training examples of each emotion for a spot check."""
     picks = sampling.sample_per_class(_training_rows(spark, sf_dir))
@@ -23,7 +30,7 @@ def sample_per_class(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stratified_split(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Divide each emotion 8:1:1 into new splits, store the examples by them and list the result."""
     placed = sampling.stratified_split(read_table(spark, sf_dir, "examples").drop(SPLIT))
-    stored = store(placed, output or new_folder(spark, "stratified"), "new_split")
+    stored = store(placed, _folder(spark, sf_dir, output, "stratified"), "new_split")
     return stored.select(KEY, LABEL, "new_split")
 
 
@@ -36,14 +43,14 @@ def approx_stratified_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 def oversample(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Store a training set with all emotions as large as the largest; list each row's copies."""
     marked = rebalancing.oversample(_training_rows(spark, sf_dir))
-    store(rebalancing.repeat_rows(marked), output or new_folder(spark, "oversampled"))
+    store(rebalancing.repeat_rows(marked), _folder(spark, sf_dir, output, "oversampled"))
     return marked.select(KEY, LABEL, "copies")
 
 
 def undersample(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Store a training set with all emotions as small as the smallest; list which rows are kept."""
     marked = rebalancing.undersample(_training_rows(spark, sf_dir))
-    store(marked.where("kept").drop("kept"), output or new_folder(spark, "undersampled"))
+    store(marked.where("kept").drop("kept"), _folder(spark, sf_dir, output, "undersampled"))
     return marked.select(KEY, LABEL, "kept")
 
 

@@ -1,19 +1,31 @@
-"""Save and load a text classifier as two plain Parquet tables that any tool can inspect."""
+"""Save and load a text classifier and its cleaner as plain Parquet tables that any tool can inspect."""
+
+from dataclasses import asdict
 
 import numpy as np
 from pyspark.sql import SparkSession
 
 from labelmill.bounded import collect_bounded, local_frame
-from labelmill.operators.linear_model import MAX_COEFFICIENTS, LinearModel, TextClassifier
-from labelmill.operators.vocabulary import MAX_VOCABULARY_SIZE, Vocabulary
-from labelmill.sources.datasets import store_all
+from labelmill.functions.rules import Rule
+from labelmill.limits import MAX_COEFFICIENTS, MAX_VOCABULARY_SIZE
+from labelmill.operators.cleaning import Cleaner
+from labelmill.operators.lexicon import contraction_lexicon
+from labelmill.operators.linear_model import LinearModel, TextClassifier
+from labelmill.operators.vocabulary import Vocabulary
+from labelmill.runtime import map_concurrently
+from labelmill.sources.outputs import replacing
 
 _VOCABULARY = "term_index int, term string, idf double"
 _CLASSES = "name string, intercept double, coefficients array<double>"
+_CLEANER = "min_len long, max_len long, rules array<struct<regex: string, replacement: string>>"
+_CONTRACTIONS = "contraction string, expansion string"
+
 
+def save_classifier(spark: SparkSession, classifier: TextClassifier, cleaner: Cleaner, folder: str) -> None:
+    """Replace ``folder`` as a whole by a model and the cleaner that prepared its training texts.
 
-def save_classifier(spark: SparkSession, classifier: TextClassifier, folder: str) -> None:
-    """Write ``<folder>/vocabulary`` and ``<folder>/classes``, replacing an earlier model."""
+    The tables are ``vocabulary``, ``classes``, ``cleaner`` and ``contractions``.
+    """
     terms, model = classifier.vocabulary.terms, classifier.model
     vocabulary = {"term_index": range(len(terms)), "term": terms, "idf": classifier.vocabulary.idf}
     classes = {
@@ -21,11 +33,23 @@ def save_classifier(spark: SparkSession, classifier: TextClassifier, folder: str
         "intercept": model.intercepts,
         "coefficients": list(model.coefficients),
     }
+    rules = None if cleaner.rules is None else list(map(asdict, cleaner.rules))
+    settings = {"min_len": [cleaner.min_len], "max_len": [cleaner.max_len], "rules": [rules]}
     tables = {
-        "vocabulary": local_frame(spark, vocabulary, _VOCABULARY),
+        "vocabulary": local_frame(spark, vocabulary, _VOCABULARY).coalesce(1),
         "classes": local_frame(spark, classes, _CLASSES),
+        "cleaner": local_frame(spark, settings, _CLEANER),
+        "contractions": cleaner.contractions.as_table(spark).toDF("contraction", "expansion"),
     }
-    store_all(tables, folder)
+    with replacing(spark, folder) as staged:
+        map_concurrently(spark, lambda name: tables[name].write.parquet(f"{staged}/{name}"), tables)
+
+
+def load_cleaner(spark: SparkSession, folder: str) -> Cleaner:
+    """Read the cleaner that was saved with a classifier."""
+    min_len, max_len, rules = spark.read.schema(_CLEANER).parquet(f"{folder}/cleaner").first()
+    contractions = contraction_lexicon(spark.read.schema(_CONTRACTIONS).parquet(f"{folder}/contractions"))
+    return Cleaner(contractions, None if rules is None else tuple(Rule(*rule) for rule in rules), min_len, max_len)
 
 
 def load_classifier(spark: SparkSession, folder: str) -> TextClassifier:
@@ -35,8 +59,8 @@ def load_classifier(spark: SparkSession, folder: str) -> TextClassifier:
         table = spark.read.schema(schema).parquet(f"{folder}/{name}")
         return sorted(collect_bounded(table, max_rows, f"rows in {folder}/{name}"))
 
-    terms = read("vocabulary", _VOCABULARY, MAX_VOCABULARY_SIZE)
-    classes = read("classes", _CLASSES, MAX_COEFFICIENTS // (len(terms) + 1))
+    terms = read("vocabulary", _VOCABULARY, MAX_VOCABULARY_SIZE.of(spark))
+    classes = read("classes", _CLASSES, MAX_COEFFICIENTS.of(spark) // (len(terms) + 1))
     coefficients = np.array([row.coefficients for row in classes]).reshape(len(classes), len(terms))
     return TextClassifier(
         Vocabulary([row.term for row in terms], np.array([row.idf for row in terms])),

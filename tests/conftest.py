@@ -26,12 +26,15 @@ def configure(spark):
 
     def change(settings):
         for name, value in settings.items():
-            changed.setdefault(name, spark.conf.get(name))
+            changed.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in changed.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture(scope="session")

@@ -8,15 +8,16 @@ import pytest
 
 from labelmill.cli import main
 from labelmill.operators import explanations
+from labelmill.operators.cleaning import Cleaner
 from labelmill.operators.filters import training_rows
 from labelmill.operators.linear_model import LinearModel, TextClassifier
-from labelmill.operators.training import TrainingSet
+from labelmill.operators.training import ITERATIONS_TO_CONVERGE, TrainingSet
 from labelmill.operators.vocabulary import Vocabulary
 from labelmill.plans import cleaning, features, models
 from labelmill.sources.model_store import load_classifier, save_classifier
 from labelmill.sources.tables import read_texts
 from tests import brute_force
-from tests.support import frame, in_id_order, stored_rows, texts, tuples
+from tests.support import frame, in_id_order, physical_plan, stored_rows, texts, tuples, write_table
 
 
 def labelled_rows(folder, split):
@@ -37,7 +38,7 @@ def fitted(spark, tables):
 @pytest.mark.parametrize(("penalty", "allowed_excess"), [(1.0, 0.001), (0.01, 0.01)])
 def test_exported_coefficients_minimise_the_loss(spark, tables, fitted, penalty, allowed_excess):
     vocabulary, training = fitted
-    model = training.logistic_regression(penalty, converge=True)
+    model = training.logistic_regression(penalty, iterations=ITERATIONS_TO_CONVERGE)
     table = explanations.coefficient_table(spark, TextClassifier(vocabulary, model)).collect()
     exported = {(label, term): value for label, term, value in table}
     terms = [*vocabulary.terms, "<intercept>"]
@@ -74,6 +75,31 @@ def test_baselines_learn_and_their_saved_copies_answer_alike(spark, tables, tmp_
     assert tuples(answers) == tuples(expected)
 
 
+def test_a_saved_model_cleans_requests_with_its_own_rules_words_and_bounds(spark, small_tables, tmp_path):
+    write_table(tmp_path, "rewrite_rules", [(1, "e", "ee"), (2, "^i ", "i'm ")])
+    write_table(tmp_path, "contraction_forms", [("i'm", "this very person is")])
+    options = [f"--rules={tmp_path}/rewrite_rules.parquet", f"--contractions={tmp_path}/contraction_forms.parquet"]
+    options += ["--min-len=60", "--max-len=120", "--models=naive_bayes"]
+    main(["baseline", f"--examples={small_tables}/examples.parquet", f"--output={tmp_path}/run", *options])
+
+    held_out = read_texts(spark, small_tables, "examples").where("split != 'train'")
+    held_out.selectExpr("example_id AS request_id", "text").write.parquet(f"{tmp_path}/requests")
+    places = {"requests": "requests", "model": "run/models/naive_bayes", "output": "answers"}
+    main(["classify", *(f"--{option}={tmp_path}/{name}" for option, name in places.items())])
+    answers = spark.read.parquet(f"{tmp_path}/answers").dropna().select("request_id", "predicted")
+    expected = spark.read.parquet(f"{tmp_path}/run/predictions").select("example_id", "predicted")
+    assert 0 < answers.count() < held_out.count() / 2
+    assert tuples(answers) == tuples(expected)
+
+
+def test_attributions_need_no_shuffle(spark, capsys):
+    model = LinearModel(["a", "b"], np.array([[3.0, 1.0], [1.0, 2.0]]), np.zeros(2))
+    classifier = TextClassifier(Vocabulary(["xx", "yy"], np.array([3.0, 4.0])), model)
+    found = explanations.attributions(texts(spark, ["xx yy", None]), classifier, np.array([0.1, 0.2]), key_col="id")
+    assert tuples(found) == [(0, 1, "a", "xx", pytest.approx(0.5)), (0, 2, "a", "yy", pytest.approx(-0.3))]
+    assert "Exchange" not in physical_plan(found, capsys)
+
+
 @pytest.mark.parametrize("plan", [models.logistic_regression, models.linear_svm, models.tfidf_baseline])
 def test_a_small_training_set_still_beats_naming_the_largest_class(spark, small_tables, plan):
     rows = plan(spark, small_tables).collect()
@@ -84,6 +110,14 @@ def test_a_small_training_set_still_beats_naming_the_largest_class(spark, small_
     assert sum(row.emotion == row.predicted for row in test) > sum(row.emotion == largest for row in test)
 
 
+@pytest.mark.parametrize("plan", [models.logistic_regression, models.linear_svm])
+def test_enough_training_rows_reach_the_quality_floors(spark, tables, plan):
+    pairs = plan(spark, tables).where("split = 'test'").select("emotion", "predicted").dropna().collect()
+    assert len(labelled_rows(tables, "train")) >= 5_000
+    assert sum(true == predicted for true, predicted in pairs) >= 0.65 * len(pairs)
+    assert brute_force.macro_f1(pairs) >= 0.55
+
+
 def test_coefficients_are_listed_for_every_class_even_one_of_a_single_row(spark, awkward_tables):
     rows = models.logistic_coefficients(spark, awkward_tables).collect()
     terms = {row.term for row in features.ngram_vocabulary(spark, awkward_tables).collect()}
@@ -100,19 +134,20 @@ def test_baselines_are_compared_on_the_same_cleaned_rows(spark, awkward_tables):
     assert all(0 < row.macro_f1 < 1 and 0 < row.accuracy < 1 for row in rows)
 
 
-def test_only_the_best_candidate_on_validation_is_tested(spark, small_tables):
-    rows = sorted(models.tune_on_validation(spark, small_tables).collect())
+def test_only_the_best_candidate_on_validation_is_tested(spark, tables):
+    rows = sorted(models.tune_on_validation(spark, tables).collect())
     best = max(rows, key=lambda row: (row.validation_macro_f1, row.penalty))
     assert [row.penalty for row in rows] == [0.01, 0.1, 1.0, 10.0]
     assert [row for row in rows if row.chosen] == [row for row in rows if row.test_macro_f1] == [best]
-    assert best.n_train == len(labelled_rows(small_tables, "train"))
-    assert best.n_validation == len(labelled_rows(small_tables, "validation"))
+    assert best.n_train == len(labelled_rows(tables, "train"))
+    assert best.n_validation == len(labelled_rows(tables, "validation"))
+    assert best.test_macro_f1 >= 0.6
 
 
-def test_imbalance_strategies_resample_train_but_never_test(spark, small_tables, tmp_path):
-    train, test = class_sizes(small_tables, "train"), class_sizes(small_tables, "test")
+def test_imbalance_strategies_resample_train_but_never_test(spark, tables, tmp_path):
+    train, test = class_sizes(tables, "train"), class_sizes(tables, "test")
     resampled = {"oversample": max(train.values()), "undersample": min(train.values())}
-    rows = models.compare_imbalance_strategies(spark, small_tables, str(tmp_path)).collect()
+    rows = models.compare_imbalance_strategies(spark, tables, str(tmp_path)).collect()
     predictions = spark.read.parquet(f"{tmp_path}/predictions").dropna().collect()
     assert len(rows) == 4 * len(train)
     for row in rows:
@@ -120,6 +155,7 @@ def test_imbalance_strategies_resample_train_but_never_test(spark, small_tables,
         assert row.n_train == resampled.get(row.strategy, train[row.emotion])
         assert row.support == test[row.emotion]
         assert row.macro_f1 == pytest.approx(brute_force.macro_f1(pairs))
+        assert row.macro_f1 >= 0.5
 
 
 def test_near_ties_go_to_the_first_class_and_priors_decide_without_terms(spark):
@@ -140,6 +176,6 @@ def test_with_nothing_to_learn_a_saved_model_gives_the_prior(spark, tmp_path, ro
     train = frame(spark, rows, "text string, emotion string")
     vocabulary = Vocabulary.fit(train)
     model = TrainingSet(train, vocabulary).logistic_regression()
-    save_classifier(spark, TextClassifier(vocabulary, model), str(tmp_path))
+    save_classifier(spark, TextClassifier(vocabulary, model), Cleaner(), str(tmp_path))
     scored = load_classifier(spark, str(tmp_path)).predict(texts(spark, ["some text"]))
     assert scored.first().predicted == answer

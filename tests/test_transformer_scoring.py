@@ -31,8 +31,8 @@ def test_scores_equal_those_of_one_direct_call(spark, small_tables, tmp_path, wi
     assert [row.confidence for row in scored] == pytest.approx(odds.max(axis=1) / odds.sum(axis=1), 1e-4)
 
 
-def test_an_oversized_checkpoint_is_not_broadcast(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(transformer, "MAX_CHECKPOINT_BYTES", 3)
+def test_an_oversized_checkpoint_is_not_broadcast(spark, tmp_path, configure):
+    configure({"spark.labelmill.maxCheckpointBytes": 3})
     (tmp_path / "model.onnx").write_bytes(b"four")
     with pytest.raises(ValueError, match="at most 3 bytes"):
         transformer.read_checkpoint(spark, f"{tmp_path}/model.onnx")

@@ -1,4 +1,4 @@
-"""A one-layer attention classifier in ONNX format, standing in for a fine-tuned checkpoint.
+"""A one-layer attention classifier in ONNX format, made up for the tests.
 
 The ``onnx`` package is not installed, so the few protobuf messages needed are encoded here. The
 field numbers are those of the public ``onnx.proto``.
