@@ -23,6 +23,11 @@ def bigrams(words: Column) -> Column:
     return F.transform(successors(words), lambda word, before: F.concat_ws(" ", words[before], word))
 
 
+def with_bigrams(words: Column) -> Column:
+    """The words, and then their bigrams."""
+    return F.concat(words, bigrams(words))
+
+
 def terms(text: Column) -> Column:
     """List all unigrams and bigrams of a text, repeats included."""
-    return let(unigrams(text), lambda words: F.concat(words, bigrams(words)))
+    return let(unigrams(text), with_bigrams)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.bounded import local_frame
+from labelmill.functions.terms import unigrams
 from labelmill.names import HELD_OUT, KEY, LABEL, SPLIT, TEST, TEXT, TRAIN
 from labelmill.operators import evaluation
 from labelmill.operators.cleaning import Cleaner
@@ -42,7 +43,8 @@ def train_baselines(
     require_outside([folder], examples)
     spark = examples.sparkSession
     cleaned = cleaner.clean(examples.select(KEY, SPLIT, TEXT, LABEL))
-    with cached(in_splits(cleaned, TRAIN).select(TEXT, LABEL)) as train:
+    # Cleaned and split into words once, for both the vocabulary and the vectors.
+    with cached(in_splits(cleaned, TRAIN).select(unigrams(F.col(TEXT)).alias(TEXT), LABEL)) as train:
         vocabulary = Vocabulary.fit(train)
         training = TrainingSet(labelled(train), vocabulary)
 

@@ -4,6 +4,7 @@ Fitting is one aggregation whose tasks combine their counts before the shuffle.
 vocabulary has a fixed size, so texts are then vectorised in place by MLlib, without any shuffle.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,10 +14,11 @@ from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normali
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from labelmill.bounded import MAX_BROADCAST_BYTES, local_frame
 from labelmill.functions.expressions import sum_or_zero
-from labelmill.functions.terms import successors, terms
+from labelmill.functions.terms import successors, terms, with_bigrams
 from labelmill.limits import MAX_VOCABULARY_SIZE
 from labelmill.names import KEY, SPLIT, TEXT
 
@@ -28,6 +30,12 @@ _NO_TERM = ""
 _BYTES_BESIDE_TERM = 64
 
 
+def _terms_in(df: DataFrame, text_col: str) -> Column:
+    """The terms of a column of texts, or of their ``unigrams`` if those were split off beforehand."""
+    is_split = isinstance(df.schema[text_col].dataType, ArrayType)
+    return with_bigrams(F.col(text_col)) if is_split else terms(F.col(text_col))
+
+
 def term_occurrences(df: DataFrame, terms_of_row: Column) -> DataFrame:
     """Give a row per occurrence of a ``term``, flagging one of each in a text ``once_per_text``.
 
@@ -47,7 +55,7 @@ def top_terms(train: DataFrame, text_col: str = TEXT, size: int = VOCABULARY_SIZ
     if not 0 < size <= max_size:
         raise ValueError(f"A vocabulary holds from 1 to {max_size} terms, not {size}")
     counts = (
-        term_occurrences(train, F.array_append(terms(F.col(text_col)), _NO_TERM))
+        term_occurrences(train, F.array_append(_terms_in(train, text_col), _NO_TERM))
         .groupBy("term")
         .agg(F.count("*").alias("term_count"), F.count_if("once_per_text").alias("doc_freq"))
     )
@@ -91,7 +99,7 @@ class Vocabulary:
 
     def count_terms(self, df: DataFrame, text_col: str = TEXT) -> DataFrame:
         """Add ``_terms``, all terms of the text, and ``_counts``, a vector over the known ones."""
-        return self._counter.transform(df.withColumn("_terms", terms(F.col(text_col))))
+        return self._counter.transform(df.withColumn("_terms", _terms_in(df, text_col)))
 
     def table(self, spark: SparkSession) -> DataFrame:
         """The ``term_index`` and ``term`` of each entry, to join with."""
@@ -105,7 +113,7 @@ class Vocabulary:
 
     @cached_property
     def _counter(self) -> CountVectorizerModel:
-        return CountVectorizerModel.from_vocabulary(self.terms or [_NO_TERM], "_terms", "_counts")
+        return term_counter(self.terms or [_NO_TERM], "_terms", "_counts")
 
     @cached_property
     def _weigher(self) -> PipelineModel:
@@ -119,6 +127,14 @@ class Vocabulary:
         )
 
 
+def term_counter(known: Sequence[str], input_col: str, output_col: str) -> CountVectorizerModel:
+    """Count terms that hold no line feed. ``from_vocabulary`` would call the JVM once for each of them."""
+    jvm = SparkSession.active()._jvm
+    vocabulary = jvm.java.util.regex.Pattern.compile("\n").split("\n".join(known), -1)
+    counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(vocabulary))
+    return counter.setInputCol(input_col).setOutputCol(output_col)
+
+
 def vector_entries(vector_col: str = FEATURES) -> Column:
     """List the ``term_index`` and ``weight`` of each entry of a sparse vector."""
     parts = F.unwrap_udt(vector_col)
