@@ -7,6 +7,8 @@ the documents that it reads and nothing is shuffled.
 
 import heapq
 import itertools
+import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -19,12 +21,14 @@ from labelmill.llm.batches import Ragged, in_chunks, totals_before
 from labelmill.llm.corpus import DOC_ID, ids_and_texts
 from labelmill.llm.encoding import ENCODE_BYTES, ID_TYPE, shared_encoder
 
+MAX_PADDING = 0.03
 POOL_SIZE = 2_000
 SCHEMA = (
     "sequence_id long, n_tokens long, ids binary, "
     "pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"
 )
 
+_FEW_WINDOWS = 20
 _SEQUENCE_BITS = 33
 _SEQUENCES_PER_BATCH = 500
 
@@ -35,9 +39,20 @@ class _Piece(NamedTuple):
     doc_tokens: int
     ids: np.ndarray
 
+    def halves(self) -> list["_Piece"]:
+        middle = len(self.ids) // 2
+        second = self._replace(start=self.start + middle, ids=self.ids[middle:])
+        return [self._replace(ids=self.ids[:middle]), second] if middle else [self]
+
 
 def pack_sequences(
-    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, pad_id: int = 0, pool_size: int = POOL_SIZE
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int,
+    end_id: int,
+    pad_id: int = 0,
+    max_padding: float = MAX_PADDING,
+    pool_size: int = POOL_SIZE,
 ) -> DataFrame:
     """Give one row for each sequence: ``sequence_id``, ``n_tokens``, ``ids`` and ``pieces``.
 
@@ -46,14 +61,16 @@ def pack_sequences(
     ``pad_id``. A piece names its ``doc_id``, its ``start`` in that document, its ``length``, the
     ``doc_tokens`` of the whole document and its ``offset`` in the sequence.
 
-    A document is cut only at multiples of ``capacity``, so one that fits a sequence stays whole. A
-    null or empty text is the end id alone. Repeated rows are packed as often as they occur, null ids
+    A document is cut at multiples of ``capacity``. It is cut further only if its pool would otherwise
+    have more than ``max_padding`` padding ids for each token, beyond one unfilled sequence.
+
+    A null or empty text is the end id alone. Repeated rows are packed as often as they occur, null ids
     stay null, and other columns are ignored. Sequence ids are unique but not consecutive. Which
     documents share a sequence depends on how ``docs`` is partitioned, but not on the order of a
     partition's rows, so a retried task gives the same sequences.
     """
-    if capacity < 1 or pool_size < 1:
-        raise ValueError("The capacity and the pool size must be positive")
+    if capacity < 1 or pool_size < 1 or max_padding < 0:
+        raise ValueError("The capacity and the pool size must be positive, and the padding not negative")
     new_encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
@@ -64,7 +81,7 @@ def pack_sequences(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for partition, own in itertools.groupby(batches, lambda batch: batch["partition"][0].as_py()):
             next_id = partition << _SEQUENCE_BITS
-            windows = _windows(documents(own), capacity, pool_size)
+            windows = _windows(documents(own), capacity, max_padding, pool_size)
             while group := list(itertools.islice(windows, _SEQUENCES_PER_BATCH)):
                 yield _sequences(group, next_id, capacity, pad_id)
                 next_id += len(group)
@@ -89,16 +106,21 @@ def list_pieces(sequences: DataFrame) -> DataFrame:
 def assign_windows(lengths: np.ndarray, capacity: int) -> np.ndarray:
     """Label the items so that those with one label hold at most ``capacity`` together.
 
-    The number of windows starts at the lower bound, and rises while differencing overfills any.
+    The number of windows starts at the lower bound. Those that fit are closed, and the items of the
+    overfull ones are divided again among more windows, until none is overfull.
     """
-    n_windows, least_rise = -(-int(lengths.sum()) // capacity), 1.0
-    while True:
-        labels, loads = difference(lengths, n_windows)
-        overflow = int(np.maximum(loads - capacity, 0).sum())
-        if not overflow:
-            return labels
-        n_windows += max(overflow // capacity, int(least_rise))
-        least_rise *= 1.25
+    labels, pending = np.empty(len(lengths), np.int64), np.arange(len(lengths))
+    n_windows, rise = 0, 1
+    while len(pending):
+        n_windows = max(n_windows, -(-int(lengths[pending].sum()) // capacity))
+        window, loads = difference(lengths[pending], n_windows)
+        labels[pending] = pending[window]
+        pending = pending[np.bincount(window, lengths[pending])[window] > capacity]
+        n_overfull = int((loads > capacity).sum())
+        # If hardly any window fits, as when all items are just over half of one, many more are needed.
+        rise = 2 * rise if n_overfull > max(_FEW_WINDOWS, 0.9 * n_windows) else 1
+        n_windows = n_overfull + rise
+    return labels
 
 
 def difference(lengths: np.ndarray, n_windows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +151,7 @@ def difference(lengths: np.ndarray, n_windows: int) -> tuple[np.ndarray, np.ndar
 
 
 def _windows(
-    documents: Iterable[tuple[int | None, np.ndarray]], capacity: int, pool_size: int
+    documents: Iterable[tuple[int | None, np.ndarray]], capacity: int, max_padding: float, pool_size: int
 ) -> Iterator[list[_Piece]]:
     """Whole windows leave at once. Half a pool is held back, so that the last pool is not a small one."""
     waiting = []
@@ -141,17 +163,27 @@ def _windows(
             else:
                 waiting.append(piece)
         if len(waiting) >= pool_size + pool_size // 2:
-            yield from _pack_pool(waiting[:pool_size], capacity)
+            yield from _pack_pool(waiting[:pool_size], capacity, max_padding)
             del waiting[:pool_size]
     if waiting:
-        yield from _pack_pool(waiting, capacity)
-
-
-def _pack_pool(pieces: list[_Piece], capacity: int) -> Iterable[list[_Piece]]:
-    windows = {}
-    for piece, label in zip(pieces, assign_windows(np.array([len(piece.ids) for piece in pieces]), capacity)):
-        windows.setdefault(label, []).append(piece)
-    return windows.values()
+        yield from _pack_pool(waiting, capacity, max_padding)
+
+
+def _pack_pool(pieces: list[_Piece], capacity: int, max_padding: float) -> Iterator[list[_Piece]]:
+    """While the windows need too much padding, halve the longest piece of each loose one and pack those again."""
+    n_allowed = math.ceil(sum(len(piece.ids) for piece in pieces) * (1 + max_padding) / capacity)
+    while pieces:
+        windows = defaultdict(list)
+        for piece, label in zip(pieces, assign_windows(np.array([len(piece.ids) for piece in pieces]), capacity)):
+            windows[label].append(piece)
+        are_few_enough, pieces = len(windows) <= n_allowed, []
+        for window in windows.values():
+            if are_few_enough or sum(len(piece.ids) for piece in window) * (1 + max_padding) >= capacity:
+                n_allowed -= 1
+                yield window
+            else:
+                *shorter, longest = sorted(window, key=lambda piece: len(piece.ids))
+                pieces += [*shorter, *longest.halves()]
 
 
 def _sequences(windows: list[list[_Piece]], first_id: int, capacity: int, pad_id: int) -> pa.RecordBatch:

@@ -38,7 +38,7 @@ def test_the_window_count_rises_only_when_one_is_overfull():
 
 
 def test_odd_rows_come_back_id_for_id(odd_docs, no_docs, tokenizer_path, encode, capsys):
-    sequences = packing.pack_sequences(odd_docs, tokenizer_path, 512, end_id=1, pad_id=9)
+    sequences = packing.pack_sequences(odd_docs, tokenizer_path, 512, end_id=1, pad_id=9, max_padding=1)
     found, rows = Counter(), sequences.collect()
     for row in rows:
         ids, offset = ids_of(row.ids), 0
@@ -58,6 +58,16 @@ def test_odd_rows_come_back_id_for_id(odd_docs, no_docs, tokenizer_path, encode,
     assert packing.pack_sequences(no_docs, tokenizer_path, 512, end_id=1).isEmpty()
 
 
+def test_documents_are_cut_further_only_to_avoid_much_padding(spark, tokenizer_path, encode):
+    just_over_half = "one" + " two three" * 32
+    docs = numbered(spark, [just_over_half] * 200).coalesce(1)
+    assert packing.list_pieces(packing.pack_sequences(docs, tokenizer_path, 128, 1, max_padding=1)).count() == 200
+
+    pieces = sorted(packing.list_pieces(packing.pack_sequences(docs, tokenizer_path, 128, 1)).collect())
+    assert len({piece.sequence_id for piece in pieces}) <= 1 + 1.03 * 200 * 66 / 128
+    assert ids_of(b"".join(piece.ids for piece in pieces)) == [*encode(just_over_half), 1] * 200
+
+
 def test_a_task_packs_alike_in_whatever_order_it_gets_its_rows(spark, tokenizer_path):
     docs = numbered(spark, [prose(seed, seed % 40) for seed in range(200)])
     orders = [spark.createDataFrame(ordered.toArrow()).coalesce(1) for ordered in (docs, docs.sort(F.desc("doc_id")))]
@@ -75,4 +85,4 @@ def test_the_query_places_every_id_with_little_padding(spark, tables, encode):
         placed[piece.doc_id] += piece.length
         filled[piece.sequence_id] += piece.length
     assert placed == {doc_id: len(own) for doc_id, own in ids.items()}
-    assert max(filled.values()) <= 2048 and filled.total() > 0.96 * 2048 * len(filled)
+    assert max(filled.values()) <= 2048 and filled.total() > 0.98 * 2048 * len(filled)
