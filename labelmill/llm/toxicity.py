@@ -14,7 +14,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from labelmill.llm.label_model import LabelModel, fit_label_model
 from labelmill.llm.steps import Store, scratch_tables
 from labelmill.llm.voters import LEXICONS, PATTERNS, Voters, known_words, telling_words, word_hashes
 from labelmill.llm.words import HashIndex, plain_words
+from labelmill.operators.vocabulary import term_counter
 
 THRESHOLD = 0.7
 MAX_LABELLED_ROWS = 30_000
@@ -37,6 +37,7 @@ ITERATIONS = 40
 MAX_VOTERS = 20
 N_MINED_LEXICONS = 8
 
+_ROWS_PER_TASK = 100_000
 _COUNT_LEVELS = np.array([1, 2, 3, 4, 8])
 _RATE_LEVELS = np.array([0.001, 0.0025, 0.005, 0.01, 0.02])
 
@@ -167,16 +168,18 @@ def _fit_to_votes(texts: DataFrame, labelled: DataFrame, voters: Voters) -> tupl
 
 def _fit_classifier(training: DataFrame, features: Features, store: Store) -> tuple[np.ndarray, float]:
     """Minimise the expected log loss: a text counts for each label with that label's probability."""
+    n_texts = training.count()
+    if not n_texts:
+        return np.zeros(features.count), 0.0
     present = _over_texts(lambda chunk: features.of(chunk).to_lists(), "array<long>")
     weights = F.array(F.sum(1 - F.col("posterior")), F.sum("posterior"))
     alike = training.select(present.alias("present"), "posterior").groupBy("present").agg(weights.alias("weights"))
     rows = alike.select(F.col("present").cast("array<string>"), F.posexplode("weights").alias("label", "weight"))
-    rows = store(rows.where(F.col("weight") > 0).hint("rebalance"))
-    total_weight, n_labels = rows.agg(F.sum("weight"), F.count_distinct("label")).first()
-    if n_labels < 2:
-        return np.zeros(features.count), 0.0
-    vectorizer = CountVectorizerModel.from_vocabulary(list(map(str, range(features.count))), "present", "features")
+    # Rounded and sorted, so that the fit does not depend on the order in which the rows were summed.
+    rows = rows.withColumn("weight", F.greatest(F.round("weight", 6), F.lit(1e-6)))
+    rows = store(rows.repartition(1 + n_texts // _ROWS_PER_TASK).sortWithinPartitions("present", "label"))
+    vectorizer = term_counter(list(map(str, range(features.count))), "present", "features")
     fitted = LogisticRegression(
-        weightCol="weight", regParam=PENALTY / total_weight, standardization=False, maxIter=ITERATIONS
+        weightCol="weight", regParam=PENALTY / n_texts, standardization=False, maxIter=ITERATIONS
     ).fit(vectorizer.transform(rows))
     return fitted.coefficients.toArray(), fitted.intercept
