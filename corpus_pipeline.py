@@ -1,14 +1,15 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus
-tables. Its result is written as Parquet and read again as the next stage's ``docs``. The filters come
-first, cheapest to dearest, so that each later stage has less to do.
+tables. Its result is written as Parquet and read again as the next stage's ``docs``.
 
 In every stage, texts of any length are read whole and no rows give no rows. A null in a column other
 than ``text`` never costs a document its place. All stages but the last return the columns that they
 were given, whatever those are called.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from labelmill.llm import decontamination, language, minhash, packing, toxicity
@@ -16,6 +17,9 @@ from labelmill.llm.corpus import read_corpus_table
 from labelmill.llm.encoding import tokenizer_file
 from labelmill.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS, TOKENIZER
 from labelmill.runtime import new_folder
+from labelmill.session import build_session
+from labelmill.sources.outputs import OWNER_MARK, replacing
+from labelmill.sources.paths import exists
 from labelmill.sources.tables import spread_if_small
 
 
@@ -74,11 +78,30 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents`` and return the last one's result.
 
-    Each result is stored as ``<output>/<stage>``, by default in a new folder under the shared one.
+    Each result is stored as ``<output>/<stage>``, by default in a new folder under the shared one. Given
+    the ``output`` of a run that stopped, it goes on after the last stage that was written in full.
     """
     output = output or new_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}", compression="zstd")
-        docs = spark.read.parquet(f"{output}/{name}")
+        path = f"{output}/{name}"
+        if not exists(spark, f"{path}/{OWNER_MARK}"):
+            with replacing(spark, path) as staged:
+                stage(spark, docs, sf_dir).write.parquet(staged, compression="zstd")
+        docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and report how many rows each stage wrote."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("tables", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for each stage's result; a stopped run resumes from it")
+    args, spark = parser.parse_args(), build_session()
+    run(spark, args.tables, args.output)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(f'{args.output}/{name}').count()} rows")
+
+
+if __name__ == "__main__":
+    main()
