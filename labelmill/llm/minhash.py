@@ -3,7 +3,7 @@
 1. Each text gets a signature of many universal hash minima. Texts with equal shingle sets become
    one node, so copies cost nothing further.
 2. Nodes whose signatures agree on a whole band share a bucket.
-3. Each member of a bucket is compared with one pivot, which settles most buckets in linear time.
+3. Each member of a bucket is compared with its most central one, which settles most buckets in linear time.
 4. Where a bucket still spans several components, its members are compared across them in tiles.
    No bucket is capped or skipped.
 
@@ -174,7 +174,7 @@ def _roots(nodes: DataFrame, texts: DataFrame, minhash: MinHash, store: Store) -
     """Link the nodes around pivots, then across the components that this leaves."""
     members = store(_shared_buckets(nodes, minhash))
     candidates = store(_texts_of(nodes.join(members.select("node").distinct(), "node", "semi"), texts))
-    followers = members.where(F.col("node") != F.col("pivot"))
+    followers = store(_with_pivots(members).where(F.col("node") != F.col("pivot")))
 
     def components(tiles: DataFrame) -> DataFrame:
         return connected_components(_links(tiles, nodes, candidates, minhash), store)
@@ -186,15 +186,26 @@ def _roots(nodes: DataFrame, texts: DataFrame, minhash: MinHash, store: Store) -
 
 
 def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """The ``band``, ``bucket`` and its ``pivot`` for each node that is not alone in that bucket."""
+    """The ``band``, ``bucket`` and its ``n_members`` for each node that is not alone in that bucket."""
     width = minhash.band_size * _MINIMUM_TYPE.itemsize
     buckets = F.transform(
         F.sequence(F.lit(0), F.lit(minhash.n_bands - 1)),
         lambda band: F.xxhash64(band, F.substring("signature", band * width + 1, width)),
     )
     entries = nodes.select("node", "n_shingles", F.posexplode(buckets).alias("band", "bucket"))
-    shared = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n_members"))
-    return join_summary(entries, shared.where(F.col("n_members") > 1).drop("n_members"), "bucket")
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("n_members"))
+    return join_summary(entries, sizes.where(F.col("n_members") > 1), "bucket")
+
+
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """Add each bucket's ``pivot``: the member that meets the most others over all bands.
+
+    Among many edits of one text that is the original, which may be close to all while they are not
+    close to each other.
+    """
+    met = members.withColumn("n_met", F.sum("n_members").over(Window.partitionBy("node")))
+    pivots = met.groupBy("bucket").agg(F.max(F.struct("n_met", "node"))["node"].alias("pivot"))
+    return join_summary(members.drop("n_members"), pivots, "bucket")
 
 
 def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:

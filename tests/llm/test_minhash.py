@@ -5,6 +5,7 @@ import itertools
 import pyarrow as pa
 import pytest
 
+from labelmill.llm import minhash as minhash_module
 from labelmill.llm import queries, queries_sql
 from labelmill.llm.minhash import MinHash, drop_near_duplicates, duplicate_groups
 from tests.llm.corpora import LONG_TEXT, assert_equals_sql, edited, numbered, prose, smallest_reachable
@@ -33,6 +34,19 @@ def test_no_link_is_lost_in_buckets_that_span_many_blocks_and_components(spark):
     assert sorted(tuples(found)) == [(doc, len(sets[doc]), root, doc == root) for doc, root in expected.items()]
 
 
+def test_a_flood_of_edits_is_settled_around_its_original_without_tiles(spark, monkeypatch):
+    def counted(*arguments):
+        tiles = crossing_tiles(*arguments)
+        n_tiled.append(tiles.count())
+        return tiles
+
+    crossing_tiles, n_tiled, original = minhash_module._crossing_tiles, [], prose(1, 104)
+    monkeypatch.setattr(minhash_module, "_crossing_tiles", counted)
+    found = duplicate_groups(numbered(spark, [*(edited(original, seed, 2) for seed in range(3_000)), original]))
+    assert tuples(found.groupBy("component_id").count()) == [(0, 3_001)]
+    assert n_tiled == [0]
+
+
 def test_the_threshold_is_exact_and_long_texts_count_in_full(spark):
     words = prose(5, 104).split()
     same_start = LONG_TEXT[: len(LONG_TEXT) // 2] + prose(6, 70_000)
