@@ -25,11 +25,14 @@ from labelmill.llm.words import HashIndex, plain_words, shingles
 SHINGLE_SIZE = 2
 MIN_CONTAINMENT = 0.8
 MISS_RATE = 1e-6
+
+# The index goes to every task. It holds the templates' shingles and some hundred band keys for each.
+MAX_TEMPLATES = 5_000
 MAX_TEMPLATE_CHARACTERS = 8_000_000
 
 # A notice may be this much longer than its template, for names and dates filled in.
 _ROOM_FOR_INSERTS = 1.25
-_SHORTEST_STRIDE = 16
+_SHORTEST_STRIDE = 8
 # Two 32-bit minima are a band, so a band reads as one 64-bit key.
 _BAND_SIZE = 2
 
@@ -92,8 +95,9 @@ class Scanner:
     def __init__(self, templates: Sequence[Template], min_containment: float, miss_rate: float):
         if not (0 < min_containment <= 1 and 0 < miss_rate < 1):
             raise ValueError("The containment and the miss rate must lie between 0 and 1")
-        if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
-            raise ValueError(f"The templates have more than {MAX_TEMPLATE_CHARACTERS} characters")
+        n_characters = sum(len(template.text) for template in templates)
+        if len(templates) > MAX_TEMPLATES or n_characters > MAX_TEMPLATE_CHARACTERS:
+            raise ValueError(f"Expected at most {MAX_TEMPLATES} templates of {MAX_TEMPLATE_CHARACTERS} characters")
         self._names = [(template.license, template.category) for template in templates]
         words = plain_words(pa.array([template.text for template in templates], pa.string()))
         wordings = shingles(words.hashes, SHINGLE_SIZE)
