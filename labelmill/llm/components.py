@@ -14,7 +14,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """Give each ``node`` the smallest node that it can reach as its ``root``.
 
     ``links`` has the columns ``node`` and ``other``, in either order and with repeats or loops. The
-    roots themselves get no row. Every round is stored, so losing an executor costs one at most.
+    roots themselves get no row. Every step is stored, so losing an executor costs one at most.
     """
     ends = F.col("node"), F.col("other")
     pointing_down = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))

@@ -1,6 +1,6 @@
-"""Parse texts into the longest phrases that a reference text has (Ziv and Merhav, 1993).
+"""Parse texts into the longest phrases that an exemplar text has (Ziv and Merhav, 1993).
 
-The reference's suffix automaton accepts exactly its substrings. Where it has no transition, the
+The exemplar's suffix automaton accepts exactly its substrings. Where it has no transition, the
 phrase ends and the next one begins, so parsing is one table lookup for each byte. Texts are cut into
 segments that are parsed side by side as NumPy arrays; no phrase crosses from one to the next.
 """
@@ -28,10 +28,10 @@ def spelled(texts: pa.Array) -> Ragged:
     return utf8.with_values(np.where(in_word, utf8.values, np.uint8(0x20))).where(in_word | follows_word[:-1])
 
 
-def suffix_automaton(reference: bytes) -> np.ndarray:
+def suffix_automaton(exemplar: bytes) -> np.ndarray:
     """The edges of the smallest automaton that accepts all substrings, from state 0 (Blumer et al., 1985)."""
     edges, links, longest, last = [{}], [-1], [0], 0
-    for byte in reference:
+    for byte in exemplar:
         state, last = last, len(edges)
         edges.append({})
         links.append(0)
@@ -64,7 +64,7 @@ class Segments:
         self._steps = padded.reshape(-1, SEGMENT_BYTES).T.tobytes()
 
     def count_phrases(self, edges: np.ndarray) -> np.ndarray:
-        """How many phrases each text needs. A byte that the reference lacks is a phrase of its own."""
+        """How many phrases each text needs. A byte that the exemplar lacks is a phrase of its own."""
         symbols, table, phrase_starts = _transition_table(edges)
         states = np.zeros(self._offsets[-1], np.int32)
         places, counts = np.empty(len(states), np.intp), np.zeros(len(states), np.int16)

@@ -1,8 +1,8 @@
 """Identify a text's language by cross-parsing entropy.
 
-Each language is represented by the suffix automaton of a reference text drawn from its labelled
-documents. A text is parsed into the longest phrases that each reference has, and a phrase costs the
-bits needed to point to it there. That evens out references of different sizes, and the language that
+Each language is represented by the suffix automaton of an exemplar text drawn from its labelled
+documents. A text is parsed into the longest phrases that each exemplar has, and a phrase costs the
+bits needed to point to it there. That evens out exemplars of different sizes, and the language that
 spells the text in the fewest bits wins.
 """
 
@@ -22,7 +22,7 @@ from labelmill.llm.corpus import DOC_ID, unit_draw, whole_row, whole_text
 from labelmill.llm.cross_parsing import EDGE_TYPE, Segments, spelled, suffix_automaton
 
 UNDETERMINED = "und"
-REFERENCE_BYTES = 1 << 16
+EXEMPLAR_BYTES = 1 << 16
 DOCUMENTS_PER_LANGUAGE = 1_000
 MAX_LANGUAGES = 256
 MIN_SCORE = 0.5
@@ -45,7 +45,7 @@ class LanguageModel:
         """A struct of ``lang_pred`` and ``score`` for the whole ``text``.
 
         The score is the winner's share of the probability, ``2 ** -bits``, among all languages and
-        plain bytes. So it is near 0 for a script or a jumble that no reference helps to spell. Ties go
+        plain bytes. So it is near 0 for a script or a jumble that no exemplar helps to spell. Ties go
         to the first language. A text that is null or has no letter, or any text if no language was
         learned, is ``und`` with the score 0.
         """
@@ -72,14 +72,14 @@ class LanguageModel:
 
 def fit_languages(
     labelled: DataFrame,
-    reference_bytes: int = REFERENCE_BYTES,
+    exemplar_bytes: int = EXEMPLAR_BYTES,
     documents_per_language: int = DOCUMENTS_PER_LANGUAGE,
     max_languages: int = MAX_LANGUAGES,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of a bounded, repeatable sample of the rows.
 
     About ``documents_per_language`` rows of each language are drawn, however many it has. They are
-    cut into short passages, of which ``reference_bytes`` are drawn in turn; a repeated passage counts
+    cut into short passages, of which ``exemplar_bytes`` are drawn in turn; a repeated passage counts
     once. An automaton takes at most 27 bytes for each of those, and more than ``max_languages`` fail
     the fit. Rows whose ``lang`` is null or ``und``, or whose text has no letter, teach nothing.
     """
@@ -96,17 +96,17 @@ def fit_languages(
         for chunk in in_chunks(batches):
             yield pa.record_batch({"lang": chunk["lang"], "text": spelled(chunk["text"]).to_binary()})
 
-    def build(reference: pa.Table) -> pa.Table:
-        text = _PASSAGE_END.join(sorted(reference["text"].to_pylist()))
+    def build(exemplar: pa.Table) -> pa.Table:
+        text = _PASSAGE_END.join(sorted(exemplar["text"].to_pylist()))
         edges = suffix_automaton(text).tobytes()
-        return pa.table({"lang": reference["lang"][:1], "n_bytes": [len(text)], "edges": [edges]})
+        return pa.table({"lang": exemplar["lang"][:1], "n_bytes": [len(text)], "edges": [edges]})
 
     cut = sample.select("lang", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("text"))
     passages = cut.where(_has_letter()).mapInArrow(spell, "lang string, text binary").distinct()
     drawn = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    references = passages.withColumn("bytes_before", F.sum(F.length("text")).over(drawn) - F.length("text"))
-    references = references.where((F.col("bytes_before") < reference_bytes) & (F.length("text") > 0))
-    built = sorted(references.groupBy("lang").applyInArrow(build, "lang string, n_bytes long, edges binary").collect())
+    exemplars = passages.withColumn("bytes_before", F.sum(F.length("text")).over(drawn) - F.length("text"))
+    exemplars = exemplars.where((F.col("bytes_before") < exemplar_bytes) & (F.length("text") > 0))
+    built = sorted(exemplars.groupBy("lang").applyInArrow(build, "lang string, n_bytes long, edges binary").collect())
     return LanguageModel(
         tuple(row.lang for row in built),
         np.log2([row.n_bytes for row in built]) + _PHRASE_LENGTH_BITS,

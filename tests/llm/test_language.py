@@ -15,21 +15,21 @@ from tests.support import frame, physical_plan, stored_rows, tuples
 LABELLED = "doc_id long, text string, lang string"
 
 
-def plain_phrase_count(text, reference):
+def plain_phrase_count(text, exemplar):
     count = 0
     for segment in (text[start : start + SEGMENT_BYTES] for start in range(0, len(text), SEGMENT_BYTES)):
         while segment:
-            longest = max(length for length in range(len(segment) + 1) if segment[:length] in reference)
+            longest = max(length for length in range(len(segment) + 1) if segment[:length] in exemplar)
             segment, count = segment[max(longest, 1) :], count + 1
     return count
 
 
 @given(st.text("abc", min_size=1, max_size=60), st.lists(st.text("abcd", max_size=40), min_size=1, max_size=4))
 @settings(deadline=None)
-def test_the_automaton_counts_the_phrases_of_a_greedy_parse(reference, texts):
-    texts = [*texts, reference * 9]
-    counts = Segments(Ragged.of_binary(pa.array(texts))).count_phrases(suffix_automaton(reference.encode()))
-    assert counts.tolist() == [plain_phrase_count(text, reference) for text in texts]
+def test_the_automaton_counts_the_phrases_of_a_greedy_parse(exemplar, texts):
+    texts = [*texts, exemplar * 9]
+    counts = Segments(Ragged.of_binary(pa.array(texts))).count_phrases(suffix_automaton(exemplar.encode()))
+    assert counts.tolist() == [plain_phrase_count(text, exemplar) for text in texts]
 
 
 def test_only_letters_are_spelled():
@@ -42,10 +42,10 @@ def model(spark):
     sizes = {"aa": 400, "bb": 20, "cc": 2}
     rows = [(seed, prose(seed, 60, lang), lang) for lang, size in sizes.items() for seed in range(500, 500 + size)]
     rows += [(1, prose(1, 9), None), (2, None, "dd"), (3, "1 2 3", "ee"), (None, prose(4, 9), "und")]
-    return fit_languages(frame(spark, rows, LABELLED), reference_bytes=8_000, documents_per_language=50)
+    return fit_languages(frame(spark, rows, LABELLED), exemplar_bytes=8_000, documents_per_language=50)
 
 
-def test_small_and_large_references_compete_fairly_on_whole_texts(spark, model):
+def test_small_and_large_exemplars_compete_fairly_on_whole_texts(spark, model):
     assert model.languages == ("aa", "bb", "cc")
     texts = [prose(seed, 4, lang) for lang in SYLLABLES for seed in range(20)]
     texts.append(f"{prose(1, 500, 'bb')} {prose(2, 5_000, 'aa')}")
