@@ -44,7 +44,7 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 def _rows_if_small(df: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """Each row as one struct, or only nulls if they are too many or too large.
 
-    They are measured on an executor, by the bytes that they print as, before any reaches the driver.
+    They are measured on an executor, by the bytes that they print as, before any is fetched.
     """
     # Spark would warn of a literal window key, though the limit makes one partition safe.
     row, together = F.col("row"), Window.partitionBy("zero")
