@@ -62,10 +62,15 @@ def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The file system that Spark would use for ``path``, and the path in it."""
-    target = JavaClass("org.apache.hadoop.fs.Path", spark._jvm._gateway_client)(path)
+    target = java_path(spark, path)
     return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
 
 
+def java_path(spark: SparkSession, path: str) -> JavaObject:
+    """The path as a file system takes it."""
+    return JavaClass("org.apache.hadoop.fs.Path", spark._jvm._gateway_client)(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)

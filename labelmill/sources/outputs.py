@@ -13,9 +13,10 @@ from datetime import datetime, timezone
 from pathlib import PurePosixPath
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from labelmill.runtime import hadoop_path, temporary_folder
+from labelmill.runtime import hadoop_path, java_path, temporary_folder
 from labelmill.sources.paths import exists, locate
 
 OWNER_MARK = "_LABELMILL"
@@ -60,14 +61,14 @@ def staging_beside(spark: SparkSession, path: str) -> AbstractContextManager[str
 
 def publish(spark: SparkSession, written: str, path: str) -> None:
     """Mark the complete folder ``written`` as an output and rename it to ``path``."""
-    require_replaceable(spark, path)
-    file_system, source = hadoop_path(spark, written)
-    file_system.create(source.suffix(f"/{OWNER_MARK}")).close()
-    parent, name = posixpath.split(qualified(spark, path))
-    if file_system.exists(hadoop_path(spark, path)[1]):
+    file_system, target = hadoop_path(spark, path)
+    target = file_system.makeQualified(target)
+    file_system.create(java_path(spark, f"{written}/{OWNER_MARK}")).close()
+    if file_system.exists(target):
+        require_replaceable(spark, path)
         version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        _move(spark, path, f"{parent}/{REPLACED}/{version}/{name}")
-    _move(spark, written, path)
+        _move(file_system, target, java_path(spark, f"{target.getParent()}/{REPLACED}/{version}/{target.getName()}"))
+    _move(file_system, java_path(spark, written), target)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -76,8 +77,8 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toString()
 
 
-def _move(spark: SparkSession, source: str, destination: str) -> None:
-    file_system, target = hadoop_path(spark, destination)
-    file_system.mkdirs(file_system.makeQualified(target).getParent())
-    if not file_system.rename(hadoop_path(spark, source)[1], target):
-        raise OSError(f"Cannot rename {source} to {destination}")
+def _move(file_system: JavaObject, source: JavaObject, target: JavaObject) -> None:
+    if not file_system.exists(target.getParent()):
+        file_system.mkdirs(target.getParent())
+    if not file_system.rename(source, target):
+        raise OSError(f"Cannot rename {source} to {target}")
