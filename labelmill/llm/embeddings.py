@@ -9,6 +9,7 @@ The result is that of comparing all pairs exactly.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,13 @@ from pyspark.sql import functions as F
 from labelmill.llm.batches import Ragged
 from labelmill.llm.components import connected_components, with_component_id
 from labelmill.llm.steps import join_summary, scratch_tables
-from labelmill.llm.tiles import deal_to_tiles, local_roots, sides_of
+from labelmill.llm.tiles import deal_to_tiles, join_components, patches
 from labelmill.runtime import cut_lineage
 
-BLOCK_SIZE = 1_500
+# A vector is sent once for each block of its group. So beyond a few blocks, they grow rather than multiply.
+MIN_BLOCK_SIZE = 1_500
+PREFERRED_MAX_BLOCKS = 32
+MAX_BLOCK_BYTES = 32 << 20
 
 _LARGEST_CODE = 127
 # Far more than the rounding of the screen's single-precision scaling.
@@ -31,7 +35,7 @@ _COMPONENTS_AT_ONCE = 1 << 20
 
 
 def duplicate_vectors(
-    vectors: DataFrame, threshold: float, group_col: str | None = None, block_size: int = BLOCK_SIZE
+    vectors: DataFrame, threshold: float, group_col: str | None = None, min_block_size: int = MIN_BLOCK_SIZE
 ) -> DataFrame:
     """Link the rows of ``vec_id`` and ``embedding`` whose cosine is ``threshold`` or more.
 
@@ -42,8 +46,8 @@ def duplicate_vectors(
     Linked with nothing are rows whose group is null, and vectors that are null, empty or zero or hold
     a null or non-finite component. Vectors of different lengths are not compared. Repeated rows are
     linked with each other. A row without an id counts as a link but gives its component no id. Other
-    columns are ignored. The products grow with the square of a group's distinct vectors, so a large
-    collection needs groups, such as clusters.
+    columns are ignored, and no rows give no rows. The products grow with the square of a group's
+    distinct vectors, so a large collection needs groups, such as clusters.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine lies between -1 and 1")
@@ -59,7 +63,7 @@ def duplicate_vectors(
             .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        linked = store(_linked_in_tiles(nodes, threshold, block_size))
+        linked = store(_linked_in_tiles(nodes, threshold, min_block_size))
         roots = connected_components(linked.select("node", "other"), store)
         degrees = linked.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
@@ -108,7 +112,7 @@ def _packed(rows: DataFrame) -> DataFrame:
     return usable.mapInArrow(pack, rows.schema[:2].add("digest", "binary").add("vector", "binary"))
 
 
-def _linked_in_tiles(nodes: DataFrame, threshold: float, block_size: int) -> DataFrame:
+def _linked_in_tiles(nodes: DataFrame, threshold: float, min_block_size: int) -> DataFrame:
     """For each tile, its linked nodes with their ``n_links`` there and the lowest node they reach."""
 
     def encode(vectors: pa.Array) -> pa.Array:
@@ -116,23 +120,28 @@ def _linked_in_tiles(nodes: DataFrame, threshold: float, block_size: int) -> Dat
         return pa.StructArray.from_arrays([codes.to_binary(), scales, errors], ["code", "scale", "error"])
 
     def screen(tile: pa.Table) -> pa.Table:
-        codes = Ragged.of_binary(tile["code"], np.int8)
-        pairs = _possible_pairs(tile, codes, tile["scale"].to_numpy(), tile["error"].to_numpy(), threshold)
-        return tile.select(["tile", "side", "node"]).take(np.flatnonzero(np.bincount(pairs.ravel())))
+        codes, is_suspect = Ragged.of_binary(tile["code"], np.int8), np.zeros(len(tile), bool)
+        for pairs in _possible_pairs(tile, codes, tile["scale"].to_numpy(), tile["error"].to_numpy(), threshold):
+            is_suspect[pairs] = True
+        return tile.select(["tile", "side", "node"]).filter(is_suspect)
 
     def confirm(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("node")
         vectors = Ragged.of_binary(tile["vector"], np.float64)
-        pairs = _possible_pairs(tile, *quantise(vectors), threshold)
-        first, second = pairs[:, _cosines(vectors.values.reshape(len(tile), -1), pairs) >= threshold]
         node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        n_links = np.zeros(len(tile), np.int64)
-        np.add.at(n_links, first, copies[second])
-        np.add.at(n_links, second, copies[first])
-        found = pa.table({"node": node, "other": local_roots(node, first, second), "n_links": n_links})
+        root, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
+        for pairs in _possible_pairs(tile, *quantise(vectors), threshold):
+            first, second = pairs[:, _cosines(vectors.values.reshape(len(tile), -1), pairs) >= threshold]
+            np.add.at(n_links, first, copies[second])
+            np.add.at(n_links, second, copies[first])
+            root = join_components(root, first, second)
+        found = pa.table({"node": node, "other": node[root], "n_links": n_links})
         return found.filter(n_links > 0)
 
     grouped = nodes.withColumn("group", F.struct("group", F.length("vector").alias("n_bytes")))
-    sizes = grouped.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
+    preferred = F.least(F.ceil(F.count("*") / min_block_size), F.lit(PREFERRED_MAX_BLOCKS))
+    n_blocks = F.greatest(preferred, F.ceil(F.sum("group.n_bytes") / MAX_BLOCK_BYTES))
+    sizes = grouped.groupBy("group").agg(n_blocks.alias("n_blocks"))
     code = F.arrow_udf(encode, "code binary, scale double, error double")("vector")
     coded = join_summary(grouped.select("group", "node", code.alias("coded")), sizes, "group")
     tiles = deal_to_tiles(coded, F.col("group"), F.pmod(F.xxhash64("node"), "n_blocks"), F.col("n_blocks"))
@@ -144,26 +153,24 @@ def _linked_in_tiles(nodes: DataFrame, threshold: float, block_size: int) -> Dat
 
 def _possible_pairs(
     tile: pa.Table, codes: Ragged, scales: np.ndarray, errors: np.ndarray, threshold: float
-) -> np.ndarray:
-    """The rows of the pairs whose product of codes is within the error bound of the threshold."""
-    left, right, is_pair = sides_of(tile)
+) -> Iterator[np.ndarray]:
+    """Patch by patch, the rows of the pairs whose product of codes is within the error bound of the threshold."""
     matrix = codes.values.reshape(len(tile), -1)
     # BLAS has no integer product, but floating point is exact while the sums fit its mantissa.
     exact_type = np.float32 if matrix.shape[1] * _LARGEST_CODE**2 < 1 << 24 else np.float64
     matrix, scales, growth = (values.astype(exact_type) for values in (matrix, scales, 1 + errors))
-    at_most = matrix[left] @ matrix[right].T
-    at_most *= np.outer(scales[left], scales[right])
-    at_most += np.outer(growth[left], growth[right]) - 1
-    on_left, on_right = np.nonzero(is_pair & (at_most >= threshold - _ROUNDING_SLACK))
-    return np.stack([left[on_left], right[on_right]])
+    for left, right, is_pair in patches(tile):
+        at_most = matrix[left] @ matrix[right].T
+        at_most *= np.outer(scales[left], scales[right])
+        at_most += np.outer(growth[left], growth[right]) - 1
+        on_left, on_right = np.nonzero(is_pair & (at_most >= threshold - _ROUNDING_SLACK))
+        yield np.stack([left[on_left], right[on_right]])
 
 
 def _cosines(matrix: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    squares = np.einsum("ij,ij->i", matrix, matrix)
-    cosines = np.empty(pairs.shape[1])
+    cosines, dot = np.empty(pairs.shape[1]), partial(np.einsum, "ij,ij->i")
     step = max(1, _COMPONENTS_AT_ONCE // matrix.shape[1])
     for start in range(0, len(cosines), step):
-        first, second = pairs[:, start : start + step]
-        products = np.einsum("ij,ij->i", matrix[first], matrix[second])
-        cosines[start : start + step] = products / np.sqrt(squares[first] * squares[second])
+        first, second = matrix[pairs[:, start : start + step]]
+        cosines[start : start + step] = dot(first, second) / np.sqrt(dot(first, first) * dot(second, second))
     return cosines

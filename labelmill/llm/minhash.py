@@ -26,7 +26,7 @@ from labelmill.llm.batches import Ragged, in_chunks, runs_within
 from labelmill.llm.components import connected_components, with_component_id, with_root
 from labelmill.llm.corpus import DOC_ID, row_key, whole_row, whole_text
 from labelmill.llm.steps import Store, join_summary, scratch_tables
-from labelmill.llm.tiles import LEFT, RIGHT, deal_to_tiles, local_roots, sides_of
+from labelmill.llm.tiles import LEFT, RIGHT, deal_to_tiles, join_components, patches
 from labelmill.llm.words import shingles, spaced_words
 from labelmill.runtime import cut_lineage
 
@@ -112,7 +112,7 @@ def duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
     null, empty or blank text has no shingles and is linked with nothing. Texts of any length are
     read whole. Repeated rows each get the same answer. A row without an id takes part in links, but
     gives its component no id: it is kept only if no row of that component has one. Columns other
-    than ``doc_id`` and ``text`` are ignored.
+    than ``doc_id`` and ``text`` are ignored, and no rows give no rows.
     """
     return _grouped(docs, minhash).select(
         "key.doc_id", "n_shingles", "component_id", F.col("key.doc_id").eqNullSafe(F.col("component_id")).alias("kept")
@@ -269,7 +269,7 @@ def _links(tiles: DataFrame, nodes: DataFrame, candidates: DataFrame, minhash: M
         shared = _intersection_sizes(sets, first, second)
         linked = minhash.reaches(shared, sets.lengths[first] + sets.lengths[second] - shared)
         roots, places = np.unique(tile["root"].to_numpy(), return_inverse=True)
-        lowest = local_roots(roots, places[first[linked]], places[second[linked]])
+        lowest = roots[join_components(np.arange(len(roots)), places[first[linked]], places[second[linked]])]
         return pa.table({"node": roots[lowest != roots], "other": lowest[lowest != roots]})
 
     suspects = members.groupBy("tile").applyInArrow(screen, members.schema)
@@ -281,22 +281,21 @@ def _plausible_pairs(tile: pa.Table, minhash: MinHash, least_agreement: int) ->
 
     A pair that already met in an earlier band is left to that band.
     """
-    left, right, is_pair = sides_of(tile)
     root, size = tile["root"].to_numpy(), tile["n_shingles"].to_numpy()
-    is_pair &= root[left, None] != root[right]
-    is_pair &= minhash.reaches(np.minimum.outer(size[left], size[right]), np.maximum.outer(size[left], size[right]))
-    on_left, on_right = np.nonzero(is_pair)
-    pairs = np.stack([left[on_left], right[on_right]])
     signatures = Ragged.of_binary(tile["signature"], _MINIMUM_TYPE).values.reshape(len(tile), -1)
     earlier_bands = int(tile["band"].to_numpy().min())
-    plausible = np.zeros(pairs.shape[1], bool)
-    for start in range(0, len(plausible), _PAIRS_AT_ONCE):
-        first, second = pairs[:, start : start + _PAIRS_AT_ONCE]
-        agrees = signatures[first] == signatures[second]
-        close = np.flatnonzero(agrees.sum(axis=1) >= least_agreement)
-        by_band = agrees[close].reshape(len(close), minhash.n_bands, minhash.band_size)
-        plausible[start + close] = ~by_band[:, :earlier_bands].all(axis=2).any(axis=1)
-    return pairs[:, plausible]
+    plausible = [np.empty((2, 0), np.intp)]
+    for left, right, is_pair in patches(tile):
+        smaller, larger = np.minimum.outer(size[left], size[right]), np.maximum.outer(size[left], size[right])
+        on_left, on_right = np.nonzero(is_pair & (root[left, None] != root[right]) & minhash.reaches(smaller, larger))
+        cuts = range(_PAIRS_AT_ONCE, len(on_left), _PAIRS_AT_ONCE)
+        for pairs in np.split(np.stack([left[on_left], right[on_right]]), cuts, axis=1):
+            agrees = signatures[pairs[0]] == signatures[pairs[1]]
+            close = np.flatnonzero(agrees.sum(axis=1) >= least_agreement)
+            by_band = agrees[close].reshape(len(close), minhash.n_bands, minhash.band_size)
+            plausible.append(pairs[:, close[~by_band[:, :earlier_bands].all(axis=2).any(axis=1)]])
+    pairs = np.concatenate(plausible, axis=1)
+    return pairs[:, pairs[0].argsort(kind="stable")]
 
 
 def _intersection_sizes(sets: Ragged, first: np.ndarray, second: np.ndarray) -> np.ndarray:

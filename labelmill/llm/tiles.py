@@ -4,12 +4,16 @@ A tile is one pair of blocks. Its task compares them in memory and reports at mo
 member, however many pairs match.
 """
 
+import itertools
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEFT, BOTH, RIGHT = -1, 0, 1
+PATCH_ROWS = 800
 
 
 def deal_to_tiles(members: DataFrame, group: Column, block: Column, n_partners: Column) -> DataFrame:
@@ -25,23 +29,24 @@ def deal_to_tiles(members: DataFrame, group: Column, block: Column, n_partners:
     )
 
 
-def sides_of(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows on the left, those on the right, and a matrix that is true once for each pair."""
+def patches(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Go through a tile in parts of bounded size: left rows, right rows, and a matrix true once per pair."""
     side = tile["side"].to_numpy()
-    left, right = np.flatnonzero(side != RIGHT), np.flatnonzero(side != LEFT)
-    return left, right, (side[left] != BOTH)[:, None] | (left[:, None] < right)
+    sides = np.flatnonzero(side != RIGHT), np.flatnonzero(side != LEFT)
+    strips = [np.split(rows, range(PATCH_ROWS, len(rows), PATCH_ROWS)) for rows in sides]
+    for left, right in itertools.product(*strips):
+        is_pair = (side[left] != BOTH)[:, None] | (left[:, None] < right)
+        if is_pair.any():
+            yield left, right, is_pair
 
 
-def local_roots(nodes: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The smallest node that each one reaches, given the rows of both ends of each link."""
-    by_node = np.argsort(nodes)
-    rank = np.argsort(by_node)
-    root = np.arange(len(nodes))
-    first, second = rank[first], rank[second]
+def join_components(root: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Given the first row of each row's component, the same after linking ``first`` with ``second``."""
+    root, first, second = root.copy(), root[first], root[second]
     while (apart := first != second).any():
         first, second = first[apart], second[apart]
         np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
         while (root != root[root]).any():
             root = root[root]
         first, second = root[first], root[second]
-    return nodes[by_node[root[rank]]]
+    return root

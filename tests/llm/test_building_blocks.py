@@ -19,7 +19,7 @@ from labelmill.llm.components import connected_components
 from labelmill.llm.encoding import Encoder, tokenizer_file
 from labelmill.llm.ordering import with_totals_before
 from labelmill.llm.steps import join_summary, scratch_tables
-from labelmill.llm.tiles import local_roots
+from labelmill.llm.tiles import join_components
 from labelmill.sources.paths import exists
 from tests.llm.corpora import smallest_reachable
 from tests.support import frame, physical_plan
@@ -90,7 +90,7 @@ def test_components_of_a_long_path_a_star_and_random_links(spark):
         assert dict(roots.collect()) == {node: root for node, root in expected.items() if node != root}
         stored_at = roots.inputFiles()[0]
     assert not exists(spark, stored_at)
-    assert local_roots(np.arange(300), *np.array(links).T).tolist() == list(expected.values())
+    assert join_components(np.arange(300), *np.array(links).T).tolist() == list(expected.values())
 
 
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark, configure, capsys):

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from labelmill.llm import queries, queries_sql
+from labelmill.llm import queries, queries_sql, tiles
 from labelmill.llm.batches import Ragged
 from labelmill.llm.embeddings import duplicate_vectors, quantise
 from tests.llm.corpora import assert_equals_sql, smallest_reachable
@@ -19,7 +19,8 @@ def test_products_of_codes_stay_within_the_error_bound():
     assert (np.abs(unit @ unit.T - rebuilt @ rebuilt.T) <= np.outer(1 + errors, 1 + errors) - 1 + 1e-12).all()
 
 
-def test_links_across_blocks_equal_those_of_all_pairs(spark):
+def test_links_across_blocks_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "PATCH_ROWS", 7)
     chance = np.random.default_rng(1)
     vectors = chance.normal(size=(12, 16))[chance.integers(12, size=400)] + chance.normal(size=(400, 16)) * 0.33
     vectors[250:] = vectors[0]
@@ -29,7 +30,7 @@ def test_links_across_blocks_equal_those_of_all_pairs(spark):
     roots = smallest_reachable(range(400), np.argwhere(linked).tolist())
 
     rows = frame(spark, zip(range(400), vectors.tolist(), labels.tolist()), VECTORS)
-    found = duplicate_vectors(rows, 0.93, "label", block_size=30)
+    found = duplicate_vectors(rows, 0.93, "label", min_block_size=30)
     assert sorted(tuples(found)) == [(row, linked[row].sum(), root, row == root) for row, root in roots.items()]
 
 
