@@ -47,7 +47,8 @@ def find_benchmark_items(
 
     An item or a document with fewer than ``min_match`` words, null and empty ones included, matches
     nothing. Texts of any length are read whole. Repeated documents each get the same answer, repeated
-    items count once, null ids stay null, and other columns are ignored.
+    items count once, null ids stay null, and other columns are ignored. No documents give no rows, and
+    no items no matches. Matches of equal coverage go by ``item_id``.
     """
     found = _matches(docs, benchmark, min_match, min_coverage)
     return found.select("key.doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")

@@ -118,7 +118,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Give each row's ``doc_id``, ``lang_pred`` and ``score``; see ``LanguageModel.predict``.
 
     Texts of any length are read whole, where they lie. Repeated rows each get the same answer, null
-    ids stay null, and other columns are ignored.
+    ids stay null, other columns are ignored, and no rows give no rows.
     """
     return docs.select(DOC_ID, model.predict().alias("verdict")).select(DOC_ID, "verdict.*")
 

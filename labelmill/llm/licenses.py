@@ -74,7 +74,7 @@ def scan_licenses(
     retrieve it with a probability of at most ``miss_rate``.
 
     A null or empty text has no notices, and texts of any length are read whole. Repeated rows each
-    get the same answer, null ids stay null, and other columns are ignored.
+    get the same answer, null ids stay null, other columns are ignored, and no rows give no rows.
     """
     scanner = Scanner(templates, min_containment, miss_rate)
 

@@ -65,9 +65,9 @@ def pack_sequences(
     have more than ``max_padding`` padding ids for each token, beyond one unfilled sequence.
 
     A null or empty text is the end id alone. Repeated rows are packed as often as they occur, null ids
-    stay null, and other columns are ignored. Sequence ids are unique but not consecutive. Which
-    documents share a sequence depends on how ``docs`` is partitioned, but not on the order of a
-    partition's rows, so a retried task gives the same sequences.
+    stay null, other columns are ignored, and no rows give no sequences. Sequence ids are unique but not
+    consecutive. Which documents share a sequence depends on how ``docs`` is partitioned, but not on the
+    order of a partition's rows, so a retried task gives the same sequences.
     """
     if capacity < 1 or pool_size < 1 or max_padding < 0:
         raise ValueError("The capacity and the pool size must be positive, and the padding not negative")

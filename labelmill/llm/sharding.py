@@ -45,9 +45,9 @@ def assign_shards(
 
     Null is the lowest value of a dimension. Rows in one cell are ordered by ``doc_id``, nulls first,
     so a hot cell is shared among tasks and shards. Repeated rows each get a slot of their own. With
-    fewer rows than shards, some shards stay empty. All columns pass through, but for those with the
-    names of the added ones, which are replaced. The texts are scanned twice and shuffled once, and the
-    metadata is scanned more often, so ``docs`` should be a stored table.
+    fewer rows than shards, or none, shards stay empty. Texts are never cut. All columns pass through,
+    but for those with the names of the added ones, which are replaced. The texts are scanned twice and
+    shuffled once, and the metadata is scanned more often, so ``docs`` should be a stored table.
     """
     if n_shards < 1 or not dimensions or not 1 <= bits <= min(MAX_BITS, 63 // len(dimensions)):
         raise ValueError(f"Need a shard, a dimension, and 1 to {MAX_BITS} bits for each, 63 in all at most")

@@ -68,7 +68,7 @@ def attribute_tokens(
     rows always add up to ``doc_tokens``. A document without sections, such as a null or empty text,
     has only that row. Spans are cut to the text and to the end of any section that starts earlier;
     those with a null bound are ignored. Long texts are encoded whole. Repeated rows and null ids are
-    counted like any others, and other columns are ignored.
+    counted like any others, other columns are ignored, and no rows give no rows.
     """
     if rule not in get_args(Rule):
         raise ValueError(f"The rule must be one of {get_args(Rule)}")

@@ -131,8 +131,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Give each row's ``doc_id`` and ``score``.
 
     Texts of any length are read whole, where they lie. Null and empty texts get the score of a text
-    without features. Repeated rows each get the same score, null ids stay null, and other columns
-    are ignored.
+    without features. Repeated rows each get the same score, null ids stay null, other columns are
+    ignored, and no rows give no rows.
     """
     return docs.select(DOC_ID, model.score().alias("score"))
 
