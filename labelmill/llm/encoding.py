@@ -41,8 +41,15 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[], "Encoder"]:
     """Send a tokenizer file to the executors. Returns a function that gives a task its encoder."""
     if os.path.getsize(path) > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{path} has more than {MAX_TOKENIZER_BYTES} bytes")
-    definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-    return lambda: Encoder(definition.value)
+    shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+    def encoder() -> Encoder:
+        # A Python worker keeps a broadcast value between tasks, and with it the pieces that it knows.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
 
 
 class Encoder:
@@ -125,12 +132,12 @@ class Encoder:
         # The known pieces come first, so they keep their numbers and the new ones follow.
         n_known = len(self._known)
         numbered = pa.concat_arrays([self._known, pieces.to_binary()]).dictionary_encode()
-        self._known = numbered.dictionary
-        learned = self._encode_pieces(Ragged.of_binary(self._known[n_known:]))
+        learned = self._encode_pieces(Ragged.of_binary(numbered.dictionary[n_known:]))
         self._known_ids = Ragged.of_lengths(
             np.concatenate([self._known_ids.values, learned.values]),
             np.concatenate([self._known_ids.lengths, learned.lengths]),
         )
+        self._known = numbered.dictionary
         ids = self._known_ids.take(numbered.indices.to_numpy()[n_known:])
         return Ragged(ids.values, ids.offsets[np.searchsorted(pieces.offsets, utf8.offsets)])
 

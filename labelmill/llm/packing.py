@@ -71,10 +71,10 @@ def pack_sequences(
     """
     if capacity < 1 or pool_size < 1 or max_padding < 0:
         raise ValueError("The capacity and the pool size must be positive, and the padding not negative")
-    new_encoder = shared_encoder(docs.sparkSession, tokenizer_path)
+    own_encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
-        encoder = new_encoder()
+        encoder = own_encoder()
         for chunk in in_chunks(batches, max_bytes=ENCODE_BYTES):
             yield from zip(chunk[DOC_ID].to_pylist(), encoder.ids(chunk["text"], end_id))
 

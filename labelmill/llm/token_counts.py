@@ -72,13 +72,13 @@ def attribute_tokens(
     """
     if rule not in get_args(Rule):
         raise ValueError(f"The rule must be one of {get_args(Rule)}")
-    new_encoder = shared_encoder(docs.sparkSession, tokenizer_path)
+    own_encoder = shared_encoder(docs.sparkSession, tokenizer_path)
     columns = [F.col(DOC_ID).cast("long"), whole_text()]
     if sections is not None:
         columns.append(_in_text_order(sections).alias("sections"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = new_encoder()
+        encoder = own_encoder()
         for chunk in in_chunks(batches, max_bytes=ENCODE_BYTES // 2):
             yield from _count_chunk(chunk, encoder, rule)
 

@@ -57,12 +57,12 @@ def write_token_files(
     ignored. The texts are encoded once, and only their ids are shuffled.
     """
     spark = docs.sparkSession
-    new_encoder = shared_encoder(spark, tokenizer_path)
-    n_ids = max(new_encoder().n_ids, end_id + 1)
+    own_encoder = shared_encoder(spark, tokenizer_path)
+    n_ids = max(own_encoder().n_ids, end_id + 1)
     narrow_type = np.min_scalar_type(n_ids - 1)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = new_encoder()
+        encoder = own_encoder()
         for chunk in in_chunks(batches, max_bytes=ENCODE_BYTES):
             ids = encoder.ids(chunk["text"], end_id)
             narrow = ids.with_values(ids.values.astype(narrow_type))
