@@ -173,11 +173,12 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
 def _roots(nodes: DataFrame, texts: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
     """Link the nodes around pivots, then across the components that this leaves."""
     members = store(_shared_buckets(nodes, minhash))
-    candidates = store(_texts_of(nodes.join(members.select("node").distinct(), "node", "semi"), texts))
+    candidates = store(nodes.join(broadcast_if_small(members.select("node").distinct()), "node", "semi"))
+    candidate_texts = store(_texts_of(candidates, texts))
     followers = store(_with_pivots(members).where(F.col("node") != F.col("pivot")))
 
     def components(tiles: DataFrame) -> DataFrame:
-        return connected_components(_links(tiles, nodes, candidates, minhash), store)
+        return connected_components(_links(tiles, candidates, candidate_texts, minhash), store)
 
     around_pivots = components(_pivot_tiles(followers, minhash))
     merged = components(_crossing_tiles(store(with_root(followers, around_pivots)), minhash))
@@ -254,7 +255,7 @@ def _crossing_tiles(members: DataFrame, minhash: MinHash) -> DataFrame:
     return deal_to_tiles(unsettled, F.col("bucket"), block, n_partners)
 
 
-def _links(tiles: DataFrame, nodes: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+def _links(tiles: DataFrame, nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Links between roots. Only members that pass the signature check have their text sent along."""
     signed = nodes.select("node", "n_shingles", "signature")
     members = tiles.select("tile", "side", "band", "node", "root").join(signed, "node")
@@ -273,7 +274,7 @@ def _links(tiles: DataFrame, nodes: DataFrame, candidates: DataFrame, minhash: M
         return pa.table({"node": roots[lowest != roots], "other": lowest[lowest != roots]})
 
     suspects = members.groupBy("tile").applyInArrow(screen, members.schema)
-    return suspects.join(candidates, "node").groupBy("tile").applyInArrow(confirm, "node long, other long")
+    return suspects.join(texts, "node").groupBy("tile").applyInArrow(confirm, "node long, other long")
 
 
 def _plausible_pairs(tile: pa.Table, minhash: MinHash, least_agreement: int) -> np.ndarray:
