@@ -8,6 +8,7 @@ from labelmill.functions.contractions import ENGLISH_EXPANSIONS
 from labelmill.operators.subwords import SubwordEncoder
 from labelmill.plans import features
 from labelmill.plans.side_tables import stored_encoder
+from labelmill.sources.datasets import store
 from tests import brute_force
 from tests.awkward import awkward_texts
 from tests.support import frame, in_id_order, stored_rows, texts, tuples
@@ -65,7 +66,7 @@ def test_transformer_inputs_are_cleaned_ended_and_stored_by_split(spark, small_t
         if 15 <= len(text) <= 300:
             _, ids, mask = encode(text if text[-1] in ".!?" else text + ".")
             expected.append((row["example_id"], row["split"], label_of.get(row["emotion"]), ids, mask))
-    (tmp_path / "split=stale").mkdir()
+    store(spark.sql("SELECT 1 AS example_id, 'stale' AS split"), str(tmp_path), "split")
     stored = features.transformer_inputs(spark, small_tables, str(tmp_path))
     assert sorted(stored.collect()) == sorted(expected)
     assert len(list(tmp_path.glob("split=*"))) == 3
