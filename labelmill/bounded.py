@@ -1,9 +1,10 @@
 """Size checks for everything that is collected or broadcast."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,8 +18,13 @@ MAX_COLLECT_BYTES = 512 * 1024 * 1024
 
 def collect_if_small(df: DataFrame, max_rows: int, max_bytes: int = MAX_COLLECT_BYTES) -> list[Row] | None:
     """Return all rows of ``df``, or ``None`` if it has more than ``max_rows`` or ``max_bytes``."""
-    rows = [row for (row,) in _rows_if_small(df, max_rows, max_bytes).collect()]
-    return None if rows and rows[0] is None else rows
+    for attempt in _attempts(df, max_rows, max_bytes):
+        rows = [row for (row,) in attempt.limit(max_rows + 1).collect()]
+        if len(rows) > max_rows:
+            break
+        if None not in rows:
+            return rows
+    return None
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
@@ -34,23 +40,26 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
     Deciding here, before the join is planned, spares the other side its shuffle.
     """
-    rows = _rows_if_small(df, MAX_BROADCAST_ROWS, MAX_BROADCAST_BYTES)
-    too_large, *columns = rows.select(F.col("row").isNull(), "row.*").toArrow().columns
-    if any(too_large[:1].to_pylist()):
-        return for_skewed_join(df)
-    return F.broadcast(df.sparkSession.createDataFrame(pa.table(columns, df.columns), df.schema))
+    for attempt in _attempts(df, MAX_BROADCAST_ROWS, MAX_BROADCAST_BYTES):
+        flat = attempt.select(F.col("row").isNull(), "row.*")
+        withheld, *columns = flat.limit(MAX_BROADCAST_ROWS + 1).toArrow().columns
+        if len(withheld) > MAX_BROADCAST_ROWS:
+            break
+        if not pc.any(withheld).as_py():
+            return F.broadcast(df.sparkSession.createDataFrame(pa.table(columns, df.columns), df.schema))
+    return for_skewed_join(df)
 
 
-def _rows_if_small(df: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """Each row as one struct, or only nulls if they are too many or too large.
+def _attempts(df: DataFrame, max_rows: int, max_bytes: int) -> Iterator[DataFrame]:
+    """Ways to fetch each ``row`` as a struct that are sure to stay within ``max_bytes``, as printed.
 
-    They are measured on an executor, by the bytes that they print as, before any is fetched.
+    The first withholds any row that is wider than its share, leaving a null. Only if that will not do
+    is the total measured, and all rows are offered if it fits.
     """
-    # Spark would warn of a literal window key, though the limit makes one partition safe.
-    row, together = F.col("row"), Window.partitionBy("zero")
-    head = df.select(F.struct("*").alias("row")).limit(max_rows + 1).withColumn("zero", F.spark_partition_id() * 0)
-    n_bytes = F.sum(F.octet_length(row.cast("string"))).over(together)
-    return head.select(F.when((F.count("*").over(together) <= max_rows) & (n_bytes <= max_bytes), row).alias("row"))
+    rows, n_bytes = df.select(F.struct("*").alias("row")), F.octet_length(F.col("row").cast("string"))
+    yield rows.select(F.when(n_bytes <= max_bytes // (max_rows + 1), F.col("row")).alias("row"))
+    if rows.agg(F.sum(n_bytes)).first()[0] <= max_bytes:
+        yield rows
 
 
 def for_skewed_join(df: DataFrame) -> DataFrame:
