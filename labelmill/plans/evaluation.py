@@ -7,7 +7,7 @@ has a true one.
 from pyspark.sql import DataFrame, SparkSession
 
 from labelmill.names import TEST
-from labelmill.operators import agreement, evaluation
+from labelmill.operators import agreement, evaluation, intervals
 from labelmill.operators.filters import in_splits
 from labelmill.runtime import new_folder
 from labelmill.sources.datasets import store
@@ -67,3 +67,9 @@ def model_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compare each two runs on the test examples that both scored."""
     judged = evaluation.judged_predictions(_answers(spark, sf_dir), _test_examples(spark, sf_dir))
     return agreement.model_agreement(judged)
+
+
+def model_gap_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell whether one run really beats another: 95% intervals for their gaps in test accuracy and macro-F1."""
+    judged = evaluation.judged_predictions(_answers(spark, sf_dir), _test_examples(spark, sf_dir))
+    return intervals.gap_intervals(judged)
