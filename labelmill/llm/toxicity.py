@@ -1,7 +1,7 @@
 """Score toxicity with a classifier that is trained by weak supervision.
 
 1. Word lists and patterns vote on every document. If some documents are labelled, more word lists
-   are mined from them, which carries the voters into the corpus's own languages and slang.
+   are mined from their words and stems, which carries the voters into the corpus's own languages and slang.
 2. A generative label model learns from the counts of the vote patterns how accurate the voters are and
    which of them are correlated, and turns each pattern into the probability that the text is toxic.
 3. A logistic regression learns from those probabilities. Its features are words rather than votes,
@@ -22,7 +22,7 @@ from labelmill.llm.batches import Ragged, text_chunks
 from labelmill.llm.corpus import DOC_ID, ids_and_texts, unit_draw, whole_text
 from labelmill.llm.label_model import LabelModel, fit_label_model
 from labelmill.llm.steps import Store, scratch_tables
-from labelmill.llm.voters import LEXICONS, PATTERNS, Voters, known_words, telling_words, word_hashes
+from labelmill.llm.voters import LEXICONS, PATTERNS, Voters, kindred_words, known_words, telling_words, word_hashes
 from labelmill.llm.words import HashIndex, plain_words
 from labelmill.operators.vocabulary import term_counter
 
@@ -114,14 +114,16 @@ def fit_toxicity(
     labels = empty_frame(spark, "doc_id long, toxic int") if labels is None else labels
     with scratch_tables(spark, "toxicity") as store:
         labelled = store(_labelled_sample(texts, labels, max_labelled_rows))
-        mined = telling_words(labelled, per_text=2, max_words=MAX_WORDS)
+        is_drawn = unit_draw(F.col(DOC_ID), F.col("text")) * docs.count() < max_training_rows
+        sample = store(texts.where(is_drawn).select("text").distinct())
+        mined = telling_words(labelled, per_text=2, max_words=MAX_WORDS) + kindred_words(labelled, sample, MAX_WORDS)
+        mined = list(dict.fromkeys(mined))
         dealt = {f"mined_{number}": mined[number::N_MINED_LEXICONS] for number in range(N_MINED_LEXICONS)}
         voters = Voters({**lexicons, **dealt}, patterns)
-        label_model, n_rows = _fit_to_votes(texts, labelled, voters)
+        label_model = _fit_to_votes(texts, labelled, voters)
 
-        sample = texts.where(unit_draw(F.col(DOC_ID), F.col("text")) * n_rows < max_training_rows)
         posterior = _over_texts(lambda chunk: pa.array(label_model.posterior(voters.votes(chunk))), "double")
-        training = store(sample.select("text").distinct().withColumn("posterior", posterior))
+        training = store(sample.withColumn("posterior", posterior))
         guessed = training.withColumn("toxic", F.col("posterior") >= 0.5)
         features = Features(telling_words(guessed, per_text=4, max_words=MAX_WORDS), voters)
         return ToxicityModel(voters, label_model, features, *_fit_classifier(training, features, store))
@@ -156,14 +158,13 @@ def _labelled_sample(texts: DataFrame, labels: DataFrame, max_rows: int) -> Data
     return texts.join(verdicts, DOC_ID).groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
-def _fit_to_votes(texts: DataFrame, labelled: DataFrame, voters: Voters) -> tuple[LabelModel, int]:
-    """The label model, and the number of documents."""
+def _fit_to_votes(texts: DataFrame, labelled: DataFrame, voters: Voters) -> LabelModel:
     votes = _over_texts(lambda chunk: pa.array(voters.votes(chunk)), "long").alias("votes")
     rows = texts.select(votes, F.lit(None).alias("toxic")).union(labelled.select(votes, "toxic"))
     counts = [F.count_if(F.col("toxic").eqNullSafe(label)) for label in (None, False, True)]
     table = rows.groupBy("votes").agg(*counts).toArrow().sort_by("votes")
     patterns, n_unknown, *n_known = (column.to_numpy() for column in table.columns)
-    return fit_label_model(patterns, n_unknown, np.stack(n_known), len(voters.names)), int(n_unknown.sum())
+    return fit_label_model(patterns, n_unknown, np.stack(n_known), len(voters.names))
 
 
 def _fit_classifier(training: DataFrame, features: Features, store: Store) -> tuple[np.ndarray, float]:

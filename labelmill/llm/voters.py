@@ -1,6 +1,6 @@
 """Cheap, noisy signs of toxicity: word lists and patterns that each vote on a text."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.llm.batches import Ragged, in_chunks
-from labelmill.llm.words import HashIndex, plain_words
+from labelmill.llm.words import HashIndex, Words, plain_stems, plain_words
+
+Splitter = Callable[[pa.Array], Words]
 
 # English words of abuse, by kind. Lists for other languages are mined from labelled documents.
 LEXICONS = {
@@ -66,37 +68,64 @@ def known_words(words: Ragged, index: HashIndex) -> Ragged:
     return Ragged(entries, np.searchsorted(places, words.offsets))
 
 
-def telling_words(examples: DataFrame, per_text: int, max_words: int) -> list[str]:
+def telling_words(examples: DataFrame, per_text: int, max_words: int, split: Splitter = plain_words) -> list[str]:
     """Mine the words that best explain the ``toxic`` ones among distinct ``text`` rows, the best first.
 
     A word is a candidate if most texts that have it are toxic. Many rare words are so by chance, or
     because a toxic text was copied with small changes. So each toxic text names only its ``per_text``
     strongest candidates, and the words that several texts name are kept.
     """
-    candidates = _candidates(examples)
+    candidates = _candidates(examples, split)
     index = HashIndex(candidates)
     rank = np.argsort(candidates)
 
     def name_strongest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
-            words = plain_words(chunk["text"])
+            words = split(chunk["text"])
             places, entries = index.find(words.hashes.values)
             ranks = Ragged(rank[entries], np.searchsorted(places, words.hashes.offsets))
             place_of = dict(zip(ranks.values.tolist(), places.tolist()))
             named = [place_of[best] for own in ranks.distinct() for best in own[:per_text].tolist()]
-            spellings = [words.utf8.values[words.starts[place] : words.ends[place]].tobytes() for place in named]
-            yield pa.record_batch({"word": pa.array(spellings, pa.string())})
+            yield pa.record_batch({"word": words.spellings(named)})
+
+    named = examples.where("toxic").select("text").mapInArrow(name_strongest, "word string")
+    return _recurring(named.groupBy("word").count(), max_words)
+
+
+def kindred_words(examples: DataFrame, texts: DataFrame, max_words: int) -> list[str]:
+    """Mine the stems that best explain the ``toxic`` examples, and list their forms in ``texts``.
+
+    Where a language has few labels and many endings, no single form of a word is seen often enough
+    to stand out, but its stem is. ``texts`` needs no labels. The commonest forms come first, and one
+    that more clean examples have than toxic ones is left out.
+    """
+    index = HashIndex(word_hashes(telling_words(examples, per_text=1, max_words=max_words, split=plain_stems)))
+
+    def name_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            words = plain_words(chunk["text"])
+            places, _ = index.find(words.stems().hashes.values)
+            rows = words.hashes.row_numbers()[places]
+            found = pa.table({"row": rows, "word": words.spellings(places), "toxic": chunk["toxic"].take(rows)})
+            yield from found.group_by(found.column_names).aggregate([]).drop_columns("row").to_batches()
+
+    both = examples.select("text", "toxic").unionByName(texts.select("text"), allowMissingColumns=True)
+    forms = both.mapInArrow(name_forms, "word string, toxic boolean").groupBy("word")
+    n_unlabelled, n_clean, n_toxic = (F.count_if(F.col("toxic").eqNullSafe(label)) for label in (None, False, True))
+    return _recurring(forms.agg(F.when(n_toxic >= n_clean, n_unlabelled).alias("count")), max_words)
+
 
-    named = examples.where("toxic").select("text").mapInArrow(name_strongest, "word string").groupBy("word").count()
-    return [row.word for row in named.where(F.col("count") > 1).orderBy(F.desc("count"), "word").take(max_words)]
+def _recurring(counts: DataFrame, max_words: int) -> list[str]:
+    """The words with a ``count`` above 1, the highest first."""
+    return [row.word for row in counts.where(F.col("count") > 1).orderBy(F.desc("count"), "word").take(max_words)]
 
 
-def _candidates(examples: DataFrame) -> np.ndarray:
+def _candidates(examples: DataFrame, split: Splitter) -> np.ndarray:
     """The hashes of the words that are mostly in toxic texts, the most reliable first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, max_bytes=_COUNT_BYTES):
-            words = plain_words(chunk["text"]).hashes.distinct()
+            words = split(chunk["text"]).hashes.distinct()
             is_toxic = np.repeat(chunk["toxic"].to_numpy(zero_copy_only=False), words.lengths)
             encoded = pa.array(words.values.view(np.int64)).dictionary_encode()
             numbers, n_words = encoded.indices.to_numpy(), len(encoded.dictionary)

@@ -5,6 +5,7 @@ a probability of about 5e-20.
 """
 
 import unicodedata
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,7 @@ import xxhash
 from labelmill.llm.batches import Ragged, ranges
 
 KARP_RABIN_BASE = np.uint64(0x9E3779B97F4A7C15)
+STEM_LENGTH = 5
 
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
@@ -35,6 +37,18 @@ class Words:
         starts, ends = (self.hashes.with_values(edges)[row] for edges in (self.starts, self.ends))
         return np.searchsorted(characters, starts), np.searchsorted(characters, ends)
 
+    def stems(self, length: int = STEM_LENGTH) -> "Words":
+        """The first characters of each word: stemming that needs no grammar (McNamee et al., 2009)."""
+        data = self.utf8.values
+        characters = np.append(np.flatnonzero(starts_character(data)), np.full(length, len(data)))
+        ends = np.minimum(self.ends, characters[np.searchsorted(characters, self.starts) + length])
+        hashes = _hash_spans(data, self.starts, ends - self.starts)
+        return Words(self.hashes.with_values(hashes), self.starts, ends, self.utf8)
+
+    def spellings(self, places: Iterable[int]) -> pa.Array:
+        """The words at these places among the words of all texts."""
+        return pa.array([self.utf8.values[self.starts[at] : self.ends[at]].tobytes() for at in places], pa.string())
+
 
 def spaced_words(texts: pa.Array) -> Words:
     """Runs of anything but ASCII white space, with A to Z in lower case."""
@@ -49,6 +63,11 @@ def plain_words(texts: pa.Array) -> Words:
     return _words_where(utf8, in_categories(utf8.values, "LMN"))
 
 
+def plain_stems(texts: pa.Array) -> Words:
+    """The stem of each of the ``plain_words``."""
+    return plain_words(texts).stems()
+
+
 def starts_character(data: np.ndarray) -> np.ndarray:
     """True for the first byte of each character."""
     return (data & 0xC0) != 0x80

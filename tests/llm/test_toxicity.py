@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from labelmill.llm import queries
 from labelmill.llm.label_model import fit_label_model
 from labelmill.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from labelmill.llm.voters import LEXICONS, PATTERNS, Voters
+from labelmill.llm.voters import LEXICONS, PATTERNS, Voters, kindred_words
+from labelmill.llm.words import plain_stems
 from tests.llm.corpora import numbered, prose
 from tests.support import frame, stored_rows, tuples
 
@@ -60,6 +61,19 @@ def test_the_classifier_learns_words_that_no_voter_knows(spark):
     assert clean < 0.02 and only_unknown_words > 10 * clean and toxic > 0.9
 
 
+def test_stems_are_cut_at_characters_and_not_at_bytes():
+    stems = plain_stems(pa.array(["Größenwahn, ok", "", "éééééé😊日本語のテキスト"]))
+    assert stems.hashes.lengths.tolist() == [2, 0, 2]
+    assert stems.spellings(range(4)).to_pylist() == ["größe", "ok", "ééééé", "日本語のテ"]
+
+
+def test_a_stem_brings_in_forms_without_labels_unless_labels_clear_them(spark):
+    toxic = [(f"one two zorgl{ending}", True) for ending in ("a", "en", "ich", "os", "ez")]
+    clean = [(f"one two {seed}", False) for seed in range(20)] + [("one zorglade", False)]
+    unlabelled = numbered(spark, ["zorglum zorglade", "Zorglum! zorglade", "zorglix zorglix", "two"])
+    assert kindred_words(frame(spark, toxic + clean, "text string, toxic boolean"), unlabelled, 10) == ["zorglum"]
+
+
 @pytest.fixture(scope="module")
 def model(spark, odd_docs):
     texts = [abusive(seed, INVENTED_ABUSE) if seed % 8 == 0 else prose(seed, 80) for seed in range(100, 900)]
@@ -96,4 +110,4 @@ def test_the_query_is_accurate_on_held_out_documents(spark, tables):
     assert all(row.predicted == (row.score >= 0.7) for row in rows)
     judged = [(truth[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in truth]
     found, missed, false_alarms = (judged.count(outcome) for outcome in ((1, 1), (1, 0), (0, 1)))
-    assert 2 * found / (2 * found + missed + false_alarms) > 0.8
+    assert 2 * found / (2 * found + missed + false_alarms) > 0.85
