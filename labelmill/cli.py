@@ -16,6 +16,7 @@ from labelmill.operators.filters import MAX_LENGTH, MIN_LENGTH
 from labelmill.operators.lexicon import ENGLISH_CONTRACTIONS, contraction_lexicon
 from labelmill.operators.rules import load_rules
 from labelmill.operators.subwords import SubwordEncoder
+from labelmill.operators.surrogates import N_VARIANTS
 from labelmill.plans import cleaning, evaluation, features, files, models, profiling, sampling, streams
 from labelmill.session import build_session
 from labelmill.sources.csv_delivery import open_delivery, read_csv_files, watch_csv_files
@@ -88,9 +89,22 @@ def _baseline(spark: SparkSession, args: Namespace) -> None:
     baselines.train_baselines(examples, args.output, cleaner, args.models)["metrics"].show()
 
 
+def _train(spark: SparkSession, args: Namespace) -> None:
+    """Train naive Bayes and save it together with its cleaner."""
+    inference.publish_naive_bayes(spark.read.parquet(args.examples), args.output, _cleaner(spark, args))
+    print(args.output)
+
+
 def _classify(spark: SparkSession, args: Namespace) -> None:
     """Answer a table of requests with a saved model, cleaning them as it was trained."""
-    inference.classify_requests(spark.read.parquet(args.requests), args.model, args.output)
+    inference.classify_requests(spark.read.parquet(args.requests), args.model, args.output, args.keep_text)
+    print(args.output)
+
+
+def _explain(spark: SparkSession, args: Namespace) -> None:
+    """Weigh each word of each example by what it adds to a saved model's answer."""
+    inference.explain_examples(spark.read.parquet(args.examples), args.model, args.output, args.variants)
+    print(args.output)
 
 
 def _encode(spark: SparkSession, args: Namespace) -> None:
@@ -164,6 +178,7 @@ _SPLITS = _option(
 )
 _OUTPUT = _option("--output", required=True, help="where to write; earlier output is replaced")
 _EXAMPLES = _option("--examples", required=True, help="table of example_id, split, text, emotion")
+_MODEL = _option("--model", required=True, help="the output of train, or a folder under models/ of baseline")
 _LABEL_NAMES = _option("--label-names", required=True, help="table of label, emotion")
 _ENCODING = (
     _EXAMPLES,
@@ -203,11 +218,20 @@ _COMMANDS = {
         _option("--models", nargs="+", choices=baselines.TRAINERS, default=["logistic_regression"]),
         *_CLEANING,
     ),
+    "train": (_train, _EXAMPLES, _OUTPUT, *_CLEANING),
     "classify": (
         _classify,
         _option("--requests", required=True, help="table of request_id, text"),
-        _option("--model", required=True, help="a folder under models/ that baseline wrote"),
+        _MODEL,
+        _OUTPUT,
+        _option("--keep-text", action="store_true", help="store each cleaned text with its answer"),
+    ),
+    "explain": (
+        _explain,
+        _option("--examples", required=True, help="table of example_id, text"),
+        _MODEL,
         _OUTPUT,
+        _option("--variants", type=int, default=N_VARIANTS, help="variants to score for each text"),
     ),
     "encode": (_encode, *_ENCODING, _OUTPUT, *_CLEANING),
     "score": (

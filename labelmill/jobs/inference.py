@@ -1,31 +1,44 @@
 """Publish a classifier, and answer requests from the saved copy."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelmill.names import LABEL, TEXT, TRAIN
+from labelmill.names import KEY, LABEL, TEXT, TRAIN
 from labelmill.operators.cleaning import OK, Cleaner
 from labelmill.operators.filters import in_splits
+from labelmill.operators.linear_model import TextClassifier
 from labelmill.operators.naive_bayes import fit_naive_bayes
+from labelmill.operators.surrogates import N_VARIANTS, surrogate_weights
 from labelmill.runtime import cached
 from labelmill.sources.datasets import store
 from labelmill.sources.model_store import load_classifier, load_cleaner, save_classifier
 from labelmill.sources.outputs import require_outside
 from labelmill.sources.paths import require_apart
 
+log = logging.getLogger(__name__)
 
-def publish_naive_bayes(examples: DataFrame, model_folder: str, cleaner: Cleaner = Cleaner()) -> None:
-    """Fit a vocabulary and naive Bayes on the cleaned training examples and save them."""
-    require_outside([model_folder], examples)
+
+def train_naive_bayes(examples: DataFrame, cleaner: Cleaner = Cleaner()) -> TextClassifier:
+    """Fit a vocabulary and naive Bayes on the cleaned training examples."""
     with cached(cleaner.clean(in_splits(examples, TRAIN).select(TEXT, LABEL))) as train:
         classifier, _ = fit_naive_bayes(train)
-    save_classifier(examples.sparkSession, classifier, cleaner, model_folder)
+    return classifier
+
+
+def publish_naive_bayes(examples: DataFrame, model_folder: str, cleaner: Cleaner = Cleaner()) -> None:
+    """Train naive Bayes and save it with its vocabulary and the cleaner's rules, lexicon and bounds."""
+    require_outside([model_folder], examples)
+    save_classifier(examples.sparkSession, train_naive_bayes(examples, cleaner), cleaner, model_folder)
+    log.info("Saved the model and its cleaner to %s", model_folder)
 
 
-def classify_requests(requests: DataFrame, model_folder: str, path: str) -> DataFrame:
+def classify_requests(requests: DataFrame, model_folder: str, path: str, keep_text: bool = False) -> DataFrame:
     """Store and return one answer per ``request_id``. A rejected text gets only its status.
 
-    The texts are cleaned as the model's training texts were.
+    The texts are cleaned as the model's training texts were. With ``keep_text``, every request also gets
+    its ``clean_text``, rejected or not.
     """
     require_outside([path], requests)
     require_apart(model_folder, path)
@@ -35,8 +48,21 @@ def classify_requests(requests: DataFrame, model_folder: str, path: str) -> Data
     judged = cleaner.validate(requests).withColumn(TEXT, F.when(usable, F.col("clean_text")))
     answers = classifier.predict(judged).select(
         "request_id",
+        *(["clean_text"] if keep_text else []),
         "status",
         *[F.when(usable, F.col(name)).alias(name) for name in ("predicted", "probability")],
     )
-    # Repeated deliveries get equal answers, so dropping them last keeps texts out of the shuffle.
-    return store(answers.dropDuplicates(["request_id"]), path)
+    # Repeated deliveries get equal answers, so dropping them last keeps raw texts out of the shuffle.
+    stored = store(answers.dropDuplicates(["request_id"]), path)
+    log.info("Saved the answers to %s", path)
+    return stored
+
+
+def explain_examples(examples: DataFrame, model_folder: str, path: str, n_variants: int = N_VARIANTS) -> DataFrame:
+    """Store and return the weight of each word in a saved model's answer, for the texts that it accepts."""
+    require_outside([path], examples)
+    require_apart(model_folder, path)
+    spark = examples.sparkSession
+    classifier, cleaner = load_classifier(spark, model_folder), load_cleaner(spark, model_folder)
+    usable = cleaner.clean(examples.select(KEY, TEXT)).where(F.lit(bool(classifier.model.classes)))
+    return store(surrogate_weights(usable, classifier.with_probabilities, n_variants), path)

@@ -20,6 +20,7 @@ from labelmill.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+PROBABILITIES = "probabilities"
 TIE_TOLERANCE = 1e-9
 
 
@@ -48,6 +49,22 @@ class LinearModel:
         vector = F.unwrap_udt(FEATURES)
         return best_class(vector["indices"], vector["values"])
 
+    def probabilities(self) -> Column:
+        """A map from each class to its softmax probability for ``features``, or null without classes."""
+        if not self.classes:
+            return F.lit(None).cast("map<string, double>")
+        coefficients, intercepts = self.coefficients, self.intercepts
+
+        @F.arrow_udf("array<double>")
+        def softmax(indices: pa.Array, weights: pa.Array) -> pa.Array:
+            scores = _products(indices, weights, coefficients) + intercepts
+            odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+            offsets = np.arange(0, odds.size + 1, len(intercepts), dtype=np.int32)
+            return pa.ListArray.from_arrays(offsets, (odds / odds.sum(axis=1, keepdims=True)).ravel())
+
+        vector = F.unwrap_udt(FEATURES)
+        return F.map_from_arrays(F.lit(self.classes), softmax(vector["indices"], vector["values"]))
+
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``predicted`` and ``probability`` to rows with ``features``."""
         return df.select("*", F.inline(F.array(self.answer())))
@@ -64,6 +81,11 @@ class TextClassifier:
         """Add ``predicted`` and ``probability`` to each row."""
         return self.model.predict(self.vocabulary.vectorize(df, text_col)).drop(FEATURES)
 
+    def with_probabilities(self, df: DataFrame, text_col: str = TEXT) -> DataFrame:
+        """Add ``probabilities``, a map from class to probability, to each row."""
+        vectors = self.vocabulary.vectorize(df, text_col)
+        return vectors.withColumn(PROBABILITIES, self.model.probabilities()).drop(FEATURES)
+
 
 def predict_each(df: DataFrame, models: Mapping[str | int, LinearModel], name_col: str) -> DataFrame:
     """Score ``features`` with several models in one pass, giving a row per input row and model."""

@@ -9,6 +9,7 @@ from labelmill.functions import contractions, text
 from labelmill.names import KEY, LABEL, SPLIT, TEXT, TRAIN
 from labelmill.operators import cleaning, filters, rules
 from labelmill.plans.side_tables import (
+    custom_cleaner,
     stored_cleaner,
     stored_contractions,
     stored_masks,
@@ -149,13 +150,7 @@ def validate_text(
 
 def clean_with_custom_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean with the stored rules in place of the default repairs, up to 500 code points."""
-    cleaner = cleaning.Cleaner(
-        stored_contractions(spark, sf_dir),
-        rules.load_rules(read_table(spark, sf_dir, "rewrite_rules")),
-        min_len=0,
-        max_len=500,
-    )
-    return cleaner.clean(read_texts(spark, sf_dir, "examples"))
+    return custom_cleaner(spark, sf_dir).clean(read_texts(spark, sf_dir, "examples"))
 
 
 def clean_extended(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -59,9 +59,14 @@ VALIDATE_TEXT = f"""
 SELECT request_id, text AS clean_text, length(text) AS clean_length, {sql.STATUS} AS status
 FROM {sql.normalized("text_requests")}"""
 
-_CUSTOM = sql.expanded(_with_stored_rules(sql.coerced("examples")))
+
+def custom_normalized(source: str) -> str:
+    """The five text steps, with the stored rules in place of the repairs."""
+    return sql.tidied(sql.squeezed(sql.lowered(sql.expanded(_with_stored_rules(sql.coerced(source))))))
+
+
 CLEAN_WITH_CUSTOM_RULES = f"""
-SELECT * FROM {sql.tidied(sql.squeezed(sql.lowered(_CUSTOM)))} WHERE length(text) BETWEEN 1 AND 500"""
+SELECT * FROM {custom_normalized("examples")} WHERE length(text) BETWEEN 1 AND 500"""
 
 _MASKED = sql.masked(sql.lowered(sql.expanded(sql.repaired(sql.corrected(sql.coerced("examples"))))))
 CLEAN_EXTENDED = f"""

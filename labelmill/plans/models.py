@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from labelmill.jobs import baselines, experiments, inference
 from labelmill.names import HELD_OUT, KEY, LABEL, SPLIT, TEST, TRAIN
-from labelmill.operators import explanations
+from labelmill.operators import explanations, surrogates
 from labelmill.operators.filters import in_splits, training_rows
 from labelmill.operators.linear_model import LinearModel, TextClassifier
 from labelmill.operators.naive_bayes import fit_naive_bayes
 from labelmill.operators.training import ITERATIONS_TO_CONVERGE, TrainingSet
 from labelmill.operators.vocabulary import Vocabulary
-from labelmill.plans.side_tables import stored_cleaner
+from labelmill.plans.side_tables import custom_cleaner, stored_cleaner
 from labelmill.runtime import new_folder
 from labelmill.sources.tables import read_texts
 
@@ -74,6 +74,14 @@ def linear_attributions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return explanations.attributions(test, classifier, totals.mean_weights())
 
 
+def local_surrogate_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Explain each cleaned test prediction word by word, from the model's answers with words removed."""
+    examples, cleaner = read_texts(spark, sf_dir, "examples"), stored_cleaner(spark, sf_dir)
+    classifier = inference.train_naive_bayes(examples, cleaner)
+    test = cleaner.clean(_scorable(examples, classifier, TEST))
+    return surrogates.surrogate_weights(test, classifier.with_probabilities)
+
+
 def tune_on_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Choose the logistic regression's penalty on validation, and test only the chosen model."""
     return experiments.tune_on_validation(read_texts(spark, sf_dir, "examples"))
@@ -114,3 +122,11 @@ def classify_requests(spark: SparkSession, sf_dir: str, output: str | None = Non
     inference.publish_naive_bayes(read_texts(spark, sf_dir, "examples"), f"{folder}/model", cleaner)
     requests = read_texts(spark, sf_dir, "text_requests")
     return inference.classify_requests(requests, f"{folder}/model", f"{folder}/answers")
+
+
+def classify_with_saved_cleaner(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Save a model with the stored rules and wider bounds, then answer raw requests from that copy alone."""
+    folder, cleaner = output or new_folder(spark, "classified"), custom_cleaner(spark, sf_dir)
+    inference.publish_naive_bayes(read_texts(spark, sf_dir, "examples"), f"{folder}/model", cleaner)
+    requests = read_texts(spark, sf_dir, "text_requests")
+    return inference.classify_requests(requests, f"{folder}/model", f"{folder}/answers", keep_text=True)

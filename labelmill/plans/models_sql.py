@@ -1,6 +1,7 @@
 """The naive Bayes results of ``labelmill.plans.models`` in DuckDB SQL."""
 
 from labelmill.plans import shared_sql as sql
+from labelmill.plans.cleaning_sql import custom_normalized
 from labelmill.plans.features_sql import term_relations
 
 
@@ -64,3 +65,12 @@ CLASSIFY_REQUESTS = f"""{_model_relations(sql.cleaned(_TRAIN_AND_REQUESTS))}
 SELECT request_id, {sql.STATUS} AS status, predicted, probability
 FROM {sql.normalized("(SELECT DISTINCT request_id, text FROM text_requests)")}
 LEFT JOIN answers ON example_id = request_id"""
+
+_CUSTOM_CLEANED = f"(FROM {custom_normalized(_TRAIN_AND_REQUESTS)} WHERE length(text) BETWEEN 1 AND 500)"
+
+CLASSIFY_WITH_SAVED_CLEANER = f"""{_model_relations(_CUSTOM_CLEANED)}
+SELECT request_id, text AS clean_text,
+    CASE WHEN text = '' THEN 'empty' WHEN length(text) > 500 THEN 'too_long' ELSE 'ok' END AS status,
+    predicted, probability
+FROM {custom_normalized("(SELECT DISTINCT request_id, text FROM text_requests)")}
+LEFT JOIN answers ON example_id = request_id"""

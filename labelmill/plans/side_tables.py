@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 from labelmill.operators import lexicon
 from labelmill.operators.cleaning import Cleaner
+from labelmill.operators.rules import load_rules
 from labelmill.operators.subwords import SubwordEncoder
 from labelmill.sources.tables import read_table
 
@@ -28,6 +29,12 @@ def stored_cleaner(spark: SparkSession, sf_dir: str) -> Cleaner:
     return Cleaner(stored_contractions(spark, sf_dir))
 
 
+def custom_cleaner(spark: SparkSession, sf_dir: str) -> Cleaner:
+    """A cleaner with the folder's lexicon and its rules in place of the repairs, for up to 500 code points."""
+    rules = load_rules(read_table(spark, sf_dir, "rewrite_rules"))
+    return Cleaner(stored_contractions(spark, sf_dir), rules, min_len=0, max_len=500)
+
+
 def stored_encoder(spark: SparkSession, sf_dir: str) -> SubwordEncoder:
     """An encoder for the folder's subword vocabulary."""
     return SubwordEncoder.load(read_table(spark, sf_dir, "subword_vocab"))
