@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.bounded import local_frame
-from labelmill.functions.terms import unigrams
 from labelmill.names import HELD_OUT, KEY, LABEL, SPLIT, TEST, TEXT, TRAIN
 from labelmill.operators import evaluation
 from labelmill.operators.cleaning import Cleaner
@@ -15,7 +14,7 @@ from labelmill.operators.filters import in_splits, labelled
 from labelmill.operators.linear_model import LinearModel, TextClassifier, predict_each
 from labelmill.operators.training import TrainingSet
 from labelmill.operators.vocabulary import Vocabulary
-from labelmill.runtime import cached, cut_lineage
+from labelmill.runtime import cut_lineage, spooled
 from labelmill.sources.datasets import store, store_all
 from labelmill.sources.model_store import save_classifier
 from labelmill.sources.outputs import require_outside
@@ -43,8 +42,8 @@ def train_baselines(
     require_outside([folder], examples)
     spark = examples.sparkSession
     cleaned = cleaner.clean(examples.select(KEY, SPLIT, TEXT, LABEL))
-    # Cleaned and split into words once, for both the vocabulary and the vectors.
-    with cached(in_splits(cleaned, TRAIN).select(unigrams(F.col(TEXT)).alias(TEXT), LABEL)) as train:
+    # Cleaned once, for both the vocabulary and the vectors.
+    with spooled(in_splits(cleaned, TRAIN).select(TEXT, LABEL)) as train:
         vocabulary = Vocabulary.fit(train)
         training = TrainingSet(labelled(train), vocabulary)
 

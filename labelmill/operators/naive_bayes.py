@@ -57,9 +57,16 @@ class ClassTermTotals:
 
     def naive_bayes(self, smoothing: float = 1.0) -> LinearModel:
         """The model whose coefficients are log likelihoods and whose intercepts are log priors."""
-        smoothed = self.weights + smoothing
-        likelihoods = smoothed / smoothed.sum(axis=1, keepdims=True)
-        return LinearModel(self.classes, np.log(likelihoods), np.log(self.sizes / self.sizes.sum()))
+        return naive_bayes_model(self.classes, self.sizes, self.weights, smoothing)
+
+
+def naive_bayes_model(
+    classes: list[str], sizes: np.ndarray, weights: np.ndarray, smoothing: float = 1.0
+) -> LinearModel:
+    """Build the model from each class's number of rows and its summed ``weights[class, term]``."""
+    smoothed = weights + smoothing
+    likelihoods = smoothed / smoothed.sum(axis=1, keepdims=True)
+    return LinearModel(classes, np.log(likelihoods), np.log(sizes / sizes.sum()))
 
 
 def fit_naive_bayes(train: DataFrame) -> tuple[TextClassifier, ClassTermTotals]:

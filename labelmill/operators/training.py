@@ -1,25 +1,28 @@
-"""Train linear classifiers with MLlib, several of them on the same features if need be."""
+"""Train linear classifiers, several of them in the same passes over the same features if need be.
 
-import math
-from collections.abc import Sequence
+MLlib's estimators each cache a copy of the rows and read it on their own, which multiplies memory and
+time by the number of fits. Here one Spark job sums the losses and gradients of all fits in progress.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.bounded import collect_bounded
 from labelmill.limits import MAX_COEFFICIENTS
 from labelmill.names import LABEL
+from labelmill.operators.descent import Evaluation, Search, descend, minimise_together, orthant_step, smooth_step
+from labelmill.operators.feature_blocks import Block, FeatureBlocks
 from labelmill.operators.linear_model import LinearModel
-from labelmill.operators.naive_bayes import ClassTermTotals
-from labelmill.operators.vocabulary import FEATURES, Vocabulary
-from labelmill.runtime import cut_lineage, map_concurrently
+from labelmill.operators.naive_bayes import naive_bayes_model
+from labelmill.operators.vocabulary import Vocabulary
+from labelmill.runtime import ship_with_tasks
 
-# Every task returns a whole gradient in every iteration, which only pays off for enough rows.
-MIN_ROWS_PER_TASK = 20_000
-GRADIENTS_PER_MERGE = 100
-BLOCK_MEGABYTES = 8.0
+ship_with_tasks(__name__)
 
 # On validation, far better than 1 for a few thousand rows and about as good for many.
 LOGISTIC_PENALTY = 0.25
@@ -29,6 +32,36 @@ LOGISTIC_ITERATIONS = 20
 SVM_ITERATIONS = 12
 ITERATIONS_TO_CONVERGE = 2_000
 TOLERANCE = 4e-4
+SVM_TOLERANCE = 1e-6
+
+# Gives a block's summed loss from ``scores[column, row]``, and overwrites each score with the loss's slope in it.
+_Loss = Callable[[Block, np.ndarray], float]
+
+
+@dataclass(frozen=True, eq=False)
+class _Objective:
+    """A penalised mean loss, over weights for centred and scaled features, where a search is far faster.
+
+    The penalty applies to the coefficients of the features as they are.
+    """
+
+    loss: _Loss
+    penalty: float
+    total_weight: float
+    means: np.ndarray
+    scales: np.ndarray
+
+    def weights(self, place: np.ndarray) -> np.ndarray:
+        """``weights[term, column]`` for the unscaled features, with the intercepts as the last row."""
+        scaled = place.reshape(len(self.means) + 1, -1)
+        coefficients = scaled[:-1] * self.scales[:, None]
+        return np.vstack([coefficients, scaled[-1] - self.means @ coefficients])
+
+    def evaluation(self, weights: np.ndarray, sums: np.ndarray) -> Evaluation:
+        coefficients, by_term, by_intercept = weights[:-1], sums[:-2], sums[-2]
+        by_term = (by_term - np.outer(self.means, by_intercept) + self.penalty * coefficients) * self.scales[:, None]
+        loss = sums[-1, 0] + self.penalty * (coefficients**2).sum() / 2
+        return loss / self.total_weight, np.append(by_term, by_intercept) / self.total_weight
 
 
 class TrainingSet:
@@ -45,25 +78,17 @@ class TrainingSet:
         weight_cols: Sequence[str] = (),
         label_col: str = LABEL,
     ):
-        self._label_col = label_col
         self._n_terms = len(vocabulary.terms)
-        rows = cut_lineage(vocabulary.vectorize(train).select(label_col, FEATURES, *weight_cols))
-        totals = rows.groupBy(label_col).agg(
+        totals = train.groupBy(label_col).agg(
             F.count("*").alias("n_rows"), *[F.sum(name).alias(name) for name in weight_cols]
         )
         max_classes = MAX_COEFFICIENTS.of(train.sparkSession) // (self._n_terms + 1)
         self._totals = sorted(collect_bounded(totals, max_classes, "classes"))
         self.classes = [row[label_col] for row in self._totals]
         self.n_rows = sum(self.class_totals())
-        n_tasks = math.ceil(self.n_rows / MIN_ROWS_PER_TASK) or 1
-        self._rows = rows.coalesce(n_tasks)
-        self._solver_settings = {
-            "featuresCol": FEATURES,
-            "labelCol": "_target",
-            "standardization": False,
-            "maxBlockSizeInMB": BLOCK_MEGABYTES,
-            "aggregationDepth": max(2, math.ceil(math.log(n_tasks, GRADIENTS_PER_MERGE))),
-        }
+        self._blocks = None
+        if self.classes and self._n_terms:
+            self._blocks = FeatureBlocks(train, vocabulary, self.classes, self.n_rows, weight_cols, label_col)
 
     def class_totals(self, weight_col: str | None = None) -> list[float]:
         """The number of rows in each class, or the sum of their weights."""
@@ -71,47 +96,61 @@ class TrainingSet:
 
     def naive_bayes(self) -> LinearModel:
         """Fit multinomial naive Bayes."""
-        return ClassTermTotals.of(self._rows, self._n_terms, self._label_col).naive_bayes()
+        n_classes = len(self.classes)
+        weights = self._blocks.total(_class_sums, n_classes) if self._blocks else np.zeros((self._n_terms, n_classes))
+        return naive_bayes_model(self.classes, np.array(self.class_totals()), weights.T.copy())
 
     def logistic_regression(
         self, penalty: float = LOGISTIC_PENALTY, weight_col: str | None = None, iterations: int = LOGISTIC_ITERATIONS
     ) -> LinearModel:
         """Minimise the summed log loss plus ``penalty`` times half the squared coefficients."""
+        return self.logistic_regressions([(penalty, weight_col)], iterations)[0]
+
+    def logistic_regressions(
+        self, variants: Sequence[tuple[float, str | None]], iterations: int = LOGISTIC_ITERATIONS
+    ) -> list[LinearModel]:
+        """Fit a ``logistic_regression`` for each pair of penalty and weight column, all in the same passes."""
         if self._is_trivial():
-            return self._priors(weight_col)
-        target = F.array_position(F.lit(self.classes), F.col(self._label_col)) - 1
-        weight = F.col(weight_col) if weight_col else F.lit(1)
-        rows = self._rows.select(FEATURES, target.alias("_target"), weight.alias("_weight"))
-        fitted = LogisticRegression(
-            **self._solver_settings,
-            family="multinomial",
-            weightCol="_weight",
-            # MLlib averages the loss over the rows, so the penalty is averaged too.
-            regParam=penalty / sum(self.class_totals(weight_col)),
-            tol=TOLERANCE,
-            maxIter=iterations,
-        ).fit(rows.where(F.col("_weight") > 0))
-        coefficients, intercepts = fitted.coefficientMatrix, fitted.interceptVector
-        return LinearModel(self.classes, coefficients.toArray(), intercepts.toArray())
+            return [self._priors(weight_col) for _, weight_col in variants]
+        moments = self._moments(list(dict.fromkeys(weight_col for _, weight_col in variants)))
+        objectives, searches = [], []
+        for penalty, weight_col in variants:
+            priors = np.log1p(np.array(self.class_totals(weight_col), float))
+            start = np.append(np.zeros(self._n_terms * len(priors)), priors - priors.mean())
+            objectives.append(_Objective(partial(_log_loss, weight_col), penalty, *moments[weight_col]))
+            searches.append(descend(start, smooth_step, iterations, TOLERANCE))
+        fits = self._minimise(objectives, searches)
+        return [LinearModel(self.classes, fit[:-1].T.copy(), fit[-1] - fit[-1].mean()) for fit in fits]
 
     def linear_svm(self, penalty: float = 1.0, iterations: int = SVM_ITERATIONS) -> LinearModel:
-        """Fit one support vector classifier per class against the rest, side by side."""
+        """Fit one support vector classifier per class against the rest, all in the same passes."""
         if self._is_trivial():
             return self._priors()
-
-        # A binary fit does a class's share of the work per row, so its tasks take more rows.
-        n_tasks = math.ceil(self.n_rows / (MIN_ROWS_PER_TASK * len(self.classes)))
-        packed = self._rows.coalesce(n_tasks)
-
-        def against_the_rest(name: str) -> tuple[np.ndarray, float]:
-            rows = packed.withColumn("_target", (F.col(self._label_col) == name).cast("int"))
-            fitted = LinearSVC(
-                **self._solver_settings, regParam=penalty / self.n_rows, maxIter=iterations
-            ).fit(rows)
-            return fitted.coefficients.toArray(), fitted.intercept
-
-        fits = map_concurrently(self._rows.sparkSession, against_the_rest, self.classes)
-        return LinearModel(self.classes, *map(np.array, zip(*fits)))
+        moments, targets = self._moments([None])[None], range(len(self.classes))
+        objectives = [_Objective(partial(_hinge_loss, target), penalty, *moments) for target in targets]
+        searches = [descend(np.zeros(self._n_terms + 1), orthant_step, iterations, SVM_TOLERANCE) for _ in targets]
+        weights = np.hstack(self._minimise(objectives, searches))
+        return LinearModel(self.classes, weights[:-1].T.copy(), weights[-1])
+
+    def _moments(self, weight_cols: Sequence[str | None]) -> dict[str | None, tuple[float, np.ndarray, np.ndarray]]:
+        """Per weighting: the total weight, and each feature's mean and inverse deviation, or 0 if it is constant."""
+        moments = {}
+        for weight_col, sums, squares in zip(weight_cols, *self._blocks.total(_power_sums, weight_cols)):
+            total = sums[-1]
+            means = sums[:-1] / total
+            scatter = squares[:-1] - total * means**2
+            scatter[scatter <= 1e-12 * squares[:-1]] = np.inf
+            moments[weight_col] = total, means, np.sqrt(max(total - squares[-1] / total, 0) / scatter)
+        return moments
+
+    def _minimise(self, objectives: Sequence[_Objective], searches: Sequence[Search]) -> list[np.ndarray]:
+        def evaluate(places: Mapping[int, np.ndarray]) -> list[Evaluation]:
+            active = [objectives[number] for number in places]
+            weights = list(map(_Objective.weights, active, places.values()))
+            sums = self._blocks.total(partial(_gradients, [each.loss for each in active]), np.hstack(weights))
+            return list(map(_Objective.evaluation, active, weights, np.hsplit(sums, len(active))))
+
+        return list(map(_Objective.weights, objectives, minimise_together(searches, evaluate)))
 
     def _is_trivial(self) -> bool:
         return len(self.classes) < 2 or not self._n_terms
@@ -119,3 +158,40 @@ class TrainingSet:
     def _priors(self, weight_col: str | None = None) -> LinearModel:
         coefficients = np.zeros((len(self.classes), self._n_terms))
         return LinearModel(self.classes, coefficients, np.log(self.class_totals(weight_col)))
+
+
+def _class_sums(block: Block, n_classes: int) -> np.ndarray:
+    return block.term_sums(np.arange(n_classes)[:, None] == block.targets)
+
+
+def _power_sums(block: Block, weight_cols: Sequence[str | None]) -> np.ndarray:
+    """``sums[power - 1, weighting, term]`` of the weighted features, and past the last term of the weights."""
+    weights = np.array(list(map(block.row_weights, weight_cols)))
+    sums = np.column_stack([block.term_sums(weights).T, weights.sum(axis=1)])
+    squares = np.column_stack([block.square_sums(weights).T, (weights**2).sum(axis=1)])
+    return np.array([sums, squares])
+
+
+def _gradients(losses: Sequence[_Loss], block: Block, weights: np.ndarray) -> np.ndarray:
+    """The gradient in ``weights``, whose columns the losses share equally, above a row of those losses."""
+    scores = block.scores(weights[:-1])
+    scores += weights[-1][:, None]
+    values = [loss(block, own) for loss, own in zip(losses, np.split(scores, len(losses)))]
+    return np.vstack([block.term_sums(scores), scores.sum(axis=1), np.repeat(values, len(scores) // len(losses))])
+
+
+def _log_loss(weight_col: str | None, block: Block, scores: np.ndarray) -> float:
+    weights, truth = block.row_weights(weight_col), (block.targets, np.arange(len(block.targets)))
+    scores -= scores.max(axis=0)
+    true_scores = scores[truth]
+    odds = np.exp(scores, out=scores).sum(axis=0)
+    scores *= weights / odds
+    scores[truth] -= weights
+    return weights @ (np.log(odds) - true_scores)
+
+
+def _hinge_loss(target: int, block: Block, scores: np.ndarray) -> float:
+    signs = np.where(block.targets == target, 1.0, -1.0)
+    shortfalls = np.maximum(1 - signs * scores, 0)
+    scores[:] = -signs * (shortfalls > 0)
+    return shortfalls.sum()

@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from labelmill.bounded import MAX_BROADCAST_BYTES, local_frame
 from labelmill.functions.expressions import sum_or_zero
+from labelmill.functions.term_batches import splittable
 from labelmill.functions.terms import successors, terms, with_bigrams
 from labelmill.limits import MAX_VOCABULARY_SIZE
 from labelmill.names import KEY, SPLIT, TEXT
@@ -36,6 +37,12 @@ def _terms_in(df: DataFrame, text_col: str) -> Column:
     return with_bigrams(F.col(text_col)) if is_split else terms(F.col(text_col))
 
 
+def splittable_texts(df: DataFrame, text_col: str = TEXT) -> Column:
+    """A column of texts, or of their ``unigrams``, as ``labelmill.functions.term_batches`` takes it."""
+    is_split = isinstance(df.schema[text_col].dataType, ArrayType)
+    return F.concat_ws(" ", text_col) if is_split else splittable(F.col(text_col))
+
+
 def term_occurrences(df: DataFrame, terms_of_row: Column) -> DataFrame:
     """Give a row per occurrence of a ``term``, flagging one of each in a text ``once_per_text``.
 

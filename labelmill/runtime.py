@@ -90,6 +90,14 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def spooled(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``df`` once for the actions inside the block, into a scratch table rather than into memory."""
+    with scratch_folder(df.sparkSession, "spool") as folder:
+        df.write.parquet(f"{folder}/rows")
+        yield df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -1,6 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import threading
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -51,6 +54,40 @@ def physical_plan(df, capsys):
     return capsys.readouterr().out
 
 
+def jobs_started(spark, action):
+    """How many Spark jobs the action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def tables_cached(spark, action):
+    """How many tables are seen to enter the executors' cache while the action runs."""
+    done = threading.Event()
+
+    def in_cache():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def watch(before):
+        seen = set()
+        while not done.wait(0.05):
+            seen |= in_cache()
+        return len(seen - before)
+
+    with ThreadPoolExecutor(1) as pool:
+        watcher = pool.submit(watch, in_cache())
+        try:
+            action()
+        finally:
+            done.set()
+    return watcher.result()
+
+
 def assert_matches_sql(df, sql, folder):
     """Compare column names, types and rows in any order; floats may differ in the last digits."""
     with duckdb.connect() as database:
