@@ -11,7 +11,7 @@ from labelmill.operators.training import LOGISTIC_ITERATIONS, SVM_ITERATIONS, TO
 from labelmill.operators.vocabulary import Vocabulary
 from labelmill.plans import models
 from labelmill.sources.tables import read_table
-from tests.support import tables_cached
+from tests.support import jobs_started, tables_cached
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +61,9 @@ def test_naive_bayes_is_the_same_from_blocks_as_from_texts(train, fitted):
 
 def test_comparing_baselines_keeps_no_rows_in_executor_memory(spark, small_tables):
     assert tables_cached(spark, lambda: models.compare_baselines(spark, small_tables)) == 0
+
+
+def test_support_vector_classifiers_share_their_passes_and_cache_no_copies(spark, fitted):
+    training, _ = fitted
+    assert jobs_started(spark, training.linear_svm) < len(training.classes) * SVM_ITERATIONS
+    assert tables_cached(spark, training.linear_svm) == 0
