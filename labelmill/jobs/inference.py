@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from labelmill.names import KEY, LABEL, TEXT, TRAIN
 from labelmill.operators.cleaning import OK, Cleaner
+from labelmill.operators.deletions import deletion_scorer
 from labelmill.operators.filters import in_splits
 from labelmill.operators.linear_model import TextClassifier
 from labelmill.operators.naive_bayes import fit_naive_bayes
@@ -65,4 +66,5 @@ def explain_examples(examples: DataFrame, model_folder: str, path: str, n_varian
     spark = examples.sparkSession
     classifier, cleaner = load_classifier(spark, model_folder), load_cleaner(spark, model_folder)
     usable = cleaner.clean(examples.select(KEY, TEXT)).where(F.lit(bool(classifier.model.classes)))
-    return store(surrogate_weights(usable, classifier.with_probabilities, n_variants), path)
+    deletions = deletion_scorer(classifier)
+    return store(surrogate_weights(usable, classifier.with_probabilities, n_variants, deletions=deletions), path)

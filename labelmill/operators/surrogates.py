@@ -22,7 +22,10 @@ from pyspark.sql.types import ArrayType, LongType
 
 from labelmill.functions.characters import NON_WORD, WORD
 from labelmill.functions.draws import SEED
+from labelmill.functions.expressions import evaluate_once
+from labelmill.functions.term_batches import splittable
 from labelmill.names import KEY, TEXT
+from labelmill.operators.deletions import DeletionScorer
 from labelmill.operators.linear_model import PROBABILITIES, TIE_TOLERANCE
 from labelmill.runtime import ship_with_tasks
 
@@ -48,12 +51,16 @@ def surrogate_weights(
     seed: int = SEED,
     key_col: str = KEY,
     text_col: str = TEXT,
+    deletions: DeletionScorer | None = None,
 ) -> DataFrame:
     """Give each distinct ``word`` of each text its ``weight``: what it adds to the chance of ``predicted``.
 
     A text with at most ``n_variants`` subsets of words is explained exactly. A longer one is explained
     from that many variants, or from eight for each word if that is more. ``key_col`` must be unique.
     Texts without a word get no rows. The result does not depend on the partitioning.
+
+    ``deletions``, if given, is the same classifier in a form that answers for all variants of a text at
+    once. The variants and weights stay the same, but no variant has to be written out and read again.
     """
     if n_variants < 1:
         raise ValueError(f"Expected at least one variant, not {n_variants}")
@@ -62,6 +69,8 @@ def surrogate_weights(
     n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     texts = df.select(F.col(key_col).alias("key"), F.col(text_col).alias(TEXT)).where(F.col(TEXT).rlike(WORD))
     judged = classifier(texts.repartition(n_tasks, "key")).select("key", TEXT, _best_class().alias("predicted"))
+    if deletions:
+        return _weights_by_text(judged, deletions, n_variants, seed).withColumnRenamed("key", key_col)
     outcome = F.coalesce(F.col(PROBABILITIES)[F.col("predicted")], F.lit(0.0)).alias("outcome")
     scored = classifier(_variants(judged, n_variants, seed))
     sums = _partial_sums(scored.select("key", "predicted", "words", "n_words", "variant", outcome), n_variants, seed)
@@ -104,6 +113,10 @@ class _Design:
         weighted = self.kept.T * self.weights
         return (np.linalg.pinv(weighted @ self.kept, hermitian=True) @ weighted)[1:]
 
+    def sums(self, variants: np.ndarray | slice, outcomes: np.ndarray) -> np.ndarray:
+        """What these variants' outcomes add to each word's coefficient, in whole units."""
+        return np.rint(self.solver[:, variants] * (outcomes / _WEIGHT_UNIT)).astype(np.int64).sum(axis=1)
+
 
 def _designs(n_variants: int, seed: int) -> Callable[[int], _Design]:
     return lru_cache(_DESIGNS_IN_MEMORY)(lambda n_words: _Design.of(n_words, n_variants, seed))
@@ -162,8 +175,7 @@ def _partial_sums(scored: DataFrame, n_variants: int, seed: int) -> DataFrame:
             ends = pc.run_end_encode(batch["key"]).run_ends.to_pylist()
             leaders, sums = [], []
             for run in map(slice, [0, *ends], ends):
-                terms = design_for(int(n_words[run.start])).solver[:, variants[run]] * outcomes[run]
-                sums.append(np.rint(terms / _WEIGHT_UNIT).astype(np.int64).sum(axis=1))
+                sums.append(design_for(int(n_words[run.start])).sums(variants[run], outcomes[run]))
                 leaders.append(run.start + variants[run].argmin())
             runs = batch.select(["key", "predicted", "words"]).take(leaders)
             yield runs.append_column("sums", _lists(pa.array(np.concatenate(sums)), n_words[leaders]))
@@ -171,5 +183,31 @@ def _partial_sums(scored: DataFrame, n_variants: int, seed: int) -> DataFrame:
     return scored.mapInArrow(add_up, scored.schema[:3].add("sums", ArrayType(LongType())))
 
 
+def _weights_by_text(judged: DataFrame, deletions: DeletionScorer, n_variants: int, seed: int) -> DataFrame:
+    """Score and sum all variants of a text in one step, giving a row for each of its words."""
+
+    @F.arrow_udf("array<double>")
+    def word_weights(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        design_for = _designs(n_variants, seed)
+        for texts, word_numbers, predicted in batches:
+            starts = np.append(0, word_numbers.value_lengths().to_numpy().cumsum()[:-1])
+            n_words = np.maximum.reduceat(word_numbers.flatten().to_numpy(), starts).tolist()
+            answers = deletions.probabilities(texts, word_numbers, (design_for(n).kept for n in n_words))
+            sums = [
+                design_for(n).sums(slice(None), probabilities[deletions.classes.index(name)])
+                for n, probabilities, name in zip(n_words, answers, predicted.to_pylist())
+            ]
+            yield _lists(pa.array(np.concatenate(sums) * _WEIGHT_UNIT), np.array(n_words))
+
+    word_numbers = F.transform("pieces", lambda piece: F.array_position("words", piece))
+    return (
+        judged.withColumn("pieces", evaluate_once(F.regexp_extract_all(TEXT, F.lit(f"{WORD}+"), 0)))
+        .withColumn("words", evaluate_once(F.array_distinct("pieces")))
+        .withColumn("weights", word_weights(F.transform("pieces", splittable), word_numbers, "predicted"))
+        .select("key", "predicted", F.inline_outer(F.arrays_zip("words", "weights")).alias("word", "weight"))
+        .select("key", "word", "predicted", "weight")
+    )
+
+
 def _lists(values: pa.Array, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), values)

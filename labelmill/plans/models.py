@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from labelmill.jobs import baselines, experiments, inference
 from labelmill.names import HELD_OUT, KEY, LABEL, SPLIT, TEST, TRAIN
 from labelmill.operators import explanations, surrogates
+from labelmill.operators.deletions import deletion_scorer
 from labelmill.operators.filters import in_splits, training_rows
 from labelmill.operators.linear_model import LinearModel, TextClassifier
 from labelmill.operators.naive_bayes import fit_naive_bayes
@@ -79,7 +80,7 @@ def local_surrogate_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     examples, cleaner = read_texts(spark, sf_dir, "examples"), stored_cleaner(spark, sf_dir)
     classifier = inference.train_naive_bayes(examples, cleaner)
     test = cleaner.clean(_scorable(examples, classifier, TEST))
-    return surrogates.surrogate_weights(test, classifier.with_probabilities)
+    return surrogates.surrogate_weights(test, classifier.with_probabilities, deletions=deletion_scorer(classifier))
 
 
 def tune_on_validation(spark: SparkSession, sf_dir: str) -> DataFrame:

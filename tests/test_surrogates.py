@@ -10,7 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelmill.jobs.inference import train_naive_bayes
+from labelmill.operators import deletions
+from labelmill.operators.linear_model import LinearModel, TextClassifier
 from labelmill.operators.surrogates import surrogate_weights
+from labelmill.operators.vocabulary import Vocabulary
 from labelmill.plans import cleaning, models
 from labelmill.plans.side_tables import stored_cleaner
 from labelmill.sources.tables import read_texts
@@ -110,6 +113,24 @@ def test_sampled_weights_are_close_to_the_exact_ones(spark, tables):
         assert found[key, predicted] == pytest.approx(exact, abs=0.05)
 
 
+def test_scoring_all_variants_at_once_gives_the_weights_of_the_black_box(spark, monkeypatch):
+    monkeypatch.setattr(deletions, "_COUNTS_IN_MEMORY", 5_000)
+    long = " ".join(f"w{number * number % 31}" for number in range(90))
+    values = texts(spark, ["so so glad, a so glad 😊 é2 é", "glad new so", "so so so", "a b", "?!", None, long])
+    vocabulary = Vocabulary.fit(values.where("id != 1"))
+    coefficients = np.random.default_rng(0).normal(size=(3, len(vocabulary.terms)))
+    classifier = TextClassifier(vocabulary, LinearModel(["a", "b", "c"], coefficients, np.array([0, 0.3, 0.1])))
+    expected = by_example(surrogate_weights(values, classifier.with_probabilities, key_col="id"))
+    scorer = deletions.deletion_scorer(classifier)
+    found = by_example(surrogate_weights(values, classifier.with_probabilities, key_col="id", deletions=scorer))
+    assert len(found) == 5
+    assert found == {pair: pytest.approx(weights, abs=1e-9) for pair, weights in expected.items()}
+
+
+def test_the_variants_of_a_tfidf_classifier_never_become_rows(spark, small_tables, capsys):
+    assert "delete_words" not in physical_plan(models.local_surrogate_weights(spark, small_tables), capsys)
+
+
 def test_without_training_rows_nothing_is_explained(spark, tmp_path):
     write_table(tmp_path, "examples", [(1, "test", None, "a text that is long enough", "joy")])
     write_table(tmp_path, "contraction_forms", [("don't", "do not")])
