@@ -38,6 +38,20 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return pc.list_parent_indices(pieces).filter(is_word).to_numpy(), pieces.flatten().filter(is_word)
 
 
+def count_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different terms of ``splittable`` texts, how often each occurs, and in how many texts."""
+    rows, words = split_words(texts)
+    coded = words.cast(pa.string()).dictionary_encode()
+    words, numbers = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+    paired = np.flatnonzero(rows[:-1] == rows[1:])
+    pairs = pa.array(numbers[paired] * len(words) + numbers[paired + 1]).dictionary_encode()
+    bigrams = pc.binary_join_element_wise(*map(words.take, np.divmod(pairs.dictionary.to_numpy(), len(words))), " ")
+    terms = np.concatenate([numbers, len(words) + pairs.indices.to_numpy()])
+    cells = np.sort(terms * len(texts) + np.concatenate([rows, rows[paired]]))
+    once_per_text = cells[np.diff(cells, prepend=-1) > 0] // len(texts)
+    return pa.concat_arrays([words, bigrams]), np.bincount(terms), np.bincount(once_per_text)
+
+
 @dataclass(frozen=True, eq=False)
 class TermFinder:
     """Finds the index of a term from the numbers of its words. An unknown term has the index ``n_terms``."""

@@ -4,11 +4,12 @@ Fitting is one aggregation whose tasks combine their counts before the shuffle.
 vocabulary has a fixed size, so texts are then vectorised in place by MLlib, without any shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
@@ -18,7 +19,7 @@ from pyspark.sql.types import ArrayType
 
 from labelmill.bounded import MAX_BROADCAST_BYTES, local_frame
 from labelmill.functions.expressions import sum_or_zero
-from labelmill.functions.term_batches import splittable
+from labelmill.functions.term_batches import count_terms, splittable
 from labelmill.functions.terms import successors, terms, with_bigrams
 from labelmill.limits import MAX_VOCABULARY_SIZE
 from labelmill.names import KEY, SPLIT, TEXT
@@ -61,10 +62,18 @@ def top_terms(train: DataFrame, text_col: str = TEXT, size: int = VOCABULARY_SIZ
     max_size = MAX_VOCABULARY_SIZE.of(train.sparkSession)
     if not 0 < size <= max_size:
         raise ValueError(f"A vocabulary holds from 1 to {max_size} terms, not {size}")
+
+    def count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["term", "term_count", "doc_freq"]
+        for batch in filter(len, batches):
+            yield pa.record_batch(list(count_terms(batch[TEXT])), names)
+            yield pa.record_batch([[_NO_TERM], [len(batch)], [len(batch)]], names)
+
     counts = (
-        term_occurrences(train, F.array_append(_terms_in(train, text_col), _NO_TERM))
+        train.select(splittable_texts(train, text_col).alias(TEXT))
+        .mapInArrow(count_in_batches, "term string, term_count long, doc_freq long")
         .groupBy("term")
-        .agg(F.count("*").alias("term_count"), F.count_if("once_per_text").alias("doc_freq"))
+        .agg(F.sum("term_count").alias("term_count"), F.sum("doc_freq").alias("doc_freq"))
     )
     # The count of texts goes first, ahead of the terms, so that it survives the limit.
     order = [F.col("term") != _NO_TERM, -F.col("term_count"), F.col("term")]

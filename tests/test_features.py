@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from labelmill.functions.terms import terms
 from labelmill.operators import sketches
 from labelmill.operators.vocabulary import Vocabulary, term_weights, top_terms
 from labelmill.plans import features
@@ -29,6 +30,16 @@ def test_terms_rank_by_count_then_by_spelling(spark):
     ]
 
 
+def test_terms_counted_in_batches_equal_those_of_the_column_function(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    every_ascii = " ".join(f"Ab{chr(code)}cD" for code in range(128))
+    values = [None, "", "a ?", "solo", every_ascii, "É é2 ÉÉ—ab\u00a0cd", "İstanbul ΟΔΟΣ 😊 中文 中", "ab cd ab cd", None]
+    rows = texts(spark, values).coalesce(1)
+    per_text = [row[0] for row in rows.select(terms(rows.text)).collect()]
+    expected = [(term, n, sum(term in own for own in per_text)) for term, n in Counter(sum(per_text, [])).items()]
+    assert sorted(top_terms(rows).select("term", "term_count", "doc_freq").collect()) == sorted(expected)
+
+
 def test_weights_are_counts_times_idf_at_unit_length(spark):
     vocabulary = Vocabulary.fit(texts(spark, ["aa bb", "aa cc", "aa dd", "aa bb"]))
     idf = dict(zip(vocabulary.terms, vocabulary.idf))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import functions as F
 
+from labelmill.jobs import experiments
 from labelmill.operators.filters import training_rows
 from labelmill.operators.naive_bayes import fit_naive_bayes
 from labelmill.operators.training import LOGISTIC_ITERATIONS, SVM_ITERATIONS, TOLERANCE, TrainingSet
@@ -67,3 +68,9 @@ def test_support_vector_classifiers_share_their_passes_and_cache_no_copies(spark
     training, _ = fitted
     assert jobs_started(spark, training.linear_svm) < len(training.classes) * SVM_ITERATIONS
     assert tables_cached(spark, training.linear_svm) == 0
+
+
+def test_more_candidates_need_no_more_passes(spark, small_tables):
+    examples = read_table(spark, small_tables, "examples")
+    alone = jobs_started(spark, lambda: experiments.tune_on_validation(examples, [1.0]))
+    assert jobs_started(spark, lambda: experiments.tune_on_validation(examples, [1.0] * 3)) < 1.5 * alone
