@@ -1,6 +1,7 @@
 """Stored datasets: one location per split, or one Parquet table partitioned by split."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from urllib.parse import unquote
 
@@ -16,6 +17,9 @@ SPLIT_FOLDER = "labelmill_split"
 # Before a split's name, so that Spark takes no name for null or for a reserved one.
 _NAME_PREFIX = "of-"
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES_PER_TASK = 8
+
 
 def read_splits(
     spark: SparkSession,
@@ -36,11 +40,28 @@ def read_splits(
 
 def store(df: DataFrame, path: str, *partition_cols: str) -> DataFrame:
     """Replace the Parquet table at ``path`` by ``df`` and return the stored rows."""
-    with replacing(df.sparkSession, path) as staged:
+    with replacing(df.sparkSession, path) as staged, _without_sorting(df.sparkSession, partition_cols):
         df.write.parquet(staged, partitionBy=list(partition_cols))
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+@contextmanager
+def _without_sorting(spark: SparkSession, partition_cols: Sequence[str]) -> Iterator[None]:
+    """Let a task keep a file open for each partition, instead of holding all its rows to sort them.
+
+    Spark still sorts what is left once a task has met ``OPEN_FILES_PER_TASK`` partitions. A caller's own
+    setting is left alone.
+    """
+    if not partition_cols or spark.conf.get(OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES_PER_TASK)
+    try:
+        yield
+    finally:
+        spark.conf.unset(OPEN_FILES_SETTING)
+
+
 def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Store several tables side by side, each as ``<folder>/<name>``, and return them by name."""
     spark = next(iter(tables.values())).sparkSession

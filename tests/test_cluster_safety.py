@@ -9,7 +9,7 @@ from labelmill import bounded, runtime
 from labelmill.operators import lexicon
 from labelmill.operators.rebalancing import class_weights
 from labelmill.sources.csv_export import write_csv
-from labelmill.sources.datasets import store
+from labelmill.sources.datasets import OPEN_FILES_PER_TASK, OPEN_FILES_SETTING, store
 from labelmill.sources.tables import SCHEMAS, read_texts
 from tests.support import frame, physical_plan, tuples
 
@@ -96,6 +96,17 @@ def test_only_earlier_output_is_ever_replaced(spark, tmp_path, write):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+@pytest.mark.parametrize("n_splits", [3, 2 * OPEN_FILES_PER_TASK])
+def test_rows_are_not_sorted_before_they_are_stored_by_split(spark, tmp_path, n_splits):
+    rows = spark.range(100, numPartitions=1).withColumn("split", (F.col("id") % n_splits).cast("string"))
+    stored = store(rows, f"{tmp_path}/table", "split")
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert tuples(stored) == tuples(rows)
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+
+
 def test_replaced_output_is_set_aside_rather_than_deleted(spark, tmp_path):
     store(spark.range(1), f"{tmp_path}/table")
     assert tuples(store(spark.range(5, 6), f"{tmp_path}/table")) == [(5,)]
