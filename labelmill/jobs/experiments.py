@@ -10,9 +10,8 @@ from labelmill.names import KEY, LABEL, TEST, TEXT, TRAIN, VALIDATION
 from labelmill.operators import evaluation, rebalancing
 from labelmill.operators.filters import in_splits, labelled, training_rows
 from labelmill.operators.linear_model import LinearModel, predict_each
-from labelmill.operators.training import ITERATIONS_TO_CONVERGE, TrainingSet
+from labelmill.operators.training import ITERATIONS_TO_CONVERGE, LOGISTIC_PENALTY, TrainingSet
 from labelmill.operators.vocabulary import Vocabulary
-from labelmill.runtime import map_concurrently
 from labelmill.sources.datasets import store
 from labelmill.sources.outputs import require_outside
 
@@ -85,10 +84,8 @@ def compare_imbalance_strategies(examples: DataFrame, folder: str) -> DataFrame:
     )
     training = TrainingSet(marked, vocabulary, ["weight", "copies", "kept"])
 
-    def fit(strategy: str) -> LinearModel:
-        return training.logistic_regression(weight_col=STRATEGIES[strategy][0])
-
-    models = dict(zip(STRATEGIES, map_concurrently(spark, fit, STRATEGIES)))
+    variants = [(LOGISTIC_PENALTY, weight_col) for weight_col, _ in STRATEGIES.values()]
+    models = dict(zip(STRATEGIES, training.logistic_regressions(variants)))
     test = vocabulary.vectorize(in_splits(examples, TEST).select(KEY, TEXT, LABEL)).drop(TEXT)
     predictions = store(predict_each(test, models, "strategy"), f"{folder}/predictions", "strategy")
 

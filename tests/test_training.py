@@ -1,11 +1,14 @@
 """Fits that share their passes: the models are MLlib's, without a copy of the rows for each."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import functions as F
 
 from labelmill.jobs import experiments
+from labelmill.operators.feature_blocks import FeatureBlocks
 from labelmill.operators.filters import training_rows
 from labelmill.operators.naive_bayes import fit_naive_bayes
 from labelmill.operators.training import LOGISTIC_ITERATIONS, SVM_ITERATIONS, TOLERANCE, TrainingSet
@@ -74,3 +77,9 @@ def test_more_candidates_need_no_more_passes(spark, small_tables):
     examples = read_table(spark, small_tables, "examples")
     alone = jobs_started(spark, lambda: experiments.tune_on_validation(examples, [1.0]))
     assert jobs_started(spark, lambda: experiments.tune_on_validation(examples, [1.0] * 3)) < 1.5 * alone
+
+
+def test_imbalance_strategies_share_their_passes(spark, small_tables):
+    with patch.object(FeatureBlocks, "total", autospec=True, side_effect=FeatureBlocks.total) as passes:
+        models.compare_imbalance_strategies(spark, small_tables)
+    assert 0 < passes.call_count < 2 * LOGISTIC_ITERATIONS
