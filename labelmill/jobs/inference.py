@@ -12,7 +12,7 @@ from labelmill.operators.filters import in_splits
 from labelmill.operators.linear_model import TextClassifier
 from labelmill.operators.naive_bayes import fit_naive_bayes
 from labelmill.operators.surrogates import N_VARIANTS, surrogate_weights
-from labelmill.runtime import cached
+from labelmill.runtime import spooled
 from labelmill.sources.datasets import store
 from labelmill.sources.model_store import load_classifier, load_cleaner, save_classifier
 from labelmill.sources.outputs import require_outside
@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 def train_naive_bayes(examples: DataFrame, cleaner: Cleaner = Cleaner()) -> TextClassifier:
     """Fit a vocabulary and naive Bayes on the cleaned training examples."""
-    with cached(cleaner.clean(in_splits(examples, TRAIN).select(TEXT, LABEL))) as train:
+    with spooled(cleaner.clean(in_splits(examples, TRAIN).select(TEXT, LABEL))) as train:
         classifier, _ = fit_naive_bayes(train)
     return classifier
 

@@ -4,6 +4,7 @@ The sums are keyed by class and term, so a class that dominates the corpus is st
 reducers. MLlib's version smooths the class priors as well, which this one does not.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,11 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelmill.functions.term_batches import TermFinder
 from labelmill.limits import MAX_COEFFICIENTS
 from labelmill.names import LABEL
 from labelmill.operators.filters import labelled
 from labelmill.operators.linear_model import LinearModel, TextClassifier
-from labelmill.operators.vocabulary import Vocabulary, vector_entries
+from labelmill.operators.vocabulary import Vocabulary, splittable_texts
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,15 +31,13 @@ class ClassTermTotals:
     doc_freqs: np.ndarray
 
     @classmethod
-    def of(cls, train: DataFrame, n_terms: int, label_col: str = LABEL) -> "ClassTermTotals":
-        """Aggregate labelled rows with ``features``."""
-        max_cells = MAX_COEFFICIENTS.of(train.sparkSession)
-        # One entry past the last term counts the row itself, even if its vector is empty.
-        row_marker = F.struct(F.lit(n_terms).alias("term_index"), F.lit(0.0).alias("weight"))
+    def of(cls, train: DataFrame, vocabulary: Vocabulary, label_col: str = LABEL) -> "ClassTermTotals":
+        """Aggregate the TF-IDF weights of labelled texts."""
+        max_cells, n_terms = MAX_COEFFICIENTS.of(train.sparkSession), len(vocabulary.terms)
         cells = (
-            train.select(label_col, F.inline(F.array_append(vector_entries(), row_marker)))
+            _totals_by_batch(train, vocabulary, label_col)
             .groupBy(label_col, "term_index")
-            .agg(F.sum("weight").alias("weight"), F.count("*").alias("n_rows"))
+            .agg(F.sum("weight").alias("weight"), F.sum("n_rows").alias("n_rows"))
             .limit(max_cells + 1)
             .toArrow()
         )
@@ -60,6 +60,29 @@ class ClassTermTotals:
         return naive_bayes_model(self.classes, self.sizes, self.weights, smoothing)
 
 
+def _totals_by_batch(train: DataFrame, vocabulary: Vocabulary, label_col: str) -> DataFrame:
+    """Sum the ``weight`` and ``n_rows`` of each class and ``term_index`` within each Arrow batch."""
+    finder, idf, n_terms = TermFinder.of(vocabulary.terms), vocabulary.idf, len(vocabulary.terms)
+    texts = train.select(label_col, splittable_texts(train).alias("_text"))
+    schema = texts.schema[:1].add("term_index", "long").add("weight", "double").add("n_rows", "long")
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            rows, terms, counts = finder.counts(batch["_text"])
+            weights = counts * idf[terms]
+            weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
+            labels = batch[label_col].dictionary_encode()
+            starts = labels.indices.to_numpy().astype(np.int64) * (n_terms + 1)
+            # One entry past the last term counts the row itself, even if its vector is empty.
+            cells = pa.array(np.append(starts[rows] + terms, starts + n_terms)).dictionary_encode()
+            classes, terms = np.divmod(cells.dictionary.to_numpy(), n_terms + 1)
+            places = cells.indices.to_numpy()
+            totals = np.bincount(places, np.pad(weights, (0, len(batch)))), np.bincount(places)
+            yield pa.record_batch([labels.dictionary.take(classes), terms, *totals], schema.names)
+
+    return texts.mapInArrow(add_up, schema.toNullable())
+
+
 def naive_bayes_model(
     classes: list[str], sizes: np.ndarray, weights: np.ndarray, smoothing: float = 1.0
 ) -> LinearModel:
@@ -72,5 +95,5 @@ def naive_bayes_model(
 def fit_naive_bayes(train: DataFrame) -> tuple[TextClassifier, ClassTermTotals]:
     """Fit a vocabulary on all training texts and a model on the labelled ones."""
     vocabulary = Vocabulary.fit(train)
-    totals = ClassTermTotals.of(vocabulary.vectorize(labelled(train)), len(vocabulary.terms))
+    totals = ClassTermTotals.of(labelled(train), vocabulary)
     return TextClassifier(vocabulary, totals.naive_bayes()), totals

@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import functions as F
 
-from labelmill.jobs import experiments
+from labelmill.jobs import experiments, inference
 from labelmill.operators.feature_blocks import FeatureBlocks
 from labelmill.operators.filters import training_rows
 from labelmill.operators.naive_bayes import fit_naive_bayes
@@ -83,3 +83,8 @@ def test_imbalance_strategies_share_their_passes(spark, small_tables):
     with patch.object(FeatureBlocks, "total", autospec=True, side_effect=FeatureBlocks.total) as passes:
         models.compare_imbalance_strategies(spark, small_tables)
     assert 0 < passes.call_count < 2 * LOGISTIC_ITERATIONS
+
+
+def test_naive_bayes_is_trained_without_a_cache_or_a_vector_for_each_row(spark, train):
+    with patch.object(Vocabulary, "vectorize", side_effect=AssertionError):
+        assert tables_cached(spark, lambda: inference.train_naive_bayes(train)) == 0
