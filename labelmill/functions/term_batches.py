@@ -4,6 +4,7 @@ Words are numbered as soon as they are split off, so that no string is built for
 """
 
 import string
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -52,6 +53,12 @@ def count_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pa.concat_arrays([words, bigrams]), np.bincount(terms), np.bincount(once_per_text)
 
 
+def term_buckets(terms: pa.Array, n_buckets: int) -> np.ndarray:
+    """Hash each term to a bucket, which is the same in every process."""
+    spellings = terms.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(zlib.crc32, spellings), np.int64, len(terms)) % n_buckets
+
+
 @dataclass(frozen=True, eq=False)
 class TermFinder:
     """Finds the index of a term from the numbers of its words. An unknown term has the index ``n_terms``."""

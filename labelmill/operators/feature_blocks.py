@@ -8,7 +8,7 @@ and a task holds one at a time, so executors need no more memory for a larger co
 import math
 import operator
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -29,6 +29,8 @@ SUMS_PER_MERGE = 32
 SCORES_PER_BLOCK = 250_000
 # Few enough for the looked-up values to stay in the processor's cache.
 _PANEL_ENTRIES = 4_096
+# A task keeps the last hundred records of a checkpoint on the heap, so a record is only a piece of a block.
+_PIECE_BYTES = 64 * 1024
 
 # Groups of about equal size: their numbers, and a matrix with a padded column of members for each.
 _Panels = list[tuple[np.ndarray, np.ndarray]]
@@ -86,7 +88,7 @@ class FeatureBlocks:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, len(batch), block_rows):
-                    yield pa.record_batch({"block": [_pack(batch.slice(start, block_rows), finder, idf)]})
+                    yield pa.record_batch({"piece": _cut(_pack(batch.slice(start, block_rows), finder, idf))})
 
         rows = train.select(
             splittable_texts(train).alias("_text"),
@@ -94,24 +96,24 @@ class FeatureBlocks:
             *[F.greatest(F.col(name).cast("double"), F.lit(0.0)).alias(name) for name in weight_cols],
         )
         # Stored as Python objects, which the JVM hands on in every pass without converting them.
-        blocks = rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+        pieces = rows.mapInArrow(pack, "piece binary").rdd.map(lambda row: row.piece)
         shared_folder(train.sparkSession)
-        blocks.checkpoint()
+        pieces.checkpoint()
         # Any job writes the checkpoint, and one over no partitions does not compute the blocks twice.
-        blocks.context.runJob(blocks, list, partitions=[])
-        self._blocks = blocks.coalesce(math.ceil(n_rows / MIN_ROWS_PER_TASK))
+        pieces.context.runJob(pieces, list, partitions=[])
+        self._pieces = pieces.coalesce(math.ceil(n_rows / MIN_ROWS_PER_TASK))
         self._idf = idf
 
     def total(self, of_block: Callable[[Block, Any], np.ndarray], argument: Any) -> np.ndarray:
         """Sum ``of_block(block, argument)`` over all blocks, in one pass."""
-        shared, idf = self._blocks.context.broadcast(argument), self._idf
+        shared, idf = self._pieces.context.broadcast(argument), self._idf
 
         def of_fields(fields: tuple) -> np.ndarray:
             return of_block(Block(idf, *fields), shared.value)
 
-        depth = math.ceil(math.log(self._blocks.getNumPartitions(), SUMS_PER_MERGE)) or 1
+        depth = math.ceil(math.log(self._pieces.getNumPartitions(), SUMS_PER_MERGE)) or 1
         try:
-            return self._blocks.map(of_fields).treeReduce(operator.iadd, depth)
+            return self._pieces.mapPartitions(_unpack).map(of_fields).treeReduce(operator.iadd, depth)
         finally:
             shared.destroy()
 
@@ -133,6 +135,21 @@ def _pack(batch: pa.RecordBatch, finder: TermFinder, idf: np.ndarray) -> bytes:
     return pickle.dumps(fields)
 
 
+def _cut(packed: bytes) -> list[bytes]:
+    """Full pieces and then a shorter one, empty if need be, which marks the end."""
+    return [packed[start : start + _PIECE_BYTES] for start in range(0, len(packed) + 1, _PIECE_BYTES)]
+
+
+def _unpack(pieces: Iterable[bytes]) -> Iterator[tuple]:
+    """The fields of one block after another, from their pieces in order."""
+    own = []
+    for piece in pieces:
+        own.append(piece)
+        if len(piece) < _PIECE_BYTES:
+            yield pickle.loads(b"".join(own))
+            own.clear()
+
+
 def _narrow(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
 

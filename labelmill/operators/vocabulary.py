@@ -1,7 +1,7 @@
 """TF-IDF features over the most frequent unigrams and bigrams.
 
-Fitting is one aggregation whose tasks combine their counts before the shuffle. The fitted
-vocabulary has a fixed size, so texts are then vectorised in place by MLlib, without any shuffle.
+Fitting is two aggregations: one by hash bucket, which rules out most rare terms, and one of the rest by term.
+The fitted vocabulary has a fixed size, so texts are then vectorised in place by MLlib, without any shuffle.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType
 
 from labelmill.bounded import MAX_BROADCAST_BYTES, local_frame
 from labelmill.functions.expressions import sum_or_zero
-from labelmill.functions.term_batches import count_terms, splittable
+from labelmill.functions.term_batches import count_terms, splittable, term_buckets
 from labelmill.functions.terms import successors, terms, with_bigrams
 from labelmill.limits import MAX_VOCABULARY_SIZE
 from labelmill.names import KEY, SPLIT, TEXT
@@ -30,6 +30,10 @@ FEATURES = "features"
 # No text has this term, so it can stand for "a text" in counts and for "nothing" in a vocabulary.
 _NO_TERM = ""
 _BYTES_BESIDE_TERM = 64
+# Enough buckets for a frequent term to stand out from the rare ones that share its bucket.
+_BUCKETS_PER_RANK = 32
+_MAX_BUCKETS = 2**22
+_FULLEST_BUCKETS_PER_RANK = 2
 
 
 def _terms_in(df: DataFrame, text_col: str) -> Column:
@@ -58,20 +62,55 @@ def term_occurrences(df: DataFrame, terms_of_row: Column) -> DataFrame:
 
 
 def top_terms(train: DataFrame, text_col: str = TEXT, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """Rank the ``size`` most frequent terms, with their counts and smoothed idf. Ties go by term."""
+    """Rank the ``size`` most frequent terms, with their counts and smoothed idf. Ties go by term.
+
+    Most terms are rare, and a count for each would fill the executors' memory. No term occurs more often
+    than all terms of its hash bucket together, so the exact ranking needs only the fullest buckets.
+    """
     max_size = MAX_VOCABULARY_SIZE.of(train.sparkSession)
     if not 0 < size <= max_size:
         raise ValueError(f"A vocabulary holds from 1 to {max_size} terms, not {size}")
 
+    texts = train.select(splittable_texts(train, text_col).alias(TEXT))
+    totals = _bucket_totals(texts, min(_BUCKETS_PER_RANK * size, _MAX_BUCKETS))
+    wanted = totals >= np.sort(totals)[-_FULLEST_BUCKETS_PER_RANK * size :].min()
+    ranked = _rank_terms(texts, wanted, size).toArrow()
+    # Where counts are about equal, a bucket that was left out may hold a term that beats or ties the last one.
+    needed = totals >= (ranked["term_count"].to_numpy().min() if len(ranked) == size else 1)
+    if (needed & ~wanted).any():
+        ranked = _rank_terms(texts, needed, size).toArrow()
+    return train.sparkSession.createDataFrame(ranked)
+
+
+def _bucket_totals(texts: DataFrame, n_buckets: int) -> np.ndarray:
+    """How often the terms of each hash bucket occur in all."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(n_buckets, np.int64)
+        for batch in filter(len, batches):
+            found, counts, _ = count_terms(batch[TEXT])
+            np.add.at(own, term_buckets(found, n_buckets), counts)
+        yield pa.record_batch({"bucket": np.flatnonzero(own), "total": own[own > 0]})
+
+    by_task = texts.mapInArrow(add_up, "bucket long, total long")
+    filled = by_task.groupBy("bucket").agg(F.sum("total").alias("total")).toArrow()
+    totals = np.zeros(n_buckets, np.int64)
+    totals[filled["bucket"].to_numpy()] = filled["total"].to_numpy()
+    return totals
+
+
+def _rank_terms(texts: DataFrame, wanted: np.ndarray, size: int) -> DataFrame:
+    """The ``top_terms`` among those whose hash bucket is ``wanted``."""
+
     def count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["term", "term_count", "doc_freq"]
         for batch in filter(len, batches):
-            yield pa.record_batch(list(count_terms(batch[TEXT])), names)
+            counted = pa.record_batch(list(count_terms(batch[TEXT])), names)
+            yield counted.filter(wanted[term_buckets(counted["term"], len(wanted))])
             yield pa.record_batch([[_NO_TERM], [len(batch)], [len(batch)]], names)
 
     counts = (
-        train.select(splittable_texts(train, text_col).alias(TEXT))
-        .mapInArrow(count_in_batches, "term string, term_count long, doc_freq long")
+        texts.mapInArrow(count_in_batches, "term string, term_count long, doc_freq long")
         .groupBy("term")
         .agg(F.sum("term_count").alias("term_count"), F.sum("doc_freq").alias("doc_freq"))
     )

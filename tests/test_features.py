@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
@@ -40,6 +41,20 @@ def test_terms_counted_in_batches_equal_those_of_the_column_function(spark, conf
     assert sorted(top_terms(rows).select("term", "term_count", "doc_freq").collect()) == sorted(expected)
 
 
+def test_most_rare_terms_never_reach_an_aggregation(spark):
+    rows = texts(spark, ["aa bb"] * 500 + [f"rare{number}" for number in range(5_000)]).coalesce(2)
+    with patch.object(type(rows), "groupBy", autospec=True, side_effect=type(rows).groupBy) as grouped:
+        found = sorted(top_terms(rows, size=3).drop("idf").collect())
+    assert found == [("aa", 1, 500, 500), ("aa bb", 2, 500, 500), ("bb", 3, 500, 500)]
+    assert max(call.args[0].count() for call in grouped.call_args_list) < 1_000
+
+
+def test_ranking_stays_exact_where_counts_are_about_equal(spark):
+    words = [f"w{number * number}" for number in range(3_000)]
+    table = top_terms(texts(spark, words + words[-2:]), size=6).orderBy("term_rank")
+    assert [row.term for row in table.collect()] == words[-2:] + sorted(words)[:4]
+
+
 def test_weights_are_counts_times_idf_at_unit_length(spark):
     vocabulary = Vocabulary.fit(texts(spark, ["aa bb", "aa cc", "aa dd", "aa bb"]))
     idf = dict(zip(vocabulary.terms, vocabulary.idf))

@@ -1,21 +1,23 @@
 """Fits that share their passes: the models are MLlib's, without a copy of the rows for each."""
 
+import pickle
 from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import functions as F
 
 from labelmill.jobs import experiments, inference
-from labelmill.operators.feature_blocks import FeatureBlocks
+from labelmill.operators.feature_blocks import _PIECE_BYTES, FeatureBlocks, _cut, _unpack
 from labelmill.operators.filters import training_rows
 from labelmill.operators.naive_bayes import fit_naive_bayes
 from labelmill.operators.training import LOGISTIC_ITERATIONS, SVM_ITERATIONS, TOLERANCE, TrainingSet
 from labelmill.operators.vocabulary import Vocabulary
 from labelmill.plans import models
 from labelmill.sources.tables import read_table
-from tests.support import jobs_started, tables_cached
+from tests.support import frame, jobs_started, tables_cached
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +75,22 @@ def test_support_vector_classifiers_share_their_passes_and_cache_no_copies(spark
     assert tables_cached(spark, training.linear_svm) == 0
 
 
+def test_large_blocks_are_checkpointed_as_small_records_and_read_back_whole(spark):
+    values = [(" ".join(f"w{row * place % 499}" for place in range(60)), f"c{row % 3}") for row in range(4_000)]
+    rows = frame(spark, values, "text string, emotion string").repartition(2)
+    expected, _ = fit_naive_bayes(rows)
+    with patch.object(RDD, "checkpoint", autospec=True, side_effect=RDD.checkpoint) as checkpoint:
+        training = TrainingSet(rows, expected.vocabulary)
+    sizes = checkpoint.call_args.args[0].map(pickle.dumps).map(len).collect()
+    assert max(sizes) < 100_000 < sum(sizes) / 10
+    np.testing.assert_allclose(training.naive_bayes().coefficients, expected.model.coefficients)
+
+
+def test_a_block_may_end_right_at_the_edge_of_a_piece():
+    blocks = [(bytes(size),) for size in range(2 * _PIECE_BYTES - 64, 2 * _PIECE_BYTES)]
+    assert list(_unpack(piece for block in blocks for piece in _cut(pickle.dumps(block)))) == blocks
+
+
 def test_more_candidates_need_no_more_passes(spark, small_tables):
     examples = read_table(spark, small_tables, "examples")
     alone = jobs_started(spark, lambda: experiments.tune_on_validation(examples, [1.0]))
